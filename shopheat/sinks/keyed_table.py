@@ -1,0 +1,103 @@
+"""Upserts into a partitioned table of plain Parquet or JSON files."""
+
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shopheat.operators.counting import join_with_nulls
+from shopheat.sources.tables import empty_table
+from shopheat.storage import files
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+_UNNAMED_CHANGE = "latest"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, of which an upsert rewrites only the partitions it touches.
+
+    `partition_by` is a date or whole-number column that follows from the key and is never null.
+    Replacing partitions is not one step, so their new content is first saved in `_journal`, from
+    where the next upsert finishes an interrupted one. A table has one writer at a time.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+    partition_by: str
+    file_format: str = "parquet"
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The whole table, or those of the named partitions that exist."""
+        wanted = (name for name in self._partitions() if partitions is None or name in partitions)
+        folders = [f"{self.path}/{name}" for name in wanted]
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
+        return rows.select(*self.schema.names)
+
+    def replace_rows(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The usual merge: a changed row takes the place of the stored row with its key."""
+        untouched = join_with_nulls(stored, changes.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(changes, allowMissingColumns=True)
+
+    def upsert(
+        self, changes: DataFrame, merge: Merge | None = None, change_id: str | None = None
+    ) -> list[str]:
+        """Store `merge(stored rows of the touched partitions, changes)`; name those partitions.
+
+        Give a `change_id` if merging the same changes twice would do harm, as when counts are
+        added up. A change with an id that was applied before is skipped.
+        """
+        merge = merge or self.replace_rows
+        self._finish_pending()
+        if change_id and files.exists(self.spark, self._journal(f"applied/{change_id}")):
+            return []
+        if not change_id and not self._partitions():
+            self._replace_partitions(merge(self.read(), changes))
+            return self._partitions()
+        touched = self._stage(changes, merge)
+        if touched:
+            marker = self._journal(f"pending/{change_id or _UNNAMED_CHANGE}")
+            files.write_text(self.spark, marker, "")
+            self._finish_pending()
+        return touched
+
+    def _stage(self, changes: DataFrame, merge: Merge) -> list[str]:
+        changes.persist()
+        try:
+            values = changes.select(self.partition_by).distinct().collect()
+            touched = sorted(f"{self.partition_by}={value}" for (value,) in values)
+            if touched:
+                merged = merge(self.read(touched), changes)
+                merged.write.parquet(self._journal("staged"), mode="overwrite")
+            return touched
+        finally:
+            changes.unpersist()
+
+    def _journal(self, name: str) -> str:
+        return f"{self.path}/_journal/{name}"
+
+    def _partitions(self) -> list[str]:
+        names = files.list_names(self.spark, self.path)
+        return [name for name in names if name.startswith(f"{self.partition_by}=")]
+
+    def _pending(self) -> list[str]:
+        names = files.list_names(self.spark, self._journal("pending"))
+        return [name for name in names if not name.startswith(".")]
+
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, self.file_format, "overwrite", [self.partition_by])
+
+    def _finish_pending(self) -> None:
+        for change in self._pending():
+            staged = self.spark.read.schema(self.schema).parquet(self._journal("staged"))
+            self._replace_partitions(staged)
+            files.rename(
+                self.spark, self._journal(f"pending/{change}"), self._journal(f"applied/{change}")
+            )
