@@ -1,0 +1,93 @@
+"""Synthetic shop traffic for load tests and demonstrations, drawn from the dictionaries.
+
+Everything random is a hash of the seed and the event's number, so a seed always gives the same
+events, in a batch or a stream and on any cluster.
+"""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopheat.functions.times import format_time
+from shopheat.jobs import job
+from shopheat.operators.counting import sum_by
+from shopheat.operators.sampling import Lottery, random_below
+from shopheat.schemas import BROWSE_TOPIC, EVENT_FIELDS, PLATFORMS, SEARCH_TOPIC, TOPIC_FIELDS
+from shopheat.sources.events import tag_topics
+from shopheat.sources.tables import read_tables
+
+# The shape of the traffic: its pace, its mix, its users and how late a late event is.
+EVENTS_PER_SECOND = 100
+BROWSE_EVENTS_IN_TEN = 7
+EVENT_TYPE_PERCENT = {"view": 50, "click": 30, "add_cart": 15, "purchase": 5}
+USER_NUMBERS = range(10_000, 100_000)
+LATE_RATIO = 0.1
+LATE_SECONDS = range(10, 61)
+
+_DEFAULT_START = datetime(2025, 1, 1, tzinfo=UTC)
+_CHANCE_STEPS = 1_000_000
+
+
+def scheduled_ticks(
+    spark: SparkSession,
+    count: int,
+    rate: int = EVENTS_PER_SECOND,
+    start: datetime = _DEFAULT_START,
+) -> DataFrame:
+    """`event_no` and sending time `sent` of `count` events, `rate` to the second."""
+    micros = F.unix_micros(F.lit(start)) + F.floor(F.col("id") * 1e6 / rate)
+    return spark.range(count).select(
+        F.col("id").alias("event_no"), F.timestamp_micros(micros).alias("sent")
+    )
+
+
+def synthesize(
+    ticks: DataFrame,
+    products: DataFrame,
+    keywords: DataFrame,
+    late_ratio: float = LATE_RATIO,
+    seed: int = 0,
+) -> DataFrame:
+    """One tagged event per tick. Products and keywords appear in proportion to their weights."""
+    entries = tag_topics(products, keywords).where(F.col("weight") > 0)
+    tickets = dict(sum_by(entries, ["topic"], "weight").collect())
+    if tickets.keys() != TOPIC_FIELDS.keys():
+        raise ValueError("both dictionaries need an entry with a positive weight")
+
+    def uniform(numbers: range, purpose: str) -> Column:
+        return numbers.start + random_below(len(numbers), seed, purpose, "event_no")
+
+    def one_of(values: Sequence[str], purpose: str) -> Column:
+        return F.lit(list(values))[uniform(range(len(values)), purpose)]
+
+    # Entries are ordered by topic, so products hold the first tickets and keywords the rest.
+    lottery = Lottery.of(entries, ["topic", "product_id", "keyword"])
+    product_ticket = uniform(range(tickets[BROWSE_TOPIC]), BROWSE_TOPIC)
+    keyword_ticket = uniform(range(tickets[BROWSE_TOPIC], lottery.ticket_count), SEARCH_TOPIC)
+    is_browse = F.col("event_no") % 10 < BROWSE_EVENTS_IN_TEN
+    drawn = lottery.draw(ticks, F.when(is_browse, product_ticket).otherwise(keyword_ticket))
+
+    event_types = [name for name, percent in EVENT_TYPE_PERCENT.items() for _ in range(percent)]
+    is_late = uniform(range(_CHANCE_STEPS), "late") < late_ratio * _CHANCE_STEPS
+    seconds_late = F.when(is_late, uniform(LATE_SECONDS, "delay")).otherwise(0)
+    happened = F.timestamp_millis(F.unix_millis("sent") - seconds_late * 1000)
+    fields = {
+        "user_id": F.concat(F.lit("u_"), uniform(USER_NUMBERS, "user").cast("string")),
+        "event_type": F.when(is_browse, one_of(event_types, "event_type")),
+        "platform": F.when(~is_browse, one_of(PLATFORMS, "platform")),
+        "event_timestamp": format_time(happened),
+        "producer_timestamp": format_time("sent"),
+    }
+    return drawn.withColumns(fields).select("event_no", "topic", *EVENT_FIELDS)
+
+
+@job
+def synthetic_events(
+    spark: SparkSession, data_dir: str, seed: int = 0, events_per_product: int = 10
+) -> DataFrame:
+    """Repeatable test traffic drawn from the dictionaries, sized to the product catalog."""
+    products, keywords = read_tables(spark, data_dir, "product_catalog", "keyword_catalog")
+    ticks = scheduled_ticks(spark, products.count() * events_per_product)
+    return synthesize(ticks, products, keywords, seed=seed)
