@@ -1,0 +1,40 @@
+"""Sending synthetic traffic at a steady rate to the topics and the event log."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopheat.functions.json_text import encode_json
+from shopheat.plans.ingest.synthetic import EVENTS_PER_SECOND
+from shopheat.schemas import EVENT_FIELDS
+from shopheat.sinks.batch_log import BatchLog
+from shopheat.sinks.topics import publish
+from shopheat.streaming.deployment import Deployment, RunningJob
+
+
+def live_ticks(spark: SparkSession, rate: int = EVENTS_PER_SECOND) -> DataFrame:
+    """An endless stream of `event_no` and sending time `sent`, `rate` to the second."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", rate).load()
+    return ticks.select(F.col("value").alias("event_no"), F.col("timestamp").alias("sent"))
+
+
+def start_producer(
+    events: DataFrame, location: str, deployment: Deployment, write_log: bool = True
+) -> RunningJob:
+    """Publish a stream of tagged events to the topics at `location`, and to `event_log`.
+
+    After a failure the log holds every event once, while the topics may get a batch again.
+    """
+    line = encode_json(["topic", *EVENT_FIELDS]).alias("value")
+    schema = events.select(line).schema
+    log = BatchLog(events.sparkSession, deployment.output("event_log"), schema, "text")
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            publish(batch, location)
+            if write_log:
+                log.append(batch.select(line), batch_id)
+        finally:
+            batch.unpersist()
+
+    return deployment.start("producer", events.writeStream.foreachBatch(send), log.read)
