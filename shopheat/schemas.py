@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 BROWSE_TOPIC = "user_browse"
 SEARCH_TOPIC = "user_search"
+TOPIC_TABLES = {BROWSE_TOPIC: "browse_topic", SEARCH_TOPIC: "search_topic"}
 
 # How often the streams start a micro-batch, and how long they wait for late events.
 TRIGGER_SECONDS = 10

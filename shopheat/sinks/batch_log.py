@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shopheat.sources.tables import empty_table
-from shopheat.storage import files
+from shopheat.sinks.tables import replace_partitions
+from shopheat.sources.tables import empty_table, partition_values
 
 _BATCH = "micro_batch"
 
@@ -24,13 +24,11 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch. An empty one leaves no folder."""
-        writer = rows.withColumn(_BATCH, F.lit(batch_id)).write
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, self.file_format, "overwrite", [_BATCH])
+        numbered = rows.withColumn(_BATCH, F.lit(batch_id))
+        replace_partitions(numbered, self.path, _BATCH, self.file_format)
 
     def batch_ids(self) -> list[int]:
-        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        return sorted(int(value) for column, _, value in names if column == _BATCH)
+        return sorted(map(int, partition_values(self.spark, self.path, _BATCH)))
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given stored batches, with their `micro_batch`."""

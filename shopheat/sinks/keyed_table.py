@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopheat.operators.counting import join_with_nulls
-from shopheat.sources.tables import empty_table
+from shopheat.sinks.tables import replace_partitions
+from shopheat.sources.tables import empty_table, partition_values
 from shopheat.storage import files
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -32,9 +33,9 @@ class KeyedTable:
     file_format: str = "parquet"
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or those of the named partitions that exist."""
+        """The whole table, or some partitions of it. A partition goes by its value as text."""
         wanted = (name for name in self._partitions() if partitions is None or name in partitions)
-        folders = [f"{self.path}/{name}" for name in wanted]
+        folders = [f"{self.path}/{self.partition_by}={name}" for name in wanted]
         if not folders:
             return empty_table(self.spark, self.schema)
         rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
@@ -71,7 +72,7 @@ class KeyedTable:
         changes.persist()
         try:
             values = changes.select(self.partition_by).distinct().collect()
-            touched = sorted(f"{self.partition_by}={value}" for (value,) in values)
+            touched = sorted(str(value) for (value,) in values)
             if touched:
                 merged = merge(self.read(touched), changes)
                 merged.write.parquet(self._journal("staged"), mode="overwrite")
@@ -83,16 +84,14 @@ class KeyedTable:
         return f"{self.path}/_journal/{name}"
 
     def _partitions(self) -> list[str]:
-        names = files.list_names(self.spark, self.path)
-        return [name for name in names if name.startswith(f"{self.partition_by}=")]
+        return partition_values(self.spark, self.path, self.partition_by)
 
     def _pending(self) -> list[str]:
         names = files.list_names(self.spark, self._journal("pending"))
         return [name for name in names if not name.startswith(".")]
 
     def _replace_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, self.file_format, "overwrite", [self.partition_by])
+        replace_partitions(rows, self.path, self.partition_by, self.file_format)
 
     def _finish_pending(self) -> None:
         for change in self._pending():

@@ -1,4 +1,4 @@
-"""Result tables that each run replaces."""
+"""Replacing a table, or some partitions of it."""
 
 from pyspark.sql import DataFrame
 
@@ -8,3 +8,9 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, file_format: str) -> None:
+    """Replace the partitions that `rows` fall into, and leave the others as they are."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.save(path, file_format, "overwrite", [partition_by])

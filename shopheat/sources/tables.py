@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopheat.schemas import TABLE_SCHEMAS
+from shopheat.storage import files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,6 +26,12 @@ def is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values, as text, for which a table partitioned by `column` has a folder."""
+    names = (name.partition("=") for name in files.list_names(spark, path))
+    return [value for name, _, value in names if name == column]
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(1).select(*columns).limit(0)

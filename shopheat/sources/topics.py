@@ -4,14 +4,16 @@ A topic's location is one of
 
 * `kafka://host:port[,host:port...]`: a Kafka cluster, which needs Spark's Kafka connector,
 * a path ending in `.parquet`: a table of recorded broker records, which may keep growing,
+* a data folder that holds such tables as `browse_topic.parquet` and `search_topic.parquet`,
 * any other path: a folder with one subfolder of JSON lines per topic, standing in for a broker.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shopheat.schemas import RECORD_SCHEMA
-from shopheat.sources.tables import is_table, table_path
+from shopheat.schemas import RECORD_SCHEMA, TOPIC_TABLES
+from shopheat.sources.tables import empty_table, is_table, table_path
 from shopheat.storage import files
 
 KAFKA_SCHEME = "kafka://"
@@ -85,18 +87,24 @@ def stream_topic(
     is_new = F.lit(True)
     if written_after is not None:
         is_new = F.col("_metadata.file_modification_time").cast("double") > written_after
-    if is_table(location):
-        return _stream_files(spark, "parquet", RECORD_SCHEMA, location).where(is_new)
+    table = location if is_table(location) else table_path(location, TOPIC_TABLES[topic])
+    if is_table(location) or files.exists(spark, table):
+        return _stream_files(spark, "parquet", RECORD_SCHEMA, table).where(is_new)
     lines = _stream_files(spark, "text", "value string", topic_folder(location, topic))
     return _line_records(lines.where(is_new))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream the recorded topic `browse_topic` or `search_topic` of a data folder."""
-    return _stream_files(spark, "parquet", RECORD_SCHEMA, table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    return _stream_files(spark, "parquet", RECORD_SCHEMA, path)
 
 
 def read_topic_folder(spark: SparkSession, location: str, topic: str) -> DataFrame:
     """All records that a stand-in folder holds for a topic so far, as a batch."""
-    messages = spark.read.schema("value string, topic string").text(location)
-    return _line_records(messages.where(F.col("topic") == topic))
+    folder = topic_folder(location, topic)
+    if not files.exists(spark, folder):
+        return empty_table(spark, StructType.fromDDL(RECORD_SCHEMA))
+    return _line_records(spark.read.text(folder))

@@ -7,24 +7,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopheat.functions.columns import floor_div
 from shopheat.functions.json_text import decode_json
-from shopheat.functions.times import DAY, MINUTE, millis_between, slot_of, slot_start
+from shopheat.functions.times import MINUTE, millis_between, slot_of, slot_start, utc_date
 from shopheat.jobs import job
 from shopheat.operators.ordered import running_count, with_running
 from shopheat.operators.percentiles import approx_percentiles
 from shopheat.operators.windows import SlidingWindows
 from shopheat.schemas import METRICS_FIELDS, TRIGGER_SECONDS
 from shopheat.sinks.batch_log import BatchLog
+from shopheat.sinks.keyed_table import KeyedTable
 from shopheat.sources.events import with_producer_time
 from shopheat.sources.topics import stream_table
 from shopheat.streaming.deployment import Deployment, RunningJob
-from shopheat.streaming.windows import aggregate_windows, window_table, with_period
+from shopheat.streaming.windows import aggregate_windows
 
 # How far the reading of one topic partition may lag behind the others.
 _ARRIVAL_LAG_SECONDS = 10 * MINUTE
 
 _LATENCIES = ("avg_latency_ms", "p95_latency_ms", "p99_latency_ms")
+_LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in METRICS_FIELDS.items())
 
 
 def with_latency(records: DataFrame, processed: Column) -> DataFrame:
@@ -49,48 +50,59 @@ def _throughput(seconds: float) -> Column:
     return F.bround(F.col("record_count") / seconds).cast("bigint")
 
 
-def start_recorded_latency(records: DataFrame, deployment: Deployment) -> RunningJob:
-    """Keep `latency_metrics` by the broker's clock, so that a replay gives the same figures.
-
-    A batch is a trigger interval of arrival times and counts as processed at its end. Its line is
-    updated if its records are spread over several micro-batches.
-    """
-    name = "latency_metrics"
-    processed = slot_start(slot_of("broker_time", TRIGGER_SECONDS) + 1, TRIGGER_SECONDS)
+def _interval_metrics(records: DataFrame) -> DataFrame:
+    interval = slot_of("broker_time", TRIGGER_SECONDS)
     arrivals = records.withWatermark("broker_time", f"{_ARRIVAL_LAG_SECONDS} seconds")
-    lines = aggregate_windows(
-        with_latency(arrivals, processed),
+    return aggregate_windows(
+        with_latency(arrivals, slot_start(interval + 1, TRIGGER_SECONDS)),
         [],
         *latency_aggregates(),
         windows=SlidingWindows(TRIGGER_SECONDS, TRIGGER_SECONDS),
         time="broker_time",
-    ).withColumns(
-        {
-            "batch_id": slot_of("window_start", TRIGGER_SECONDS),
-            "throughput": _throughput(TRIGGER_SECONDS),
-            "timestamp": F.col("window_end").cast("double"),
-        }
+    ).select(
+        slot_of("window_start", TRIGGER_SECONDS).alias("batch_id"),
+        "record_count",
+        *_LATENCIES,
+        _throughput(TRIGGER_SECONDS).alias("throughput"),
+        F.col("window_end").cast("double").alias("timestamp"),
+        utc_date("window_start").alias("day"),
+    )
+
+
+def _log_lines(intervals: DataFrame) -> DataFrame:
+    """Intervals without a latency get no line, but they do take a `batch_num`."""
+    numbered = with_running(
+        intervals, {"batch_num": running_count()}, order=["batch_id"], slice_by=F.unix_date("day")
+    )
+    return numbered.where(F.col("avg_latency_ms").isNotNull()).select(*METRICS_FIELDS, "day")
+
+
+def start_recorded_latency(records: DataFrame, deployment: Deployment) -> RunningJob:
+    """Keep the log `latency_metrics` by the broker's clock, so a replay gives the same figures.
+
+    A batch is a trigger interval of arrival times and counts as processed at its end. Its records
+    may be spread over micro-batches, so the intervals are kept in the table `latency_intervals`,
+    from which the changed days of the log are written anew.
+    """
+    spark, name = records.sparkSession, "latency_metrics"
+    metrics = _interval_metrics(records)
+    intervals = KeyedTable(
+        spark, deployment.output("latency_intervals"), metrics.schema, ["batch_id"], "day"
     )
-    log = window_table(lines, [], deployment.output(name), "json")
+    line_schema = StructType.fromDDL(f"{_LINE_SCHEMA}, day date")
+    log = KeyedTable(spark, deployment.output(name), line_schema, ["batch_id"], "day", "json")
+
+    def store(changes: DataFrame, _: int) -> None:
+        if days := intervals.upsert(changes):
+            log.upsert(_log_lines(intervals.read()).where(F.col("day") >= min(days)))
 
     def read() -> DataFrame:
-        numbered = with_running(
-            log.read(),
-            {"batch_num": running_count()},
-            order=["batch_id"],
-            slice_by=floor_div("batch_id", DAY // TRIGGER_SECONDS),
-        )
-        return numbered.where(F.col("avg_latency_ms").isNotNull()).select(
-            "batch_id",
-            "batch_num",
-            F.col("window_end").alias("process_time"),
-            "record_count",
-            *_LATENCIES,
-            "throughput",
+        process_time = F.timestamp_seconds("timestamp").alias("process_time")
+        return log.read().select(
+            "batch_id", "batch_num", process_time, "record_count", *_LATENCIES, "throughput"
         )
 
-    writer = with_period(lines).writeStream.outputMode("update")
-    return deployment.start(name, writer.foreachBatch(lambda rows, _: log.upsert(rows)), read)
+    return deployment.start(name, metrics.writeStream.outputMode("update").foreachBatch(store), read)
 
 
 @dataclass
@@ -130,7 +142,7 @@ def start_live_latency(records: DataFrame, deployment: Deployment) -> RunningJob
     Start `records` at the topic's newest offsets, or the backlog's age is what gets measured.
     """
     name = "perf_metrics"
-    schema = StructType.fromDDL(", ".join(map(" ".join, METRICS_FIELDS.items())))
+    schema = StructType.fromDDL(_LINE_SCHEMA)
     log = BatchLog(records.sparkSession, deployment.output(name), schema, "json")
     writer = records.writeStream.foreachBatch(_WallClockProbe(log, deployment.show))
     return deployment.start(name, writer, log.read)
