@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopheat.operators.ranking import LIST_SIZE, top_n
@@ -13,44 +13,50 @@ _FILE_NAME = "part-00000.json"
 
 
 @dataclass(frozen=True)
-class HotListSink:
-    """A `foreachBatch` function that keeps the JSON folder of `layout` in `output_dir` current.
+class HotList:
+    """The JSON folder of `layout` in `output_dir`, which holds a stream's `size` highest counts.
 
     A micro-batch holds only changed counts, yet unchanged ones must compete too. Counts never fall,
     so the new list consists of rows of the old list and of the batch. The old list is all there is
-    to remember; a copy of it is kept in `memory_dir`, beside the stream's checkpoint. The list is
-    replaced in one step, and only when a row of the batch is on it.
+    to remember; a copy of it is kept in `memory_dir`, beside the stream's checkpoint.
     """
 
+    spark: SparkSession
     layout: ResultLayout
     output_dir: str
     memory_dir: str
-    newest_window_only: bool = True
     size: int = LIST_SIZE
+    newest_window_only: bool = True
     show: bool = False
 
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
+    def update(self, changes: DataFrame, batch_id: int) -> None:
+        """Replace the list in one step, but only if a row of `changes` is on the new one."""
         line = F.struct(
             *self.layout.json_fields(),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.current_timestamp().alias("process_time"),
         )
-        leaders = self._leaders(changes, read_result(spark, self.memory_dir, self.layout))
+        leaders = self._leaders(changes, read_result(self.spark, self.memory_dir, self.layout))
         lines = leaders.select("is_changed", F.to_json(line, {"timeZone": "UTC"})).collect()
         if not any(is_changed for is_changed, _ in lines):
             return
         text = "".join(f"{line}\n" for _, line in lines)
         for folder in (self.memory_dir, self.output_dir):
-            files.write_text(spark, f"{folder}/{self.layout.name}/{_FILE_NAME}", text)
+            files.write_text(self.spark, f"{folder}/{self.layout.name}/{_FILE_NAME}", text)
         if self.show:
-            read_result(spark, self.output_dir, self.layout).show(self.size, truncate=False)
+            self.read().show(self.size, truncate=False)
+
+    def read(self) -> DataFrame:
+        """The published list with each row's `rank`."""
+        published = read_result(self.spark, self.output_dir, self.layout)
+        return top_n(published, self.layout.order(), self.size).select("rank", *published.columns)
 
     def _leaders(self, changes: DataFrame, old_list: DataFrame) -> DataFrame:
         order = self.layout.order()
         if self.newest_window_only:
             order = [F.desc("window_start"), *order]
         best_changes = changes.select(*old_list.columns).orderBy(*order).limit(self.size)
+        # Two lists of `size` rows need no shuffle.
         contenders = (
             best_changes.withColumn("is_changed", F.lit(True))
             .unionByName(old_list.withColumn("is_changed", F.lit(False)))
@@ -58,7 +64,7 @@ class HotListSink:
             .groupBy(*self.layout.groups)
             .agg(*(F.max(name).alias(name) for name in (self.layout.count, "is_changed")))
         )
-        leaders = top_n(contenders, order, self.size)
+        leaders = contenders.orderBy(*order).limit(self.size)
         if not self.newest_window_only:
             return leaders
         newest = F.first("window_start").over(Window.orderBy(*order))

@@ -71,8 +71,9 @@ class KeyedTable:
     def _stage(self, changes: DataFrame, merge: Merge) -> list[str]:
         changes.persist()
         try:
-            values = changes.select(self.partition_by).distinct().collect()
-            touched = sorted(str(value) for (value,) in values)
+            values = changes.select(self.partition_by).distinct()
+            names = values.select(values[self.partition_by].cast("string")).collect()
+            touched = sorted(name for (name,) in names)
             if touched:
                 merged = merge(self.read(touched), changes)
                 merged.write.parquet(self._journal("staged"), mode="overwrite")

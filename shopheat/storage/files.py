@@ -39,13 +39,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file its final name, in one step where the file system can."""
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.exists(new) and file_system.rename(old, new):
+        return
+    # Only this interface of Hadoop may replace a file on every file system.
     hadoop = spark._jvm.org.apache.hadoop.fs
-    file_system, location = _locate(spark, source)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    file_system.mkdirs(hadoop.Path(target).getParent())
-    context.rename(location, hadoop.Path(target), options)
+    context.rename(old, new, options)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

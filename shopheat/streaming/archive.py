@@ -35,7 +35,7 @@ def start_archive(
         "topic",
         utc_date("event_time").alias("event_date"),
     )
-    return deployment.append_files("archive", rows, "parquet", "zone", "topic", "event_date")
+    return deployment.append_parquet("archive", rows, "zone", "topic", "event_date")
 
 
 def inventory(archive: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Where a stream writes, how it is triggered, and how it is stopped."""
 
+import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shopheat.schemas import TRIGGER_SECONDS
 from shopheat.storage.scratch import scratch_path
 
+Store = Callable[[DataFrame, int], object]
+Read = Callable[[], DataFrame]
+
 _POLL_SECONDS = 0.05
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_starting = threading.Lock()
+
+
+@contextmanager
+def _idle_batches(spark: SparkSession, wanted: bool) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so this affects only that stream."""
+    with _starting:
+        usual = spark.conf.get(_IDLE_BATCHES)
+        spark.conf.set(_IDLE_BATCHES, usual if wanted else "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(_IDLE_BATCHES, usual)
+
+
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name that a micro-batch has again when it is replayed, and no other batch ever has."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id}-{batch_id}"
 
 
 @dataclass(frozen=True)
@@ -18,7 +43,7 @@ class RunningJob:
     """A started stream, and the way to read what it has stored so far."""
 
     query: StreamingQuery
-    read: Callable[[], DataFrame]
+    read: Read
 
     def finish(self, time_limit: float | None = None) -> DataFrame:
         """Wait until the input ends or `time_limit` seconds pass, stop, and read the result."""
@@ -27,6 +52,8 @@ class RunningJob:
                 self._let_batch_end()
         finally:
             self.query.stop()
+        if failure := self.query.exception():
+            raise failure
         return self.read()
 
     def _let_batch_end(self) -> None:
@@ -44,8 +71,8 @@ class RunningJob:
 class Deployment:
     """Each job writes to, and checkpoints in, a subfolder with its own name.
 
-    With `trigger_seconds` of None a job takes what is waiting and then ends. `show` prints every
-    published list to the console.
+    A job whose checkpoint exists resumes from it. With `trigger_seconds` of None a job takes what
+    is waiting and then ends. `show` prints every published list to the console.
     """
 
     output_dir: str
@@ -65,22 +92,38 @@ class Deployment:
     def checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_dir}/{name}"
 
-    def start(self, name: str, writer: DataStreamWriter, read: Callable[[], DataFrame]) -> RunningJob:
-        """Start a stream, or resume it if its checkpoint exists."""
+    def on_changed_rows(
+        self, name: str, rows: DataFrame, store: Store, read: Read, close_when_idle: bool = False
+    ) -> RunningJob:
+        """Pass to `store` the rows of an aggregate that each micro-batch changes.
+
+        A batch without records changes nothing, so none is run unless `close_when_idle` asks for
+        windows to refuse late events at once instead of one batch later.
+        """
+        writer = rows.writeStream.outputMode("update").foreachBatch(store)
+        with _idle_batches(rows.sparkSession, close_when_idle):
+            return self._start(name, writer, read)
+
+    def on_final_rows(self, name: str, rows: DataFrame, store: Store, read: Read) -> RunningJob:
+        """Pass to `store` each row once it can no longer change; a window's, when it closes."""
+        writer = rows.writeStream.outputMode("append").foreachBatch(store)
+        with _idle_batches(rows.sparkSession, wanted=True):
+            return self._start(name, writer, read)
+
+    def append_parquet(self, name: str, rows: DataFrame, *partition_by: str) -> RunningJob:
+        """Append rows exactly once through Spark's file sink, which keeps its own commit log.
+
+        Not for rows that wait for the watermark: the sink does not evaluate a batch that it is
+        given again after a failure, so that batch would not move the watermark.
+        """
+        spark, path = rows.sparkSession, self.output(name)
+        writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+        with _idle_batches(spark, wanted=True):
+            return self._start(name, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+
+    def _start(self, name: str, writer: DataStreamWriter, read: Read) -> RunningJob:
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         return RunningJob(writer.option("checkpointLocation", self.checkpoint(name)).start(), read)
-
-    def append_files(
-        self, name: str, rows: DataFrame, file_format: str, *partition_by: str
-    ) -> RunningJob:
-        """Append rows exactly once through Spark's file sink, which keeps its own commit log."""
-        path = self.output(name)
-        writer = rows.writeStream.format(file_format).option("path", path).partitionBy(*partition_by)
-
-        def read() -> DataFrame:
-            return rows.sparkSession.read.load(path, file_format, rows.schema)
-
-        return self.start(name, writer, read)

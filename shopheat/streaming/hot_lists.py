@@ -2,107 +2,92 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopheat.jobs import job
-from shopheat.operators.ranking import LIST_SIZE, best_first, top_n, top_n_per_group
-from shopheat.operators.windows import HOT_WINDOWS, SlidingWindows
+from shopheat.operators.ranking import LIST_SIZE, best_first, top_n_per_group
 from shopheat.sinks.batch_log import BatchLog
-from shopheat.sinks.hot_list import HotListSink
-from shopheat.sources.results import HOT_KEYWORDS, HOT_PRODUCTS, ResultLayout, read_result
+from shopheat.sinks.hot_list import HotList
+from shopheat.sources.results import HOT_KEYWORDS, HOT_PRODUCTS, ResultLayout
 from shopheat.sources.topics import stream_table
 from shopheat.streaming.deployment import Deployment, RunningJob
-from shopheat.streaming.windows import aggregate_windows, watermarked_events
+from shopheat.streaming.windows import HOT_WINDOWING, Windowing
 
 
 def _counts(
-    records: DataFrame,
-    layout: ResultLayout,
-    windows: SlidingWindows,
-    event_types: Sequence[str] = (),
+    records: DataFrame, layout: ResultLayout, windowing: Windowing, event_types: Sequence[str] = ()
 ) -> DataFrame:
-    events = watermarked_events(records, [*layout.keys, *(["event_type"] if event_types else [])])
+    events = windowing.events(records, [*layout.keys, *(["event_type"] if event_types else [])])
     if event_types:
         events = events.where(F.col("event_type").isin(*event_types))
-    return aggregate_windows(events, layout.keys, F.count("*").alias(layout.count), windows=windows)
-
-
-def _publish(
-    counts: DataFrame,
-    layout: ResultLayout,
-    deployment: Deployment,
-    size: int,
-    *,
-    output_mode: str = "update",
-    newest_window_only: bool = True,
-    checkpoint_name: str | None = None,
-) -> RunningJob:
-    name = checkpoint_name or layout.name
-    memory_dir = f"{deployment.checkpoint(name)}/last_list"
-    sink = HotListSink(
-        layout, deployment.output_dir, memory_dir, newest_window_only, size, deployment.show
-    )
+    return windowing.aggregate(events, layout.keys, F.count("*").alias(layout.count))
 
-    def read() -> DataFrame:
-        published = read_result(counts.sparkSession, deployment.output_dir, layout)
-        return top_n(published, layout.order(), size).select("rank", *published.columns)
 
-    return deployment.start(name, counts.writeStream.outputMode(output_mode).foreachBatch(sink), read)
+def _hot_list(
+    spark: SparkSession, layout: ResultLayout, deployment: Deployment, size: int
+) -> HotList:
+    memory_dir = f"{deployment.checkpoint(layout.name)}/last_list"
+    return HotList(spark, layout, deployment.output_dir, memory_dir, size, show=deployment.show)
 
 
 def _start_newest_window(
     records: DataFrame,
     layout: ResultLayout,
     deployment: Deployment,
-    windows: SlidingWindows,
+    windowing: Windowing,
     size: int,
     event_types: Sequence[str] = (),
 ) -> RunningJob:
     """The newest window holds only its first pane so far, so the stream need only count panes."""
-    panes = SlidingWindows(windows.slide_seconds, windows.slide_seconds)
+    windows = windowing.windows
+    panes = _counts(records, layout, windowing.tumbling(windows.slide_seconds), event_types)
     window_end = F.timestamp_seconds(F.unix_seconds("window_start") + windows.length_seconds)
-    counts = _counts(records, layout, panes, event_types).withColumn("window_end", window_end)
-    return _publish(counts, layout.per_window(), deployment, size)
+    counts = panes.withColumn("window_end", window_end)
+    hot_list = _hot_list(records.sparkSession, layout.per_window(), deployment, size)
+    return deployment.on_changed_rows(layout.name, counts, hot_list.update, hot_list.read)
 
 
 def start_hot_products(
     records: DataFrame,
     deployment: Deployment,
-    windows: SlidingWindows = HOT_WINDOWS,
+    windowing: Windowing = HOT_WINDOWING,
     size: int = LIST_SIZE,
     event_types: Sequence[str] = (),
 ) -> RunningJob:
     """Publish `hot_products`: the newest window's top products, by all events or `event_types`."""
-    return _start_newest_window(records, HOT_PRODUCTS, deployment, windows, size, event_types)
+    return _start_newest_window(records, HOT_PRODUCTS, deployment, windowing, size, event_types)
 
 
 def start_hot_keywords(
     records: DataFrame,
     deployment: Deployment,
-    windows: SlidingWindows = HOT_WINDOWS,
+    windowing: Windowing = HOT_WINDOWING,
     size: int = LIST_SIZE,
 ) -> RunningJob:
     """Publish `hot_keywords`: the newest window's top keywords."""
-    return _start_newest_window(records, HOT_KEYWORDS, deployment, windows, size)
+    return _start_newest_window(records, HOT_KEYWORDS, deployment, windowing, size)
 
 
 def start_closed_window_products(
     records: DataFrame,
     deployment: Deployment,
-    windows: SlidingWindows = HOT_WINDOWS,
+    windowing: Windowing = HOT_WINDOWING,
     size: int = LIST_SIZE,
 ) -> RunningJob:
     """Publish `closed_window_products`: the top products of the newest window that is final."""
     layout = HOT_PRODUCTS.per_window("closed_window_products")
-    return _publish(_counts(records, layout, windows), layout, deployment, size, output_mode="append")
+    counts = _counts(records, layout, windowing)
+    hot_list = _hot_list(records.sparkSession, layout, deployment, size)
+    return deployment.on_final_rows(layout.name, counts, hot_list.update, hot_list.read)
 
 
 def start_any_window_products(
     records: DataFrame,
     deployment: Deployment,
-    windows: SlidingWindows = HOT_WINDOWS,
+    windowing: Windowing = HOT_WINDOWING,
     size: int = LIST_SIZE,
 ) -> RunningJob:
     """Publish `any_window_products`: the highest counts of all windows since this start.
@@ -110,36 +95,32 @@ def start_any_window_products(
     This is the end-to-end trial of an installation, so every start takes a fresh checkpoint.
     """
     layout = HOT_PRODUCTS.per_window("any_window_products")
-    return _publish(
-        _counts(records, layout, windows),
-        layout,
-        deployment,
-        size,
-        newest_window_only=False,
-        checkpoint_name=f"{layout.name}-{uuid.uuid4().hex}",
-    )
+    trial = replace(deployment, checkpoint_dir=deployment.checkpoint(f"trial-{uuid.uuid4().hex}"))
+    counts = _counts(records, layout, windowing)
+    hot_list = _hot_list(records.sparkSession, layout, trial, size)
+    hot_list = replace(hot_list, newest_window_only=False)
+    return trial.on_changed_rows(layout.name, counts, hot_list.update, hot_list.read)
 
 
 def start_keyword_history(
     records: DataFrame,
     deployment: Deployment,
-    windows: SlidingWindows = HOT_WINDOWS,
+    windowing: Windowing = HOT_WINDOWING,
     size: int = LIST_SIZE,
 ) -> RunningJob:
     """Append to `keyword_history` the final top keywords of each window when it closes."""
     name = "keyword_history"
-    counts = _counts(records, HOT_KEYWORDS, windows)
+    counts = _counts(records, HOT_KEYWORDS, windowing)
     schema = counts.select(
         "window_start", "window_end", F.lit(0).alias("rank"), "keyword", "search_count"
     ).schema
     history = BatchLog(records.sparkSession, deployment.output(name), schema)
 
     def append_lists(closed: DataFrame, batch_id: int) -> None:
-        lists = top_n_per_group(closed, ["window_start"], best_first("search_count", "keyword"), size)
-        history.append(lists, batch_id)
+        order = best_first("search_count", "keyword")
+        history.append(top_n_per_group(closed, ["window_start"], order, size), batch_id)
 
-    writer = counts.writeStream.outputMode("append").foreachBatch(append_lists)
-    return deployment.start(name, writer, history.read)
+    return deployment.on_final_rows(name, counts, append_lists, history.read)
 
 
 @job

@@ -12,14 +12,13 @@ from shopheat.functions.times import MINUTE, millis_between, slot_of, slot_start
 from shopheat.jobs import job
 from shopheat.operators.ordered import running_count, with_running
 from shopheat.operators.percentiles import approx_percentiles
-from shopheat.operators.windows import SlidingWindows
 from shopheat.schemas import METRICS_FIELDS, TRIGGER_SECONDS
 from shopheat.sinks.batch_log import BatchLog
 from shopheat.sinks.keyed_table import KeyedTable
 from shopheat.sources.events import with_producer_time
 from shopheat.sources.topics import stream_table
 from shopheat.streaming.deployment import Deployment, RunningJob
-from shopheat.streaming.windows import aggregate_windows
+from shopheat.streaming.windows import Windowing
 
 # How far the reading of one topic partition may lag behind the others.
 _ARRIVAL_LAG_SECONDS = 10 * MINUTE
@@ -53,13 +52,9 @@ def _throughput(seconds: float) -> Column:
 def _interval_metrics(records: DataFrame) -> DataFrame:
     interval = slot_of("broker_time", TRIGGER_SECONDS)
     arrivals = records.withWatermark("broker_time", f"{_ARRIVAL_LAG_SECONDS} seconds")
-    return aggregate_windows(
-        with_latency(arrivals, slot_start(interval + 1, TRIGGER_SECONDS)),
-        [],
-        *latency_aggregates(),
-        windows=SlidingWindows(TRIGGER_SECONDS, TRIGGER_SECONDS),
-        time="broker_time",
-    ).select(
+    latencies = with_latency(arrivals, slot_start(interval + 1, TRIGGER_SECONDS))
+    intervals = Windowing().tumbling(TRIGGER_SECONDS)
+    return intervals.aggregate(latencies, [], *latency_aggregates(), time="broker_time").select(
         slot_of("window_start", TRIGGER_SECONDS).alias("batch_id"),
         "record_count",
         *_LATENCIES,
@@ -102,7 +97,7 @@ def start_recorded_latency(records: DataFrame, deployment: Deployment) -> Runnin
             "batch_id", "batch_num", process_time, "record_count", *_LATENCIES, "throughput"
         )
 
-    return deployment.start(name, metrics.writeStream.outputMode("update").foreachBatch(store), read)
+    return deployment.on_changed_rows(name, metrics, store, read)
 
 
 @dataclass
@@ -144,8 +139,7 @@ def start_live_latency(records: DataFrame, deployment: Deployment) -> RunningJob
     name = "perf_metrics"
     schema = StructType.fromDDL(_LINE_SCHEMA)
     log = BatchLog(records.sparkSession, deployment.output(name), schema, "json")
-    writer = records.writeStream.foreachBatch(_WallClockProbe(log, deployment.show))
-    return deployment.start(name, writer, log.read)
+    return deployment.on_final_rows(name, records, _WallClockProbe(log, deployment.show), log.read)
 
 
 @job

@@ -73,7 +73,7 @@ def start_purchase_matches(
         "product_id",
         millis_between("searched", "purchased").alias("lag_ms"),
     )
-    return deployment.append_files("purchase_matches", matches, "parquet")
+    return deployment.append_parquet("purchase_matches", matches)
 
 
 @job

@@ -37,4 +37,4 @@ def start_producer(
         finally:
             batch.unpersist()
 
-    return deployment.start("producer", events.writeStream.foreachBatch(send), log.read)
+    return deployment.on_final_rows("producer", events, send, log.read)

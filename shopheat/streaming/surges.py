@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopheat.functions.columns import is_filled
 from shopheat.jobs import job
 from shopheat.operators.windows import HOT_WINDOWS, SlidingWindows
+from shopheat.sinks.batch_log import BatchLog
 from shopheat.sources.topics import stream_table
 from shopheat.streaming.deployment import Deployment, RunningJob
 from shopheat.streaming.windows import watermarked_events
@@ -23,6 +24,7 @@ def start_keyword_surges(
     A window and the one before it are the two halves of a window twice as long, so one aggregation
     gives both counts at the moment when the later half closes.
     """
+    name = "keyword_surges"
     doubled = SlidingWindows(2 * windows.length_seconds, windows.slide_seconds)
     middle = F.timestamp_seconds(F.unix_seconds("window.start") + windows.length_seconds)
     # Searches without a keyword are not filtered out, because they must still move the watermark.
@@ -40,7 +42,8 @@ def start_keyword_surges(
     alerts = halves.where((searches >= min_searches) & (searches >= min_ratio * previous)).select(
         middle.alias("window_start"), "keyword", searches, previous
     )
-    return deployment.append_files("keyword_surges", alerts, "json")
+    log = BatchLog(records.sparkSession, deployment.output(name), alerts.schema, "json")
+    return deployment.on_final_rows(name, alerts, log.append, log.read)
 
 
 @job

@@ -49,8 +49,7 @@ def start_product_totals(
     )
     log = BatchLog(records.sparkSession, deployment.output(name), totals.schema)
     table = ChangeLog(log, ["product_id"])
-    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return deployment.start(name, writer, table.read)
+    return deployment.on_changed_rows(name, totals, table.upsert, table.read)
 
 
 @job

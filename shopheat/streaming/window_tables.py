@@ -1,62 +1,102 @@
 """Queryable tables of window counts, kept current by upserting what each micro-batch changes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopheat.functions.times import MINUTE
 from shopheat.jobs import job
 from shopheat.operators.sketches import user_sketch
-from shopheat.operators.windows import SlidingWindows
 from shopheat.schemas import PRODUCT_KEYS
 from shopheat.sources.events import topic_events
 from shopheat.sources.replay import deliveries
 from shopheat.sources.tables import read_table
 from shopheat.sources.topics import stream_table
-from shopheat.streaming.deployment import Deployment, RunningJob
-from shopheat.streaming.windows import (
-    PERIOD,
-    aggregate_windows,
-    start_upserts,
-    watermarked_events,
-    window_table,
-    with_period,
-)
-
-
-def start_product_windows(records: DataFrame, deployment: Deployment) -> RunningJob:
-    """Keep `product_windows`: events per window and product, without those that came too late."""
-    events = watermarked_events(records, PRODUCT_KEYS)
-    counts = aggregate_windows(events, PRODUCT_KEYS, F.count("*").alias("view_count"))
-    return start_upserts("product_windows", counts, PRODUCT_KEYS, deployment)
+from shopheat.streaming.deployment import Deployment, RunningJob, batch_name
+from shopheat.streaming.windows import HOT_WINDOWING, PERIOD, Windowing, window_table, with_period
 
+_MINUTE_COUNTS = ("event_count", "cart_count", "purchase_count")
 
-def start_complete_product_windows(records: DataFrame, deployment: Deployment) -> RunningJob:
-    """Keep `complete_product_windows`: every event counts however late, so no state is dropped."""
-    counts = aggregate_windows(
-        topic_events(records, ["product_id"]),
-        ["product_id"],
-        F.count("*").alias("view_count"),
-        F.max("event_time").alias("last_event_time"),
+
+def _start_upserts(
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    deployment: Deployment,
+    close_when_idle: bool = False,
+) -> RunningJob:
+    """Keep a Parquet table equal to a windowed aggregate, open windows included."""
+    table = window_table(rows, keys, deployment.output(name))
+    return deployment.on_changed_rows(
+        name,
+        with_period(rows),
+        store=lambda changes, _: table.upsert(changes),
+        read=lambda: table.read().drop(PERIOD),
+        close_when_idle=close_when_idle,
     )
-    return start_upserts("complete_product_windows", counts, ["product_id"], deployment)
 
 
-def start_window_visitors(records: DataFrame, deployment: Deployment) -> RunningJob:
+def start_product_windows(
+    records: DataFrame, deployment: Deployment, windowing: Windowing = HOT_WINDOWING
+) -> RunningJob:
+    """Keep `product_windows`: events per window and product, without those that came too late."""
+    events = windowing.events(records, PRODUCT_KEYS)
+    counts = windowing.aggregate(events, PRODUCT_KEYS, F.count("*").alias("view_count"))
+    return _start_upserts("product_windows", counts, PRODUCT_KEYS, deployment, close_when_idle=True)
+
+
+def start_complete_product_windows(
+    records: DataFrame, deployment: Deployment, windowing: Windowing = HOT_WINDOWING
+) -> RunningJob:
+    """Keep `complete_product_windows`, in which every event counts however late it is.
+
+    No window ever closes, so stream state would grow without end. The stream has none: each
+    micro-batch is counted alone and added to the stored counts exactly once.
+    """
+    name = "complete_product_windows"
+    events = topic_events(records, ["product_id"]).select("product_id", "event_time")
+    newest = "last_event_time"
+    totals = (F.sum("view_count").alias("view_count"), F.max(newest).alias(newest))
+
+    def increments(batch: DataFrame) -> DataFrame:
+        panes = batch.groupBy(windowing.windows.pane(), "product_id").agg(
+            F.count("*").alias("view_count"), F.max("event_time").alias(newest)
+        )
+        return with_period(windowing.aggregate(panes, ["product_id"], *totals, time=newest))
+
+    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+        rows = stored.unionByName(added)
+        return rows.groupBy(PERIOD, "window_start", "window_end", "product_id").agg(*totals)
+
+    table = window_table(increments(events), ["product_id"], deployment.output(name))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(increments(batch), add_up, change_id=batch_name(batch, batch_id))
+
+    return deployment.on_final_rows(name, events, store, lambda: table.read().drop(PERIOD))
+
+
+def start_window_visitors(
+    records: DataFrame, deployment: Deployment, windowing: Windowing = HOT_WINDOWING
+) -> RunningJob:
     """Keep `window_visitors`: events and estimated distinct users per window and category."""
-    visitors = aggregate_windows(
-        watermarked_events(records, ["category", "user_id"]),
+    visitors = windowing.aggregate(
+        windowing.events(records, ["category", "user_id"]),
         ["category"],
         F.count("*").alias("event_count"),
         F.hll_sketch_estimate(user_sketch()).alias("approx_users"),
     )
-    return start_upserts("window_visitors", visitors, ["category"], deployment)
+    return _start_upserts("window_visitors", visitors, ["category"], deployment)
 
 
-def start_keyword_platforms(records: DataFrame, deployment: Deployment) -> RunningJob:
+def start_keyword_platforms(
+    records: DataFrame, deployment: Deployment, windowing: Windowing = HOT_WINDOWING
+) -> RunningJob:
     """Keep the JSON folder `keyword_platforms`: each keyword's searches split over platforms."""
     name, keys = "keyword_platforms", ["keyword", "platform"]
-    events = watermarked_events(records, keys)
-    counts = aggregate_windows(events, keys, F.count("*").alias("search_count"))
+    events = windowing.events(records, keys)
+    counts = with_period(windowing.aggregate(events, keys, F.count("*").alias("search_count")))
 
     def with_shares(rows: DataFrame) -> DataFrame:
         searches = F.sum("search_count").over(Window.partitionBy("window_start", "keyword"))
@@ -68,13 +108,17 @@ def start_keyword_platforms(records: DataFrame, deployment: Deployment) -> Runni
         """A new search on one platform changes the shares of the keyword's other platforms too."""
         return with_shares(table.replace_rows(stored, changes))
 
-    writer = with_period(counts).writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda changes, _: table.upsert(changes, merge))
-    return deployment.start(name, writer, lambda: table.read().drop(PERIOD))
+    def store(changes: DataFrame, _: int) -> None:
+        table.upsert(changes, merge)
+
+    return deployment.on_changed_rows(name, counts, store, lambda: table.read().drop(PERIOD))
 
 
 def start_category_minutes(
-    records: DataFrame, catalog: DataFrame, deployment: Deployment
+    records: DataFrame,
+    catalog: DataFrame,
+    deployment: Deployment,
+    windowing: Windowing = HOT_WINDOWING,
 ) -> RunningJob:
     """Keep `category_minutes`: events, cart additions and purchases by the catalog's category.
 
@@ -82,39 +126,34 @@ def start_category_minutes(
     product is then one row in that join, and the catalog need not fit in memory. The counts per
     product are kept in `product_minutes` and added up from there.
     """
-    minute = ["window_start", "window_end"]
-    counts = aggregate_windows(
-        watermarked_events(records, ["product_id", "event_type"]),
+    name, category = "category_minutes", ["in_catalog", "category"]
+    counts = windowing.tumbling(MINUTE).aggregate(
+        windowing.events(records, ["product_id", "event_type"]),
         ["product_id"],
         F.count("*").alias("event_count"),
         F.count_if(F.col("event_type") == "add_cart").alias("cart_count"),
         F.count_if(F.col("event_type") == "purchase").alias("purchase_count"),
-        windows=SlidingWindows(MINUTE, MINUTE),
     )
     listed = catalog.select("product_id", F.lit(True).alias("in_catalog"), "category")
 
     def enrich(rows: DataFrame) -> DataFrame:
-        return rows.join(listed, "product_id", "left").fillna({"in_catalog": False})
+        return with_period(rows.join(listed, "product_id", "left").fillna({"in_catalog": False}))
 
     def add_up(rows: DataFrame) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in ("event_count", "cart_count", "purchase_count"))
-        return rows.groupBy(*minute, "in_catalog", "category").agg(*totals)
+        totals = (F.sum(count).alias(count) for count in _MINUTE_COUNTS)
+        return with_period(rows.groupBy("window_start", *category).agg(*totals))
 
     products = window_table(enrich(counts), ["product_id"], deployment.output("product_minutes"))
-    categories = window_table(
-        add_up(enrich(counts)), ["in_catalog", "category"], deployment.output("category_minutes")
-    )
+    categories = window_table(add_up(enrich(counts)), category, deployment.output(name))
 
     def store(changes: DataFrame, _: int) -> None:
-        if rewritten := products.upsert(with_period(enrich(changes))):
-            categories.upsert(with_period(add_up(products.read(rewritten))))
+        if rewritten := products.upsert(enrich(changes)):
+            categories.upsert(add_up(products.read(rewritten)))
 
     def read() -> DataFrame:
-        stored = categories.read().drop(PERIOD, "window_end")
-        return stored.withColumnRenamed("window_start", "minute_start")
+        return categories.read().drop(PERIOD).withColumnRenamed("window_start", "minute_start")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(store)
-    return deployment.start("category_minutes", writer, read)
+    return deployment.on_changed_rows(name, counts, store, read)
 
 
 @job

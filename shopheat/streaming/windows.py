@@ -1,6 +1,7 @@
 """Windowed aggregates of a stream, and tables that follow them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,50 +11,46 @@ from shopheat.operators.windows import HOT_WINDOWS, SlidingWindows
 from shopheat.schemas import WATERMARK_SECONDS
 from shopheat.sinks.keyed_table import KeyedTable
 from shopheat.sources.events import topic_events
-from shopheat.streaming.deployment import Deployment, RunningJob
 
-# Tables of windows are partitioned by the number of the half hour in which a window starts.
-PERIOD = "half_hour"
+# Tables of windows are partitioned by the number of the quarter hour in which a window starts.
+PERIOD = "quarter_hour"
 
 
-def watermarked_events(
-    records: DataFrame, fields: Sequence[str], delay_seconds: int = WATERMARK_SECONDS
-) -> DataFrame:
-    """The timed events of a topic. A window closes `delay_seconds` after events pass its end."""
-    return topic_events(records, fields).withWatermark("event_time", f"{delay_seconds} seconds")
+@dataclass(frozen=True)
+class Windowing:
+    """A stream's windows. One closes when events are `delay_seconds` past its end."""
 
+    windows: SlidingWindows = HOT_WINDOWS
+    delay_seconds: int = WATERMARK_SECONDS
 
-def aggregate_windows(
-    events: DataFrame,
-    keys: Sequence[str],
-    *aggregates: Column,
-    windows: SlidingWindows = HOT_WINDOWS,
-    time: str = "event_time",
-) -> DataFrame:
-    """Aggregates per `window_start`, `window_end` and key. Tasks aggregate before the shuffle."""
-    groups = events.groupBy(windows.of(time), *keys).agg(*aggregates)
-    return groups.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*"
-    ).drop("window")
+    def events(self, records: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """The timed events of a topic, with the watermark."""
+        delay = f"{self.delay_seconds} seconds"
+        return topic_events(records, fields).withWatermark("event_time", delay)
+
+    def aggregate(
+        self, events: DataFrame, keys: Sequence[str], *aggregates: Column, time: str = "event_time"
+    ) -> DataFrame:
+        """Aggregates per `window_start`, `window_end` and key, combined before the shuffle."""
+        groups = events.groupBy(self.windows.of(time), *keys).agg(*aggregates)
+        bounds = (F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end"))
+        return groups.select(*bounds, "*").drop("window")
+
+    def tumbling(self, seconds: int) -> "Windowing":
+        """Windows of `seconds` that do not overlap, with the same delay."""
+        return Windowing(SlidingWindows(seconds, seconds), self.delay_seconds)
+
+
+HOT_WINDOWING = Windowing()
 
 
 def with_period(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PERIOD, slot_of("window_start", 30 * MINUTE))
+    return rows.withColumn(PERIOD, slot_of("window_start", 15 * MINUTE))
 
 
 def window_table(
     rows: DataFrame, keys: Sequence[str], path: str, file_format: str = "parquet"
 ) -> KeyedTable:
-    """A table for `rows`, keyed by window and `keys`. Upserts rewrite only recent half hours."""
+    """A table for `rows`, keyed by window and `keys`. Upserts leave other quarter hours alone."""
     schema = with_period(rows).schema
     return KeyedTable(rows.sparkSession, path, schema, ["window_start", *keys], PERIOD, file_format)
-
-
-def start_upserts(
-    name: str, rows: DataFrame, keys: Sequence[str], deployment: Deployment
-) -> RunningJob:
-    """Keep a Parquet table equal to a windowed aggregate, open windows included."""
-    table = window_table(rows, keys, deployment.output(name))
-    writer = with_period(rows).writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda changes, _: table.upsert(changes))
-    return deployment.start(name, writer, lambda: table.read().drop(PERIOD))
