@@ -10,7 +10,7 @@ from shopheat.functions.times import MINUTE, millis_between, slot_of
 from shopheat.jobs import job
 from shopheat.sources.topics import stream_table
 from shopheat.streaming.deployment import Deployment, RunningJob
-from shopheat.streaming.windows import watermarked_events
+from shopheat.streaming.windows import HOT_WINDOWING, Windowing
 
 _SLOT_SECONDS = MINUTE
 
@@ -19,6 +19,7 @@ def start_purchase_matches(
     search_records: DataFrame,
     browse_records: DataFrame,
     deployment: Deployment,
+    windowing: Windowing = HOT_WINDOWING,
     within_seconds: int = 10 * MINUTE,
 ) -> RunningJob:
     """Append to `purchase_matches` each search with each purchase that its user made soon after.
@@ -29,7 +30,7 @@ def start_purchase_matches(
     """
     within = F.lit(timedelta(seconds=within_seconds))
     searches = (
-        watermarked_events(search_records, ["user_id", "keyword"])
+        windowing.events(search_records, ["user_id", "keyword"])
         .where(is_filled("user_id"))
         .select(
             F.col("partition_no").alias("search_partition"),
@@ -44,7 +45,7 @@ def start_purchase_matches(
         slot_of(F.col("event_time") - within, _SLOT_SECONDS), slot_of("event_time", _SLOT_SECONDS)
     )
     purchases = (
-        watermarked_events(browse_records, ["user_id", "product_id", "event_type"])
+        windowing.events(browse_records, ["user_id", "product_id", "event_type"])
         .where(is_filled("user_id") & (F.col("event_type") == "purchase"))
         .select(
             F.col("partition_no").alias("browse_partition"),

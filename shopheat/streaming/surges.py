@@ -5,32 +5,32 @@ from pyspark.sql import functions as F
 
 from shopheat.functions.columns import is_filled
 from shopheat.jobs import job
-from shopheat.operators.windows import HOT_WINDOWS, SlidingWindows
+from shopheat.operators.windows import SlidingWindows
 from shopheat.sinks.batch_log import BatchLog
 from shopheat.sources.topics import stream_table
 from shopheat.streaming.deployment import Deployment, RunningJob
-from shopheat.streaming.windows import watermarked_events
+from shopheat.streaming.windows import HOT_WINDOWING, Windowing
 
 
 def start_keyword_surges(
     records: DataFrame,
     deployment: Deployment,
+    windowing: Windowing = HOT_WINDOWING,
     min_searches: int = 5,
     min_ratio: float = 3,
-    windows: SlidingWindows = HOT_WINDOWS,
 ) -> RunningJob:
     """Append to `keyword_surges` each closed window with `min_ratio` times the searches before it.
 
     A window and the one before it are the two halves of a window twice as long, so one aggregation
     gives both counts at the moment when the later half closes.
     """
-    name = "keyword_surges"
+    name, windows = "keyword_surges", windowing.windows
     doubled = SlidingWindows(2 * windows.length_seconds, windows.slide_seconds)
     middle = F.timestamp_seconds(F.unix_seconds("window.start") + windows.length_seconds)
     # Searches without a keyword are not filtered out, because they must still move the watermark.
     has_keyword, is_current = is_filled("keyword"), F.col("event_time") >= middle
     halves = (
-        watermarked_events(records, ["keyword"])
+        windowing.events(records, ["keyword"])
         .select("keyword", "event_time", doubled.of())
         .groupBy("window", "keyword")
         .agg(
