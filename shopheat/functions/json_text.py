@@ -26,7 +26,9 @@ def decode_json(rows: DataFrame, source: str, fields: Iterable[str]) -> DataFram
     names = {field: json_name(field) for field in fields}
     envelope = F.concat(F.lit('{"body":'), F.col(source).cast("string"), F.lit(',"closed":true}'))
     schema = f"body struct<{text_schema(names.values())}>, closed boolean, damaged string"
-    parsed = rows.withColumn("_json", evaluate_once(F.from_json(envelope, schema, _STRICT_JSON)))
+    parsed = rows.withColumn("_json", F.from_json(envelope, schema, _STRICT_JSON))
+    # In a step of its own, this stays in generated code; `from_json` never does.
+    parsed = parsed.withColumn("_json", evaluate_once(F.col("_json")))
     is_object = (
         F.col("_json.damaged").isNull()
         & F.col("_json.closed").isNotNull()

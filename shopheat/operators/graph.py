@@ -1,15 +1,16 @@
 """Graph algorithms as repeated joins.
 
 Every iteration is stored, so a lost executor costs part of one iteration. Both sides of each join
-are stored tables, which lets adaptive execution split the partition of a hub.
+are stored tables: Spark broadcasts the nodes while their table is small, and beyond that adaptive
+execution splits the partition of a hub.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopheat.functions.columns import or_zero
-from shopheat.operators.counting import overall, sum_by
-from shopheat.storage.scratch import materialize
+from shopheat.operators.counting import sum_by
+from shopheat.sinks.tables import replace_table
+from shopheat.storage.scratch import materialize, scratch_path
 
 
 def link_components(links: DataFrame) -> DataFrame:
@@ -28,19 +29,19 @@ def link_components(links: DataFrame) -> DataFrame:
             F.lit(None).cast(links.schema["source"].dataType).alias("component"),
         )
     )
+    least_passed, least_ahead = F.col("least_passed"), F.col("least_ahead")
+    settled = (least_ahead >= least_passed) & least_ahead.eqNullSafe(F.col("component"))
     while True:
         ahead = nodes.select(
             F.col("node").alias("pointer"),
             F.col("pointer").alias("beyond"),
-            F.col("least_passed").alias("least_ahead"),
+            least_passed.alias("least_ahead"),
         )
-        least_ahead = F.col("least_ahead")
-        settled = (least_ahead >= F.col("least_passed")) & least_ahead.eqNullSafe(F.col("component"))
         nodes = materialize(
             nodes.join(ahead, "pointer").select(
                 "node",
                 F.col("beyond").alias("pointer"),
-                F.least("least_passed", least_ahead).alias("least_passed"),
+                F.least(least_passed, least_ahead).alias("least_passed"),
                 least_ahead.alias("component"),
                 settled.alias("settled"),
             )
@@ -49,32 +50,44 @@ def link_components(links: DataFrame) -> DataFrame:
             return nodes.select("node", "component")
 
 
+def _walks(numbers: DataFrame, shares: DataFrame, longest: int) -> DataFrame:
+    """The `mass` that reaches each node in so many `steps` if every node starts with mass 1."""
+    folder = scratch_path(numbers.sparkSession, "walks")
+    reached = replace_table(numbers.withColumn("mass", F.lit(1.0)), f"{folder}/steps=0")
+    for steps in range(1, longest + 1):
+        flows = shares.join(reached, "number").select(
+            F.col("target_number").alias("number"), (F.col("mass") * F.col("share")).alias("mass")
+        )
+        reached = replace_table(sum_by(flows, ["number"], "mass"), f"{folder}/steps={steps}")
+    return numbers.sparkSession.read.schema("number bigint, mass double, steps int").parquet(folder)
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """`node` and `score` for distinct `nodes` and `edges` with `source`, `target` and `weight`.
+    """Add `score` to distinct `nodes`, for `edges` with `source`, `target` and `weight`.
 
-    Scores start equal and add up to 1. Only the inflow along edges is stored; whatever did not flow
-    along an edge, because of damping or a dead end, is shared evenly by all nodes. Both inputs
-    are read twice.
+    Scores start equal and add up to 1. Whatever does not flow along an edge in an iteration,
+    because of damping or a dead end, restarts evenly from all nodes. A score is thus a weighted sum
+    of the walks since each restart. The walks are followed on numbered nodes with the same join in
+    every iteration, and the weights come from one total per iteration. `edges` are read twice.
     """
-    node_count = max(nodes.count(), 1)
+    out_weights = sum_by(edges, [F.col("source").alias("node")], "weight", "out_weight")
+    weighted = nodes.join(out_weights, "node", "left")
+    numbered = materialize(weighted.withColumn("number", F.monotonically_increasing_id()))
+    sources = numbered.select(F.col("node").alias("source"), "number", "out_weight")
+    targets = numbered.select(F.col("node").alias("target"), F.col("number").alias("target_number"))
+    share = damping * F.col("weight") / F.col("out_weight")
     shares = materialize(
-        edges.join(sum_by(edges, ["source"], "weight", "out_weight"), "source", "left").select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
-        )
+        edges.join(sources, "source", "left")
+        .join(targets, "target", "left")
+        .select("number", "target_number", share.alias("share"))
     )
+    walks = _walks(numbered.select("number"), shares, iterations)
 
-    def scored(rows: DataFrame, inflows: DataFrame | None) -> tuple[DataFrame, Column]:
-        if inflows is None:
-            return rows, F.lit(1 / node_count)
-        even_share = overall(inflows, (1 - or_zero(F.sum("inflow"))) / node_count)
-        return rows.join(inflows, "node", "left"), even_share + or_zero("inflow")
-
-    inflows = None
-    for _ in range(iterations):
-        senders, score = scored(shares, inflows)
-        flows = senders.select(F.col("target").alias("node"), (score * F.col("share")).alias("flow"))
-        inflows = materialize(sum_by(flows, ["node"], "flow", "inflow"))
-    receivers, score = scored(nodes, inflows)
-    return receivers.select("node", score.alias("score"))
+    totals = dict(sum_by(walks, ["steps"], "mass").collect())
+    restarts: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(mass * totals.get(steps, 0) for steps, mass in enumerate(restarts, start=1))
+        restarts.insert(0, (1 - under_way) / totals.get(0, 1))
+    score = F.sum(F.col("mass") * F.lit(restarts)[F.col("steps")]).alias("score")
+    scores = walks.groupBy("number").agg(score)
+    return numbered.join(scores, "number").select(*nodes.columns, "score")

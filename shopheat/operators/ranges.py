@@ -18,9 +18,11 @@ def explode_range(
     """Repeat each row for every number from `first` to `last`, both included.
 
     Long ranges are cut into pieces that go to different tasks, so that no task builds a whole one.
+    The number of tasks is fixed, as adaptive execution would give the few pieces to a single one.
     """
     first, last = as_column(first).cast("bigint"), as_column(last).cast("bigint")
     piece_starts = F.sequence(first, last, F.lit(piece_size).cast("bigint"))
     pieces = rows.where(first <= last).withColumn("_piece", F.explode(piece_starts))
-    numbers = F.sequence("_piece", F.least(last, F.col("_piece") + (piece_size - 1)))
-    return pieces.repartition(*pieces.columns).withColumn(name, F.explode(numbers)).drop("_piece")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.explode(F.sequence("_piece", F.least(last, F.col("_piece") + (piece_size - 1))))
+    return pieces.repartition(tasks, *pieces.columns).withColumn(name, numbers).drop("_piece")

@@ -1,4 +1,4 @@
-"""What a user did next."""
+"""What a user did just before."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,12 @@ from shopheat.operators.ordered import with_previous
 SLICE_SECONDS = 5 * MINUTE
 
 
-def user_moves(events: DataFrame, column: str) -> DataFrame:
-    """Every change of `column` between neighbouring events of a user.
+def user_moves(events: DataFrame, column: str, max_gap_ms: int) -> DataFrame:
+    """`user_id`, `source` and `target` for every distinct event.
 
-    Events are ordered by `event_time`, then by `column`. Returns `user_id`, the earlier value
-    `source`, the later value `target` and the `gap_ms` between them.
+    `target` is the event's value of `column`. `source` is that of the user's event before, if it is
+    different and at most `max_gap_ms` earlier, else null. Events are ordered by `event_time`, then
+    by `column`.
     """
     steps = with_previous(
         events.select("user_id", "event_time", column).distinct(),
@@ -22,10 +23,7 @@ def user_moves(events: DataFrame, column: str) -> DataFrame:
         order=["event_time", column],
         slice_by=slot_of("event_time", SLICE_SECONDS),
     )
-    moves = steps.select(
-        "user_id",
-        F.col("previous")[column].alias("source"),
-        F.col(column).alias("target"),
-        millis_between("previous.event_time", "event_time").alias("gap_ms"),
-    )
-    return moves.where(F.col("source") != F.col("target"))
+    source, target = F.col("previous")[column], F.col(column)
+    is_recent = millis_between("previous.event_time", "event_time") <= max_gap_ms
+    moved_from = F.when(is_recent & (source != target), source)
+    return steps.select("user_id", moved_from.alias("source"), target.alias("target"))

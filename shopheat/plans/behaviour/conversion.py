@@ -35,15 +35,15 @@ def _steps_reached(browse: DataFrame) -> DataFrame:
     minutes = events.groupBy(
         "user_id", "product_id", slot_of("event_time", MINUTE).alias("minute")
     ).agg(F.sort_array(F.collect_set(moment)).alias("moments"))
-    after = F.array(*(F.aggregate("moments", F.lit(taken), take_step) for taken in range(steps + 1)))
-    tables = F.sort_array(F.collect_list(F.struct("minute", after.alias("after"))))
+    after = (F.aggregate("moments", F.lit(taken), take_step) for taken in range(steps + 1))
+    tables = F.sort_array(F.collect_list(F.struct("minute", F.array(*after).alias("after"))))
     return minutes.groupBy("user_id", "product_id").agg(
         F.aggregate(tables, F.lit(0), lambda taken, table: table["after"][taken]).alias("reached")
     )
 
 
 def funnels(browse: DataFrame) -> DataFrame:
-    """Per viewed product, the users who went on to click, add to the cart and buy, in this order."""
+    """Per viewed product, the users who went on to click, add to the cart and buy, in order."""
     reached = F.col("reached")
     users = (F.count_if(reached > step).alias(name) for step, name in enumerate(_STEP_COUNTS))
     products = _steps_reached(browse).where(reached > 0).groupBy("product_id").agg(*users)
@@ -64,7 +64,7 @@ def last_search_attribution(
     moment = ["user_id", F.unix_millis("event_time").alias("millis"), "keyword", "product_id"]
     timeline = materialize(count_by(events, moment, "copies"))
 
-    # The least of these structs is the latest search, and among simultaneous ones the least keyword.
+    # The least of these structs is the latest search, and of simultaneous ones the least keyword.
     as_search = F.when(keyword.isNotNull(), F.struct((-millis).alias("minus_millis"), keyword))
     matched = with_running(
         timeline,

@@ -16,7 +16,8 @@ _DIMENSIONS = ("hour_start", "category", "event_type")
 def browse_cube(browse: DataFrame) -> DataFrame:
     """The full cube. `rolled_up` adds 4, 2 and 1 for hour, category and event type left out.
 
-    Events are counted per user and cell first, so that the eight groupings start from fewer rows.
+    Events are counted per user and cell first, which leaves even the busiest user few rows. These
+    are brought together, so that each grouping passes on a user only once per cell.
     """
     events = timed(browse).select(
         floor_time("event_time", HOUR).alias("hour_start"),
@@ -24,7 +25,7 @@ def browse_cube(browse: DataFrame) -> DataFrame:
         "event_type",
         F.when(is_filled("user_id"), F.col("user_id")).alias("user"),
     )
-    cells = count_by(events, events.columns, "events").cube(*_DIMENSIONS)
+    cells = count_by(events, events.columns, "events").repartition("user").cube(*_DIMENSIONS)
     return cells.agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("events").alias("event_count"),

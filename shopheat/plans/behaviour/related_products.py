@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopheat.functions.columns import or_zero
 from shopheat.functions.times import MINUTE, utc_date
 from shopheat.jobs import job
-from shopheat.operators.counting import count_by, sum_by
+from shopheat.operators.counting import count_by
 from shopheat.operators.graph import page_rank
 from shopheat.operators.ranking import best_first, top_n_per_group
 from shopheat.operators.sequences import user_moves
@@ -69,15 +69,14 @@ def transition_rank(
     damping: float = 0.85,
 ) -> DataFrame:
     """PageRank of the products, with an edge for every move of a user from one to the next."""
-    events = user_product_events(browse)
-    moves = user_moves(events, "product_id").where(F.col("gap_ms") < session_gap_seconds * 1000)
-    edges = materialize(count_by(moves, ["source", "target"], "weight"))
-    nodes = materialize(events.select(F.col("product_id").alias("node")).distinct())
-    arrivals = sum_by(edges, [F.col("target").alias("node")], "weight")
-    scores = page_rank(nodes, edges, iterations, damping).join(arrivals, "node", "left")
-    return scores.select(
-        F.col("node").alias("product_id"), "score", or_zero("weight").alias("in_weight")
+    moves = user_moves(user_product_events(browse), "product_id", session_gap_seconds * 1000 - 1)
+    arrivals = materialize(count_by(moves, ["source", "target"], "weight"))
+    is_edge = F.col("source").isNotNull()
+    nodes = arrivals.groupBy(F.col("target").alias("node")).agg(
+        or_zero(F.sum(F.when(is_edge, F.col("weight")))).alias("in_weight")
     )
+    scores = page_rank(nodes, arrivals.where(is_edge), iterations, damping)
+    return scores.select(F.col("node").alias("product_id"), "score", "in_weight")
 
 
 @job

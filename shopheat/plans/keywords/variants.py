@@ -12,6 +12,7 @@ from shopheat.operators.ranking import best_first, top_n_per_group
 from shopheat.operators.sequences import user_moves
 from shopheat.sources.events import timed
 from shopheat.sources.tables import read_table
+from shopheat.storage.scratch import materialize
 
 
 def _most_searched() -> Column:
@@ -45,16 +46,16 @@ def rephrasing_groups(
     """
     searches = timed(search.where(is_filled("user_id") & is_filled("keyword")))
     rephrasings = (
-        user_moves(searches, "keyword")
-        .where(F.col("gap_ms") <= max_gap_seconds * 1000)
+        user_moves(searches, "keyword", max_gap_seconds * 1000)
+        .dropna(subset="source")
         .groupBy("source", "target")
         .agg(F.count_distinct("user_id").alias("users"))
         .where(F.col("users") >= min_users)
     )
     links = top_n_per_group(rephrasings, ["source"], best_first("users", "target"), 1)
     members = link_components(links.select("source", "target")).withColumnRenamed("node", "keyword")
-    counts = count_by(searches, ["keyword"], "search_count")
-    groups = (
+    counts = materialize(count_by(searches, ["keyword"], "search_count"))
+    groups = materialize(
         counts.join(members, "keyword")
         .groupBy("component")
         .agg(

@@ -62,40 +62,41 @@ def _product_views(browse: DataFrame) -> DataFrame:
     )
 
 
-def _search_interest(views: DataFrame, search: DataFrame) -> DataFrame:
-    """Per product and slot, the searches for the most searched term of the product's name."""
+def _with_search_interest(views: DataFrame, search: DataFrame) -> DataFrame:
+    """Replace the product's name by the slot's searches for the most searched term in it."""
     slot = slot_of("event_time", SLOT_SECONDS).alias("slot")
     keywords = count_by(timed(search.where(is_filled("keyword"))), [slot, "keyword"], "searches")
     terms = keywords.withColumn("term", F.explode(distinct_terms("keyword")))
     terms = sum_by(terms, ["term", "slot"], "searches", "search_count")
     terms = terms.withColumn("searches_before", _recent("search_count", "term", 1))
-    name_terms = views.select(*_PRODUCT_SLOT, F.explode(distinct_terms("product_name")).alias("term"))
     return (
-        name_terms.join(terms, ["term", "slot"])
-        .groupBy(*_PRODUCT_SLOT)
-        .agg(*(F.max(name).alias(name) for name in ("search_count", "searches_before")))
+        views.withColumn("term", F.explode_outer(distinct_terms("product_name")))
+        .join(terms, ["term", "slot"], "left")
+        .groupBy(*views.drop("product_name").columns)
+        .agg(*(or_zero(F.max(name)).alias(name) for name in ("search_count", "searches_before")))
     )
 
 
 def trend_examples(browse: DataFrame, search: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-    """The viewed but unlisted products of each slot, and whether they `entered` the next list.
+    """The viewed products of each slot: whether each `is_listed`, and `entered` the next list.
 
     The features use no event after the end of the slot.
     """
     views = materialize(_product_views(browse))
     lists = top_n_per_group(views, ["slot"], best_first("view_count", "product_id"), size)
-    lists = materialize(lists.select(*_PRODUCT_SLOT, "view_count"))
-    bars = lists.groupBy("slot").agg(F.min("view_count").alias("views_to_be_listed"))
-    entries = lists.select(
-        "product_id", (F.col("slot") - 1).alias("slot"), F.lit(True).alias("entered")
+    lists = lists.groupBy("slot").agg(
+        F.collect_list("product_id").alias("list"), F.min("view_count").alias("views_to_be_listed")
     )
+    next_lists = lists.select((F.col("slot") - 1).alias("slot"), F.col("list").alias("next_list"))
+
+    def is_on(products: str) -> Column:
+        return F.coalesce(F.array_contains(products, F.col("product_id")), F.lit(False))
+
     return (
-        views.drop("product_name")
-        .join(lists, _PRODUCT_SLOT, "left_anti")
-        .join(entries, _PRODUCT_SLOT, "left")
-        .join(_search_interest(views, search), _PRODUCT_SLOT, "left")
-        .join(bars, "slot", "left")
-        .fillna({"entered": False, "search_count": 0, "searches_before": 0})
+        _with_search_interest(views, search)
+        .join(lists.join(next_lists, "slot", "left"), "slot", "left")
+        .withColumns({"is_listed": is_on("list"), "entered": is_on("next_list")})
+        .drop("list", "next_list")
     )
 
 
@@ -112,13 +113,18 @@ def _with_probability(training: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def predict_last_day(browse: DataFrame, search: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-    """Score the last day with a model of the days before. `entered` is null in the last slot."""
+    """Score the last day's unlisted products with a model of the days before.
+
+    `entered` is null in the last slot, whose outcome is not known yet.
+    """
     slot = F.col("slot")
     examples = materialize(trend_examples(browse, search, size))
-    newest = slot_of(F.max("event_time"), SLOT_SECONDS)
-    last_slot = product_events(browse).agg(or_zero(newest)).first()[0]
+    last_slot = examples.agg(or_zero(F.max(slot))).first()[0]
     day_start = last_slot - last_slot % (DAY // SLOT_SECONDS)
-    scored = _with_probability(examples.where(slot + 1 < day_start), examples.where(slot >= day_start))
+    unlisted = examples.where(~F.col("is_listed"))
+    scored = _with_probability(
+        training=unlisted.where(slot + 1 < day_start), scored=unlisted.where(slot >= day_start)
+    )
     return scored.select(
         slot_start(slot, SLOT_SECONDS).alias("slot_start"),
         "product_id",

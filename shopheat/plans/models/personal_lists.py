@@ -1,20 +1,21 @@
 """A personal list of unseen products for every user.
 
-A product's score for a user is its steady share of all visitors, plus the strength of the
-association rules that lead to it from the products which the user has browsed. The lists are exact
-for this score: a product that no rule leads to can only be listed if it is among the user's most
-popular unseen ones, and all of those are scored too.
+A product's score for a user is its steady share of all visitors, plus the strength of the rules
+that lead to it from the products which the user has browsed. A rule says where users go next, so
+learning the rules takes one row per user and product. The lists are exact for this score: a product
+that no rule leads to can only be listed if it is among the user's most popular unseen ones, and all
+of those are scored too.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopheat.functions.times import DAY, HOUR, floor_time
+from shopheat.functions.times import DAY, HOUR, MINUTE, floor_time
 from shopheat.jobs import job
 from shopheat.operators.counting import count_by, overall, stack
 from shopheat.operators.ranges import explode_range
 from shopheat.operators.ranking import LIST_SIZE, best_first, rank_all, top_n_per_group
-from shopheat.plans.behaviour.related_products import daily_baskets, shared_baskets
+from shopheat.operators.sequences import user_moves
 from shopheat.sources.events import user_product_events
 from shopheat.sources.tables import read_table
 from shopheat.storage.scratch import materialize
@@ -22,98 +23,91 @@ from shopheat.storage.scratch import materialize
 # An hour counts for at most this many times the product's usual hour; bursts rarely come back.
 _BURST_FACTOR = 3
 
-# A rule needs this many baskets, this share of its first product's baskets, and this lift.
-_MIN_BASKETS = 3
-_MIN_CONFIDENCE = 0.05
+# A rule needs this many users who made the move this quickly, this share of its first product's
+# visitors, and this lift over the second product's popularity.
+_MIN_USERS = 3
+_MOVE_SECONDS = 30 * MINUTE
+_MIN_CONFIDENCE = 0.02
 _MIN_LIFT = 3
 
-# Rules from few baskets and users with short histories are trusted less.
-_PRIOR_BASKETS = 10
+# Rules from few visitors and users with short histories are trusted less.
+_PRIOR_VISITORS = 10
 _PRIOR_HISTORY = 5
-_RULE_WEIGHT = 0.3
 
 _PAIR = ["user_id", "product_id"]
 
 
-def steady_popularity(seen: DataFrame) -> DataFrame:
-    """Products with their `rank` and `popularity`, their share of visitors with bursts cut off."""
-    hourly = count_by(seen, ["product_id", "last_hour"], "users")
+def steady_popularity(first_visits: DataFrame) -> DataFrame:
+    """Products with their `visitors`, `popularity`, a share with bursts cut off, and its `rank`."""
+    hourly = count_by(first_visits, ["product_id", floor_time("event_time", HOUR)], "users")
     all_hours = Window.partitionBy("product_id")
     off_peak = F.sum("users").over(all_hours) - F.max("users").over(all_hours) + 1
     steady = F.least("users", _BURST_FACTOR * off_peak / F.count("*").over(all_hours))
     products = materialize(
         hourly.withColumn("steady", steady)
         .groupBy("product_id")
-        .agg(F.round(F.sum("steady"), 6).alias("visitors"))
+        .agg(F.sum("users").alias("visitors"), F.round(F.sum("steady"), 6).alias("steady"))
     )
-    popularity = F.col("visitors") / overall(products, F.sum("visitors"))
-    ranked = rank_all(products, best_first("visitors", "product_id"))
-    return ranked.select("product_id", "rank", popularity.alias("popularity"))
+    popularity = F.col("steady") / overall(products, F.sum("steady"))
+    ranked = rank_all(products, best_first("steady", "product_id"))
+    return ranked.select("product_id", "visitors", popularity.alias("popularity"), "rank")
 
 
-def association_rules(events: DataFrame) -> DataFrame:
-    """The `strength` with which browsing `product_id` suggests `related_product_id`."""
-    baskets = materialize(daily_baskets(events))
-    company = F.size("products") - 1
-    products = (
-        baskets.withColumn("product_id", F.explode("products"))
-        .groupBy("product_id")
-        .agg(F.count("*").alias("baskets"), F.sum(company).alias("pairs"))
-    )
-    related = products.toDF(*(f"related_{name}" for name in products.columns))
-    together = F.col("basket_count")
-    all_pairs = overall(baskets, F.sum(company * F.size("products")))
-    by_chance = F.col("pairs") / all_pairs * F.col("related_pairs")
+def next_product_rules(first_visits: DataFrame, products: DataFrame) -> DataFrame:
+    """The `strength` with which browsing `source` suggests `product_id`, with its `popularity`."""
+    moves = user_moves(first_visits, "product_id", _MOVE_SECONDS * 1000).dropna(subset="source")
+    users, visitors, popularity = F.col("users"), F.col("visitors"), F.col("popularity")
     return (
-        shared_baskets(baskets, _MIN_BASKETS)
-        .join(products, "product_id")
-        .join(related, "related_product_id")
-        .where((together >= _MIN_CONFIDENCE * F.col("baskets")) & (together > _MIN_LIFT * by_chance))
-        .select(
-            "product_id",
-            "related_product_id",
-            (together / (F.col("baskets") + _PRIOR_BASKETS)).alias("strength"),
-        )
+        count_by(moves, ["source", F.col("target").alias("product_id")], "users")
+        .where(users >= _MIN_USERS)
+        .join(products.select(F.col("product_id").alias("source"), visitors), "source")
+        .join(products.select("product_id", popularity), "product_id")
+        .where(users >= visitors * F.greatest(F.lit(_MIN_CONFIDENCE), _MIN_LIFT * popularity))
+        .withColumn("strength", users / (visitors + _PRIOR_VISITORS))
+        .select("source", "product_id", "strength", "popularity")
     )
 
 
-def recommend(events: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-    """`user_id`, `rank` and `product_id` of each user's best products that they have not seen."""
-    seen = materialize(
-        events.groupBy(*_PAIR).agg(floor_time(F.max("event_time"), HOUR).alias("last_hour"))
-    )
-    histories = count_by(seen, ["user_id"], "history")
-    products = materialize(steady_popularity(seen))
-    popular = explode_range(histories, F.lit(1), F.col("history") + size, "rank").join(
-        products, "rank"
-    )
+def recommend(first_visits: DataFrame, size: int = LIST_SIZE) -> DataFrame:
+    """`user_id`, `rank` and `product_id` of each user's best products that they have not seen.
 
-    rules = association_rules(events).toDF("browsed", "product_id", "strength")
-    rules = materialize(rules.join(products.drop("rank"), "product_id"))
-    boost = _RULE_WEIGHT * F.col("strength") / (F.col("history") + _PRIOR_HISTORY)
+    `first_visits` has one row per user and product, with its `event_time`, and is read many times.
+    """
+    products = materialize(steady_popularity(first_visits))
+    rules = materialize(next_product_rules(first_visits, products))
+    histories = materialize(count_by(first_visits, ["user_id"], "history"))
+
+    ranks = explode_range(histories, F.lit(1), F.col("history") + size, "rank")
+    popular = ranks.join(products, "rank", "left").withColumn("boost", F.lit(0.0))
     suggested = (
-        seen.select("user_id", F.col("product_id").alias("browsed"))
-        .join(rules, "browsed")
-        .join(histories, "user_id")
+        first_visits.select("user_id", F.col("product_id").alias("source"))
+        .join(histories, "user_id", "left")
+        .join(rules, "source")
+        .withColumn("boost", F.col("strength") / (F.col("history") + _PRIOR_HISTORY))
     )
-    scores = (
-        stack(popular.withColumn("boost", F.lit(0.0)), suggested.withColumn("boost", boost))
+    score = F.max("popularity") + F.round(F.sum("boost"), 12)
+    unseen = (
+        stack(popular, suggested, first_visits.withColumn("is_seen", F.lit(True)))
         .groupBy(*_PAIR)
-        .agg((F.max("popularity") + F.round(F.sum("boost"), 12)).alias("score"))
-        .join(seen, _PAIR, "left_anti")
+        .agg(F.when(F.count("is_seen") == 0, score).alias("score"))
+        .dropna(subset="score")
     )
-    lists = top_n_per_group(scores, ["user_id"], best_first("score", "product_id"), size)
+    lists = top_n_per_group(unseen, ["user_id"], best_first("score", "product_id"), size)
     return lists.select("user_id", "rank", "product_id")
 
 
 def recommend_for_last_day(browse: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-    """Lists learnt from all days but the last. `is_hit` tells whether the last day bore them out."""
-    hour = floor_time("event_time", HOUR).alias("event_time")
-    visits = materialize(user_product_events(browse).select(*_PAIR, hour).distinct())
-    is_held_out = F.col("event_time") >= overall(visits, floor_time(F.max("event_time"), DAY))
-    hits = visits.where(is_held_out).select(*_PAIR, F.lit(True).alias("is_hit")).distinct()
-    lists = recommend(visits.where(~is_held_out), size)
-    return lists.join(hits, _PAIR, "left").fillna({"is_hit": False}).select(*lists.columns, "is_hit")
+    """Lists learnt from all days but the last. `is_hit` tells whether that day bore them out."""
+    visits = materialize(
+        user_product_events(browse)
+        .groupBy(*_PAIR)
+        .agg(F.min("event_time").alias("event_time"), F.max("event_time").alias("last_time"))
+    )
+    last_day = overall(visits, floor_time(F.max("last_time"), DAY))
+    lists = recommend(visits.drop("last_time").where(F.col("event_time") < last_day), size)
+    hits = visits.where(F.col("event_time") >= last_day).select(*_PAIR, F.lit(True).alias("is_hit"))
+    checked = lists.join(hits, _PAIR, "left").fillna({"is_hit": False})
+    return checked.select(*lists.columns, "is_hit")
 
 
 @job

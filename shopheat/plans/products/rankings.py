@@ -1,6 +1,6 @@
 """Product and category rankings over the whole archive, per day and per hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopheat.functions.times import HOUR, floor_time, millis_between, utc_date
@@ -11,6 +11,10 @@ from shopheat.operators.ranking import LIST_SIZE, best_first, rank_all, top_n_pe
 from shopheat.schemas import EVENT_TYPES, PRODUCT_KEYS
 from shopheat.sources.events import product_events
 from shopheat.sources.tables import read_table, read_tables
+from shopheat.storage.scratch import materialize
+
+# Weights within a period differ by up to 2 to this power, which a double can hold.
+_HALF_LIVES_PER_PERIOD = 500
 
 
 def category_shares(browse: DataFrame) -> DataFrame:
@@ -72,21 +76,35 @@ def event_type_lists(browse: DataFrame, size: int = LIST_SIZE) -> DataFrame:
 def fading_scores(browse: DataFrame, half_life_seconds: int = HOUR) -> DataFrame:
     """A `hot_score` per product in which an event's weight halves with every half-life of age.
 
-    Age is measured from `as_of`, the newest event of all.
+    Age is measured from `as_of`, the newest event of all. To read the events only once, they are
+    first weighed against the start of their own period, and the periods then against `as_of`.
     """
-    events = product_events(browse)
-    as_of = overall(events, F.max("event_time"))
-    half_lives = millis_between("event_time", as_of) / (half_life_seconds * 1000)
-    scores = (
-        events.withColumn("weight", F.pow(0.5, half_lives))
+
+    def weight(time: Column, at: Column) -> Column:
+        return F.pow(0.5, millis_between(time, at) / (half_life_seconds * 1000))
+
+    time, newest = F.col("event_time"), F.col("newest")
+    period = floor_time(time, _HALF_LIVES_PER_PERIOD * half_life_seconds)
+    periods = materialize(
+        product_events(browse)
+        .groupBy("product_id", period.alias("period"))
+        .agg(
+            F.sum(weight(time, period)).alias("weights"),
+            F.count("*").alias("views"),
+            F.max(time).alias("newest"),
+        )
+    )
+    score_at_newest = F.col("weights") * weight(F.col("period"), newest)
+    return (
+        periods.withColumn("as_of", overall(periods, F.max(newest)))
         .groupBy("product_id")
         .agg(
-            F.sum("weight").alias("hot_score"),
-            F.count("*").alias("view_count"),
-            F.max("event_time").alias("last_event_time"),
+            F.sum(score_at_newest * weight(newest, F.col("as_of"))).alias("hot_score"),
+            F.sum("views").alias("view_count"),
+            F.max(newest).alias("last_event_time"),
+            F.max("as_of").alias("as_of"),
         )
     )
-    return scores.withColumn("as_of", as_of)
 
 
 @job

@@ -25,7 +25,9 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def decode_log(lines: DataFrame, fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
     """The lines that are not blank, with `topic`, `fields` and `is_object`."""
-    return decode_json(lines.where(has_content("line_text")), "line_text", ["topic", *fields])
+    # The first test spares nearly every line the slower second.
+    not_blank = F.col("line_text").startswith("{") | has_content("line_text")
+    return decode_json(lines.where(not_blank), "line_text", ["topic", *fields])
 
 
 def has_known_topic() -> Column:
