@@ -3,17 +3,27 @@
 import argparse
 import inspect
 import json
+import signal
+import threading
 import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopheat.jobs import all_jobs
+from shopheat.operators.ranking import LIST_SIZE
+from shopheat.operators.windows import HOT_WINDOWS, SlidingWindows
 from shopheat.plans.analysis.batch_analysis import read_sections, run_batch_analysis
 from shopheat.plans.ingest import synthetic
 from shopheat.plans.performance import runs
 from shopheat.plans.serving.hot_lists import published_hot_lists
-from shopheat.schemas import BROWSE_TOPIC, EVENT_TYPES, SEARCH_TOPIC, TRIGGER_SECONDS
+from shopheat.schemas import (
+    BROWSE_TOPIC,
+    EVENT_TYPES,
+    SEARCH_TOPIC,
+    TRIGGER_SECONDS,
+    WATERMARK_SECONDS,
+)
 from shopheat.session import build_session
 from shopheat.sinks.tables import replace_table
 from shopheat.sinks.topics import publish
@@ -24,8 +34,9 @@ from shopheat.sources.run_logs import read_metrics_log, read_report
 from shopheat.sources.tables import read_tables
 from shopheat.sources.topics import stream_topic
 from shopheat.streaming import archive, hot_lists, latency, matches, surges, totals, window_tables
-from shopheat.streaming.deployment import Deployment
+from shopheat.streaming.deployment import Deployment, RunningJob
 from shopheat.streaming.producer import live_ticks, start_producer
+from shopheat.streaming.windows import Windowing
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
@@ -57,6 +68,32 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
+def _accepted_by(function: Callable, **settings: object) -> dict[str, object]:
+    parameters = inspect.signature(function).parameters
+    return {name: value for name, value in settings.items() if name in parameters}
+
+
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
+def _keep_running(running: RunningJob, duration: float) -> None:
+    """Ctrl-C and SIGTERM stop the stream after its current micro-batch."""
+    stop = threading.Event()
+    usual_handlers = {
+        number: signal.signal(number, lambda *_: stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        running.finish(duration or None, stop)
+    finally:
+        for number, handler in usual_handlers.items():
+            signal.signal(number, handler)
+
+
 def _log_path(options: Options) -> str | None:
     return None if options.no_log else f"{options.output}/event_log"
 
@@ -72,7 +109,7 @@ def _produce(spark: SparkSession, options: Options) -> None:
     events = _synthesize(live_ticks(spark, options.rate), options)
     deployment = Deployment(options.output, options.checkpoint, trigger_seconds=1)
     producer = start_producer(events, options.topics, deployment, write_log=not options.no_log)
-    producer.finish(options.duration or None)
+    _keep_running(producer, options.duration)
 
 
 def _generate(spark: SparkSession, options: Options) -> None:
@@ -89,10 +126,14 @@ def _publish(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Start a streaming job, or resume it from its checkpoint."""
+
+    def topic(name: str, written_after: float | None = None) -> DataFrame:
+        return stream_topic(spark, options.source, name, written_after, **dict(options.option))
+
     inputs = {
-        "browse": lambda: stream_topic(spark, options.source, BROWSE_TOPIC),
-        "search": lambda: stream_topic(spark, options.source, SEARCH_TOPIC),
-        "newest_browse": lambda: stream_topic(spark, options.source, BROWSE_TOPIC, time.time()),
+        "browse": lambda: topic(BROWSE_TOPIC),
+        "search": lambda: topic(SEARCH_TOPIC),
+        "newest_browse": lambda: topic(BROWSE_TOPIC, written_after=time.time()),
         "catalog": lambda: read_products(spark, options.products),
     }
     start, *needs = _STREAMS[options.name]
@@ -100,7 +141,14 @@ def _stream(spark: SparkSession, options: Options) -> None:
         raise SystemExit(f"{options.name} needs --products")
     trigger_seconds = None if options.once else options.trigger
     deployment = Deployment(options.output, options.checkpoint, trigger_seconds, options.show)
-    start(*(inputs[need]() for need in needs), deployment).finish(options.duration or None)
+    settings = _accepted_by(
+        start,
+        windowing=Windowing(SlidingWindows(options.window, options.slide), options.watermark),
+        size=options.top,
+        event_types=options.event_types,
+    )
+    running = start(*(inputs[need]() for need in needs), deployment, **settings)
+    _keep_running(running, options.duration)
 
 
 def _batch(spark: SparkSession, options: Options) -> None:
@@ -129,8 +177,7 @@ def _compare(spark: SparkSession, options: Options) -> None:
 def _run(spark: SparkSession, options: Options) -> None:
     """Run a job on a data folder, and print or store its result."""
     job = all_jobs()[options.job]
-    keeps_tables = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, **({"output_dir": options.output} if keeps_tables else {}))
+    result = job(spark, options.data, **_accepted_by(job, output_dir=options.output))
     if options.output:
         replace_table(result, f"{options.output}/{options.job}.parquet")
     else:
@@ -161,6 +208,17 @@ def _add_stream_control(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--duration", type=float, default=0, help="seconds to run; 0 is no limit")
 
 
+def _add_windows(parser: argparse.ArgumentParser) -> None:
+    windows = parser.add_argument_group("windows, in seconds; a change needs a new checkpoint")
+    windows.add_argument("--window", type=int, default=HOT_WINDOWS.length_seconds)
+    windows.add_argument("--slide", type=int, default=HOT_WINDOWS.slide_seconds)
+    windows.add_argument("--watermark", type=int, default=WATERMARK_SECONDS)
+
+
+def _add_event_types(parser: argparse.ArgumentParser, text: str) -> None:
+    parser.add_argument("--event-types", nargs="+", choices=EVENT_TYPES, default=(), help=text)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shopheat", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
@@ -187,17 +245,28 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--source", required=True, help="kafka://host:port, a table or a folder")
+    stream.add_argument(
+        "--option",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option for Spark's reader of the source; may be repeated",
+    )
     stream.add_argument("--output", required=True)
     _add_stream_control(stream)
     stream.add_argument("--trigger", type=float, default=TRIGGER_SECONDS, help="in seconds")
     stream.add_argument("--once", action="store_true", help="take what is waiting, then stop")
     stream.add_argument("--show", action="store_true", help="print each list or metrics line")
     stream.add_argument("--products", help="the product dictionary, for category-minutes")
+    stream.add_argument("--top", type=int, default=LIST_SIZE, help="the length of a hot list")
+    _add_event_types(stream, "count only these, for hot-products")
+    _add_windows(stream)
 
     batch = add("batch", _batch)
     batch.add_argument("--input", required=True, help="JSON lines, or a Parquet table of lines")
     batch.add_argument("--output", required=True)
-    batch.add_argument("--event-types", nargs="+", choices=EVENT_TYPES, default=())
+    _add_event_types(batch, "count only these as views")
     batch.add_argument("--show", action="store_true", help="print the results")
 
     serve = add("serve", _serve)

@@ -9,6 +9,9 @@ _START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # One application runs one job, so its streams may share generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Window counts and remembered events outgrow the heap, so stream state lives in RocksDB.

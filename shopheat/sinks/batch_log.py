@@ -66,8 +66,9 @@ class ChangeLog:
 
     def _since_snapshot(self, last: int) -> DataFrame:
         wanted = range(last - last % self.snapshot_every, last + 1)
-        return self.log.read_batches([stored for stored in self.log.batch_ids() if stored in wanted])
+        return self.log.read_batches([batch for batch in self.log.batch_ids() if batch in wanted])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = (name for name in self.log.schema.names if name not in self.keys)
-        return rows.groupBy(*self.keys).agg(*(F.max_by(name, _BATCH).alias(name) for name in values))
+        newest = (F.max_by(name, _BATCH).alias(name) for name in values)
+        return rows.groupBy(*self.keys).agg(*newest)

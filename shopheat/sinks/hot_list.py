@@ -30,17 +30,18 @@ class HotList:
     show: bool = False
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace the list in one step, but only if a row of `changes` is on the new one."""
+        """Replace the list in one step, unless `changes` are empty or all of older windows."""
         line = F.struct(
             *self.layout.json_fields(),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             F.current_timestamp().alias("process_time"),
         )
-        leaders = self._leaders(changes, read_result(self.spark, self.memory_dir, self.layout))
-        lines = leaders.select("is_changed", F.to_json(line, {"timeZone": "UTC"})).collect()
+        old_list = read_result(self.spark, self.memory_dir, self.layout)
+        contenders = self._contenders(changes, old_list)
+        lines = contenders.select("is_changed", F.to_json(line, {"timeZone": "UTC"})).collect()
         if not any(is_changed for is_changed, _ in lines):
             return
-        text = "".join(f"{line}\n" for _, line in lines)
+        text = "".join(f"{line}\n" for _, line in lines[: self.size])
         for folder in (self.memory_dir, self.output_dir):
             files.write_text(self.spark, f"{folder}/{self.layout.name}/{_FILE_NAME}", text)
         if self.show:
@@ -51,21 +52,22 @@ class HotList:
         published = read_result(self.spark, self.output_dir, self.layout)
         return top_n(published, self.layout.order(), self.size).select("rank", *published.columns)
 
-    def _leaders(self, changes: DataFrame, old_list: DataFrame) -> DataFrame:
+    def _contenders(self, changes: DataFrame, old_list: DataFrame) -> DataFrame:
+        """The old list and the best changes, best first: at most twice `size` rows."""
         order = self.layout.order()
         if self.newest_window_only:
             order = [F.desc("window_start"), *order]
         best_changes = changes.select(*old_list.columns).orderBy(*order).limit(self.size)
-        # Two lists of `size` rows need no shuffle.
         contenders = (
             best_changes.withColumn("is_changed", F.lit(True))
             .unionByName(old_list.withColumn("is_changed", F.lit(False)))
             .coalesce(1)
             .groupBy(*self.layout.groups)
             .agg(*(F.max(name).alias(name) for name in (self.layout.count, "is_changed")))
+            .orderBy(*order)
+            .limit(2 * self.size)
         )
-        leaders = contenders.orderBy(*order).limit(self.size)
         if not self.newest_window_only:
-            return leaders
-        newest = F.first("window_start").over(Window.orderBy(*order))
-        return leaders.withColumn("newest", newest).where(F.col("window_start") == F.col("newest"))
+            return contenders
+        is_newest = F.col("window_start") == F.first("window_start").over(Window.orderBy(*order))
+        return contenders.withColumn("is_newest", is_newest).where("is_newest")

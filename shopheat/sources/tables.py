@@ -32,6 +32,7 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [value for name, _, value in names if name == column]
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
     return spark.range(1).select(*columns).limit(0)

@@ -10,7 +10,6 @@ A topic's location is one of
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shopheat.schemas import RECORD_SCHEMA, TOPIC_TABLES
 from shopheat.sources.tables import empty_table, is_table, table_path
@@ -55,13 +54,15 @@ def topic_folder(location: str, topic: str) -> str:
     return f"{location.rstrip('/')}/topic={topic}"
 
 
-def _stream_files(spark: SparkSession, file_format: str, schema: str, path: str) -> DataFrame:
+def _stream_files(
+    spark: SparkSession, file_format: str, schema: str, path: str, **options: str
+) -> DataFrame:
     path = path.rstrip("/")
     if not files.is_folder(spark, path):
         # A file stream takes an existing folder or a pattern; this pattern matches just the path.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.option("ignoreMissingFiles", True).load(path)
+    return reader.option("ignoreMissingFiles", True).options(**options).load(path)
 
 
 def _line_records(lines: DataFrame) -> DataFrame:
@@ -74,23 +75,28 @@ def _line_records(lines: DataFrame) -> DataFrame:
 
 
 def stream_topic(
-    spark: SparkSession, location: str, topic: str, written_after: float | None = None
+    spark: SparkSession,
+    location: str,
+    topic: str,
+    written_after: float | None = None,
+    **options: str,
 ) -> DataFrame:
     """Stream a topic from any kind of location.
 
     Files are read from the oldest on, and those that expire before they are read are passed over.
-    `written_after`, in epoch seconds, leaves out a backlog of older files.
+    `written_after`, in epoch seconds, leaves out a backlog of older files. `options` go to Spark's
+    reader, for instance `maxOffsetsPerTrigger` or Kafka's security settings.
     """
     if servers := kafka_servers(location):
-        options = kafka_read_options(servers, topic)
+        options = kafka_read_options(servers, topic) | options
         return kafka_records(spark.readStream.format("kafka").options(**options).load())
     is_new = F.lit(True)
     if written_after is not None:
         is_new = F.col("_metadata.file_modification_time").cast("double") > written_after
     table = location if is_table(location) else table_path(location, TOPIC_TABLES[topic])
     if is_table(location) or files.exists(spark, table):
-        return _stream_files(spark, "parquet", RECORD_SCHEMA, table).where(is_new)
-    lines = _stream_files(spark, "text", "value string", topic_folder(location, topic))
+        return _stream_files(spark, "parquet", RECORD_SCHEMA, table, **options).where(is_new)
+    lines = _stream_files(spark, "text", "value string", topic_folder(location, topic), **options)
     return _line_records(lines.where(is_new))
 
 
@@ -106,5 +112,5 @@ def read_topic_folder(spark: SparkSession, location: str, topic: str) -> DataFra
     """All records that a stand-in folder holds for a topic so far, as a batch."""
     folder = topic_folder(location, topic)
     if not files.exists(spark, folder):
-        return empty_table(spark, StructType.fromDDL(RECORD_SCHEMA))
+        return empty_table(spark, RECORD_SCHEMA)
     return _line_records(spark.read.text(folder))

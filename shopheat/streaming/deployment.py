@@ -1,5 +1,6 @@
 """Where a stream writes, how it is triggered, and how it is stopped."""
 
+import math
 import threading
 import time
 from collections.abc import Callable, Iterator
@@ -45,11 +46,19 @@ class RunningJob:
     query: StreamingQuery
     read: Read
 
-    def finish(self, time_limit: float | None = None) -> DataFrame:
-        """Wait until the input ends or `time_limit` seconds pass, stop, and read the result."""
+    def finish(
+        self, time_limit: float | None = None, stop: threading.Event | None = None
+    ) -> DataFrame:
+        """Wait until the input ends, `time_limit` seconds pass or `stop` is set; read the result.
+
+        A micro-batch that is under way is completed before the stream stops.
+        """
+        deadline = time.monotonic() + (math.inf if time_limit is None else time_limit)
         try:
-            if not self.query.awaitTermination(time_limit):
-                self._let_batch_end()
+            while not self.query.awaitTermination(_POLL_SECONDS):
+                if time.monotonic() >= deadline or (stop and stop.is_set()):
+                    self._let_batch_end()
+                    break
         finally:
             self.query.stop()
         if failure := self.query.exception():

@@ -56,18 +56,22 @@ def start_complete_product_windows(
     """
     name = "complete_product_windows"
     events = topic_events(records, ["product_id"]).select("product_id", "event_time")
-    newest = "last_event_time"
-    totals = (F.sum("view_count").alias("view_count"), F.max(newest).alias(newest))
+    windows, newest = windowing.windows, "last_event_time"
 
     def increments(batch: DataFrame) -> DataFrame:
-        panes = batch.groupBy(windowing.windows.pane(), "product_id").agg(
+        panes = batch.groupBy(windows.pane().alias("pane"), "product_id").agg(
             F.count("*").alias("view_count"), F.max("event_time").alias(newest)
         )
-        return with_period(windowing.aggregate(panes, ["product_id"], *totals, time=newest))
+        span = windows.span("view_count")
+        spread = panes.withColumn("window_no", F.explode(F.sequence(span.first, span.last)))
+        return with_period(spread.select(*windows.bounds(), "product_id", "view_count", newest))
 
     def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        rows = stored.unionByName(added)
-        return rows.groupBy(PERIOD, "window_start", "window_end", "product_id").agg(*totals)
+        return (
+            stored.unionByName(added)
+            .groupBy(PERIOD, "window_start", "window_end", "product_id")
+            .agg(F.sum("view_count").alias("view_count"), F.max(newest).alias(newest))
+        )
 
     table = window_table(increments(events), ["product_id"], deployment.output(name))
 
