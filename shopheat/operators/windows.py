@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopheat.functions.columns import ColumnOrName, as_column
 from shopheat.functions.times import MINUTE, slot_of, slot_start
 from shopheat.operators.counting import count_by
-from shopheat.operators.ranking import LIST_SIZE, top_n_per_group
+from shopheat.operators.ranking import LIST_SIZE, best_first, top_n_per_group
 
 
 @dataclass(frozen=True)
@@ -76,8 +76,8 @@ def sum_spans(rows: DataFrame, keys: Sequence[str], spans: Mapping[str, Span]) -
     """Add up spans per key into runs of windows over which all totals stay the same.
 
     Returns the keys, `first_window`, `last_window` and one total for each name in `spans`. Windows
-    that no span reaches are left out. `rows` should be aggregated to a few per key and pane, and
-    weights must be positive.
+    whose totals are all 0 are left out. `rows` should be aggregated to a few per key and pane, and
+    weights must not be negative.
     """
 
     def change(at: Column, changed: str, amount: Column) -> Column:
@@ -130,3 +130,15 @@ def count_runs(
 ) -> DataFrame:
     """Timed events per key and window, as runs of windows with the same count."""
     return sum_spans(pane_counts(events, keys, name, windows), keys, {name: windows.span(name)})
+
+
+def window_lists(
+    events: DataFrame,
+    keys: Sequence[str],
+    name: str,
+    windows: SlidingWindows = HOT_WINDOWS,
+    size: int = LIST_SIZE,
+) -> DataFrame:
+    """The hot list of every `window_no` that holds one of the timed events."""
+    runs = count_runs(events, keys, name, windows)
+    return leaders_per_window(runs, best_first(name, *keys), size)

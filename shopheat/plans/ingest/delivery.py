@@ -7,11 +7,11 @@ from shopheat.functions.columns import or_zero
 from shopheat.jobs import job
 from shopheat.operators.counting import stack
 from shopheat.operators.ordered import with_previous
-from shopheat.schemas import BROWSE_TOPIC, EVENT_FIELDS, SEARCH_TOPIC, TOPIC_FIELDS
+from shopheat.schemas import BROWSE_TOPIC, EVENT_FIELDS, SEARCH_TOPIC, TABLE_SCHEMAS, TOPIC_FIELDS
 from shopheat.sinks.topics import publish
 from shopheat.sources.event_log import decode_log, has_known_topic, read_lines
 from shopheat.sources.events import decode_topics, tag_topics
-from shopheat.sources.tables import read_tables
+from shopheat.sources.tables import empty_table, read_tables
 from shopheat.sources.topics import read_topic_folder
 from shopheat.storage.scratch import scratch_path
 
@@ -66,7 +66,8 @@ def partition_health(browse_records: DataFrame, search_records: DataFrame) -> Da
     )
     zero_runs = F.regexp_extract_all(F.bin("mask"), F.lit("0+(?=1)"), 0)
     gap_before = or_zero(F.col("first") - F.col("previous.last") - 1)
-    gaps = F.array_append(F.transform(zero_runs, lambda run: F.length(run).cast("bigint")), gap_before)
+    gaps_inside = F.transform(zero_runs, lambda run: F.length(run).cast("bigint"))
+    gaps = F.array_append(gaps_inside, gap_before)
     offsets_spanned = F.max("last") - F.min("first") + 1
     partitions = (
         linked.withColumn("gaps", F.array_remove(gaps, 0))
@@ -87,16 +88,17 @@ def partition_health(browse_records: DataFrame, search_records: DataFrame) -> Da
 
 @job
 def publish_events_dual_write(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, write_log: bool = True
 ) -> DataFrame:
     """Publish the archive to topic folders and to the log, and count each event in both."""
     output_dir = output_dir or scratch_path(spark, "published")
     topics, log = f"{output_dir}/topics", f"{output_dir}/event_log"
-    publish(tag_topics(*read_tables(spark, data_dir, "browse_events", "search_events")), topics, log)
+    events = tag_topics(*read_tables(spark, data_dir, "browse_events", "search_events"))
+    publish(events, topics, log if write_log else None)
     return count_copies(
         read_topic_folder(spark, topics, BROWSE_TOPIC),
         read_topic_folder(spark, topics, SEARCH_TOPIC),
-        read_lines(spark, log),
+        read_lines(spark, log) if write_log else empty_table(spark, TABLE_SCHEMAS["event_log"]),
     )
 
 

@@ -1,4 +1,4 @@
-"""Keyword hot lists per platform and per day."""
+"""Keyword hot lists per window, per platform and per day."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from shopheat.functions.times import utc_date
 from shopheat.jobs import job
 from shopheat.operators.counting import count_by, join_with_nulls, overall, sum_by
 from shopheat.operators.ranking import LIST_SIZE, best_first, top_n_per_group
+from shopheat.operators.windows import HOT_WINDOWS, window_lists
 from shopheat.sources.events import timed
 from shopheat.sources.tables import read_table, read_tables
 
@@ -70,6 +71,14 @@ def daily_risers(search: DataFrame, catalog: DataFrame, size: int = 20) -> DataF
     )
 
 
+@job
+def top_keywords_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the keyword hot list: the top 10 of every five-minute window."""
+    events = timed(read_table(spark, data_dir, "search_events"))
+    lists = window_lists(events, ["keyword"], "search_count")
+    return lists.select(*HOT_WINDOWS.bounds(), "rank", "keyword", "search_count")
+
+
 @job
 def hot_keywords_per_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each platform's top 10 keywords, and how much more it searches them than all platforms."""

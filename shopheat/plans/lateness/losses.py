@@ -1,4 +1,4 @@
-"""What the watermark costs: which records it drops, at which delay, and the corrections needed."""
+"""What the watermark costs: which records it drops, and how many it would at other delays."""
 
 from collections.abc import Sequence
 
@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from shopheat.functions.columns import or_zero
 from shopheat.jobs import job
-from shopheat.operators.counting import stack
-from shopheat.operators.windows import HOT_WINDOWS, Span, each_window, sum_spans
+from shopheat.operators.windows import HOT_WINDOWS
 from shopheat.plans.lateness.timeline import (
     arrival_counts,
     arriving_events,
-    counted_arrivals,
     watermark,
     windows_lost,
     with_newest_before,
 )
-from shopheat.schemas import BROWSE_TOPIC, WATERMARK_SECONDS
-from shopheat.sources.event_log import decode_log
-from shopheat.sources.events import timed
-from shopheat.sources.tables import read_table, read_tables
+from shopheat.schemas import WATERMARK_SECONDS
+from shopheat.sources.tables import read_table
 from shopheat.storage.scratch import materialize
 
 
@@ -59,42 +55,6 @@ def losses_by_delay(
     return totals.select(F.inline("by_delay")).withColumn("lost_share", lost_share)
 
 
-def window_corrections(records: DataFrame, lines: DataFrame) -> DataFrame:
-    """Windows and products whose streamed count differs from an exact recount of the log."""
-    streamed = counted_arrivals(records, ["product_id"]).select(
-        "product_id", "first_open", "pane", F.col("events").alias("streamed")
-    )
-    log = decode_log(lines, ["product_id", "event_timestamp"])
-    logged = timed(log.where(F.col("topic") == BROWSE_TOPIC)).select(
-        "product_id",
-        (HOT_WINDOWS.pane() - (HOT_WINDOWS.pane_count - 1)).alias("first_open"),
-        HOT_WINDOWS.pane().alias("pane"),
-        F.lit(1).alias("logged"),
-    )
-    spans = (
-        stack(streamed, logged)
-        .groupBy("product_id", "first_open", "pane")
-        .agg(or_zero(F.sum("streamed")).alias("streamed"), F.count("logged").alias("logged"))
-    )
-    first, last = F.col("first_open"), F.col("pane")
-    runs = sum_spans(
-        spans,
-        ["product_id"],
-        {
-            "stream_count": Span(first, last, F.col("streamed")),
-            "batch_count": Span(first, last, F.col("logged")),
-        },
-    )
-    correction = F.col("batch_count") - F.col("stream_count")
-    return each_window(runs.where(correction != 0)).select(
-        HOT_WINDOWS.start().alias("window_start"),
-        "product_id",
-        "stream_count",
-        "batch_count",
-        correction.alias("correction"),
-    )
-
-
 @job
 def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The browse records that the 30-second watermark drops from some or all of their windows."""
@@ -105,9 +65,3 @@ def late_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the browse topic each candidate watermark delay would lose."""
     return losses_by_delay(read_table(spark, data_dir, "browse_topic"))
-
-
-@job
-def stream_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrections that turn the stream's window counts into those of the event log."""
-    return window_corrections(*read_tables(spark, data_dir, "browse_topic", "event_log"))

@@ -69,5 +69,5 @@ def windows_lost(delay_seconds: Column | int = WATERMARK_SECONDS) -> Column:
 def counted_arrivals(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The arrival counts that a stream adds to the windows from `first_open` to `pane`."""
     first_open = F.col("pane") - (HOT_WINDOWS.pane_count - 1) + windows_lost()
-    arrivals = with_newest_before(arrival_counts(records, keys)).withColumn("first_open", first_open)
-    return arrivals.where(F.col("first_open") <= F.col("pane"))
+    arrivals = with_newest_before(arrival_counts(records, keys))
+    return arrivals.withColumn("first_open", first_open).where(first_open <= F.col("pane"))

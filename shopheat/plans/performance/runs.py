@@ -19,7 +19,8 @@ _BATCHES_PER_SLICE = 65_536
 def metrics_summary(metrics_log: DataFrame) -> DataFrame:
     """Per run, the plain mean of each measure over all readable lines."""
     means = (F.avg(measure).alias(f"mean_{measure}") for measure in _MEASURES)
-    return decode_metrics(metrics_log).groupBy("run_id").agg(F.count("*").alias("line_count"), *means)
+    runs = decode_metrics(metrics_log).groupBy("run_id")
+    return runs.agg(F.count("*").alias("line_count"), *means)
 
 
 def metrics_trend(metrics_log: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from shopheat.jobs import job
 from shopheat.operators.ranking import LIST_SIZE
-from shopheat.operators.windows import HOT_WINDOWS, SlidingWindows
-from shopheat.plans.products.windowed import window_lists
+from shopheat.operators.windows import HOT_WINDOWS, SlidingWindows, window_lists
 from shopheat.sources.events import product_events
 from shopheat.sources.tables import read_table
 
@@ -18,7 +17,7 @@ def rank_changes(
     browse: DataFrame, windows: SlidingWindows = HOT_WINDOWS, size: int = LIST_SIZE
 ) -> DataFrame:
     """Products whose place differs from the window before. Windows without events give no rows."""
-    lists = window_lists(product_events(browse), ["product_id"], windows, size)
+    lists = window_lists(product_events(browse), ["product_id"], "view_count", windows, size)
     rank, previous_rank, unlisted = F.col("rank"), F.col("previous_rank"), F.lit(None).cast("int")
 
     def entry(windows_ahead: int, now: Column, before: Column) -> Column:
@@ -52,7 +51,7 @@ def streaks(
     browse: DataFrame, windows: SlidingWindows = HOT_WINDOWS, size: int = LIST_SIZE
 ) -> DataFrame:
     """Every unbroken run of consecutive windows that list a product."""
-    lists = window_lists(product_events(browse), ["product_id"], windows, size)
+    lists = window_lists(product_events(browse), ["product_id"], "view_count", windows, size)
     times_listed = F.row_number().over(Window.partitionBy("product_id").orderBy("window_no"))
     return (
         lists.withColumn("streak", F.col("window_no") - times_listed)

@@ -17,6 +17,7 @@ from shopheat.operators.windows import (
     each_window,
     leaders_per_window,
     sum_spans,
+    window_lists,
 )
 from shopheat.schemas import PRODUCT_KEYS
 from shopheat.sinks.tables import replace_table
@@ -32,17 +33,6 @@ def window_counts(browse: DataFrame, windows: SlidingWindows = HOT_WINDOWS) -> D
     return counts.select(*windows.bounds(), *keys, "view_count")
 
 
-def window_lists(
-    events: DataFrame,
-    keys: Sequence[str],
-    windows: SlidingWindows = HOT_WINDOWS,
-    size: int = LIST_SIZE,
-) -> DataFrame:
-    """The hot list of every `window_no` that holds one of the timed events."""
-    runs = count_runs(events, keys, "view_count", windows)
-    return leaders_per_window(runs, best_first("view_count", *keys), size)
-
-
 def audience_lists(
     browse: DataFrame, windows: SlidingWindows = HOT_WINDOWS, size: int = LIST_SIZE
 ) -> DataFrame:
@@ -97,7 +87,7 @@ def horizon_lists(
 
 
 def peak_windows(browse: DataFrame, windows: SlidingWindows = HOT_WINDOWS) -> DataFrame:
-    """Each product's busiest window, the latest of equals, and its share of the product's events."""
+    """Each product's busiest window, the latest of equals, and the share of its events in it."""
     runs = count_runs(product_events(browse), ["product_id"], "views", windows)
     run_length = F.col("last_window") - F.col("first_window") + 1
     # Every event is counted in `pane_count` windows.
@@ -127,7 +117,8 @@ def product_window_counts(
 @job
 def top_products_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the product hot list: the top 10 of every five-minute window."""
-    lists = window_lists(timed(read_table(spark, data_dir, "browse_events")), PRODUCT_KEYS)
+    events = timed(read_table(spark, data_dir, "browse_events"))
+    lists = window_lists(events, PRODUCT_KEYS, "view_count")
     return lists.select(*HOT_WINDOWS.bounds(), "rank", *PRODUCT_KEYS, "view_count")
 
 

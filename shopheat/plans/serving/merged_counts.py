@@ -1,4 +1,4 @@
-"""Up-to-date totals: the archive up to the start of the live topics, and the topics from then on."""
+"""Up-to-date totals: the archive until the live topics start, and the topics from then on."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
