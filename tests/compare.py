@@ -30,7 +30,7 @@ def to_arrow(result: DataFrame | pa.Table) -> pa.Table:
     """An Arrow table whose times are UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = (
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     )
     return table.cast(pa.schema(fields))

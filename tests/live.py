@@ -23,8 +23,10 @@ class Topic:
 
     def send(self, *events: Mapping | bytes | None, arrival: datetime = at("12:00:00")) -> None:
         """Add one file of records. Anything but a mapping is sent as the raw payload."""
-        payloads = [message(sent).encode() if isinstance(sent, Mapping) else sent for sent in events]
-        rows = [(0, offset, arrival, data) for offset, data in enumerate(payloads, self.next_offset)]
+        rows = [
+            (0, offset, arrival, message(sent).encode() if isinstance(sent, Mapping) else sent)
+            for offset, sent in enumerate(events, self.next_offset)
+        ]
         hidden = self.path / f".{self.next_offset}"
         pq.write_table(arrow_table(rows, RECORD_SCHEMA), hidden)
         hidden.rename(self.path / f"{self.next_offset}.parquet")

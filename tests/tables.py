@@ -52,7 +52,9 @@ def arrow_table(rows: Iterable[Mapping | tuple], ddl: str) -> pa.Table:
     """Rows are tuples, or mappings whose missing columns are null."""
     columns = dict(column.replace("`", "").split() for column in ddl.split(","))
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns.items())
-    named = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows
+    ]
     return pa.Table.from_pylist(named, schema)
 
 
@@ -84,6 +86,7 @@ class _AwkwardShop:
     """Traffic around midnight with few users and products, so that ties and exact limits abound."""
 
     START = datetime(2024, 1, 1, 22, 30)
+    MINUTES = [0, 0, 1, 5, 5, 6, 10, 30, 35, 36, 66, 89, 89, 90, 90, 91, 95, 120, 121, 1540]
     USERS = [None, "", "7", "u_1", "u_1", "u_1", "U_1", *(f"u_{number}" for number in range(2, 9))]
     PRODUCTS = [None, "", "p_～", "p_\U0001f33f", "P_1", *["p_1"] * 8, *"abcdefghij"]
     NAMES = [None, "", "Lamp", "Lamp", "Lamp", "lamp ", 'a "b" \\ c\n', "灯\U0001f33f "]
@@ -95,7 +98,7 @@ class _AwkwardShop:
 
     def times(self) -> tuple[datetime, dict]:
         pick = self.random.choice
-        minute = pick([0, 0, 1, 5, 5, 6, 10, 30, 35, 36, 66, 89, 89, 90, 90, 91, 95, 120, 121, 1540])
+        minute = pick(self.MINUTES)
         second = pick([0, 0, 0, 0.001, 10, 29.999, 30, 30, 30.001, 45, 59.999])
         happened = self.START + timedelta(minutes=minute, seconds=second)
         delay = pick([0] * 8 + [-20, 0.001, 30, 30.001, 60, 90, 200, 330, 3600, 3600.001])
@@ -143,7 +146,8 @@ class _AwkwardShop:
         self.random.shuffle(items)
         body = {name: 7 if value == "7" and chance() < 0.5 else value for name, value in items}
         text = message(body, ensure_ascii=chance() < 0.5, **options)
-        damaged = ["", " \t", "ping", '"ping"', "7", "null", "{}", f"[{text}]", text[:-1], text[:40]]
+        damaged = ["", " \t", "ping", '"ping"', "7", "null", "{}", f"[{text}]"]
+        damaged += [text[:-1], text[:40]]
         damaged += [f"{text} x", f"{text}}}", text + text, text.replace('"', "'"), f" {text}\t"]
         return self.random.choice(damaged) if chance() < 0.08 else text
 
@@ -158,7 +162,8 @@ class _AwkwardShop:
         return records
 
     def sparse(self, fields: Mapping) -> dict:
-        return {name: value if self.random.random() < 0.8 else None for name, value in fields.items()}
+        chance = self.random.random
+        return {name: value if chance() < 0.8 else None for name, value in fields.items()}
 
     def metrics_line(self) -> str:
         number = self.random.randrange
@@ -198,6 +203,8 @@ def awkward_rows(seed: int, browse_count: int = 900) -> dict[str, list]:
             for weight, product in enumerate(listed_products, start=-1)
         ],
         "keyword_catalog": [("tea", 9), ("", 1), ("k", 0), ('a "b" \\ 茶', 4), ("l", 2)],
-        "metrics_log": [(number, pick([1, 1, 2, number]), shop.metrics_line()) for number in range(150)],
+        "metrics_log": [
+            (number, pick([1, 1, 2, number]), shop.metrics_line()) for number in range(150)
+        ],
         "batch_reports": [(run, shop.report()) for run in range(2, 60)],
     }

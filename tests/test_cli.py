@@ -1,6 +1,9 @@
 """The command line from end to end, with a folder standing in for the broker."""
 
 import json
+import signal
+import threading
+import time
 
 import pytest
 
@@ -70,6 +73,29 @@ def test_the_producer_sends_the_same_paced_events_to_topics_and_log(shopheat, tm
     assert all(event in sent for event in logged)
 
 
+def test_windows_list_length_and_reader_options_reach_the_stream(shopheat, tmp_path):
+    for _ in range(2):
+        shopheat(f"generate --count 100 {TRAFFIC}")
+    files = len(list(tmp_path.glob("topics/topic=user_search/part-*")))
+    settings = f"--top 3 --window 7200 --slide 3600 --option maxFilesPerTrigger={files // 2}"
+    shopheat(f"stream hot-keywords --source TOPICS {STREAM} {settings}")
+    window = {"start": "2025-01-01T00:00:00.000Z", "end": "2025-01-01T02:00:00.000Z"}
+    lines = lines_in(tmp_path / "out/hot_keywords")
+    assert [(line["window"], line["batch_id"]) for line in lines] == [(window, 1)] * 3
+
+
+def test_a_signal_stops_a_stream_once_its_batch_is_committed(spark, shopheat, tmp_path):
+    def interrupt_the_first_batch():
+        while not (tmp_path / "state/hot_products/offsets/0").exists():
+            time.sleep(0.01)
+        signal.raise_signal(signal.SIGINT)
+
+    threading.Thread(target=interrupt_the_first_batch, daemon=True).start()
+    shopheat("stream hot-products --source DATA --output OUT --checkpoint STATE")
+    assert not spark.streams.active
+    assert (tmp_path / "state/hot_products/commits/0").exists()
+
+
 def test_publishing_without_a_log(spark, shopheat, small_dir, tmp_path):
     shopheat("publish --data DATA --topics TOPICS --output OUT --no-log")
     messages = lines_in(tmp_path / "topics/topic=user_search")
@@ -99,7 +125,9 @@ def test_kafka_locations_and_options():
 
 
 def test_kafka_messages_become_topic_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
     messages = frame(spark, [(None, b"{}", BROWSE_TOPIC, 2, 70, at("12:00:00"))], schema)
     expected = frame(spark, [(2, 70, at("12:00:00"), b"{}")], RECORD_SCHEMA)
     assert_same_table(kafka_records(messages), expected)

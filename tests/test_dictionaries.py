@@ -47,7 +47,8 @@ def test_the_sample_follows_the_weights(spark, request, tables, tmp_path):
     draws, total_weight = 100 * len(weights), sum(weight for _, weight in weights)
     assert [row[:2] for row in rows] == weights
     assert [row[2] for row in rows] == pytest.approx([draws * w / total_weight for _, w in weights])
-    assert sum(row[3] for row in rows) == draws == spark.read.parquet(f"{tmp_path}/product_sample").count()
+    assert sum(row[3] for row in rows) == draws
+    assert spark.read.parquet(f"{tmp_path}/product_sample").count() == draws
     if rows:
         chi_square = sum((drawn - expected) ** 2 / expected for *_, expected, drawn in rows)
         assert abs(chi_square - (len(rows) - 1)) <= 6 * math.sqrt(len(rows))
@@ -62,8 +63,9 @@ def test_a_seed_gives_the_same_draws_for_any_row_order(spark, small_dir):
 
 
 def generate(spark, count, keywords=KEYWORDS, **options):
-    dictionaries = frame(spark, PRODUCTS, "product_catalog"), frame(spark, keywords, "keyword_catalog")
-    events = synthesize(scheduled_ticks(spark, count, rate=250), *dictionaries, **options)
+    ticks = scheduled_ticks(spark, count, rate=250)
+    products = frame(spark, PRODUCTS, "product_catalog")
+    events = synthesize(ticks, products, frame(spark, keywords, "keyword_catalog"), **options)
     return events.orderBy("event_no").collect()
 
 
@@ -96,8 +98,9 @@ def test_synthetic_traffic_has_the_intended_shape(spark):
     ]:
         assert shares(values) == pytest.approx(intended, abs=0.02)
     assert set(map(seconds_late, events)) == {0, *range(10, 61)}
-    assert all(event[name] is None for event in browse for name in {*SEARCH_FIELDS} - {*BROWSE_FIELDS})
-    assert all(event[name] is None for event in search for name in {*BROWSE_FIELDS} - {*SEARCH_FIELDS})
+    for kind, own_fields in [(browse, BROWSE_FIELDS), (search, SEARCH_FIELDS)]:
+        foreign_fields = {*BROWSE_FIELDS, *SEARCH_FIELDS} - {*own_fields}
+        assert all(event[name] is None for event in kind for name in foreign_fields)
 
 
 def test_synthetic_traffic_follows_its_seed_and_late_ratio(spark):

@@ -2,6 +2,7 @@
 
 import unicodedata
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 
@@ -11,6 +12,7 @@ from shopheat.plans.behaviour.sessions import sessions
 from shopheat.plans.keywords.variants import normalized_keyword_counts
 from shopheat.plans.lateness.history import lists_after_each_batch
 from shopheat.plans.models.power_law import fit_power_law
+from shopheat.plans.products.rankings import fading_scores
 from shopheat.plans.serving.merged_counts import merged_counts
 from tests.compare import ask, assert_same_rows, at, rows_of
 from tests.tables import event, frame, message
@@ -51,9 +53,11 @@ def test_funnel_steps_may_share_a_moment_but_not_come_early(spark):
 
 def test_a_purchase_goes_to_the_least_of_the_latest_searches_within_the_limit(spark):
     searches = [("00:00:00", "a"), ("00:04:00", "c"), ("00:04:00", "b")]
-    search = one_user(spark, "search_events", *((clock, {"keyword": key}) for clock, key in searches))
+    typed = ((clock, {"keyword": key}) for clock, key in searches)
     clocks = ["00:04:00", "00:34:00", "00:34:00.001"]
-    browse = one_user(spark, "browse_events", *((one, {"event_type": "purchase"}) for one in clocks))
+    bought = ((clock, {"event_type": "purchase"}) for clock in clocks)
+    search = one_user(spark, "search_events", *typed)
+    browse = one_user(spark, "browse_events", *bought)
     credited = last_search_attribution(search, browse).select("keyword", "purchase_count")
     assert rows_of(credited) == [("a", 0), ("b", 2), ("c", 0)]
 
@@ -73,14 +77,19 @@ def test_a_basket_one_product_beyond_the_robot_size_is_ignored(spark, extra, bas
 
 
 def test_a_fast_clock_holds_the_replayed_list_on_its_window(spark):
-    arrivals = [("00:00:01", "09:00:00", "a"), ("00:00:11", "00:00:10", "b"), ("09:00:21", "09:00:20", "b")]
+    arrivals = [
+        ("00:00:01", "09:00:00", "a"),
+        ("00:00:11", "00:00:10", "b"),
+        ("09:00:21", "09:00:20", "b"),
+    ]
     records = [
         (0, offset, at(arrived), message(event(at(happened), product_id=product)).encode())
         for offset, (arrived, happened, product) in enumerate(arrivals)
     ]
     lists = lists_after_each_batch(frame(spark, records, "browse_topic"))
     assert [row[1:4] for row in rows_of(lists)] == [
-        (rank, at("09:00:00"), product) for rank, product in [(1, "a"), (1, "a"), (1, "a"), (2, "b")]
+        (rank, at("09:00:00"), product)
+        for rank, product in [(1, "a"), (1, "a"), (1, "a"), (2, "b")]
     ]
 
 
@@ -97,6 +106,20 @@ def test_power_law_fits_of_one_value_equal_counts_and_an_exact_law(spark, keywor
     assert_same_rows(rows_of(fit_power_law(search, "keyword", "keyword")), [("keyword", *fit)])
 
 
+@pytest.mark.parametrize("half_life", [1, 3600])
+def test_weights_halve_across_periods_until_no_double_can_hold_them(spark, half_life):
+    ages = {"now": [0, 0.5, 1, 499], "old": [700, 1000.25], "too old": [1100, 90_000]}
+    events = [
+        event(at("12:00:00") - timedelta(seconds=age * half_life), product_id=product)
+        for product in ages
+        for age in ages[product]
+    ]
+    scores = fading_scores(frame(spark, events, "browse_events"), half_life)
+    expected = {product: sum(0.5**age for age in ages[product]) for product in ages}
+    found = dict(rows_of(scores.select("product_id", "hot_score")))
+    assert found == pytest.approx(expected, rel=1e-9, abs=0)
+
+
 def test_with_an_empty_topic_the_whole_archive_is_served(spark):
     archive = one_user(spark, "search_events", ("00:00:00", {"keyword": "tea"}))
     counts = merged_counts(archive, frame(spark, [], "search_topic"), "keyword", "keyword")

@@ -21,8 +21,8 @@ def data_dir(request):
 def assert_close_user_counts(estimated, exact):
     """All columns are equal but the last, which holds the number of users."""
     assert [row[:-1] for row in estimated] == [row[:-1] for row in exact]
-    errors = [(abs(got[-1] - true[-1]), true[-1]) for got, true in zip(estimated, exact, strict=True)]
-    assert all(error <= 2 + 0.05 * users for error, users in errors)
+    for (*_, estimate), (*_, users) in zip(estimated, exact, strict=True):
+        assert abs(estimate - users) <= 2 + 0.05 * users
 
 
 def test_category_reach(spark, data_dir):

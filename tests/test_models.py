@@ -77,7 +77,7 @@ def test_each_of_a_few_distinct_profiles_gets_its_own_cluster(spark, shapes):
     events = [event(at(f"0{hour}:00:00"), product_id=str(key)) for key, hour in enumerate(hours)]
     clustered = shape_clusters(frame(spark, events, "browse_events"), min_events=1)
     clusters = rows_of(clustered.select("cluster_id", "peak_hour", "distance").distinct())
-    assert [(number, distance) for number, _, distance in clusters] == [(n, 0) for n in range(shapes)]
+    assert [(row[0], row[2]) for row in clusters] == [(number, 0) for number in range(shapes)]
 
 
 def test_the_forecast_beats_the_flat_baseline(spark, data_dir, has_enough_data):
@@ -89,7 +89,9 @@ def test_the_forecast_beats_the_flat_baseline(spark, data_dir, has_enough_data):
            )
            SELECT category, cut_off + to_hours(ahead) AS hour_start,
                   count(*) FILTER (date_trunc('hour', event_time) = cut_off + to_hours(ahead)),
-                  count(*) FILTER (event_time >= cut_off - INTERVAL 1 DAY AND event_time < cut_off) / 24
+                  count(*) FILTER (
+                      event_time >= cut_off - INTERVAL 1 DAY AND event_time < cut_off
+                  ) / 24
            FROM (SELECT category, event_time, cut_off, unnest(range(24)) AS ahead FROM used)
            GROUP BY category, cut_off, ahead HAVING min(event_time) < cut_off""",
     )
@@ -126,7 +128,17 @@ def test_cart_scores_beat_the_overall_purchase_rate(spark, data_dir, has_enough_
     if has_enough_data:
         training_rate = np.mean([cart[3] for cart in carts if not cart[4]])
         purchased, probability = np.array([row[3:] for row in rows], dtype=float).T
-        assert np.mean((probability - purchased) ** 2) <= 0.9 * np.mean((training_rate - purchased) ** 2)
+        flat_error = np.mean((training_rate - purchased) ** 2)
+        assert np.mean((probability - purchased) ** 2) <= 0.9 * flat_error
+
+
+def test_the_models_already_pay_off_on_a_tenth_of_the_traffic(spark, medium_dir):
+    forecasts = rows_of(category_demand_forecast(spark, medium_dir))
+    actual, baseline, forecast = np.array([row[2:] for row in forecasts]).T
+    assert np.abs(forecast - actual).sum() <= 0.9 * np.abs(baseline - actual).sum()
+    carts = rows_of(cart_purchase_propensity(spark, medium_dir))
+    purchased, probability = np.array([row[3:] for row in carts], dtype=float).T
+    assert np.mean((probability - purchased) ** 2) <= 0.97 * purchased.var()
 
 
 def last_date(data_dir):
@@ -162,16 +174,17 @@ def test_personal_lists_are_complete_and_beat_the_global_list(spark, data_dir, h
             return [one for one in popular[: 10 + len(seen[user])] if one not in seen[user]][:10]
 
         hits = sum(len(held_out[user].intersection(lists[user])) for user in seen)
-        assert hits > 1.1 * sum(len(held_out[user].intersection(global_list(user))) for user in seen)
+        global_hits = sum(len(held_out[user].intersection(global_list(user))) for user in seen)
+        assert hits > 1.1 * global_hits
 
 
 def test_a_product_often_browsed_with_ones_own_comes_before_a_more_popular_one(spark):
     baskets = [["popular", f"other {number}"] for number in range(6)] + [["tent", "pegs"]] * 5
     baskets += [[f"left {number}", f"right {number}"] for number in range(40)] + [["tent"]]
     events = [
-        event(at(f"{user % 24:02d}:00:00"), user_id=str(user), product_id=product)
+        event(at(f"{user % 24:02d}:0{minute}:00"), user_id=str(user), product_id=product)
         for user, basket in enumerate(baskets)
-        for product in basket
+        for minute, product in enumerate(basket)
     ]
     events.append(event(at("09:00:00", day=2), user_id="51", product_id="pegs"))
     lists = recommend_for_last_day(frame(spark, events, "browse_events"), size=2)
@@ -186,7 +199,8 @@ def test_early_trend_scores_find_the_products_that_enter(spark, data_dir, has_en
         data_dir,
         """WITH slots AS (
                SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS slot, product_id, count(*) AS n,
-                      row_number() OVER (PARTITION BY slot ORDER BY n DESC, product_id) <= 10 AS listed
+                      row_number() OVER (PARTITION BY slot ORDER BY n DESC, product_id) <= 10
+                          AS listed
                FROM browsed WHERE product_id NOTNULL GROUP BY slot, product_id
            )
            SELECT this.slot, this.product_id, this.n,
@@ -199,11 +213,12 @@ def test_early_trend_scores_find_the_products_that_enter(spark, data_dir, has_en
     assert [(*row[:3], row[5]) for row in rows] == expected
     assert all(0 <= row[4] <= 1 for row in rows)
     if has_enough_data:
-        judged = [(views, chance, entered) for *_, views, _, chance, entered in rows if entered is not None]
-        views, chance, entered = np.array(judged, dtype=float).T
+        judged = [row[2:] for row in rows if row[-1] is not None]
+        views, _, chance, entered = np.array(judged, dtype=float).T
         alerts = int(entered.sum())
         assert np.mean((chance - entered) ** 2) <= 0.97 * entered.var()
-        assert entered[np.argsort(-chance)[:alerts]].sum() > entered[np.argsort(-views)[:alerts]].sum()
+        found_by_views = entered[np.argsort(-views)[:alerts]].sum()
+        assert entered[np.argsort(-chance)[:alerts]].sum() > found_by_views
 
 
 def test_early_trend_features_use_nothing_after_their_slot(spark, awkward_dir):

@@ -65,7 +65,8 @@ def test_running_aggregates_equal_one_window_per_group(series, slice_size):
 def test_previous_rows_are_found_across_slices(series, slice_size):
     slices = floor_div("position", slice_size)
     sliced = with_previous(series, groups=["name"], order=["position"], slice_by=slices)
-    plain = series.select("*", F.lag("position").over(Window.partitionBy("name").orderBy("position")))
+    whole = Window.partitionBy("name").orderBy("position")
+    plain = series.select("*", F.lag("position").over(whole))
     assert rows_of(sliced.select(*series.columns, "previous.position")) == rows_of(plain)
 
 
@@ -75,7 +76,8 @@ def test_a_ranking_continues_across_ranges(spark, series, groups):
     many_ranges.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = many_ranges.createDataFrame(series.toArrow())
     order = best_first("value", "position")
-    plain = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    whole = Window.partitionBy(*groups).orderBy(*order)
+    plain = rows.withColumn("rank", F.row_number().over(whole))
     assert rows_of(rank_all(rows, order, groups)) == rows_of(plain)
 
 
@@ -97,7 +99,14 @@ def test_ranges_are_whole_whatever_the_piece_size(spark):
     ranges = [("a", -3, 9), ("b", 4, 4), ("c", 5, 4), ("d", 0, 3)]
     rows = frame(spark, ranges, "name string, first int, last int")
     numbers = explode_range(rows, "first", "last", "number", piece_size=4).select("name", "number")
-    assert rows_of(numbers) == [(name, n) for name, low, high in ranges for n in range(low, high + 1)]
+    expected = [(name, number) for name, low, high in ranges for number in range(low, high + 1)]
+    assert rows_of(numbers) == expected
+
+
+def test_one_long_range_is_built_by_many_tasks(spark):
+    numbers = explode_range(spark.range(1), F.lit(1), F.lit(1000), "number", piece_size=10)
+    per_task = count_by(numbers.select(F.spark_partition_id().alias("task")), ["task"], "n")
+    assert max(count for _, count in rows_of(per_task)) < 300
 
 
 @pytest.mark.parametrize(("length", "slide"), [(300, 60), (60, 60), (21_600, 3600), (70, 10)])
@@ -151,7 +160,8 @@ def test_components_of_chains_cycles_stars_and_random_links(spark):
     links |= dict.fromkeys(range(301, 340), 300) | {400: 401, 401: 400}
     links |= {node: chance.randrange(1000, 1300) for node in chance.sample(range(1000, 1300), 270)}
     found = defaultdict(set)
-    for node, component in link_components(frame(spark, links.items(), "source int, target int")).collect():
+    components = link_components(frame(spark, links.items(), "source int, target int"))
+    for node, component in components.collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_by_merging(links)
 
@@ -194,7 +204,8 @@ def test_a_crowded_count_min_sketch_never_counts_too_few(spark):
     rows = frame(spark, zip(Counter(counts).elements()), "key string")
     shape = CountMin(depth=3, width=256)
     sketch = shape.summarize(rows, "key")
-    estimates = dict(shape.estimate(sketch, frame(spark, zip(counts), "key string"), "key", "n").collect())
+    keys = frame(spark, zip(counts), "key string")
+    estimates = dict(shape.estimate(sketch, keys, "key", "n").collect())
     assert sketch.count() <= 3 * 256
     assert all(estimates[key] >= count for key, count in counts.items())
     assert sum(estimates[key] == count for key, count in counts.items()) > len(counts) / 2

@@ -48,7 +48,8 @@ def test_the_batch_analysis_replaces_four_folders_and_a_report(spark, log_file,
         lamp = {"product_id": "p_1", "product_name": "灯", "view_count": views}
         assert json_lines(tmp_path / "hot_products") == [{**lamp, "category": "Home"}]
         assert json_lines(tmp_path / "hot_keywords") == [{"keyword": "tea", "search_count": 1}]
-        assert json_lines(tmp_path / "category_stats") == [{"category": "Home", "total_views": views}]
+        home = {"category": "Home", "total_views": views}
+        assert json_lines(tmp_path / "category_stats") == [home]
         assert json.loads((tmp_path / "perf_report.json").read_text()) == report
         assert report["total_records"] == 4
     window = {"start": "2024-01-01T00:07:00.000Z", "end": "2024-01-01T00:12:00.000Z"}
@@ -86,14 +87,16 @@ def test_serving_reads_all_data_files_and_nothing_else(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", [event_log_to_columnar, event_log_validation, product_window_counts, incremental_daily_counts]
+    "job",
+    [event_log_to_columnar, event_log_validation, product_window_counts, incremental_daily_counts],
 )
 def test_a_second_run_leaves_the_same_table(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
-    assert_same_table(job(spark, awkward_dir, str(tmp_path)), run_sql(awkward_dir, sql_definition(job)))
+    second_result = job(spark, awkward_dir, str(tmp_path))
+    assert_same_table(second_result, run_sql(awkward_dir, sql_definition(job)))
 
 
-def test_the_columnar_log_is_laid_out_by_topic_and_day_and_feeds_other_jobs(spark, small_dir, tmp_path):
+def test_the_columnar_log_is_partitioned_and_feeds_other_jobs(spark, small_dir, tmp_path):
     events = event_log_to_columnar(spark, small_dir, str(tmp_path))
     assert list(tmp_path.glob("events/topic=user_search/event_date=*/*.parquet"))
     counts = window_counts(events.where(F.col("topic") == BROWSE_TOPIC))

@@ -56,6 +56,15 @@ def test_late_empty_and_unreadable_batches_leave_the_list_as_it_is(topic, tmp_pa
         assert published_lines(tmp_path, "hot_products") == before
 
 
+def test_a_batch_that_changes_no_listed_count_still_renews_the_list(topic, tmp_path):
+    stream = Restarted(functools.partial(hot_lists.start_hot_products, size=1), tmp_path, topic)
+    for batch_id, products in enumerate(["aaa", "b"]):
+        topic.send(*views("00:07:10", products))
+        stream.run()
+        (line,) = published_lines(tmp_path, "hot_products")
+        assert (line["product_id"], line["batch_id"]) == ("a", batch_id)
+
+
 def test_published_lines_carry_window_batch_and_time_and_can_be_served(spark, topic, tmp_path):
     topic.send(*views("00:07:10", ["茶", "茶", None]))
     Restarted(hot_lists.start_hot_keywords, tmp_path, topic).run()
@@ -67,8 +76,8 @@ def test_published_lines_carry_window_batch_and_time_and_can_be_served(spark, to
         "window": {"start": "2024-01-01T00:07:00.000Z", "end": "2024-01-01T00:12:00.000Z"},
         "batch_id": 0,
     }
-    served = published_hot_lists(spark, f"{tmp_path}/output").select("rank", "keyword", "event_count")
-    assert rows_of(served) == [(1, "茶", 2), (2, None, 1)]
+    served = published_hot_lists(spark, f"{tmp_path}/output")
+    assert rows_of(served.select("rank", "keyword", "event_count")) == [(1, "茶", 2), (2, None, 1)]
 
 
 def test_record_order_and_batch_boundaries_do_not_change_the_list(spark, tmp_path_factory):
@@ -91,10 +100,8 @@ def test_record_order_and_batch_boundaries_do_not_change_the_list(spark, tmp_pat
 
 
 def test_only_the_named_event_types_count(topic, tmp_path):
-    kinds = {"a": ["view"] * 3, "b": ["purchase", "view"]}
-    topic.send(
-        *(event(at("00:07:10"), product_id=key, event_type=kind) for key in kinds for kind in kinds[key])
-    )
+    kinds = [*[("a", "view")] * 3, ("b", "purchase"), ("b", "view")]
+    topic.send(*(event(at("00:07:10"), product_id=key, event_type=kind) for key, kind in kinds))
     start = functools.partial(hot_lists.start_hot_products, event_types=["purchase"])
     assert listed(Restarted(start, tmp_path, topic).run()) == [(1, at("00:07:00"), "b", 1)]
 

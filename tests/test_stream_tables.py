@@ -1,5 +1,6 @@
 """Tables and alerts that streams keep: late events, restarts and replayed micro-batches."""
 
+import itertools
 from datetime import date
 
 import pytest
@@ -26,7 +27,9 @@ def counts_by_minute(result, product):
     return {start.minute: count for start, count in rows}
 
 
-@pytest.mark.parametrize("settings", [{}, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}])
+@pytest.mark.parametrize(
+    "settings", [{}, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB}]
+)
 def test_positions_counts_and_watermark_survive_restarts(spark, tmp_path, settings):
     session = spark.newSession()
     for key, value in settings.items():
@@ -102,13 +105,12 @@ def test_a_surge_is_reported_once_when_any_record_closes_its_window(topic, tmp_p
 def test_searches_wait_for_purchases_across_restarts(spark, topic, tmp_path):
     searches = Topic(spark, tmp_path, "search")
     stream = Restarted(start_purchase_matches, tmp_path, searches, topic)
-    searches.send(event(at("00:07:10"), user_id=7, keyword="tea"), event(at("00:07:10"), user_id=""))
+    searches.send(*(event(at("00:07:10"), user_id=user, keyword="tea") for user in (7, "")))
     topic.send(event(at("00:07:09.999"), user_id="7", event_type="purchase"))
     assert rows_of(stream.run()) == []
     clocks = ["00:07:10", "00:17:10", "00:17:10.001"]
-    topic.send(
-        *(event(at(clock), user_id=user, event_type="purchase") for clock in clocks for user in ("7", ""))
-    )
+    buyers = itertools.product(clocks, ["7", ""])
+    topic.send(*(event(at(clock), user_id=user, event_type="purchase") for clock, user in buyers))
     matches = stream.run_twice_over().select("user_id", "keyword", "lag_ms")
     assert rows_of(matches) == [("7", "tea", 0), ("7", "tea", 600_000)]
 
@@ -138,4 +140,5 @@ def test_the_archive_holds_every_record_once_and_keeps_bad_payloads(spark, topic
         ("quarantine", "user_browse", None, "not_json", b"\xff{cut"),
         ("quarantine", "user_search", None, "bad_event_time", b"{}"),
     ]
-    assert (tmp_path / "output/archive/zone=events/topic=user_search/event_date=2024-01-02").is_dir()
+    events = tmp_path / "output/archive/zone=events"
+    assert (events / "topic=user_search/event_date=2024-01-02").is_dir()
