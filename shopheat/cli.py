@@ -94,8 +94,9 @@ def _keep_running(running: RunningJob, duration: float) -> None:
             signal.signal(number, handler)
 
 
-def _log_path(options: Options) -> str | None:
-    return None if options.no_log else f"{options.output}/event_log"
+def _send(events: DataFrame, options: Options) -> None:
+    log_path = None if options.no_log else f"{options.output}/event_log"
+    publish(events, options.topics, log_path, **dict(options.option))
 
 
 def _synthesize(ticks: DataFrame, options: Options) -> DataFrame:
@@ -108,20 +109,22 @@ def _produce(spark: SparkSession, options: Options) -> None:
     """Send synthetic events at a steady rate to the topics and the event log."""
     events = _synthesize(live_ticks(spark, options.rate), options)
     deployment = Deployment(options.output, options.checkpoint, trigger_seconds=1)
-    producer = start_producer(events, options.topics, deployment, write_log=not options.no_log)
+    producer = start_producer(
+        events, options.topics, deployment, write_log=not options.no_log, **dict(options.option)
+    )
     _keep_running(producer, options.duration)
 
 
 def _generate(spark: SparkSession, options: Options) -> None:
     """Write a number of synthetic events to the topics and the event log, as fast as possible."""
-    events = _synthesize(synthetic.scheduled_ticks(spark, options.count, options.rate), options)
-    publish(events, options.topics, _log_path(options))
+    ticks = synthetic.scheduled_ticks(spark, options.count, options.rate)
+    _send(_synthesize(ticks, options), options)
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Send the archived events of a data folder to the topics and the event log."""
     events = tag_topics(*read_tables(spark, options.data, "browse_events", "search_events"))
-    publish(events, options.topics, _log_path(options))
+    _send(events, options)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -188,8 +191,20 @@ def _job_list() -> str:
     return "\n".join(f"{name}: {inspect.getdoc(job)}" for name, job in all_jobs().items())
 
 
+def _add_topic_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--option",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option for Spark's reader or writer of the topics; may be repeated",
+    )
+
+
 def _add_destination(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topics", required=True, help="kafka://host:port, or a folder")
+    _add_topic_options(parser)
     parser.add_argument("--output", required=True, help="the log goes to event_log in this folder")
     parser.add_argument("--no-log", action="store_true", help="write to the topics only")
 
@@ -245,14 +260,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--source", required=True, help="kafka://host:port, a table or a folder")
-    stream.add_argument(
-        "--option",
-        type=_key_and_value,
-        action="append",
-        default=[],
-        metavar="KEY=VALUE",
-        help="an option for Spark's reader of the source; may be repeated",
-    )
+    _add_topic_options(stream)
     stream.add_argument("--output", required=True)
     _add_stream_control(stream)
     stream.add_argument("--trigger", type=float, default=TRIGGER_SECONDS, help="in seconds")

@@ -39,11 +39,6 @@ def running_max(value: ColumnOrName, include_current: bool = True) -> Running:
     return Running(as_column(value), F.max, F.greatest, include_current)
 
 
-def running_min(value: ColumnOrName) -> Running:
-    """Null until a row has a value."""
-    return Running(as_column(value), F.min, F.least)
-
-
 def with_running(
     rows: DataFrame,
     measures: Mapping[str, Running],

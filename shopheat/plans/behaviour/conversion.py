@@ -1,18 +1,16 @@
 """Whether attention turns into sales: product funnels, and purchases credited to searches."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopheat.functions.columns import is_filled, or_zero
+from shopheat.functions.columns import floor_div, is_filled, or_zero
 from shopheat.functions.times import MINUTE, slot_of
 from shopheat.jobs import job
 from shopheat.operators.counting import count_by, stack, sum_by
-from shopheat.operators.ordered import running_min, with_running
 from shopheat.operators.sequences import SLICE_SECONDS
 from shopheat.schemas import EVENT_TYPES
 from shopheat.sources.events import timed, user_product_events
 from shopheat.sources.tables import read_table, read_tables
-from shopheat.storage.scratch import materialize
 
 _STEP_COUNTS = ("view_users", "click_users", "cart_users", "purchase_users")
 
@@ -50,38 +48,52 @@ def funnels(browse: DataFrame) -> DataFrame:
     return products.withColumn("conversion_rate", F.col("purchase_users") / F.col("view_users"))
 
 
-def last_search_attribution(
-    search: DataFrame, browse: DataFrame, within_seconds: int = 30 * MINUTE
-) -> DataFrame:
-    """Per keyword, the purchases made within `within_seconds` of it as the buyer's last search."""
+def _credited_purchases(searches: DataFrame, purchases: DataFrame, within_ms: int) -> DataFrame:
+    """The `copies` of each distinct purchase, with the `keyword` of its buyer's last search.
+
+    A user's searches are gone through in slices of time. Purchases, which are rare, visit each
+    slice that they can look back to, and keep the latest search that they find.
+    """
     millis, keyword = F.col("millis"), F.col("keyword")
-    searches = search.where(is_filled("keyword"))
-    purchases = browse.where(F.col("event_type") == "purchase")
-    events = stack(
-        timed(searches).select("user_id", "event_time", "keyword"),
-        timed(purchases).select("user_id", "event_time", "product_id"),
-    ).where(is_filled("user_id"))
     moment = ["user_id", F.unix_millis("event_time").alias("millis"), "keyword", "product_id"]
-    timeline = materialize(count_by(events, moment, "copies"))
+    events = stack(
+        searches.select("user_id", "event_time", "keyword"),
+        purchases.select("user_id", "event_time", "product_id"),
+    )
+    is_purchase, slice_ms = keyword.isNull(), SLICE_SECONDS * 1000
+    earliest = F.when(is_purchase, millis - within_ms).otherwise(millis)
+    slices = F.sequence(floor_div(earliest, slice_ms), floor_div(millis, slice_ms))
 
     # The least of these structs is the latest search, and of simultaneous ones the least keyword.
-    as_search = F.when(keyword.isNotNull(), F.struct((-millis).alias("minus_millis"), keyword))
-    matched = with_running(
-        timeline,
-        {"search": running_min(as_search)},
-        groups=["user_id"],
-        order=[millis, keyword.asc_nulls_last()],
-        slice_by=F.floor(millis / (SLICE_SECONDS * 1000)),
+    search = F.when(~is_purchase, F.struct((-millis).alias("minus_millis"), keyword))
+    so_far = (
+        Window.partitionBy("user_id", "slice")
+        .orderBy(millis, is_purchase)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    is_recent = millis + F.col("search.minus_millis") <= within_seconds * 1000
-    credits = sum_by(
-        matched.where(keyword.isNull() & is_recent), ["search.keyword", "product_id"], "copies"
+    return (
+        count_by(events, moment, "copies")
+        .withColumn("slice", F.explode(slices))
+        .withColumn("search", F.min(search).over(so_far))
+        .where(is_purchase & (-F.col("search.minus_millis") >= earliest))
+        .groupBy("user_id", millis, "product_id", "copies")
+        .agg(F.min("search")["keyword"].alias("keyword"))
     )
+
+
+def last_search_attribution(
+    search: DataFrame, browse: DataFrame, within_seconds: int = 30 * MINUTE
+) -> DataFrame:
+    """Per keyword, the purchases made within `within_seconds` of it as the buyer's last search."""
+    searches = timed(search.where(is_filled("user_id") & is_filled("keyword")))
+    purchases = timed(browse.where(is_filled("user_id") & (F.col("event_type") == "purchase")))
+    credited = _credited_purchases(searches, purchases, within_seconds * 1000)
+    credits = sum_by(credited, ["keyword", "product_id"], "copies")
     by_sales = F.when(F.col("product_id").isNotNull(), F.struct(-F.col("copies"), "product_id"))
     sales = credits.groupBy("keyword").agg(
         F.sum("copies").alias("purchases"), F.min(by_sales)["product_id"].alias("top_product_id")
     )
-    totals = sum_by(timeline.where(keyword.isNotNull()), ["keyword"], "copies", "search_count")
+    totals = count_by(searches, ["keyword"], "search_count")
     return totals.join(sales, "keyword", "left").select(
         "keyword",
         "search_count",

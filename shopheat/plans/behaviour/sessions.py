@@ -1,6 +1,6 @@
 """Sessions: a user's browsing and searching without a long pause."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopheat.functions.columns import is_filled
@@ -11,40 +11,57 @@ from shopheat.sources.events import tag_topics, timed
 from shopheat.sources.tables import read_tables
 
 
+def _total(count: str) -> Column:
+    return F.sum(count).alias(count)
+
+
+def _slot_activity(events: DataFrame, slot_seconds: int) -> DataFrame:
+    """A user's events per slot, split by the `slot_before` in which they last had the product."""
+    slot = slot_of("event_time", slot_seconds).alias("slot")
+    visits = events.groupBy("user_id", "product_id", slot).agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count_if(F.col("topic") == BROWSE_TOPIC).alias("browse_count"),
+        F.count_if(F.col("topic") == SEARCH_TOPIC).alias("search_count"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchase_count"),
+    )
+    slot_before = F.lag("slot").over(Window.partitionBy("user_id", "product_id").orderBy("slot"))
+    return (
+        visits.withColumn("slot_before", slot_before)
+        .groupBy("user_id", "slot", "slot_before")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.count("product_id").alias("products"),
+            *map(_total, ("browse_count", "search_count", "purchase_count")),
+        )
+    )
+
+
 def sessions(browse: DataFrame, search: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFrame:
     """One row per session. A pause of `gap_seconds` or more starts the next one.
 
     Time is cut into slots as long as the gap. A slot cannot hold such a pause, so sessions are
-    found from one row per user and slot, however many events the user has.
+    found from summaries of slots, however many events and products a user has. A product is new to
+    a session if the user last had it in a slot before the session's first.
     """
-    user_slot = ["user_id", "slot"]
     events = timed(tag_topics(browse, search).where(is_filled("user_id")))
-    events = events.withColumn("slot", slot_of("event_time", gap_seconds))
-
-    slots = events.groupBy(*user_slot).agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last")
-    )
-    by_time = Window.partitionBy("user_id").orderBy("slot")
-    pause_ms = millis_between(F.lag("last").over(by_time), "first")
+    by_time = Window.partitionBy("user_id").orderBy("first", "slot_before")
+    last_before = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause_ms = millis_between(last_before, "first")
     opening = F.when(pause_ms.isNull() | (pause_ms >= gap_seconds * 1000), F.col("first"))
-    session_of_slot = slots.withColumn("opening", opening).select(
-        *user_slot, "last", F.max("opening").over(by_time).alias("session_start")
-    )
-
-    activity = events.groupBy(*user_slot, "product_id").agg(
-        F.count_if(F.col("topic") == BROWSE_TOPIC).alias("browsed"),
-        F.count_if(F.col("topic") == SEARCH_TOPIC).alias("searched"),
-        F.count_if(F.col("event_type") == "purchase").alias("purchased"),
-    )
+    is_repeat = F.col("slot_before") >= slot_of("session_start", gap_seconds)
     return (
-        activity.join(session_of_slot, user_slot, "left")
+        _slot_activity(events, gap_seconds)
+        .withColumn("opening", opening)
+        .withColumn("session_start", F.max("opening").over(by_time))
         .groupBy("user_id", "session_start")
         .agg(
             F.max("last").alias("session_end"),
-            F.sum("browsed").alias("browse_count"),
-            F.sum("searched").alias("search_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            F.sum("purchased").alias("purchase_count"),
+            _total("browse_count"),
+            _total("search_count"),
+            F.sum(F.when(is_repeat, 0).otherwise(F.col("products"))).alias("product_count"),
+            _total("purchase_count"),
         )
     )
 

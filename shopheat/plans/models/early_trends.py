@@ -1,7 +1,7 @@
 """Which products are about to enter the hot list, from their last minutes of views and searches."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,17 +84,23 @@ def trend_examples(browse: DataFrame, search: DataFrame, size: int = LIST_SIZE)
     """
     views = materialize(_product_views(browse))
     lists = top_n_per_group(views, ["slot"], best_first("view_count", "product_id"), size)
-    lists = lists.groupBy("slot").agg(
-        F.collect_list("product_id").alias("list"), F.min("view_count").alias("views_to_be_listed")
+    is_next = F.col("slots_ahead") == 1
+    lists = (
+        lists.withColumn("slots_ahead", F.explode(F.lit([0, 1])))
+        .groupBy((F.col("slot") - F.col("slots_ahead")).alias("slot"))
+        .agg(
+            F.collect_list(F.when(~is_next, F.col("product_id"))).alias("list"),
+            F.collect_list(F.when(is_next, F.col("product_id"))).alias("next_list"),
+            F.min(F.when(~is_next, F.col("view_count"))).alias("views_to_be_listed"),
+        )
     )
-    next_lists = lists.select((F.col("slot") - 1).alias("slot"), F.col("list").alias("next_list"))
 
     def is_on(products: str) -> Column:
         return F.coalesce(F.array_contains(products, F.col("product_id")), F.lit(False))
 
     return (
         _with_search_interest(views, search)
-        .join(lists.join(next_lists, "slot", "left"), "slot", "left")
+        .join(lists, "slot", "left")
         .withColumns({"is_listed": is_on("list"), "entered": is_on("next_list")})
         .drop("list", "next_list")
     )
@@ -105,11 +111,18 @@ def _with_probability(training: DataFrame, scored: DataFrame) -> DataFrame:
     entered, total = training.agg(F.count_if("entered"), F.count("*")).first()
     if entered in (0, total):
         return scored.withColumn("probability", F.lit((entered + 1) / (total + 2)))
-    features = array_to_vector(F.array(*map(F.log1p, _FEATURES))).alias("features")
-    labelled = training.select(features, F.col("entered").cast("double").alias("label"))
-    model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(labelled)
-    predictions = model.transform(scored.select("*", features))
-    return predictions.withColumn("probability", vector_to_array(F.col("probability"))[1])
+    features = [F.log1p(name) for name in _FEATURES]
+    # Most products have the same few small counts, so equal examples are fitted as one.
+    labelled = materialize(count_by(training, [*_FEATURES, "entered"], "copies")).select(
+        array_to_vector(F.array(*features)).alias("features"),
+        F.col("entered").cast("double").alias("label"),
+        "copies",
+    )
+    regression = LogisticRegression(weightCol="copies", regParam=1e-4, maxIter=25, tol=1e-4)
+    model = regression.fit(labelled)
+    terms = zip(model.coefficients.tolist(), features, strict=True)
+    log_odds = sum(coefficient * feature for coefficient, feature in terms) + model.intercept
+    return scored.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def predict_last_day(browse: DataFrame, search: DataFrame, size: int = LIST_SIZE) -> DataFrame:

@@ -14,14 +14,17 @@ _START_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Window counts and remembered events outgrow the heap, so stream state lives in RocksDB.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches have a bounded size, so a task can hold many before it has to sort its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Window counts and remembered events outgrow the heap, so stream state lives in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -17,16 +17,16 @@ def as_messages(events: DataFrame) -> DataFrame:
     return events.select("topic", encode_json(EVENT_FIELDS).alias("value"))
 
 
-def publish(events: DataFrame, location: str, log_path: str | None = None) -> None:
+def publish(events: DataFrame, location: str, log_path: str | None = None, **options: str) -> None:
     """Append tagged events to their topics and, if `log_path` is given, replace the log there.
 
-    `location` is a Kafka cluster or a folder that stands in for one. `events` are evaluated once
-    for each destination and must give the same rows both times.
+    `location` is a Kafka cluster or a folder that stands in for one; `options` go to its writer.
+    `events` are evaluated once for each destination and must give the same rows both times.
     """
     writer = as_messages(events).write.mode("append")
     if servers := kafka_servers(location):
-        writer.format("kafka").options(**kafka_write_options(servers)).save()
+        writer.format("kafka").options(**kafka_write_options(servers) | options).save()
     else:
-        writer.partitionBy("topic").text(location)
+        writer.options(**options).partitionBy("topic").text(location)
     if log_path:
         events.select(encode_json(["topic", *EVENT_FIELDS])).write.mode("overwrite").text(log_path)

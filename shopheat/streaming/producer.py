@@ -18,7 +18,7 @@ def live_ticks(spark: SparkSession, rate: int = EVENTS_PER_SECOND) -> DataFrame:
 
 
 def start_producer(
-    events: DataFrame, location: str, deployment: Deployment, write_log: bool = True
+    events: DataFrame, location: str, deployment: Deployment, write_log: bool = True, **options: str
 ) -> RunningJob:
     """Publish a stream of tagged events to the topics at `location`, and to `event_log`.
 
@@ -31,7 +31,7 @@ def start_producer(
     def send(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            publish(batch, location)
+            publish(batch, location, **options)
             if write_log:
                 log.append(batch.select(line), batch_id)
         finally:

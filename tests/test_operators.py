@@ -15,7 +15,6 @@ from shopheat.operators.graph import link_components, page_rank
 from shopheat.operators.ordered import (
     running_count,
     running_max,
-    running_min,
     running_sum,
     with_previous,
     with_running,
@@ -45,7 +44,7 @@ def test_running_aggregates_equal_one_window_per_group(series, slice_size):
     measures = {
         "number": running_count(),
         "total": running_sum("value"),
-        "least": running_min("value"),
+        "best": running_max("value"),
         "best_before": running_max("value", include_current=False),
     }
     slices = floor_div("position", slice_size)
@@ -55,7 +54,7 @@ def test_running_aggregates_equal_one_window_per_group(series, slice_size):
         "*",
         F.row_number().over(whole),
         F.coalesce(F.sum("value").over(whole), F.lit(0)),
-        F.min("value").over(whole),
+        F.max("value").over(whole),
         F.max("value").over(whole.rowsBetween(Window.unboundedPreceding, -1)),
     )
     assert rows_of(sliced) == rows_of(plain)
