@@ -8,7 +8,7 @@ from shopheat.functions.columns import is_filled
 from shopheat.jobs import job
 from shopheat.operators.counting import count_by, sum_by
 from shopheat.schemas import PRODUCT_KEYS, TABLE_SCHEMAS
-from shopheat.sinks.keyed_table import KeyedTable
+from shopheat.sinks.keyed_table import KeyedTable, Version
 from shopheat.sources.events import product_events
 from shopheat.sources.tables import read_tables
 from shopheat.storage.scratch import materialize, scratch_path
@@ -78,7 +78,7 @@ def stored_catalog(initial: DataFrame, path: str) -> KeyedTable:
     """The catalog table at `path`, which starts as a copy of `initial`."""
     schema = StructType.fromDDL(f"{TABLE_SCHEMAS['product_catalog']}, shard int")
     table = KeyedTable(initial.sparkSession, path, schema, ["product_id"], "shard")
-    table.upsert(_sharded(initial), change_id="initial-copy")
+    table.upsert(_sharded(initial), version=Version("initial-copy", 0))
     return table
 
 

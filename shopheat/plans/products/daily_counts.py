@@ -11,11 +11,13 @@ from pyspark.sql.types import StructType
 from shopheat.functions.times import utc_date
 from shopheat.jobs import job
 from shopheat.operators.counting import count_by
-from shopheat.sinks.keyed_table import KeyedTable
+from shopheat.schemas import TIME_FIELDS
+from shopheat.sinks.keyed_table import KeyedTable, Version
 from shopheat.sources.events import timed, with_producer_time
 from shopheat.sources.tables import read_table
 from shopheat.storage.scratch import materialize, scratch_path
 
+_LOADS = "nightly-loads"
 _KEYS = ("event_date", "product_id")
 _SCHEMA = (
     "event_date date, product_id string, view_count bigint, late_count bigint, last_load_date date"
@@ -51,12 +53,21 @@ def _add_up(stored: DataFrame, increments: DataFrame) -> DataFrame:
     )
 
 
+def _increments_after(browse: DataFrame, day: int) -> DataFrame:
+    """Times sort as text, so Parquet's statistics let the scan skip the days before `day`."""
+    date = F.date_from_unix_date(F.lit(day))
+    happened, sent = (F.col(field) >= date.cast("string") for field in TIME_FIELDS)
+    return _increments(browse.where(happened | sent)).where(F.col("last_load_date") > date)
+
+
 def apply_loads(browse: DataFrame, table: KeyedTable) -> None:
-    """Merge the loads in `browse`, which must be complete, in date order and each only once."""
-    increments = materialize(_increments(browse), "last_load_date")
-    for (load_date,) in sorted(increments.select("last_load_date").distinct().collect()):
-        load = increments.where(F.col("last_load_date") == load_date)
-        table.upsert(load, _add_up, change_id=f"load-{load_date}")
+    """Merge, in date order, the loads after the last one applied. Each must be complete."""
+    applied = table.last_applied(_LOADS)
+    pending = _increments(browse) if applied is None else _increments_after(browse, applied)
+    increments = materialize(pending.withColumn("day", F.unix_date("last_load_date")), "day")
+    for (day,) in sorted(increments.select("day").distinct().collect()):
+        load = increments.where(F.col("day") == day).drop("day")
+        table.upsert(load, _add_up, Version(_LOADS, day))
 
 
 @job

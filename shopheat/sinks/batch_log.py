@@ -1,6 +1,6 @@
 """Stream output with one folder per micro-batch. A replayed batch replaces its own folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shopheat.sinks.tables import replace_partitions
-from shopheat.sources.tables import empty_table, partition_values
+from shopheat.sources.tables import partition_values, read_partitions
 
 _BATCH = "micro_batch"
 
@@ -30,16 +30,13 @@ class BatchLog:
     def batch_ids(self) -> list[int]:
         return sorted(map(int, partition_values(self.spark, self.path, _BATCH)))
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of the given stored batches, with their `micro_batch`."""
+    def read_batches(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given batches, or of all, with their `micro_batch`."""
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
-        if not batch_ids:
-            return empty_table(self.spark, schema)
-        folders = [f"{self.path}/{_BATCH}={batch_id}" for batch_id in batch_ids]
-        return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        return read_partitions(self.spark, self.path, self.file_format, schema, _BATCH, batch_ids)
 
     def read(self) -> DataFrame:
-        return self.read_batches(self.batch_ids()).drop(_BATCH)
+        return self.read_batches().drop(_BATCH)
 
 
 @dataclass(frozen=True)
@@ -65,8 +62,7 @@ class ChangeLog:
         return self._newest(self._since_snapshot(max(self.log.batch_ids(), default=0)))
 
     def _since_snapshot(self, last: int) -> DataFrame:
-        wanted = range(last - last % self.snapshot_every, last + 1)
-        return self.log.read_batches([batch for batch in self.log.batch_ids() if batch in wanted])
+        return self.log.read_batches(range(last - last % self.snapshot_every, last + 1))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = (name for name in self.log.schema.names if name not in self.keys)

@@ -1,19 +1,28 @@
 """Upserts into a partitioned table of plain Parquet or JSON files."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopheat.operators.counting import join_with_nulls
 from shopheat.sinks.tables import replace_partitions
-from shopheat.sources.tables import empty_table, partition_values
+from shopheat.sources.tables import partition_values, read_partitions
 from shopheat.storage import files
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_UNNAMED_CHANGE = "latest"
+
+class Version(NamedTuple):
+    """The place of a change among those of its source, such as a stream's micro-batch id."""
+
+    source: str
+    number: int
+
+
+_UNVERSIONED = Version("unversioned", 0)
 
 
 @dataclass(frozen=True)
@@ -32,14 +41,11 @@ class KeyedTable:
     partition_by: str
     file_format: str = "parquet"
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or some partitions of it. A partition goes by its value as text."""
-        wanted = (name for name in self._partitions() if partitions is None or name in partitions)
-        folders = [f"{self.path}/{self.partition_by}={name}" for name in wanted]
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path)
-        return rows.select(*self.schema.names)
+        return read_partitions(
+            self.spark, self.path, self.file_format, self.schema, self.partition_by, partitions
+        )
 
     def replace_rows(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """The usual merge: a changed row takes the place of the stored row with its key."""
@@ -47,27 +53,35 @@ class KeyedTable:
         return untouched.unionByName(changes, allowMissingColumns=True)
 
     def upsert(
-        self, changes: DataFrame, merge: Merge | None = None, change_id: str | None = None
+        self, changes: DataFrame, merge: Merge | None = None, version: Version | None = None
     ) -> list[str]:
         """Store `merge(stored rows of the touched partitions, changes)`; name those partitions.
 
-        Give a `change_id` if merging the same changes twice would do harm, as when counts are
-        added up. A change with an id that was applied before is skipped.
+        Give a `version` if merging the same changes twice would do harm, as when counts are added
+        up. A change is skipped unless it is newer than the last one from its source.
         """
         merge = merge or self.replace_rows
+        if not version and not files.exists(self.spark, self.path):
+            self._replace_partitions(merge(self.read(), changes))
+            return partition_values(self.spark, self.path, self.partition_by)
         self._finish_pending()
-        if change_id and files.exists(self.spark, self._journal(f"applied/{change_id}")):
+        last = self.last_applied(version.source) if version else None
+        if last is not None and version.number <= last:
             return []
-        if not change_id and not self._partitions():
-            self._replace_partitions(merge(self.read(), changes))
-            return self._partitions()
         touched = self._stage(changes, merge)
         if touched:
-            marker = self._journal(f"pending/{change_id or _UNNAMED_CHANGE}")
-            files.write_text(self.spark, marker, "")
+            source, number = version or _UNVERSIONED
+            files.write_text(self.spark, self._journal(f"pending/{source}"), str(number))
             self._finish_pending()
         return touched
 
+    def last_applied(self, source: str) -> int | None:
+        """The number of the last completed change from `source`, if there was one."""
+        marker = self._journal(f"applied/{source}")
+        if not files.exists(self.spark, marker):
+            return None
+        return int(files.read_text(self.spark, marker))
+
     def _stage(self, changes: DataFrame, merge: Merge) -> list[str]:
         changes.persist()
         try:
@@ -84,20 +98,14 @@ class KeyedTable:
     def _journal(self, name: str) -> str:
         return f"{self.path}/_journal/{name}"
 
-    def _partitions(self) -> list[str]:
-        return partition_values(self.spark, self.path, self.partition_by)
-
-    def _pending(self) -> list[str]:
-        names = files.list_names(self.spark, self._journal("pending"))
-        return [name for name in names if not name.startswith(".")]
-
     def _replace_partitions(self, rows: DataFrame) -> None:
         replace_partitions(rows, self.path, self.partition_by, self.file_format)
 
     def _finish_pending(self) -> None:
-        for change in self._pending():
+        names = files.list_names(self.spark, self._journal("pending"))
+        for source in (name for name in names if not name.startswith(".")):
             staged = self.spark.read.schema(self.schema).parquet(self._journal("staged"))
             self._replace_partitions(staged)
             files.rename(
-                self.spark, self._journal(f"pending/{change}"), self._journal(f"applied/{change}")
+                self.spark, self._journal(f"pending/{source}"), self._journal(f"applied/{source}")
             )

@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder, each a file or folder called `<name>.parquet`."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +34,25 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [value for name, _, value in names if name == column]
 
 
+def read_partitions(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType,
+    column: str,
+    values: Iterable[object] | None = None,
+) -> DataFrame:
+    """A table partitioned by `column`, or just the partitions `values`, without listing the rest.
+
+    What has not been written yet has no rows.
+    """
+    wanted = [path] if values is None else [f"{path}/{column}={value}" for value in values]
+    folders = [folder for folder in wanted if files.exists(spark, folder)]
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.load(folders, file_format, schema, basePath=path).select(*schema.names)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)

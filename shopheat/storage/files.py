@@ -52,6 +52,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     context.rename(old, new, options)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode("utf-8")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a UTF-8 file under a hidden name and rename it, so no reader sees half of it."""
     folder, _, name = path.rpartition("/")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopheat.schemas import TRIGGER_SECONDS
+from shopheat.sinks.keyed_table import Version
 from shopheat.storage.scratch import scratch_path
 
 Store = Callable[[DataFrame, int], object]
@@ -33,10 +34,10 @@ def _idle_batches(spark: SparkSession, wanted: bool) -> Iterator[None]:
             spark.conf.set(_IDLE_BATCHES, usual)
 
 
-def batch_name(batch: DataFrame, batch_id: int) -> str:
-    """A name that a micro-batch has again when it is replayed, and no other batch ever has."""
+def batch_version(batch: DataFrame, batch_id: int) -> Version:
+    """The version that a micro-batch has again when it is replayed from the same checkpoint."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query_id}-{batch_id}"
+    return Version(query_id, batch_id)
 
 
 @dataclass(frozen=True)

@@ -127,7 +127,7 @@ class _WallClockProbe:
             )
         )
         self.log.append(line.select(*METRICS_FIELDS), batch_id)
-        if self.show and batch_id in self.log.batch_ids():
+        if self.show:
             self.log.read_batches([batch_id]).select(*METRICS_FIELDS).show()
 
 

@@ -13,7 +13,7 @@ from shopheat.sources.events import topic_events
 from shopheat.sources.replay import deliveries
 from shopheat.sources.tables import read_table
 from shopheat.sources.topics import stream_table
-from shopheat.streaming.deployment import Deployment, RunningJob, batch_name
+from shopheat.streaming.deployment import Deployment, RunningJob, batch_version
 from shopheat.streaming.windows import HOT_WINDOWING, PERIOD, Windowing, window_table, with_period
 
 _MINUTE_COUNTS = ("event_count", "cart_count", "purchase_count")
@@ -76,7 +76,7 @@ def start_complete_product_windows(
     table = window_table(increments(events), ["product_id"], deployment.output(name))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(increments(batch), add_up, change_id=batch_name(batch, batch_id))
+        table.upsert(increments(batch), add_up, batch_version(batch, batch_id))
 
     return deployment.on_final_rows(name, events, store, lambda: table.read().drop(PERIOD))
 

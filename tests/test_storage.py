@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from shopheat.operators.counting import sum_by
 from shopheat.sinks.batch_log import BatchLog, ChangeLog
-from shopheat.sinks.keyed_table import KeyedTable
+from shopheat.sinks.keyed_table import KeyedTable, Version
 from shopheat.storage import files
 from shopheat.storage.scratch import materialize, shared_root
 from tests.compare import rows_of
@@ -32,6 +32,7 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_writing_text_replaces_the_file_and_leaves_no_draft(spark, tmp_path):
     for text in ("a much longer first version", "茶"):
         files.write_text(spark, f"{tmp_path}/new/note.txt", text)
+        assert files.read_text(spark, f"{tmp_path}/new/note.txt") == text
     assert (tmp_path / "new/note.txt").read_text(encoding="utf-8") == "茶"
     assert files.list_names(spark, f"{tmp_path}/new") == ["note.txt"]
 
@@ -57,10 +58,11 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert set(Path(table.path, "day=1").iterdir()) == first_day
 
 
-def test_a_named_change_is_applied_once(spark, table):
-    for change_id in ("monday", "tuesday", "monday", "tuesday"):
-        table.upsert(frame(spark, [(1, "a", 10)], SCHEMA), add_up, change_id)
-    assert rows_of(table.read())[0] == (1, "a", 21)
+def test_each_version_of_each_source_is_applied_once(spark, table):
+    for version in [*[Version("loads", 0), Version("loads", 1)] * 2, Version("repairs", 0)]:
+        table.upsert(frame(spark, [(1, "a", 10)], SCHEMA), add_up, version)
+    assert rows_of(table.read())[0] == (1, "a", 31)
+    assert list(map(table.last_applied, ["loads", "repairs", "unknown"])) == [1, 0, None]
 
 
 def test_an_upsert_that_died_while_replacing_a_partition_is_finished(spark, table, monkeypatch):
@@ -71,8 +73,8 @@ def test_an_upsert_that_died_while_replacing_a_partition_is_finished(spark, tabl
     changes = frame(spark, [(2, "a", 10)], SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(KeyedTable, "_replace_partitions", die_after_emptying_the_partition)
-        table.upsert(changes, add_up, "monday")
-    table.upsert(changes, add_up, "monday")
+        table.upsert(changes, add_up, Version("loads", 0))
+    table.upsert(changes, add_up, Version("loads", 0))
     assert rows_of(table.read()) == [(1, "a", 1), (2, "a", 11), (2, None, 1)]
 
 

@@ -1,7 +1,7 @@
 """Batch jobs that keep tables: what they leave on disk, and what a second run does."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,10 +126,10 @@ def test_nightly_loads_correct_stored_days_and_go_on_after_a_stop(spark, tmp_pat
     browse, table = frame(spark, events, "browse_events"), daily_counts_table(spark, str(tmp_path))
     upsert = KeyedTable.upsert
 
-    def stop_before_the_third_load(self, changes, merge, change_id):
-        if change_id.endswith("03"):
+    def stop_before_the_third_load(self, changes, merge, version):
+        if version.number == (date(2024, 1, 3) - date(1970, 1, 1)).days:
             raise ConnectionError
-        return upsert(self, changes, merge, change_id)
+        return upsert(self, changes, merge, version)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(KeyedTable, "upsert", stop_before_the_third_load)
@@ -144,3 +144,11 @@ def test_nightly_loads_correct_stored_days_and_go_on_after_a_stop(spark, tmp_pat
         (date(2024, 1, 2), None, 2, 1, date(2024, 1, 3)),
         (date(2024, 1, 3), None, 1, 0, date(2024, 1, 3)),
     ]
+
+
+def test_a_clock_that_was_never_set_gives_a_load_of_its_own(spark, tmp_path):
+    browse = frame(spark, [event(datetime.min), event(at("09:00:00"))], "browse_events")
+    table = daily_counts_table(spark, str(tmp_path))
+    apply_loads(browse, table)
+    loads = table.read().select("last_load_date", "view_count")
+    assert rows_of(loads) == [(date.min, 1), (date(2024, 1, 1), 1)]

@@ -9,11 +9,15 @@ from datetime import timedelta
 import pytest
 
 from shopheat.plans.serving.hot_lists import published_hot_lists
+from shopheat.schemas import BROWSE_TOPIC
+from shopheat.sinks.topics import publish
+from shopheat.sources.events import tag_topics
+from shopheat.sources.topics import stream_topic
 from shopheat.streaming import hot_lists
 from shopheat.streaming.deployment import Deployment
 from tests.compare import at, rows_of
 from tests.live import Restarted, Topic
-from tests.tables import event
+from tests.tables import event, frame
 
 
 @pytest.fixture
@@ -145,3 +149,18 @@ def test_a_trial_run_stops_at_its_time_limit_and_starts_afresh(spark, topic, tmp
         assert listed(result) == [
             (rank, at(f"00:0{8 - rank}:00"), product, count) for rank in range(1, 6)
         ]
+
+
+def test_a_stream_may_start_before_anything_was_published(spark, tmp_path):
+    location = f"{tmp_path}/topics"
+    deployment = Deployment(f"{tmp_path}/output", f"{tmp_path}/checkpoints", trigger_seconds=0.1)
+    running = hot_lists.start_hot_products(stream_topic(spark, location, BROWSE_TOPIC), deployment)
+    browse = frame(spark, views("00:07:10", "aa"), "browse_events")
+    try:
+        publish(tag_topics(browse, frame(spark, [], "search_events")), location)
+        # The first wait can be ended by a trigger that listed the folder too early.
+        running.query.processAllAvailable()
+        running.query.processAllAvailable()
+    finally:
+        running.query.stop()
+    assert listed(running.read()) == [(1, at("00:07:00"), "a", 2)]
