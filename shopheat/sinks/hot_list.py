@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopheat.operators.ranking import LIST_SIZE, top_n
@@ -37,11 +37,20 @@ class HotList:
             F.current_timestamp().alias("process_time"),
         )
         old_list = read_result(self.spark, self.memory_dir, self.layout)
-        contenders = self._contenders(changes, old_list)
-        lines = contenders.select("is_changed", F.to_json(line, {"timeZone": "UTC"})).collect()
-        if not any(is_changed for is_changed, _ in lines):
+        rows = (
+            self._contenders(changes, old_list)
+            .select(
+                "is_changed",
+                F.unix_seconds("window_start").alias("start"),
+                F.to_json(line, {"timeZone": "UTC"}).alias("line"),
+            )
+            .collect()
+        )
+        if self.newest_window_only:
+            rows = [row for row in rows if row.start == rows[0].start]
+        if not any(row.is_changed for row in rows):
             return
-        text = "".join(f"{line}\n" for _, line in lines[: self.size])
+        text = "".join(f"{row.line}\n" for row in rows[: self.size])
         for folder in (self.memory_dir, self.output_dir):
             files.write_text(self.spark, f"{folder}/{self.layout.name}/{_FILE_NAME}", text)
         if self.show:
@@ -58,7 +67,7 @@ class HotList:
         if self.newest_window_only:
             order = [F.desc("window_start"), *order]
         best_changes = changes.select(*old_list.columns).orderBy(*order).limit(self.size)
-        contenders = (
+        return (
             best_changes.withColumn("is_changed", F.lit(True))
             .unionByName(old_list.withColumn("is_changed", F.lit(False)))
             .coalesce(1)
@@ -67,7 +76,3 @@ class HotList:
             .orderBy(*order)
             .limit(2 * self.size)
         )
-        if not self.newest_window_only:
-            return contenders
-        is_newest = F.col("window_start") == F.first("window_start").over(Window.orderBy(*order))
-        return contenders.withColumn("is_newest", is_newest).where("is_newest")
