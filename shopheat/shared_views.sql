@@ -15,35 +15,34 @@ WITH messages AS NOT MATERIALIZED (
 ),
 all_events AS NOT MATERIALIZED (
     SELECT *,
-           CASE WHEN regexp_full_match(event_timestamp, shape)
-                THEN try_cast(event_timestamp AS TIMESTAMP) END AS event_time,
-           CASE WHEN regexp_full_match(producer_timestamp, shape)
-                THEN try_cast(producer_timestamp AS TIMESTAMP) END AS producer_time,
+           CASE WHEN regexp_full_match(
+               event_timestamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}'
+           ) THEN try_cast(event_timestamp AS TIMESTAMP) END AS event_time,
+           CASE WHEN regexp_full_match(
+               producer_timestamp, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}'
+           ) THEN try_cast(producer_timestamp AS TIMESTAMP) END AS producer_time,
            [date_trunc('minute', event_time) - to_minutes(back) FOR back IN range(5)] AS window_starts,
            floor(epoch(broker_time) / 10)::BIGINT AS batch_id
     FROM (
-        SELECT *, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}' AS shape
-        FROM (
-            SELECT 'browse_events' AS origin, 'user_browse' AS topic, * FROM browse_events
-            UNION ALL BY NAME
-            SELECT 'search_events' AS origin, 'user_search' AS topic, * FROM search_events
-            UNION ALL BY NAME
-            SELECT origin, partition_no, record_offset, broker_time, payload, line_id, text,
-                   body IS NOT NULL AS is_object,
-                   CASE origin WHEN 'browse_topic' THEN 'user_browse'
-                               WHEN 'search_topic' THEN 'user_search'
-                               ELSE body ->> 'topic' END AS topic,
-                   body ->> 'user_id' AS user_id,
-                   if(origin <> 'search_topic', body ->> 'product_id', NULL) AS product_id,
-                   if(origin <> 'search_topic', body ->> 'product_name', NULL) AS product_name,
-                   if(origin <> 'search_topic', body ->> 'category', NULL) AS category,
-                   if(origin <> 'search_topic', body ->> 'event_type', NULL) AS event_type,
-                   if(origin <> 'browse_topic', body ->> 'keyword', NULL) AS keyword,
-                   if(origin <> 'browse_topic', body ->> 'platform', NULL) AS platform,
-                   body ->> 'timestamp' AS event_timestamp,
-                   body ->> 'producer_timestamp' AS producer_timestamp
-            FROM messages
-        )
+        SELECT 'browse_events' AS origin, 'user_browse' AS topic, * FROM browse_events
+        UNION ALL BY NAME
+        SELECT 'search_events' AS origin, 'user_search' AS topic, * FROM search_events
+        UNION ALL BY NAME
+        SELECT origin, partition_no, record_offset, broker_time, payload, line_id, text,
+               body IS NOT NULL AS is_object,
+               CASE origin WHEN 'browse_topic' THEN 'user_browse'
+                           WHEN 'search_topic' THEN 'user_search'
+                           ELSE body ->> 'topic' END AS topic,
+               body ->> 'user_id' AS user_id,
+               if(origin <> 'search_topic', body ->> 'product_id', NULL) AS product_id,
+               if(origin <> 'search_topic', body ->> 'product_name', NULL) AS product_name,
+               if(origin <> 'search_topic', body ->> 'category', NULL) AS category,
+               if(origin <> 'search_topic', body ->> 'event_type', NULL) AS event_type,
+               if(origin <> 'browse_topic', body ->> 'keyword', NULL) AS keyword,
+               if(origin <> 'browse_topic', body ->> 'platform', NULL) AS platform,
+               body ->> 'timestamp' AS event_timestamp,
+               body ->> 'producer_timestamp' AS producer_timestamp
+        FROM messages
     )
 ),
 -- Every row of the archive, of the topics and of the log.
