@@ -6,22 +6,27 @@ from pyspark.sql import functions as F
 from shopheat.functions.columns import is_filled
 from shopheat.functions.times import utc_date
 from shopheat.jobs import job
-from shopheat.operators.counting import count_by
 from shopheat.operators.ranking import best_first, rank_all
 from shopheat.sources.events import product_events
 from shopheat.sources.tables import read_table
+from shopheat.storage.scratch import materialize
 
 
 def inflating_users(browse: DataFrame, min_events: int = 10, min_share: float = 0.25) -> DataFrame:
     """Users with at least `min_events` and `min_share` of a product's events of a day."""
     product_day = ["event_date", "product_id"]
     events = product_events(browse).withColumn("event_date", utc_date("event_time"))
-    user_events, product_count = F.col("user_events"), F.col("product_count")
-    users = count_by(events.where(is_filled("user_id")), [*product_day, "user_id"], "user_events")
     # A product with fewer events can neither be inflated nor rank above one that is.
-    products = count_by(events, product_day, "product_count").where(product_count >= min_events)
+    counts = materialize(
+        events.groupingSets([product_day, [*product_day, "user_id"]], *product_day, "user_id")
+        .agg(F.count("*").alias("events"), (F.grouping("user_id") == 1).alias("is_total"))
+        .where(F.col("events") >= min_events)
+    )
+    products = counts.where("is_total").select(*product_day, F.col("events").alias("product_count"))
     ranked = rank_all(products, best_first("product_count", "product_id"), ["event_date"])
-    heavy = users.where(user_events >= min_events).join(ranked, product_day)
+    users = counts.where(is_filled("user_id")).withColumnRenamed("events", "user_events")
+    heavy = users.join(ranked, product_day)
+    user_events, product_count = F.col("user_events"), F.col("product_count")
     return heavy.where(user_events >= min_share * product_count).select(
         *product_day,
         "user_id",

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql.types import StructType
 
 from shopheat.operators.counting import sum_by
+from shopheat.plans.ingest.synthetic import synthetic_events
+from shopheat.plans.keywords.variants import keyword_groups
+from shopheat.plans.products.rankings import product_popularity_ranking
 from shopheat.sinks.batch_log import BatchLog, ChangeLog
 from shopheat.sinks.keyed_table import KeyedTable, Version
 from shopheat.storage import files
@@ -23,6 +26,17 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+@pytest.mark.parametrize("job", [product_popularity_ranking, keyword_groups, synthetic_events])
+def test_results_survive_the_loss_of_all_that_executors_hold(spark, awkward_dir, job):
+    result = job(spark, awkward_dir)
+    before = rows_of(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(result) == before
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
