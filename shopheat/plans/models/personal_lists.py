@@ -25,7 +25,7 @@ _BURST_FACTOR = 3
 
 # A rule needs this many users who made the move this quickly, this share of its first product's
 # visitors, and this lift over the second product's popularity.
-_MIN_USERS = 3
+_MIN_USERS = 2
 _MOVE_SECONDS = 30 * MINUTE
 _MIN_CONFIDENCE = 0.02
 _MIN_LIFT = 3
