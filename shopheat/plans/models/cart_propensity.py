@@ -5,11 +5,11 @@ is fitted by one ridge-penalized Newton step on what the sets before it left une
 one aggregation per set, and the effects stay in tables however many users there are.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopheat.functions.columns import or_zero
-from shopheat.functions.times import DAY, MINUTE, floor_time, millis_between, slot_of
+from shopheat.functions.times import DAY, HOUR, MINUTE, floor_time, millis_between, slot_of
 from shopheat.jobs import job
 from shopheat.operators.counting import join_with_nulls, overall
 from shopheat.sources.events import user_product_events
@@ -55,12 +55,17 @@ def _probability() -> Column:
 
 
 def _add_effects(carts: DataFrame, key: str, penalty: float) -> DataFrame:
-    probability = _probability()
-    residual = F.sum(F.col("purchased").cast("double") - probability)
-    curvature = F.sum(probability * (1 - probability))
-    step = (residual / (curvature + penalty)).alias("effect")
-    effects = materialize(carts.where("is_training").groupBy(key).agg(step))
-    adjusted = join_with_nulls(carts, effects, [key], "left")
+    """Effects are kept per key and `hour`, so that the join spreads the carts of a hot key."""
+    probability, is_training = _probability(), F.col("is_training")
+    error = F.col("purchased").cast("double") - probability
+    hourly = carts.groupBy(key, "hour").agg(
+        F.sum(F.when(is_training, error)).alias("residual"),
+        F.sum(F.when(is_training, probability * (1 - probability))).alias("curvature"),
+    )
+    all_hours = Window.partitionBy(key)
+    step = F.sum("residual").over(all_hours) / (F.sum("curvature").over(all_hours) + penalty)
+    effects = materialize(hourly.select(key, "hour", step.alias("effect")))
+    adjusted = join_with_nulls(carts, effects, [key, "hour"], "left")
     return adjusted.withColumn("log_odds", F.col("log_odds") + or_zero("effect")).drop("effect")
 
 
@@ -76,6 +81,7 @@ def score_last_day(browse: DataFrame, within_seconds: int = 30 * MINUTE) -> Data
     odds = (F.count_if("purchased") + 1) / (F.count_if(~F.col("purchased")) + 1)
     base_log_odds = carts.where("is_training").agg(F.ln(odds)).first()[0]
     carts = carts.withColumn("log_odds", F.lit(base_log_odds))
+    carts = carts.withColumn("hour", slot_of("cart_time", HOUR))
     for key, penalty in _PENALTIES.items():
         carts = _add_effects(carts, key, penalty)
     return carts.where("is_test").select(
