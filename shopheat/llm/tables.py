@@ -110,7 +110,9 @@ def lookup(rows: DataFrame, table: Stored, keys: list[str], spread_by: list[str]
     values = F.struct(*(name for name in table.rows.columns if name not in keys))
     is_hot = F.col("weight") > table.total_weight / _MOST_HOT_KEYS
     hot = table.rows.where(is_hot).select(*keys, values.alias("_hot"))
-    cold = table.rows.where(~is_hot).select(*keys, F.lit(-1).alias("_salt"), values.alias("_cold"))
+    # This is always -1. Spark would take a plain constant, and with it the salt, out of the key.
+    unsalted = F.least(F.lit(-1), "weight").cast("int").alias("_salt")
+    cold = table.rows.where(~is_hot).select(*keys, unsalted, values.alias("_cold"))
     salt = F.when(F.col("_hot").isNull(), -1).otherwise(bucket(1 << 30, *spread_by))
     return (
         rows.join(F.broadcast(hot), keys, "left")
