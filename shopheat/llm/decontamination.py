@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopheat.llm.tables import bucket, store, text_function
+from shopheat.llm.tables import bucket, text_function
 from shopheat.llm.words import (
     HashIndex,
     Runs,
@@ -26,6 +26,7 @@ from shopheat.llm.words import (
     ranges,
     shingles,
 )
+from shopheat.storage.scratch import materialize
 
 _MATCHES = "array<struct<item_id: bigint, containment: double>>"
 _ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "containment": pa.float64()}))
@@ -149,7 +150,7 @@ def find_contamination(
     shards = _matches_by_shard(benchmark, search)
     searched = documents.select("doc_id", "text", next(shards).alias("matches"))
     for matches in shards:
-        searched = store(searched).rows.withColumn("matches", F.concat("matches", matches))
+        searched = materialize(searched).withColumn("matches", F.concat("matches", matches))
     return searched.select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -165,5 +166,5 @@ def remove_contaminated(
     shards = _matches_by_shard(benchmark, search)
     clean = documents.where(F.size(next(shards)) == 0)
     for matches in shards:
-        clean = store(clean).rows.where(F.size(matches) == 0)
+        clean = materialize(clean).where(F.size(matches) == 0)
     return clean
