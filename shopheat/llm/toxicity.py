@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ CATEGORY_CUES = {
     "threat": "hang kill murder shoot stab strangle",
 }
 
+_STEM_LETTERS = 5
 _MIN_EVIDENCE = 12.0
-_L1_PENALTY = 0.5
 _L2_PENALTY = 0.02
 _SETTLED_STEP = 0.01
 
@@ -48,7 +49,11 @@ class Training:
 
 
 def _word_sets(texts: pa.Array) -> Runs:
-    return distinct(normalised_words(texts).hashed())
+    """Each text's words and their stems, through which rare forms of a word share evidence."""
+    words = normalised_words(texts)
+    stems = words._replace(vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS))
+    both = np.column_stack((words.hashes(), stems.hashes()))[words.tokens.values]
+    return distinct(Runs(both.ravel(), 2 * words.tokens.offsets))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -114,7 +119,7 @@ class Sample:
         return raised[best[evidence[best] >= _MIN_EVIDENCE]]
 
     def fit(self, target: np.ndarray, earlier: Sequence[np.ndarray], used: np.ndarray) -> Link:
-        """An elastic-net fit that knows nothing of the rows outside `used`."""
+        """A ridge fit that knows nothing of the rows outside `used`."""
         features = self._telling_words(target, used)
         dense = _dense_inputs(self.word_sets, earlier)
         spans = zip(self._starts[features], self._counts[features], strict=True)
@@ -126,10 +131,9 @@ class Sample:
             before = coefficients.copy()
             for number, (rows, values) in enumerate(columns):
                 chances, weighted = _sigmoid(margins[rows]), weights[rows] * values
-                curvature = (weighted * values) @ (chances * (1 - chances))
-                pull = curvature * coefficients[number] + weighted @ (target[rows] - chances)
-                shrunk = np.sign(pull) * max(abs(pull) - _L1_PENALTY * (number > 0), 0)
-                step = min(max(shrunk / (curvature + _L2_PENALTY) - coefficients[number], -1), 1)
+                curvature = (weighted * values) @ (chances * (1 - chances)) + _L2_PENALTY
+                slope = weighted @ (target[rows] - chances) - _L2_PENALTY * coefficients[number]
+                step = min(max(slope / curvature, -1), 1)
                 coefficients[number] += step
                 margins[rows] += step * values
             if np.abs(coefficients - before).max() < _SETTLED_STEP:
