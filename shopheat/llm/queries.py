@@ -25,6 +25,23 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
+# What the rules say of each page, for DuckDB; the tests compare `url_verdicts` with it.
+URL_RULINGS_SQL = """
+WITH rules(verdict, domain, prefix) AS (VALUES
+    ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+    ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+), places AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages
+)
+SELECT page_id, host, path, arg_max(domain || prefix, length(domain || prefix)) AS rule,
+       arg_max(verdict, length(domain || prefix)) AS verdict
+FROM places LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+GROUP BY page_id, host, path
+"""
+
 
 def multilingual_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
     """The tokenizer for many languages, by default from the folder that `TOKENIZER_DIR` names."""
