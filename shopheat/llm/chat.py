@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopheat.functions.columns import floor_div
-from shopheat.llm.tables import store
+from shopheat.llm.tables import lookup, numbers_below, store
+from shopheat.operators.counting import stack
+from shopheat.operators.ranking import rank_all
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 
@@ -42,47 +44,45 @@ def trainable_text(text: str = "text", start: str = "loss_start", end: str = "lo
     return unescape(F.substr(F.col(text), F.col(start) + 1, F.col(end) - F.col(start)))
 
 
-def _parts(turns: DataFrame, turns_per_part: int, target_role: str) -> DataFrame:
-    """Each stretch of a conversation, with its turns `rendered` and the `ends` of its examples."""
-    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_NUMBER))
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    turn = F.struct(number.alias("number"), role.alias("role"), text.alias("text"))
-    ordered = turns.groupBy("conv_id", floor_div(number, turns_per_part).alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
+def _opening(turn: Column) -> Column:
+    role = _escape(turn.role, f"{_NEEDS_BACKSLASH}|(?<=:) ")
+    return F.concat(F.lit(TURN_START), role, F.lit(ROLE_END))
 
-    def opening(turn: Column) -> Column:
-        role = _escape(turn.role, f"{_NEEDS_BACKSLASH}|(?<=:) ")
-        return F.concat(F.lit(TURN_START), role, F.lit(ROLE_END))
 
-    def render(turn: Column) -> Column:
-        return F.concat(opening(turn), _escape(turn.text), F.lit(TURN_END))
+def _render(turn: Column) -> Column:
+    return F.concat(_opening(turn), _escape(turn.text), F.lit(TURN_END))
 
-    def end(turn: Column, index: Column) -> Column:
-        described = F.struct((index + 1).alias("n_turns"), F.length(opening(turn)).alias("opening"))
-        return F.when(turn.role == target_role, described)
 
-    return ordered.select(
-        F.struct("conv_id").alias("conversation"),
+def _own_rows(parts: DataFrame, keep_unanswered: bool, target_role: str) -> DataFrame:
+    """For every example, the row of the part in which it ends."""
+    turns = parts.select("*", F.posexplode("turns").alias("index", "turn"))
+    n_turns = F.col("turns_before") + F.col("index") + 1
+    is_target, is_whole = F.col("turn.role") == target_role, n_turns == F.col("all_turns")
+    reply_and_marker = F.length(_escape(F.col("turn.text"))) + len(TURN_END)
+    examples = turns.where(is_target | (is_whole & F.lit(keep_unanswered))).select(
+        "conversation",
+        n_turns.alias("n_turns"),
+        is_whole.alias("is_whole"),
         "part",
-        F.size("turns").alias("n_turns"),
-        F.transform("turns", render).alias("rendered"),
-        F.array_compact(F.transform("turns", end)).alias("ends"),
+        F.array_join(F.slice("rendered", 1, F.col("index") + 1), "").alias("text"),
+        F.when(is_target, reply_and_marker).alias("tail"),
     )
+    length = F.when(F.col("tail").isNotNull(), F.length("text"))
+    mask = {"loss_start": length - F.col("tail"), "loss_end": length - len(TURN_END)}
+    return examples.withColumns(mask).drop("tail")
 
 
-def _spans(parts: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """For each stretch in which examples end, one row per stretch up to it. No text is involved."""
-    last_parts = parts.groupBy("conversation").agg(F.max("part").alias("last_part"))
-    whole_at = F.when(F.col("part") == F.col("last_part"), F.col("n_turns"))
-    closing = F.struct(whole_at.alias("n_turns"), F.lit(None).cast("int").alias("opening"))
-    needs_closing = F.lit(keep_unanswered) & ~F.array_contains("ends.n_turns", whole_at)
-    ends = F.when(needs_closing, F.concat("ends", F.array(closing))).otherwise(F.col("ends"))
-    targets = parts.join(last_parts, "conversation").select(
-        "conversation", F.col("part").alias("end_part"), ends.alias("ends"), whole_at.alias("whole_at")
-    )
-    spanned = targets.join(parts.select("conversation", "part"), "conversation")
-    return spanned.where("part <= end_part")
+def _context_rows(own_rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """For every example, the whole parts before its own. Each part is copied by its own task."""
+    later = own_rows.where("part > 0").select("conversation", "n_turns", "is_whole", "part")
+    wanted = later.withColumn("part", numbers_below(F.col("part")))
+    texts = parts.select("conversation", "part", F.array_join("rendered", "").alias("text"))
+    return wanted.join(texts.hint("merge"), ["conversation", "part"])
+
+
+def _gathered(turns: DataFrame, *keys: str) -> DataFrame:
+    parts = turns.groupBy(*keys).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return parts.withColumn("rendered", F.transform("turns", _render))
 
 
 def expand_prefix_targets(
@@ -93,35 +93,39 @@ def expand_prefix_targets(
 ) -> DataFrame:
     """One example for each assistant turn, with all turns before it as context.
 
-    `turns` has `conv_id`, `turn`, `role` and `text`. The result has `conv_id`, `example` (which
-    sorts in the order of the conversation), `part`, the formatted `text`, and the loss mask as the
-    code point offsets `loss_start` and `loss_end`. The mask covers the reply and no marker.
+    `turns` has `conv_id`, `turn`, `role` and `text`. An example goes by `conv_id` and its number of
+    turns, `n_turns`. It has the formatted `text` and the loss mask as the code point offsets
+    `loss_start` and `loss_end`, which cover the reply and no marker.
 
-    An example is one row for every stretch of `turns_per_part` turn numbers that it spans: joined
-    in the order of `part` their texts are the example, and only the last has a mask. So usual
-    examples are single rows, and no task has to hold a very long conversation.
+    An example is one row for every `turns_per_part` turns: joined in the order of `part` their
+    texts are the example, and only the last has a mask. So usual examples are single rows, and no
+    task has to hold a very long conversation, whose turns are numbered by a distributed sort.
 
     Turns after the last reply belong to no example. With `keep_unanswered` they close one more,
-    which has no mask; then the example marked `is_whole` always holds the whole conversation.
+    which has no mask; then every conversation has an example that `is_whole`.
 
     Null roles and texts are empty, and texts of any length are kept whole. Null turn numbers come
     last, equal ones are ordered by role and text, and repeated rows are repeated turns. Rows with
-    a null `conv_id` form one conversation. Other columns are ignored.
+    a null `conv_id` form one conversation. Other columns are ignored, and no turns give no rows.
     """
-    parts = store(_parts(turns, turns_per_part, target_role)).rows
-    spans = _spans(parts, keep_unanswered).join(parts.drop("ends"), ["conversation", "part"])
-    rows = spans.withColumn("end", F.explode("ends"))
-    n_turns, is_own_part = F.col("end.n_turns"), F.col("part") == F.col("end_part")
-    shown = F.when(is_own_part, F.slice("rendered", 1, n_turns)).otherwise(F.col("rendered"))
-    reply_and_marker = F.length(F.element_at("rendered", n_turns)) - F.col("end.opening")
-    examples = rows.select(
-        "conversation.conv_id",
-        F.struct(F.col("end_part").alias("part"), n_turns).alias("example"),
-        "part",
-        n_turns.eqNullSafe(F.col("whole_at")).alias("is_whole"),
-        F.array_join(shown, "").alias("text"),
-        F.when(is_own_part, reply_and_marker).alias("tail"),
+    number = F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_NUMBER)).alias("number")
+    texts = (F.coalesce(F.col(x).cast("string"), F.lit("")).alias(x) for x in ("role", "text"))
+    rows = turns.select(F.struct("conv_id"), F.struct(number, *texts)).toDF("conversation", "turn")
+    sizes = rows.groupBy("conversation").agg(F.count("*").alias("weight"))
+    long_ones = store(sizes.where(F.col("weight") > turns_per_part))
+    sized = lookup(rows, long_ones, ["conversation"], ["turn"])
+
+    first = F.lit(0).cast("bigint")
+    short = _gathered(sized.where("weight IS NULL"), "conversation").withColumns(
+        {"part": first, "turns_before": first, "all_turns": F.size("turns")}
     )
-    length = F.when(F.col("tail").isNotNull(), F.length("text"))
-    mask = {"loss_start": length - F.col("tail"), "loss_end": length - len(TURN_END)}
-    return examples.withColumns(mask).drop("tail")
+    examples = _own_rows(short, keep_unanswered, target_role)
+    if long_ones.count:
+        ranked = rank_all(sized.where("weight IS NOT NULL"), [F.col("turn")], ["conversation"])
+        placed = ranked.withColumn("part", floor_div(F.col("rank") - 1, turns_per_part))
+        parts = store(_gathered(placed, "conversation", "part", "weight")).rows.withColumns(
+            {"turns_before": F.col("part") * turns_per_part, "all_turns": F.col("weight")}
+        )
+        own_rows = _own_rows(parts, keep_unanswered, target_role)
+        examples = stack(examples, own_rows, _context_rows(own_rows, parts))
+    return examples.select("conversation.conv_id", *examples.columns[1:])

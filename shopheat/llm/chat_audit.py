@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopheat.llm.chat import parse_turns, trainable_text
+from shopheat.operators.counting import stack
 
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
     " formatted_chars bigint, n_examples bigint"
 )
-_TOTALS = ("n_turns", "loss_chars", "formatted_chars", "n_examples")
 _ARROW_DIGESTS = pa.schema(
     (name, pa.string() if kind == "string" else pa.int64())
     for name, kind in map(str.split, _DIGESTS.split(","))
@@ -23,19 +23,25 @@ _ARROW_DIGESTS = pa.schema(
 _ROWS_PER_BATCH = 4096
 
 
-def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
-    turns, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_TOTALS, 0)
-    for part in parts:
-        turns.update(part["transcript"])
-        loss.update(part["replies"])
-        totals = {name: total + part[name] for name, total in totals.items()}
+def _digest(conv_id: int | None, pieces: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_examples"), 0)
+    for piece in pieces:
+        totals["formatted_chars"] += piece["chars"] or 0
+        for turn in piece["turns"] or []:
+            turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
+            totals["n_turns"] += 1
+        if piece["reply"] is not None:
+            loss.update(piece["reply"].encode())
+            totals["loss_chars"] += len(piece["reply"])
+            totals["n_examples"] += 1
     digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
     return {"conv_id": conv_id, **digests, **totals}
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
-    rows = itertools.starmap(_digest, itertools.groupby(parts, itemgetter("conv_id")))
+    pieces = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+    rows = itertools.starmap(_digest, itertools.groupby(pieces, itemgetter("conv_id")))
     while batch := list(itertools.islice(rows, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(batch, _ARROW_DIGESTS)
 
@@ -46,26 +52,19 @@ def digest_conversations(examples: DataFrame) -> DataFrame:
     `turns_sha256` covers role, line break, text and line break of each of the `n_turns` turns, as
     parsed from the whole conversation's example. `loss_sha256` covers the `loss_chars` code points
     under the masks of all `n_examples` examples, unescaped and in order. `formatted_chars` is the
-    length of all examples. A digest is sequential, so the parts of a conversation stream through
-    one task, which holds one batch at a time.
+    length of all examples. A digest is sequential, so a conversation's turns and replies stream
+    through one task, a batch at a time. The copies of its context are counted where they are made.
     """
     parsed = examples.select(
-        "conv_id",
+        F.col("conv_id").cast("bigint"),
+        "n_turns",
         "part",
-        "example",
         F.length("text").alias("chars"),
         trainable_text().alias("reply"),
         F.when(F.col("is_whole"), parse_turns(F.col("text"))).alias("turns"),
+        (F.col("is_whole") | F.col("loss_start").isNotNull()).alias("is_read"),
     )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    replies = F.collect_list(F.when(F.col("reply").isNotNull(), F.struct("example", "reply")))
-    parts = parsed.groupBy(F.col("conv_id").cast("bigint").alias("conv_id"), "part").agg(
-        F.array_join(F.flatten(F.collect_list(lines)), "").cast("binary").alias("transcript"),
-        F.array_join(F.sort_array(replies)["reply"], "").cast("binary").alias("replies"),
-        F.sum(F.array_size("turns")).alias("n_turns"),
-        F.coalesce(F.sum(F.length("reply")), F.lit(0)).alias("loss_chars"),
-        F.sum("chars").alias("formatted_chars"),
-        F.count("reply").alias("n_examples"),
-    )
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(_digests, _DIGESTS)
+    context = parsed.where("NOT is_read").groupBy("conv_id").agg(F.sum("chars").alias("chars"))
+    pieces = stack(parsed.where("is_read"), context).repartition("conv_id")
+    in_order = pieces.sortWithinPartitions("conv_id", "n_turns", "part")
+    return in_order.select("conv_id", "chars", "reply", "turns").mapInArrow(_digests, _DIGESTS)

@@ -25,14 +25,15 @@ SECOND = FIRST + "### user: More</turn>\n### assistant: No.</turn>\n"
 
 
 def test_each_reply_is_an_example_in_which_only_that_reply_is_trained(spark):
-    rows = expand_prefix_targets(table(spark, CHAT[::-1], TURNS)).orderBy("example").collect()
+    rows = expand_prefix_targets(table(spark, CHAT[::-1], TURNS)).orderBy("n_turns").collect()
     assert [row.text for row in rows] == [FIRST, SECOND]
     assert [row.text[row.loss_start : row.loss_end] for row in rows] == ["#\\# C# <\\/turn>", "No."]
 
 
 def test_the_parts_of_a_long_example_join_up_to_it(spark):
-    rows = expand_prefix_targets(table(spark, CHAT, TURNS), turns_per_part=2).orderBy("part").collect()
-    examples = [[row for row in rows if row.example == key] for key in sorted({r.example for r in rows})]
+    expanded = expand_prefix_targets(table(spark, CHAT, TURNS), turns_per_part=2)
+    rows = expanded.orderBy("part").collect()
+    examples = [[row for row in rows if row.n_turns == n_turns] for n_turns in (3, 5)]
     assert ["".join(row.text for row in parts) for parts in examples] == [FIRST, SECOND]
     assert [row.loss_start is not None for row in examples[1]] == [False, False, True]
 
@@ -47,6 +48,7 @@ def awkward_turns() -> list[tuple]:
         for turn in rng.choices([None, *range(-2, 9)], k=rng.randrange(1, 10))
     ]
     rows += [(50, turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(300)]
+    rows += [(53, None, "assistant", "again")] * 200 + [(54, 10**n, "user", "") for n in range(15)]
     return [*rows, *rows[:9], (51, 0, "assistant", None), (52, 0, "assistant", "#\\" * 200_000)]
 
 
@@ -62,9 +64,11 @@ def test_all_turns_and_replies_can_be_read_back(spark, turns_per_part):
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         replies = [text for *_, role, text in turns if role == "assistant"]
         loss = "".join(replies)
-        expected.append((conv_id, len(turns), sha256(transcript), len(loss), sha256(loss), len(replies)))
+        whole = (conv_id, len(turns), sha256(transcript))
+        expected.append((*whole, len(loss), sha256(loss), len(replies)))
     examples = expand_prefix_targets(table(spark, rows, TURNS), True, turns_per_part)
-    assert sorted_rows(digest_conversations(examples).drop("formatted_chars")) == sorted_rows(expected)
+    digests = digest_conversations(examples).drop("formatted_chars")
+    assert sorted_rows(digests) == sorted_rows(expected)
 
 
 def test_no_turns_give_no_examples(spark):
