@@ -1,14 +1,19 @@
-"""Reading uncompressed WARC archives in parallel byte ranges, with verified record boundaries.
+"""Reading WARC archives in parallel byte ranges, with verified record boundaries.
 
 A payload may hold anything, even whole WARC records, so a task that starts in the middle of a file
 cannot tell a real header by its looks. Instead, every place that looks like one is a candidate, and
 its Content-Length gives the offset of its successor. The real records are the candidates that the
 chain of successors reaches from offset 0. Pointer jumping finds them, first inside each range and
 then, in joins, across the ranges. Only offsets are shuffled.
+
+In a `.gz` archive each record is a gzip member. There the candidates are the places that inflate to
+a whole member, and a successor begins where the member ends.
 """
 
+import io
 import math
 import re
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -21,12 +26,15 @@ from pyspark.sql import functions as F
 from shopheat.llm.tables import numbers_below, store
 
 _MAGIC = re.compile(rb"WARC/1\.[01](?=\r\n)")
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"\r\n(?i:content-length):[ \t]*(\d{1,18})[ \t]*(?=\r\n)")
 _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _LOOKAHEAD_BYTES = 4096
+_BUFFER_BYTES = 1 << 20
 _RANGES_PER_TASK = 4
 
+_CANDIDATES = "path string, offset bigint, jump bigint"
 _RECORDS = (
     "path string, offset bigint, headers map<string, string>, http_headers map<string, string>,"
     " payload binary"
@@ -45,7 +53,7 @@ _ARROW_RECORDS = pa.schema(
 
 def _open(path: str) -> BinaryIO:
     file_system, name = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
-    return file_system.open_input_file(name)
+    return io.BufferedReader(file_system.open_input_file(name), _BUFFER_BYTES)
 
 
 def _read_range(archive: BinaryIO, start: int, stop: int) -> bytes:
@@ -53,13 +61,13 @@ def _read_range(archive: BinaryIO, start: int, stop: int) -> bytes:
     archive.seek(start)
     data = archive.read(stop - start + _LOOKAHEAD_BYTES)
     last = data.rfind(b"WARC/", 0, stop - start + len(b"WARC/") - 1)
-    while last >= 0 and data.find(_BLANK_LINE, last) < 0 and (more := archive.read(len(data) - last)):
+    while last >= 0 and data.find(_BLANK_LINE, last) < 0 and (more := archive.read(len(data))):
         data += more
     return data
 
 
 def candidate_links(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where records seem to begin within the first `length` bytes, and where their successors do."""
+    """Where records seem to begin in the first `length` bytes, and where their successors do."""
     starts = np.array([m.start() for m in _MAGIC.finditer(data) if m.start() < length], np.int64)
     blanks = np.array([*(m.start() for m in re.finditer(_BLANK_LINE, data)), len(data)])
     fields = [(m.start(), int(m[1])) for m in _CONTENT_LENGTH.finditer(data)]
@@ -69,6 +77,31 @@ def candidate_links(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[complete], (header_ends + sizes[field] + 2 * len(_BLANK_LINE))[complete]
 
 
+def _plain_links(archive: BinaryIO, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    return candidate_links(_read_range(archive, start, stop), stop - start)
+
+
+def _inflate(archive: BinaryIO, offset: int) -> tuple[bytes, int] | None:
+    """The content and the end of the gzip member at an offset, if a whole one is there."""
+    archive.seek(offset)
+    inflater, parts = zlib.decompressobj(zlib.MAX_WBITS | 16), []
+    try:
+        while not inflater.eof and (packed := archive.read(_LOOKAHEAD_BYTES)):
+            parts.append(inflater.decompress(packed))
+    except zlib.error:
+        return None
+    return (b"".join(parts), archive.tell() - len(inflater.unused_data)) if inflater.eof else None
+
+
+def _gzip_links(archive: BinaryIO, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    archive.seek(start)
+    data = archive.read(stop - start + len(_GZIP_MAGIC) - 1)
+    places = (start + match.start() for match in re.finditer(_GZIP_MAGIC, data))
+    links = [(place, member[1]) for place in places if (member := _inflate(archive, place))]
+    offsets, successors = np.array(links, np.int64).reshape(-1, 2).T - start
+    return offsets, successors
+
+
 def chain_exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
     """For each candidate, the first offset on its chain that is not among these candidates."""
     ahead = np.searchsorted(offsets, successors)
@@ -82,7 +115,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, start, stop in zip(*batch.to_pydict().values(), strict=True):
             with _open(path) as archive:
-                offsets, successors = candidate_links(_read_range(archive, start, stop), stop - start)
+                links = _gzip_links if path.endswith(".gz") else _plain_links
+                offsets, successors = links(archive, start, stop)
             exits = start + chain_exits(offsets, successors)
             paths = pa.repeat(path, len(offsets))
             yield pa.record_batch({"path": paths, "offset": start + offsets, "jump": exits})
@@ -141,6 +175,17 @@ def _walk(archive: BinaryIO, start: int, stop: int, size: int) -> Iterator[dict]
         offset = end
 
 
+def _walk_gzip(archive: BinaryIO, start: int, stop: int, size: int) -> Iterator[dict]:
+    offset = start
+    while offset < min(stop, size) and (member := _inflate(archive, offset)):
+        content, end = member
+        for record in _walk(io.BytesIO(content), 0, len(content), len(content)):
+            yield record | {"offset": offset}
+        offset = end
+    if offset == start:
+        yield {"offset": start}
+
+
 def read_warc(
     spark: SparkSession, location: str, range_bytes: int = 16 << 20, strict: bool = True
 ) -> DataFrame:
@@ -165,13 +210,14 @@ def read_warc(
     numbered = files.rows.withColumn("number", numbers_below(n_ranges))
     ranges = numbered.withColumn("offset", F.col("number").cast("bigint") * range_bytes)
     dealt = ranges.select("path", "offset", stop).repartition(n_tasks, "path", "offset")
-    candidates = store(dealt.mapInArrow(_candidates, "path string, offset bigint, jump bigint")).rows
+    candidates = store(dealt.mapInArrow(_candidates, _CANDIDATES)).rows
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, *bounds in zip(*batch.to_pydict().values(), strict=True):
+                walk = _walk_gzip if path.endswith(".gz") else _walk
                 with _open(path) as archive:
-                    rows = [{"path": path, **record} for record in _walk(archive, *bounds)]
+                    rows = [{"path": path, **record} for record in walk(archive, *bounds)]
                 damaged = [row["offset"] for row in rows if "headers" not in row]
                 if strict and damaged:
                     raise ValueError(f"damaged WARC record at offset {damaged[0]} of {path}")

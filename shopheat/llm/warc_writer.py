@@ -22,18 +22,23 @@ def base32_digest(sha1_hex: str) -> Column:
 
 def _record_id(page_id: str) -> Column:
     name = F.md5(F.concat_ws(":", page_id, "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
     """A header and its closing empty line, without the fields whose value is null."""
-    lines = (F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items())
+    texts = {name: F.lit(value).cast("string") for name, value in fields.items()}
+    lines = (F.concat(F.lit(f"{name}: "), text) for name, text in texts.items())
     return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n"))
 
 
 def _records(pages: DataFrame, date: datetime) -> DataFrame:
     revisits = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
-    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.octet_length("html")}
+    http_fields = {
+        "Content-Type": "text/html; charset=utf-8",
+        "Content-Length": F.octet_length("html"),
+    }
     blocks = pages.select(
         "*",
         _header("HTTP/1.1 200 OK", http_fields).alias("http_header"),
@@ -72,7 +77,8 @@ def write_warc(
     broadcast.
     """
     html = F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
-    digested = pages.select("page_id", F.col("url").cast("string"), html, F.sha1(html).alias("digest"))
+    digest = F.sha1(html).alias("digest")
+    digested = pages.select("page_id", F.col("url").cast("string"), html, digest)
     repeated = (
         digested.where(F.octet_length("html") >= min_revisit_bytes)
         .groupBy("digest")

@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 
 import pytest
@@ -28,7 +29,7 @@ DECOYS = [
 def test_pages_come_back_with_equal_payloads_stored_once(spark, tmp_path, without_broadcasts):
     rows = [
         *((number, f"http://a.example/{number}", "<p>é中</p>") for number in (9, 3, 3, 7, None)),
-        *((20 + number, "http://b.example/", decoy.decode()) for number, decoy in enumerate(DECOYS)),
+        *((n, "http://b.example/", decoy.decode()) for n, decoy in enumerate(DECOYS, start=20)),
         (1, None, None),
         (0, "http://c.example/\r\nContent-Length: 1\r\n\r\n", ""),
         (2, "http://d.example/" + "u" * 50_000, "long\r\n\r\n" * 300_000),
@@ -77,6 +78,15 @@ def test_ranges_that_begin_inside_decoys_yield_only_real_records(spark, tmp_path
     assert {row.headers["warc-type"] for row in found} == {"resource"}
 
 
+def test_gzip_members_inside_a_stored_payload_are_not_records(spark, tmp_path):
+    nested = gzip.compress(record(b"inner", "decoy")) * 20
+    blocks = [b"first", nested, *(bytes(size) for size in range(0, 30_000, 1000))]
+    members = [gzip.compress(record(block), compresslevel=block != nested) for block in blocks]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members) + members[0][:-3])
+    found = read_warc(spark, str(tmp_path), range_bytes=900, strict=False).orderBy("offset")
+    assert [row.payload for row in found.collect()] == [*blocks, None]
+
+
 # Deliberately corrupted endings.
 @pytest.mark.parametrize("ending", [record(b"cut off")[:-6], b"junk" + record(b"unreachable")])
 def test_a_broken_chain_is_reported(spark, tmp_path, ending):
