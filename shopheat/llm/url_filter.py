@@ -49,7 +49,7 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _host_and_path(url: str) -> list[Column]:
+def host_and_path(url: str) -> list[Column]:
     text = F.coalesce(F.col(url).cast("string"), F.lit(""))
     host, path = (F.regexp_extract(text, _HOST_AND_PATH, group) for group in (1, 2))
     return [_ascii_lower(host).alias("host"), path.alias("path")]
@@ -63,7 +63,9 @@ def _with_rules(places: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     fitting = [
         F.when(
             dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda r: (len(r.host + r.path), r.verdict), reverse=True)
     ]
@@ -77,8 +79,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     Links within a host, relative ones included, and links from pages without a host are left out.
     """
     targets = F.regexp_extract_all(F.col("html").cast("string"), F.lit(_LINKED_HOST), 1)
-    links = pages.select(*_host_and_path("url"), F.explode(targets).alias("target"))
-    pairs = links.select(F.col("host").alias("source"), _ascii_lower(F.col("target")).alias("target"))
+    links = pages.select(*host_and_path("url"), F.explode(targets).alias("target"))
+    pairs = links.select("host", _ascii_lower(F.col("target"))).toDF("source", "target")
     return pairs.where("source != '' AND source != target").distinct()
 
 
@@ -93,7 +95,7 @@ def seeds_from_rules(
     A host is trusted if a rule allows one of its pages. It is a blocked seed if its name has one
     of `blocked_words`, or if the rules block its root and allow none of its pages.
     """
-    ruled = _with_rules(pages.select(*_host_and_path("url")), rules)
+    ruled = _with_rules(pages.select(*host_and_path("url")), rules)
     allowed = ruled.select("host", (F.col("verdict") == "allow").alias("allowed"))
     linked = links.select(F.col("target").alias("host"), F.lit(False).alias("allowed"))
     hosts = allowed.union(linked).groupBy("host").agg((F.count_if("allowed") > 0).alias("allowed"))
@@ -141,22 +143,28 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     seeds: DataFrame | None = None,
     how: Propagation = Propagation(),
+    known_links: DataFrame | None = None,
 ) -> DataFrame:
     """For every row: `page_id`, `host`, `path`, `rule`, `verdict`, `trust` and `distrust`.
 
     `pages` has `page_id`, `url` and `html`. The host is what follows the first `://` up to `/`,
     `?` or `#`, with A to Z in lower case, and the path goes on up to `?` or `#`. The longest
     fitting rule decides, block before allow if two are as long. Where none fits, the host's scores
-    do. `seeds` has `host` and `trusted`; by default they are `seeds_from_rules`.
+    do. `seeds` has `host` and `trusted`; by default they are `seeds_from_rules`. The graph holds
+    the links in the pages and any `known_links` of `source` and `target`, as from earlier crawls.
 
     A null URL, or one without `://`, has an empty host and path. Hosts that no score reaches are
     allowed. Null `html` has no links, and a repeated link counts once. Repeated rows and null ids
     are kept, and other columns are ignored. The `html` is never shuffled.
     """
-    links = store(host_links(pages)).rows
-    scores = propagate(links, seeds_from_rules(pages, links, rules) if seeds is None else seeds, how)
-    ruled = _with_rules(pages.select("page_id", *_host_and_path("url")), rules)
-    hosts = store(ruled.groupBy("host").agg(F.count("*").alias("weight")).join(scores, "host", "left"))
+    links = host_links(pages)
+    if known_links is not None:
+        links = links.union(known_links.select(*links.columns).where("source != target")).distinct()
+    links = store(links).rows
+    seeds = seeds_from_rules(pages, links, rules) if seeds is None else seeds
+    ruled = _with_rules(pages.select("page_id", *host_and_path("url")), rules)
+    page_counts = ruled.groupBy("host").agg(F.count("*").alias("weight"))
+    hosts = store(page_counts.join(propagate(links, seeds, how), "host", "left"))
     by_scores = F.when(F.col("blocked"), "block").otherwise("allow")
     return lookup(ruled, hosts, ["host"], ["page_id", "path"]).select(
         "page_id",

@@ -26,7 +26,7 @@ def test_hosts_paths_and_rules_equal_their_sql(spark, medium_dir):
 
 def test_awkward_urls(spark, without_broadcasts):
     cases = {
-        "HTTP://WWW.Example.NET/en/A?x=/de/": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "HTTP://W.Example.NET/en/A?x=/de/": ("w.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/#top": ("badexample.net", "/en/", "net/", "block"),
         "http://badexample.net": ("badexample.net", "", None, "block"),
@@ -39,7 +39,8 @@ def test_awkward_urls(spark, without_broadcasts):
         None: ("", "", None, "allow"),
     }
     rows = [(None, url, html) for url in cases for html in (None, "", "<a " * 50_000)]
-    found = judge_urls(table(spark, rows, PAGES), URL_RULES).select("host", "path", "rule", "verdict")
+    verdicts = judge_urls(table(spark, rows, PAGES), URL_RULES)
+    found = verdicts.select("host", "path", "rule", "verdict")
     assert sorted_rows(found) == sorted_rows([*cases.values()] * 3)
 
 
@@ -55,7 +56,8 @@ def test_only_anchors_to_other_hosts_are_links(spark):
         <a href="http://a.example/self"><img src="http://d.example/"><a href="http://b.example">
         <a data-href="http://e.example/"><a href="mailto:f@f.example">"""
     pages = table(spark, [(1, "http://a.example/", html), (2, None, html)], PAGES)
-    assert sorted_rows(host_links(pages)) == [("a.example", "b.example"), ("a.example", "c.example")]
+    expected = [("a.example", "b.example"), ("a.example", "c.example")]
+    assert sorted_rows(host_links(pages)) == expected
 
 
 def test_scores_equal_power_iteration(spark, without_broadcasts):
@@ -79,10 +81,13 @@ def test_scores_equal_power_iteration(spark, without_broadcasts):
 
 
 def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
-    links = {"farm": ["spam"], "feeder": ["farm"], "good": ["news"], "news": ["spam"], "spam": ["victim"]}
+    links = {"farm": ["spam"], "feeder": ["farm"], "spam": ["victim"]}
+    links |= {"good": ["news"], "news": ["spam"]}
     rows = [
         (1, f"http://{host}/", "".join(f'<a href="http://{to}/">' for to in links.get(host, [])))
-        for host in [*links, "victim", "loner"]
+        for host in [*links, "victim", "loner", "former"]
     ]
-    verdicts = judge_urls(table(spark, rows, PAGES), [Rule("allow", "good")]).collect()
-    assert {row.host for row in verdicts if row.verdict == "block"} == {"spam", "farm", "feeder"}
+    known = spark.createDataFrame([("former", "spam"), ("farm", "spam")], ["source", "target"])
+    verdicts = judge_urls(table(spark, rows, PAGES), [Rule("allow", "good")], known_links=known)
+    blocked = {row.host for row in verdicts.where("verdict = 'block'").collect()}
+    assert blocked == {"spam", "farm", "feeder", "former"}
