@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopheat.functions.columns import evaluate_once
 from shopheat.llm.words import offsets_of, text_slices
 
 # The split pattern that the rank files were made with.
@@ -57,7 +58,8 @@ class _Codec:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.astype(np.int32))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        lists = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else [] for ids in id_lists)
+        filled = (ids.values.drop_null() for ids in id_lists.fill_null([]))
+        lists = (ids.to_numpy().tolist() for ids in filled)
         return pa.array(map(self._splitting.decode_bytes, lists), pa.binary())
 
 
@@ -119,7 +121,6 @@ def tokenize_documents(documents: DataFrame, tokenizer: BytePairTokenizer) -> Da
 
     A null or empty `text` has no tokens, a null `doc_id` is kept, and other columns are ignored.
     """
-    # Behind a generator the ids are computed once, however many later expressions use them.
-    token_ids = F.explode(F.array(tokenizer.encode(F.col("text")))).alias("token_ids")
+    token_ids = evaluate_once(tokenizer.encode(F.col("text"))).alias("token_ids")
     encoded = documents.select("doc_id", token_ids)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))

@@ -13,10 +13,12 @@ from shopheat.llm.tables import lookup, store
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one from each node to the least node that it is connected with."""
     ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    nodes, (high, low) = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    links = np.hstack([np.empty((2, 0), np.int64), *ends])
+    nodes, (high, low) = np.unique(links, return_inverse=True)
     roots = np.arange(len(nodes))
     while (roots[high] != roots[low]).any():
-        np.minimum.at(roots, np.maximum(roots[high], roots[low]), np.minimum(roots[high], roots[low]))
+        lesser, greater = np.sort([roots[high], roots[low]], axis=0)
+        np.minimum.at(roots, greater, lesser)
         while (roots != roots[roots]).any():
             roots = roots[roots]
     moved = roots != np.arange(len(nodes))
@@ -45,7 +47,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _are_stars(links: DataFrame) -> bool:
-    nodes = _both_ways(links).groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
+    least, degree = F.min("neighbour").alias("least"), F.count("*").alias("degree")
+    nodes = _both_ways(links).groupBy("node").agg(least, degree)
     return nodes.where("least < node AND degree > 1").isEmpty()
 
 

@@ -67,7 +67,7 @@ class _SizePartition:
         # A hash collides if some shared shingle is the least of both the item and its own block.
         collision = search.min_containment * smallest / (smallest + self._block - 1)
         n_hashes = math.ceil(math.log(search.miss_chance) / math.log1p(-collision))
-        self._multipliers = np.random.default_rng(0).integers(1 << 32, size=n_hashes, dtype="u4") | 1
+        self._multipliers = np.random.default_rng(0).integers(0, 1 << 32, n_hashes, np.uint32) | 1
         self._index = HashIndex(self._signatures(sets)[0].ravel())
 
     def _signatures(self, texts: Runs) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +108,12 @@ class _ItemIndex:
         self._partitions: dict[int, list[_SizePartition]] = {}
         for width in map(int, np.unique(widths[widths > 0])):
             numbers = np.flatnonzero(widths == width)
+            ids = items["item_id"].take(numbers)
             sets = distinct(shingles(_select(words, numbers), width))
             size_classes = np.ceil(np.log2(sets.lengths))
             members = (np.flatnonzero(size_classes == size) for size in np.unique(size_classes))
             self._partitions[width] = [
-                _SizePartition(items["item_id"].take(numbers[own]).to_pylist(), _select(sets, own), search)
+                _SizePartition(ids.take(own).to_pylist(), _select(sets, own), search)
                 for own in members
             ]
 

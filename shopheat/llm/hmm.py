@@ -28,7 +28,7 @@ class _Steps(NamedTuple):
 
 
 class HiddenMarkovModel(NamedTuple):
-    """`start[state]`, `transition[from, to]` and `emission[symbol, state]`. No sequence is empty."""
+    """`start[state]`, `transition[from, to]`, `emission[symbol, state]`. No sequence is empty."""
 
     start: np.ndarray
     transition: np.ndarray

@@ -151,7 +151,8 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for rows in text_slices(batch["text"], 8 << 20):
             words, endings, texts = _Tokens.of(batch["text"][rows])
             counts = np.bincount(texts.values)
-            yield pa.record_batch({"word": words.view(np.int64), "ending": endings, "count": counts})
+            columns = [words.view(np.int64), endings, counts]
+            yield pa.record_batch(columns, ["word", "ending", "count"])
 
 
 def _learn_vocabulary(texts: DataFrame, shape: ModelShape) -> tuple[Lexicon, DataFrame]:
@@ -249,11 +250,12 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 yield pa.array(hmm.log10_likelihoods(symbols))
 
     # The words that were hot in training are held by the tasks and never reach this join.
+    gain_over_unseen = F.log10(1 + F.col("count") / _ADDED_COUNT)
     corrections = (
         described.select("row", F.explode("infrequent").alias("word"))
         .join(infrequent, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("seen"), F.sum(F.log10(1 + F.col("count") / _ADDED_COUNT)).alias("gain"))
+        .agg(F.count("*").alias("seen"), F.sum(gain_over_unseen).alias("gain"))
     )
     rows = described.select(
         "row",

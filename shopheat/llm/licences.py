@@ -17,7 +17,12 @@ from shopheat.llm.words import HashIndex, Runs, normalised_words, shingles
 _MATCHES = "array<struct<licence: string, dice: double, first_word: bigint, n_words: bigint>>"
 _ARROW_MATCHES = pa.list_(
     pa.struct(
-        {"licence": pa.string(), "dice": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()}
+        {
+            "licence": pa.string(),
+            "dice": pa.float64(),
+            "first_word": pa.int64(),
+            "n_words": pa.int64(),
+        }
     )
 )
 # Spellings that licence texts use interchangeably.
@@ -77,7 +82,8 @@ class _Scanner:
         found: list[list[_Match]] = [[] for _ in range(len(texts))]
         for text, template in self._candidates(hits):
             own = hits.offsets[text] + np.flatnonzero(self._template_of[hits.run(text)] == template)
-            found[text] += self._passages(template, places[own] - bigrams.offsets[text], entries[own])
+            in_text = places[own] - bigrams.offsets[text]
+            found[text] += self._passages(template, in_text, entries[own])
         return pa.array(map(_without_overlaps, found), _ARROW_MATCHES)
 
     def _candidates(self, hits: Runs) -> Iterator[tuple[int, int]]:
@@ -85,7 +91,8 @@ class _Scanner:
         n_entries, n_templates = max(len(self._times), 1), max(len(self._sizes), 1)
         seen, times = np.unique(hits.owners() * n_entries + hits.values, return_counts=True)
         texts, entries = np.divmod(seen, n_entries)
-        pairs, pair = np.unique(texts * n_templates + self._template_of[entries], return_inverse=True)
+        pair_keys = texts * n_templates + self._template_of[entries]
+        pairs, pair = np.unique(pair_keys, return_inverse=True)
         shared = np.bincount(pair, np.minimum(times, self._times[entries]), len(pairs))
         enough = pairs[shared >= self._fewest[pairs % n_templates]]
         return zip(*np.divmod(enough, n_templates), strict=True)
@@ -142,4 +149,5 @@ def scan_licences(
     scanner = _Scanner(standard_templates() if templates is None else templates, min_dice)
     scanned = documents.select("doc_id", text_function(scanner.scan, _MATCHES)().alias("matches"))
     best = F.get("matches", 0)
-    return scanned.select("doc_id", best.licence.alias("licence"), best.dice.alias("dice"), "matches")
+    closest = (best[name].alias(name) for name in ("licence", "dice"))
+    return scanned.select("doc_id", *closest, "matches")

@@ -51,7 +51,8 @@ def _shingle_set(width: int, share: float, text: str = "text") -> Column:
             [high, low, sets.lengths, elements], [*_FINGERPRINT, "size", "elements"]
         )
 
-    return text_function(describe, "high bigint, low bigint, size bigint, elements array<bigint>")(text)
+    fields = "high bigint, low bigint, size bigint, elements array<bigint>"
+    return text_function(describe, fields)(text)
 
 
 def _with_ids(documents: DataFrame, ids: Stored, how: str) -> DataFrame:
@@ -66,7 +67,8 @@ def _classes(described: DataFrame, threshold: Fraction) -> DataFrame:
     corpus is ruled out by this proof, for which only a part of its shingles is shuffled.
     """
     owners = described.select("high", F.explode("elements").alias("shingle")).groupBy("shingle")
-    private = owners.agg(F.min("high").alias("high"), F.max("high").alias("last")).where("high = last")
+    extremes = owners.agg(F.min("high").alias("high"), F.max("high").alias("last"))
+    private = extremes.where("high = last")
     classes = described.where("size > 0").groupBy(*_FINGERPRINT, "size")
     counted = classes.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("weight")).join(
         private.groupBy("high").agg(F.count("*").alias("n_private")), "high", "left"
@@ -88,9 +90,11 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, S
     """Every row's set, and the `group` and `component_id` of the sets that are not alone."""
     width, threshold = similarity.shingle_words, similarity.fraction
     probed = _shingle_set(width, min(_PROBE_MARGIN * (1 - similarity.threshold), 1.0))
-    described = store(documents.select("doc_id", probed.alias("set")).select("doc_id", "set.*")).rows
+    rows = documents.select("doc_id", probed.alias("set"))
+    described = store(rows.select("doc_id", "set.*")).rows
     classes = store(_classes(described, threshold)).rows
-    linked = similar_set_components(_whole_sets(documents, classes.where("may_link"), width), threshold)
+    sets = _whole_sets(documents, classes.where("may_link"), width)
+    linked = similar_set_components(sets, threshold)
 
     members = classes.join(linked.join_side().drop("weight"), "set_id", "left").select(
         *_FINGERPRINT,
@@ -132,7 +136,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     )
 
 
-def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def remove_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, that of the least id, with all its columns.
 
     If several rows of a group have that id, the one with the first text in code point order stays.
@@ -146,7 +152,8 @@ def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Simila
     # An id need not be unique, so the rows behind the involved ids are told apart by their sets.
     suspects = _with_ids(documents, involved, "semi").select(F.struct("*").alias("row"))
     identified = suspects.withColumn("set", _shingle_set(similarity.shingle_words, 0.0, "row.text"))
-    placed = lookup(identified.select("row", "set.high", "set.low"), groups, _FINGERPRINT, ["row.doc_id"])
+    fingerprinted = identified.select("row", "set.high", "set.low")
+    placed = lookup(fingerprinted, groups, _FINGERPRINT, ["row.doc_id"])
     is_alone = F.col("group").isNull()
     leading = placed.where(is_alone | F.col("row.doc_id").eqNullSafe(F.col("component_id")))
     kept = store(leading.select("row", "group")).rows

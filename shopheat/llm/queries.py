@@ -115,7 +115,9 @@ def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hamming_top_k(codes, codes.where(F.col("id") % 50 == 0), k=10)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     tokenizer = multilingual_tokenizer(tokenizer_dir)
     encoded = tokenize_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer)

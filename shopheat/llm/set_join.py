@@ -62,7 +62,8 @@ def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     reach = (spare_elements(F.col("size"), threshold) + 2 - n_private).cast("int")
     prefix = F.posexplode(F.slice("shared.key", 1, reach)).alias("rank", "key")
     entries = ordered.where(reach > 0).select("set_id", "size", n_private.alias("first"), prefix)
-    return entries.select("key", "set_id", "size", (F.col("first") + F.col("rank")).alias("position"))
+    position = (F.col("first") + F.col("rank")).alias("position")
+    return entries.select("key", "set_id", "size", position)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -74,9 +75,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     hubs = store(stored.rows.select("hub", "salt").distinct()).join_side()
     hub_sets = hubs.join(sets.select("set_id", "elements").toDF("hub", "of_hub"), "hub")
     spoke_sets = sets.select("set_id", "elements").toDF("spoke", "of_spoke")
-    both = stored.join_side().join(spoke_sets, "spoke").join(hub_sets.hint("merge"), ["hub", "salt"])
+    spokes = stored.join_side().join(spoke_sets, "spoke")
+    both = spokes.join(hub_sets.hint("merge"), ["hub", "salt"])
     needed = _needed_overlap(F.size("of_hub") + F.size("of_spoke"), threshold)
-    return both.where(F.size(F.array_intersect("of_hub", "of_spoke")) >= needed).select("hub", "spoke")
+    overlap = F.size(F.array_intersect("of_hub", "of_spoke"))
+    return both.where(overlap >= needed).select("hub", "spoke")
 
 
 def _leader_pairs(entries: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
@@ -100,7 +103,9 @@ def _open_lists(entries: DataFrame, threshold: Fraction) -> DataFrame:
     `slack` is how much later in its set the key could stand, and still begin an overlap large
     enough for the smallest partner in the list. `weight` and `n_outside` count the list's entries.
     """
-    parts = entries.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    parts = entries.groupBy("key", "component").agg(
+        F.count("*").alias("n"), F.min("size").alias("size")
+    )
     lists = parts.groupBy("key").agg(
         F.sum("n").alias("weight"),
         (F.sum("n") - F.max("n")).alias("n_outside"),
@@ -166,7 +171,9 @@ def _meetings(probes: DataFrame, listed: DataFrame, threshold: Fraction, tile: i
     return met.select(F.least(*ids).alias("hub"), F.greatest(*ids).alias("spoke"))
 
 
-def _heavy_light_pairs(lists: DataFrame, boundary: int, threshold: Fraction, tile: int) -> DataFrame:
+def _heavy_light_pairs(
+    lists: DataFrame, boundary: int, threshold: Fraction, tile: int
+) -> DataFrame:
     # A set that can link through one common element has no subset to offer, and counts as large.
     is_small = (F.col("size") <= boundary) & (_scaled_up(F.col("size"), threshold) >= 2)
     small, large = lists.where(is_small), lists.where(~is_small)

@@ -222,7 +222,7 @@ def score_toxicity(
     kept, and other columns are ignored. Nothing is shuffled.
     """
     scored = documents.select("doc_id", _probabilities(chain).alias("chances"))
-    chances = (F.col("chances")[name].alias(f"{name}_probability") for name in reversed(chain.links))
+    chances = (scored.chances[name].alias(f"{name}_probability") for name in reversed(chain.links))
     return scored.select("doc_id", (F.col("chances.toxic") > threshold).alias("toxic"), *chances)
 
 

@@ -22,7 +22,7 @@ ALPHABET = "as'tlre  \n\r\t\x1c\x85\xa0\u3000.,!09é中。😀\x00"
 def library() -> tiktoken.Encoding:
     lines = map(bytes.split, multilingual_tokenizer().rank_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @given(st.text(ALPHABET, max_size=60), st.integers(1, 9))
@@ -42,7 +42,10 @@ def test_awkward_texts_are_encoded_as_the_library_would(spark, library, chunk_ch
     encoded = tokenize_documents(documents(spark, rows), tokenizer)
     found = encoded.withColumn("decoded", tokenizer.decode(F.col("token_ids")))
     ids = [library.encode_ordinary(text or "") for _, text in rows]
-    expected = [(n, own, len(own), (text or "").encode()) for (n, text), own in zip(rows, ids, strict=True)]
+    expected = [
+        (doc_id, own, len(own), (text or "").encode())
+        for (doc_id, text), own in zip(rows, ids, strict=True)
+    ]
     assert sorted_rows(found) == sorted_rows(expected)
     assert tokenize_documents(documents(spark, []), tokenizer).isEmpty()
 
@@ -66,5 +69,6 @@ def test_the_query_digests_the_ids_of_the_library(spark, small_dir, library):
     for row in read_corpus_table(spark, small_dir, "documents").collect():
         ids = library.encode_ordinary(row.text)
         digested = (",".join(map(str, ids)), row.text)
-        expected.append((row.doc_id, len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in digested)))
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in digested)
+        expected.append((row.doc_id, len(ids), *digests))
     assert sorted_rows(bpe_round_trip(spark, small_dir)) == sorted_rows(expected)

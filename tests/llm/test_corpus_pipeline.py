@@ -17,19 +17,25 @@ def planted(spark, tmp_path_factory) -> tuple[str, list[tuple]]:
     toxic = [(100 + number, prose(rng, 150, 200) + " grr") for number in range(20)]
     # The toxic twin has the lower id: its clean copy stays only if toxic texts go first.
     twin = (1, clean[0][1] + " grr")
-    copies = [clean[1], (200, clean[2][1].upper()), (201, edited(rng, clean[3][1], 1)), (202, long + " w1")]
+    copies = [clean[1], (200, clean[2][1].upper()), (201, edited(rng, clean[3][1], 1))]
+    copies.append((202, long + " w1"))
     leak = (300, f"{prose(rng, 150, 200)} {item}")
-    documents(spark, [*clean, *toxic, twin, *copies, leak]).write.parquet(f"{folder}/documents.parquet")
+    corpus = documents(spark, [*clean, *toxic, twin, *copies, leak])
     labels = [(doc_id, 0) for doc_id, _ in clean] + [(doc_id, 1) for doc_id, _ in toxic]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(0, item)], ["item_id", "text"]).write.parquet(f"{folder}/benchmark.parquet")
+    tables = {
+        "documents": corpus,
+        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame([(0, item)], ["item_id", "text"]),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder), clean
 
 
 def test_only_the_clean_documents_are_encoded(spark, planted):
     folder, clean = planted
     encoded = corpus_pipeline.run(spark, folder)
-    expected = [(doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in clean]
+    expected = [(n, hashlib.sha256((text or "").encode()).hexdigest()) for n, text in clean]
     assert sorted_rows(encoded.select("doc_id", "decoded_sha256")) == sorted_rows(expected)
 
 

@@ -12,7 +12,7 @@ ITEMS = "item_id bigint, text string"
 
 def brute_force(rows: list[tuple], items: list[tuple], threshold: float) -> list[tuple]:
     split = [(item_id, normalised_words(text)) for item_id, text in items]
-    wanted = [(item_id, set(runs_of(words, min(5, len(words))))) for item_id, words in split if words]
+    wanted = [(n, set(runs_of(words, min(5, len(words))))) for n, words in split if words]
     widths, expected = {min(5, len(words)) for _, words in split if words}, []
     for doc_id, text in rows:
         present = {run for width in widths for run in runs_of(normalised_words(text), width)}
@@ -27,15 +27,18 @@ def awkward_tables() -> tuple[list[tuple], list[tuple]]:
     rng = random.Random(11)
     items = [(size, prose(rng, size)) for size in (2, 5, 6, 9, 14, 21, 37, 70, 300)]
     texts = [
-        f"{prose(rng, rng.randrange(400))} {edited(rng, text, n_edits)} {prose(rng, rng.randrange(9))}"
+        f"{prose(rng, rng.randrange(400))} {edited(rng, text, n_edits)} "
+        + prose(rng, rng.randrange(9))
         for _, text in items
         for n_edits in (0, 1, 1, 2, 4, 9)
     ]
     words = items[-1][1].split()
-    texts.append(" ".join(" ".join(words[a : a + 40]) + " " + prose(rng, 900) for a in range(0, 300, 40)))
+    pieces = (" ".join(words[start : start + 40]) for start in range(0, 300, 40))
+    texts.append(" ".join(f"{piece} {prose(rng, 900)}" for piece in pieces))
     texts += [prose(rng, 100_000) + "\n" + items[4][1].upper().replace(" ", ", "), None, "", "..."]
     texts.append(items[3][1].rpartition(" ")[0])
-    rows = [*enumerate(texts), (0, texts[0]), (0, "clean"), (None, items[5][1]), (None, "a b c d e f")]
+    rows = [*enumerate(texts), (0, texts[0]), (0, "clean")]
+    rows += [(None, items[5][1]), (None, "a b c d e f")]
     return rows, [*items, items[3], (None, "a b c d e f"), (400, None), (401, ""), (402, "?!")]
 
 

@@ -36,9 +36,11 @@ def test_the_query_has_full_recall_on_the_sample(spark, large_dir):
 @pytest.mark.parametrize("k", [1, 7])
 def test_ties_hot_codes_and_awkward_rows_over_many_shards_and_blocks(spark, k):
     rng = random.Random(12)
-    codes = {n: b"hot" if n % 3 == 0 else rng.randbytes(rng.choice([1, 3, 32])) for n in range(-9, 600)}
+    ids = range(-9, 600)
+    codes = {n: b"hot" if n % 3 == 0 else rng.randbytes(rng.choice([1, 3, 32])) for n in ids}
     codes[700] = b"alone"
-    queries = {n: codes[n] for n in range(0, 600, 13)} | {700: b"alone", 800: b"new", 801: b"no peer"}
+    queries = {n: codes[n] for n in range(0, 600, 13)}
+    queries |= {700: b"alone", 800: b"new", 801: b"no peer"}
     unusable = [(None, b"hot"), (900, None), (901, b""), (0, b"hot"), (0, b"zzz")]
     tables = (table(spark, [*rows.items(), *unusable], CODES) for rows in (codes, queries))
     found = hamming_top_k(*tables, k, shard_rows=100, block_rows=20)

@@ -25,24 +25,28 @@ def test_pruning_loses_no_passage(spark, min_dice):
     found = scan_licences(documents(spark, rows), templates, min_dice).orderBy("doc_id").collect()
     best = [max(best_dice(text, template.text) for template in templates) for _, text in rows]
     assert 10 < sum(dice >= min_dice for dice in best) < 140
-    assert [row.dice for row in found] == [pytest.approx(d) if d >= min_dice else None for d in best]
+    expected = [pytest.approx(dice) if dice >= min_dice else None for dice in best]
+    assert [row.dice for row in found] == expected
 
 
 def test_every_template_is_recognised_inside_a_source_comment(spark):
     templates = standard_templates()
     comments = (f"int x;\n/* {text.upper()} */ y".replace("\n", "\n * ") for _, text in templates)
     found = scan_licences(documents(spark, list(enumerate(comments)))).orderBy("doc_id").collect()
-    assert [[match.licence for match in row.matches] for row in found] == [[t.licence] for t in templates]
+    names = [[match.licence for match in row.matches] for row in found]
+    assert names == [[template.licence] for template in templates]
 
 
 def test_awkward_rows(spark):
     mit = standard_templates()[0].text.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "ACME")
     both = "All rights reserved. Offered under the MIT licence."
-    rows = [(1, None), (2, ""), (None, mit), (3, both), (3, both), (4, "Held under the XYZ License.")]
+    rows = [(1, None), (2, ""), (None, mit), (3, both), (3, both)]
+    rows.append((4, "Held under the XYZ License."))
     rows.append((5, "of the " * 200_000 + "Licensed under CC BY-NC 4.0."))
     found = scan_licences(documents(spark, rows)).select("doc_id", "licence", "matches.licence")
     expected = [(1, None, []), (2, None, []), (None, "MIT", ["MIT"]), (4, None, [])]
-    expected += [(3, "MIT", ["MIT", "All-Rights-Reserved"])] * 2 + [(5, "CC-BY-NC-4.0", ["CC-BY-NC-4.0"])]
+    expected += [(3, "MIT", ["MIT", "All-Rights-Reserved"])] * 2
+    expected.append((5, "CC-BY-NC-4.0", ["CC-BY-NC-4.0"]))
     assert sorted_rows(found) == sorted_rows(expected)
     assert scan_licences(documents(spark, [])).isEmpty()
     assert scan_licences(documents(spark, rows), []).where("licence IS NOT NULL").isEmpty()

@@ -43,7 +43,9 @@ def brute_force_groups(rows: list[tuple], width: int, threshold: Fraction) -> li
 def awkward_rows() -> list[tuple]:
     rng = random.Random(5)
     base, passage, long = prose(rng, 150), prose(rng, 60), prose(rng, 60_000)
-    drifting = list(itertools.accumulate(range(8), lambda t, _: edited(rng, t, 2), initial=base[::-1]))
+    drifting = [base[::-1]]
+    for _ in range(8):
+        drifting.append(edited(rng, drifting[-1], 2))
     exact = " ".join(f"t{number}" for number in range(23))
     texts = [
         *(edited(rng, base, rng.randrange(5)) for _ in range(90)),
@@ -56,7 +58,8 @@ def awkward_rows() -> list[tuple]:
     ]
     rows = list(zip(rng.sample(range(-50, 500), len(texts)), texts, strict=True))
     twice, nameless = (900, prose(rng, 9)), (None, prose(rng, 9))
-    return [*rows, rows[0], twice, twice, (900, prose(rng, 9)), (900, ""), (None, base), nameless, nameless]
+    rows += [rows[0], twice, twice, (900, prose(rng, 9)), (900, "")]
+    return [*rows, (None, base), nameless, nameless]
 
 
 def test_groups_equal_brute_force_on_awkward_rows(spark):
@@ -74,7 +77,7 @@ def test_the_query_equals_brute_force_on_the_sample(spark, medium_dir):
 def test_one_row_of_each_group_stays_when_nothing_is_broadcast(spark, without_broadcasts):
     rows = awkward_rows()
     roots = brute_force_roots([shingle_set(text, 5) for _, text in rows], Fraction(4, 5))
-    groups = ([row for row, own in zip(rows, roots, strict=True) if own == root] for root in set(roots))
+    groups = (itertools.compress(rows, [own == root for own in roots]) for root in set(roots))
     expected = [min(group, key=lambda row: (row[0] is None, row)) for group in groups]
     given = documents(spark, rows)
     kept = remove_near_duplicates(given)
@@ -102,7 +105,8 @@ def test_the_join_is_exact_wherever_the_boundary_lies(spark, threshold, boundary
         for _ in range(3):
             kept = rng.sample(base, len(base) - rng.randrange(len(base) // 4 + 1))
             sets.append({*kept, *rng.sample(range(900), rng.randrange(len(base) // 4 + 2))})
-    found = set_join.similar_set_components(stored_sets(spark, sets), threshold, boundary, crowd, tile=2)
+    stored = stored_sets(spark, sets)
+    found = set_join.similar_set_components(stored, threshold, boundary, crowd, tile=2)
     roots = enumerate(brute_force_roots(sets, threshold))
     expected = [(number, root) for number, root in roots if number != root]
     assert 100 < len(expected) < 450

@@ -19,7 +19,8 @@ def labelled_corpus(spark):
     rng, texts, labels = random.Random(8), [], []
     for doc_id in range(600):
         rude, menacing = doc_id % 7 == 0, doc_id % 11 == 0
-        texts.append((doc_id, prose(rng, rng.randrange(80), 300) + " grr" * rude + " zap" * menacing))
+        text = prose(rng, rng.randrange(80), 300)
+        texts.append((doc_id, text + " grr" * rude + " zap" * menacing))
         labels.append((doc_id, int(rude), int(menacing), int(rude or menacing)))
     texts += [(600, None), (None, "grr"), texts[0]]
     labels += [(600, None, 0, 0), (None, 1, 1, 1), (1, 1, 1, None), (999, 1, 1, 1), labels[0]]
@@ -34,7 +35,7 @@ def chain(spark):
 def test_categories_are_told_apart_and_feed_the_last_link(spark, chain):
     rows = [(1, "w1 GRR! w2"), (2, "w1 zap, w2"), (3, "w1 w2")]
     scores = score_toxicity(documents(spark, rows), chain).orderBy("doc_id").collect()
-    found = [(row.rude_probability > 0.5, row.menacing_probability > 0.5, row.toxic) for row in scores]
+    found = [(r.rude_probability > 0.5, r.menacing_probability > 0.5, r.toxic) for r in scores]
     assert found == [(True, False, True), (False, True, True), (False, False, False)]
     assert (chain.links["toxic"].dense_weights[-2:] > 0).all()
 
@@ -45,7 +46,8 @@ def test_awkward_rows_are_judged_one_by_one(spark, chain):
     kept = remove_toxic(given, chain)
     assert kept.columns == given.columns
     assert sorted_rows(kept.select("doc_id", "text")) == sorted_rows(clean)
-    assert sorted_rows(score_toxicity(given, chain).groupBy("toxic").count()) == [(False, 6), (True, 3)]
+    verdicts = score_toxicity(given, chain).groupBy("toxic").count()
+    assert sorted_rows(verdicts) == [(False, 6), (True, 3)]
     assert score_toxicity(documents(spark, []), chain).isEmpty()
 
 
