@@ -1,4 +1,4 @@
-"""From raw documents to token ids: drop toxic texts, near duplicates and benchmark leaks, then encode.
+"""From raw documents to token ids, without toxic texts, near duplicates and benchmark leaks.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
 the stage before it kept. The filters return the columns of `docs`, whatever they are. Null and
@@ -35,7 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """`doc_id`, `token_ids` and `n_tokens` of every row, and the digest of what the ids decode to."""
+    """`doc_id`, `token_ids` and `n_tokens` of every row, and a digest of what the ids decode to."""
     tokenizer = multilingual_tokenizer()
     decoded = tokenizer.decode(F.col("token_ids"))
     return tokenize_documents(docs, tokenizer).withColumn("decoded_sha256", F.sha2(decoded, 256))
