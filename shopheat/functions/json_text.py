@@ -1,5 +1,6 @@
 """Strict reading, and writing, of flat JSON objects."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -14,28 +15,31 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# The keys before and after a message in its envelope. No sender can know them.
+_OPENING, _CLOSING = secrets.token_hex(6), secrets.token_hex(6)
+
 
 def decode_json(rows: DataFrame, source: str, fields: Iterable[str]) -> DataFrame:
     """Add the top-level `fields` of the JSON object in column `source` as text, and `is_object`.
 
     Numbers give their digits and missing fields give null. Anything but one complete object gives
     nulls throughout. `from_json` alone would return the first fields of a cut-off object and
-    overlook text after a complete one, so the object is read inside an envelope that only closes
-    properly around a single whole value.
+    overlook text after a complete one. So the object is read as a value in a map, which has the
+    two expected keys and no others only if a single whole value stands between them.
     """
     names = {field: json_name(field) for field in fields}
-    envelope = F.concat(F.lit('{"body":'), F.col(source).cast("string"), F.lit(',"closed":true}'))
-    schema = f"body struct<{text_schema(names.values())}>, closed boolean, damaged string"
+    before, after = f'{{"entries":{{"{_OPENING}":', f',"{_CLOSING}":null}}}}'
+    envelope = F.concat(F.lit(before), F.col(source).cast("string"), F.lit(after))
+    schema = f"entries map<string, struct<{text_schema(names.values())}>>, damaged string"
     parsed = rows.withColumn("_json", F.from_json(envelope, schema, _STRICT_JSON))
     # In a step of its own, this stays in generated code; `from_json` never does.
     parsed = parsed.withColumn("_json", evaluate_once(F.col("_json")))
-    is_object = (
-        F.col("_json.damaged").isNull()
-        & F.col("_json.closed").isNotNull()
-        & F.col("_json.body").isNotNull()
-    )
-    values = {field: F.when(is_object, F.col("_json.body")[name]) for field, name in names.items()}
-    return parsed.withColumns({"is_object": is_object, **values}).drop("_json")
+    entries = F.col("_json.entries")
+    has_own_keys = F.map_keys(entries) == F.lit([_OPENING, _CLOSING])
+    is_whole = F.col("_json.damaged").isNull() & has_own_keys
+    parsed = parsed.withColumn("_json", F.when(is_whole, entries[_OPENING]))
+    values = {field: F.col("_json")[name] for field, name in names.items()}
+    return parsed.withColumns({"is_object": F.col("_json").isNotNull(), **values}).drop("_json")
 
 
 def encode_json(fields: Iterable[str]) -> Column:

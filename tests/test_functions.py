@@ -75,6 +75,8 @@ def test_anything_but_one_complete_object_gives_only_nulls(spark):
     texts = [whole[:length] for length in range(len(whole))]
     texts += [None, "ping", '"ping"', "null", f"[{whole}]", whole * 2, f"{whole}}}", f"{whole} x"]
     texts += [whole.replace('"', "'"), whole.replace("[1]", "NaN"), whole.replace("[1]", "one")]
+    endings = [',"x":1', ',"x":{}', ',"x":null', ',"closed":true} junk', '},"entries":{"x":{}', ","]
+    texts += [whole + ending for ending in endings]
     assert set(decoded(spark, texts)) == {(False, None, None)}
 
 
