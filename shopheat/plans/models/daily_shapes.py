@@ -1,5 +1,7 @@
 """Products clustered by the hours of the day at which they are browsed."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,6 @@ from shopheat.sources.tables import read_table
 from shopheat.storage.scratch import materialize
 
 _HOURS = range(24)
-_STARTS = 10
 
 
 def hourly_profiles(browse: DataFrame, min_events: int) -> DataFrame:
@@ -34,25 +35,41 @@ def hourly_profiles(browse: DataFrame, min_events: int) -> DataFrame:
     )
 
 
-def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign_clusters(
+    profiles: DataFrame, clusters: int, seeds: range, max_iterations: int
+) -> DataFrame:
     """Add `cluster_id` by k-means, starting over in the rare case that a cluster ends up empty."""
     clusters = profiles.select("profile").distinct().limit(clusters).count()
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    for start in range(seed, seed + _STARTS):
-        model = KMeans(k=clusters, seed=start, maxIter=50, predictionCol="cluster_id").fit(points)
+    k_means = KMeans(k=clusters, maxIter=max_iterations, predictionCol="cluster_id")
+    for seed in seeds:
+        model = k_means.setSeed(seed).fit(points)
         sizes = model.summary.clusterSizes
         if len(sizes) == clusters and all(sizes):
             break
+    else:
+        warnings.warn(f"a cluster stayed empty in {len(seeds)} starts", stacklevel=3)
+    if model.summary.numIter >= max_iterations:
+        warnings.warn(f"k-means did not converge in {max_iterations} iterations", stacklevel=3)
     return model.transform(points).drop("features")
 
 
 def shape_clusters(
-    browse: DataFrame, clusters: int = 4, min_events: int = 20, seed: int = 0
+    browse: DataFrame,
+    clusters: int = 4,
+    min_events: int = 20,
+    seed: int = 0,
+    max_starts: int = 10,
+    max_iterations: int = 50,
 ) -> DataFrame:
-    """Each product's cluster, and the distance of its profile from the cluster's mean profile."""
-    members = _assign_clusters(materialize(hourly_profiles(browse, min_events)), clusters, seed)
+    """Each product's cluster, and the distance of its profile from the cluster's mean profile.
+
+    A warning tells if the starts or the iterations were not enough.
+    """
+    profiles = materialize(hourly_profiles(browse, min_events))
+    members = _assign_clusters(profiles, clusters, range(seed, seed + max_starts), max_iterations)
     centres = members.groupBy("cluster_id").agg(
         F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS)).alias("centre")
     )

@@ -1,40 +1,54 @@
 """A day-ahead forecast of hourly browsing per category, set beside what happened."""
 
-import statistics
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopheat.functions.columns import or_zero
 from shopheat.functions.times import HOUR, slot_of, slot_start
 from shopheat.jobs import job
-from shopheat.operators.counting import count_by, sum_by
+from shopheat.operators.counting import count_by, overall
 from shopheat.sources.events import timed
 from shopheat.sources.tables import read_table
 from shopheat.storage.scratch import materialize
 
 _DAY_HOURS = 24
 
-# An hour with less than this share of the shop's usual traffic was not properly recorded.
-_RECORDED_SHARE = 0.1
+# How much an hour says about the hour of the day before it, its own, and the one after it.
+_SAY_BY_SHIFT = {-1: 1, 0: 2, 1: 1}
+
 
+def _usual_counts(history: DataFrame, cut_off: int, memory_days: float) -> DataFrame:
+    """The weighted median count for each category and coming hour, where it is not 0.
 
-def _recorded_hours(hourly: DataFrame, cut_off: int, days: int) -> list[int]:
-    """The hours of the last `days` to learn from, without outages and the time before the log."""
-    recent = hourly.where(F.col("hour").between(cut_off - days * _DAY_HOURS, cut_off - 1))
-    totals = sorted(sum_by(recent, ["hour"], "events").collect())
-    if not totals:
-        return []
-    usual = statistics.median(events for _, events in totals[-_DAY_HOURS:])
-    return [hour for hour, events in totals if events >= _RECORDED_SHARE * usual]
+    Hours without events have no row. They still weigh in: counts are taken from the highest down,
+    until they hold half of the weight of all hours.
+    """
+    hour = F.col("hour")
+    aged = history.withColumn("age", F.floor((cut_off - 1 - hour) / _DAY_HOURS))
+    day_weight = F.sum("events") / F.pow(F.col("age") + memory_days, 2)
+    days = aged.groupBy("age").agg(day_weight.alias("day_weight"))
+    half = overall(days, F.sum("day_weight")) * sum(_SAY_BY_SHIFT.values()) / 2
 
+    shifts = F.map_from_arrays(F.lit([*_SAY_BY_SHIFT]), F.lit([*_SAY_BY_SHIFT.values()]))
+    votes = aged.join(days, "age").select("*", F.explode(shifts).alias("shift", "say"))
+    informed = cut_off + F.pmod(hour + F.col("shift") - cut_off, F.lit(_DAY_HOURS))
+    from_the_top = Window.partitionBy("category", "hour").orderBy(F.desc("events"))
+    return (
+        votes.withColumn("hour", informed)
+        .withColumn("held", F.sum(F.col("day_weight") * F.col("say")).over(from_the_top))
+        .where(F.col("held") >= half)
+        .groupBy("category", "hour")
+        .agg(F.max("events").cast("double").alias("forecast"))
+    )
 
-def forecast_last_day(browse: DataFrame, history_days: int = 7) -> DataFrame:
-    """Forecast each of the last 24 full hours from the events before them.
 
-    The forecast is the median count of the same hour of the day and its two neighbours over
-    `history_days`, which follows a category's own daily rhythm and ignores bursts.
-    `baseline_count`, the mean hour of the day before, is what it has to beat.
+def forecast_last_day(browse: DataFrame, memory_days: float = 14) -> DataFrame:
+    """Forecast each of the last 24 full hours from all events before them.
+
+    The forecast is a weighted median of the counts of the same hour of the day and its two
+    neighbours, which follows a category's own daily rhythm and ignores bursts. A day weighs by its
+    traffic, so stray clocks hardly count, and by its age: one of `memory_days` ago a quarter.
+    `baseline_count`, the mean hour of the day before, is what the forecast has to beat.
     """
     hour, events = F.col("hour"), F.col("events")
     categorized = timed(browse.where(F.col("category").isNotNull()))
@@ -50,18 +64,10 @@ def forecast_last_day(browse: DataFrame, history_days: int = 7) -> DataFrame:
         .agg((day_before / _DAY_HOURS).alias("baseline_count"))
     )
 
-    def counts_in(hours: list[int]) -> DataFrame:
-        grid = categories.withColumn("hour", F.explode(F.lit(hours).cast("array<bigint>")))
-        return grid.join(hourly, ["category", "hour"], "left").fillna({"events": 0})
-
-    informs = (cut_off + F.pmod(hour + shift - cut_off, F.lit(_DAY_HOURS)) for shift in (-1, 0, 1))
-    forecasts = (
-        counts_in(_recorded_hours(hourly, cut_off, history_days))
-        .withColumn("hour", F.explode(F.array(*informs)))
-        .groupBy("category", "hour")
-        .agg(F.median(events).alias("forecast"))
-    )
-    outcomes = counts_in(list(range(cut_off, cut_off + _DAY_HOURS)))
+    coming = F.explode(F.sequence(F.lit(cut_off), F.lit(cut_off + _DAY_HOURS - 1)))
+    grid = categories.withColumn("hour", coming)
+    outcomes = grid.join(hourly, ["category", "hour"], "left").fillna({"events": 0})
+    forecasts = _usual_counts(hourly.where(hour < cut_off), cut_off, memory_days)
     return outcomes.join(forecasts, ["category", "hour"], "left").select(
         "category",
         slot_start(hour, HOUR).alias("hour_start"),

@@ -1,5 +1,7 @@
 """Which products are about to enter the hot list, from their last minutes of views and searches."""
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -106,7 +108,7 @@ def trend_examples(browse: DataFrame, search: DataFrame, size: int = LIST_SIZE)
     )
 
 
-def _with_probability(training: DataFrame, scored: DataFrame) -> DataFrame:
+def _with_probability(training: DataFrame, scored: DataFrame, max_iterations: int) -> DataFrame:
     """Score by logistic regression, or by the plain rate if training lacks one of the outcomes."""
     entered, total = training.agg(F.count_if("entered"), F.count("*")).first()
     if entered in (0, total):
@@ -118,17 +120,22 @@ def _with_probability(training: DataFrame, scored: DataFrame) -> DataFrame:
         F.col("entered").cast("double").alias("label"),
         "copies",
     )
-    regression = LogisticRegression(weightCol="copies", regParam=1e-4, maxIter=25, tol=1e-4)
-    model = regression.fit(labelled)
+    regression = LogisticRegression(weightCol="copies", regParam=1e-4, tol=1e-4)
+    model = regression.setMaxIter(max_iterations).fit(labelled)
+    if model.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the model did not converge in {max_iterations} iterations", stacklevel=3)
     terms = zip(model.coefficients.tolist(), features, strict=True)
     log_odds = sum(coefficient * feature for coefficient, feature in terms) + model.intercept
     return scored.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
-def predict_last_day(browse: DataFrame, search: DataFrame, size: int = LIST_SIZE) -> DataFrame:
+def predict_last_day(
+    browse: DataFrame, search: DataFrame, size: int = LIST_SIZE, max_iterations: int = 100
+) -> DataFrame:
     """Score the last day's unlisted products with a model of the days before.
 
-    `entered` is null in the last slot, whose outcome is not known yet.
+    `entered` is null in the last slot, whose outcome is not known yet. A warning tells if the fit
+    needed more than `max_iterations`.
     """
     slot = F.col("slot")
     examples = materialize(trend_examples(browse, search, size))
@@ -136,7 +143,7 @@ def predict_last_day(browse: DataFrame, search: DataFrame, size: int = LIST_SIZE
     day_start = last_slot - last_slot % (DAY // SLOT_SECONDS)
     unlisted = examples.where(~F.col("is_listed"))
     scored = _with_probability(
-        training=unlisted.where(slot + 1 < day_start), scored=unlisted.where(slot >= day_start)
+        unlisted.where(slot + 1 < day_start), unlisted.where(slot >= day_start), max_iterations
     )
     return scored.select(
         slot_start(slot, SLOT_SECONDS).alias("slot_start"),

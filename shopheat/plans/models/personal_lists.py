@@ -5,14 +5,21 @@ that lead to it from the products which the user has browsed. A rule says where
 learning the rules takes one row per user and product. The lists are exact for this score: a product
 that no rule leads to can only be listed if it is among the user's most popular unseen ones, and all
 of those are scored too.
+
+Every run chooses its own settings, by trying them all on the last of its training days. The tables
+carry a column `variant` for that, so all settings are tried in one pass.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import itertools
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopheat.functions.times import DAY, HOUR, MINUTE, floor_time
 from shopheat.jobs import job
-from shopheat.operators.counting import count_by, overall, stack
+from shopheat.operators.counting import count_by, overall, stack, sum_by
 from shopheat.operators.ranges import explode_range
 from shopheat.operators.ranking import LIST_SIZE, best_first, rank_all, top_n_per_group
 from shopheat.operators.sequences import user_moves
@@ -20,94 +27,146 @@ from shopheat.sources.events import user_product_events
 from shopheat.sources.tables import read_table
 from shopheat.storage.scratch import materialize
 
-# An hour counts for at most this many times the product's usual hour; bursts rarely come back.
-_BURST_FACTOR = 3
-
-# A rule needs this many users who made the move this quickly, this share of its first product's
-# visitors, and this lift over the second product's popularity.
-_MIN_USERS = 2
+# A move counts within one session.
 _MOVE_SECONDS = 30 * MINUTE
-_MIN_CONFIDENCE = 0.02
-_MIN_LIFT = 3
-
-# Rules from few visitors and users with short histories are trusted less.
-_PRIOR_VISITORS = 10
-_PRIOR_HISTORY = 5
+# The most popular products, which are the hot keys, are broadcast. A rule needs a hundredth of
+# its first product's visitors, so each of them has a hundred rules at most.
+_HEAD_SIZE = 1000
+_MOST_RULES = 100
 
 _PAIR = ["user_id", "product_id"]
 
 
-def steady_popularity(first_visits: DataFrame) -> DataFrame:
+class Settings(NamedTuple):
+    """An hour counts for at most `burst_factor` times the product's usual hour. A rule needs
+    `min_users` who made the move. Visitors and histories are taken to be `prior` more than they
+    are, so that rules from few visitors and for short histories are trusted less.
+    """
+
+    burst_factor: int
+    min_users: int
+    prior: int
+
+
+CANDIDATES = tuple(itertools.starmap(Settings, itertools.product((2, 8), (2, 4), (3, 12))))
+
+
+def _variants(candidates: Sequence[Settings]) -> Column:
+    """One row for each candidate, with its number `variant` and its settings as columns."""
+    rows = ({"variant": number, **one._asdict()} for number, one in enumerate(candidates))
+    structs = (F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)
+    return F.inline(F.array(*structs))
+
+
+def steady_popularity(first_visits: DataFrame, candidates: Sequence[Settings]) -> DataFrame:
     """Products with their `visitors`, `popularity`, a share with bursts cut off, and its `rank`."""
     hourly = count_by(first_visits, ["product_id", floor_time("event_time", HOUR)], "users")
     all_hours = Window.partitionBy("product_id")
     off_peak = F.sum("users").over(all_hours) - F.max("users").over(all_hours) + 1
-    steady = F.least("users", _BURST_FACTOR * off_peak / F.count("*").over(all_hours))
+    steady = F.least("users", F.col("burst_factor") * F.col("usual"))
     products = materialize(
-        hourly.withColumn("steady", steady)
-        .groupBy("product_id")
-        .agg(F.sum("users").alias("visitors"), F.round(F.sum("steady"), 6).alias("steady"))
+        hourly.withColumn("usual", off_peak / F.count("*").over(all_hours))
+        .select("*", _variants(candidates))
+        .groupBy("variant", "product_id")
+        .agg(F.sum("users").alias("visitors"), F.round(F.sum(steady), 6).alias("steady"))
     )
-    popularity = F.col("steady") / overall(products, F.sum("steady"))
-    ranked = rank_all(products, best_first("steady", "product_id"))
-    return ranked.select("product_id", "visitors", popularity.alias("popularity"), "rank")
+    totals = F.broadcast(sum_by(products, ["variant"], "steady", "total"))
+    shared = products.join(totals, "variant")
+    ranked = rank_all(shared, best_first("steady", "product_id"), ["variant"])
+    popularity = (F.col("steady") / F.col("total")).alias("popularity")
+    return ranked.select("variant", "product_id", "visitors", popularity, "rank")
 
 
-def next_product_rules(first_visits: DataFrame, products: DataFrame) -> DataFrame:
+def next_product_rules(
+    first_visits: DataFrame, products: DataFrame, candidates: Sequence[Settings]
+) -> DataFrame:
     """The `strength` with which browsing `source` suggests `product_id`, with its `popularity`."""
     moves = user_moves(first_visits, "product_id", _MOVE_SECONDS * 1000).dropna(subset="source")
-    users, visitors, popularity = F.col("users"), F.col("visitors"), F.col("popularity")
+    users, visitors = F.col("users"), F.col("visitors")
+    sources = products.select("variant", F.col("product_id").alias("source"), visitors)
     return (
         count_by(moves, ["source", F.col("target").alias("product_id")], "users")
-        .where(users >= _MIN_USERS)
-        .join(products.select(F.col("product_id").alias("source"), visitors), "source")
-        .join(products.select("product_id", popularity), "product_id")
-        .where(users >= visitors * F.greatest(F.lit(_MIN_CONFIDENCE), _MIN_LIFT * popularity))
-        .withColumn("strength", users / (visitors + _PRIOR_VISITORS))
-        .select("source", "product_id", "strength", "popularity")
+        .select("*", _variants(candidates))
+        .where(users >= F.col("min_users"))
+        .join(sources, ["variant", "source"])
+        .where(users * _MOST_RULES >= visitors)
+        .join(products.select("variant", "product_id", "popularity"), ["variant", "product_id"])
+        .withColumn("strength", users / (visitors + F.col("prior")))
+        .select("variant", "source", "product_id", "strength", "popularity", "prior")
     )
 
 
-def recommend(first_visits: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-    """`user_id`, `rank` and `product_id` of each user's best products that they have not seen.
+def _join_hot_keys(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """An inner join that broadcasts the table's rows for a few `hot` keys and shuffles the rest."""
+    hot = F.broadcast(hot.select(key))
+    head = rows.join(F.broadcast(table.join(hot, key, "semi")), key)
+    return head.unionByName(rows.join(hot, key, "anti").join(table, key))
+
+
+def recommend(
+    first_visits: DataFrame,
+    candidates: Sequence[Settings],
+    size: int = LIST_SIZE,
+    users: DataFrame | None = None,
+) -> DataFrame:
+    """`variant`, `user_id`, `rank` and `product_id`: the best unseen products for all or `users`.
 
     `first_visits` has one row per user and product, with its `event_time`, and is read many times.
     """
-    products = materialize(steady_popularity(first_visits))
-    rules = materialize(next_product_rules(first_visits, products))
-    histories = materialize(count_by(first_visits, ["user_id"], "history"))
+    products = materialize(steady_popularity(first_visits, candidates))
+    rules = materialize(next_product_rules(first_visits, products, candidates))
+    own_visits = first_visits if users is None else first_visits.join(users, "user_id", "semi")
+    histories = materialize(count_by(own_visits, ["user_id"], "history"))
 
+    head = products.where(F.col("rank") <= _HEAD_SIZE).withColumnRenamed("product_id", "source")
     ranks = explode_range(histories, F.lit(1), F.col("history") + size, "rank")
-    popular = ranks.join(products, "rank", "left").withColumn("boost", F.lit(0.0))
-    suggested = (
-        first_visits.select("user_id", F.col("product_id").alias("source"))
-        .join(histories, "user_id", "left")
-        .join(rules, "source")
-        .withColumn("boost", F.col("strength") / (F.col("history") + _PRIOR_HISTORY))
-    )
+    popular = _join_hot_keys(ranks, products, "rank", head).withColumn("boost", F.lit(0.0))
+    browsed = first_visits.select(*_PAIR).join(histories, "user_id")
+    sources = browsed.withColumnRenamed("product_id", "source")
+    suggested = _join_hot_keys(sources, rules, "source", head)
+    suggested = suggested.withColumn("boost", F.expr("strength / (history + prior)"))
+    seen = browsed.select(*_PAIR, _variants(candidates), F.lit(True).alias("is_seen"))
+
     score = F.max("popularity") + F.round(F.sum("boost"), 12)
     unseen = (
-        stack(popular, suggested, first_visits.withColumn("is_seen", F.lit(True)))
-        .groupBy(*_PAIR)
+        stack(popular, suggested, seen)
+        .groupBy("variant", *_PAIR)
         .agg(F.when(F.count("is_seen") == 0, score).alias("score"))
         .dropna(subset="score")
     )
-    lists = top_n_per_group(unseen, ["user_id"], best_first("score", "product_id"), size)
-    return lists.select("user_id", "rank", "product_id")
+    lists = top_n_per_group(unseen, ["variant", "user_id"], best_first("score", "product_id"), size)
+    return lists.select("variant", "user_id", "rank", "product_id")
+
+
+def _split_off_last_day(visits: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
+    is_earlier = F.col("event_time") < overall(visits, floor_time(F.max(time), DAY))
+    marked = materialize(visits.select(*_PAIR, "event_time", is_earlier.alias("is_earlier")))
+    return marked.where("is_earlier"), marked.where("NOT is_earlier")
+
+
+def choose_settings(
+    first_visits: DataFrame, candidates: Sequence[Settings] = CANDIDATES, size: int = LIST_SIZE
+) -> Settings:
+    """The candidate with the most hits on the last day of `first_visits`; the first of equals."""
+    earlier, last_day = _split_off_last_day(first_visits, "event_time")
+    lists = recommend(earlier, candidates, size, last_day.select("user_id"))
+    hits = dict(count_by(lists.join(last_day, _PAIR, "semi"), ["variant"], "hits").collect())
+    return candidates[max(range(len(candidates)), key=lambda variant: hits.get(variant, 0))]
 
 
-def recommend_for_last_day(browse: DataFrame, size: int = LIST_SIZE) -> DataFrame:
+def recommend_for_last_day(
+    browse: DataFrame, size: int = LIST_SIZE, settings: Settings | None = None
+) -> DataFrame:
     """Lists learnt from all days but the last. `is_hit` tells whether that day bore them out."""
     visits = materialize(
         user_product_events(browse)
         .groupBy(*_PAIR)
         .agg(F.min("event_time").alias("event_time"), F.max("event_time").alias("last_time"))
     )
-    last_day = overall(visits, floor_time(F.max("last_time"), DAY))
-    lists = recommend(visits.drop("last_time").where(F.col("event_time") < last_day), size)
-    hits = visits.where(F.col("event_time") >= last_day).select(*_PAIR, F.lit(True).alias("is_hit"))
-    checked = lists.join(hits, _PAIR, "left").fillna({"is_hit": False})
-    return checked.select(*lists.columns, "is_hit")
+    training, held_out = _split_off_last_day(visits, "last_time")
+    lists = recommend(training, [settings or choose_settings(training, size=size)], size)
+    checked = lists.join(held_out.select(*_PAIR, F.lit(True).alias("is_hit")), _PAIR, "left")
+    return checked.fillna({"is_hit": False}).select("user_id", "rank", "product_id", "is_hit")
 
 
 @job

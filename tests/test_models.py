@@ -12,7 +12,11 @@ from shopheat.plans.behaviour.related_products import product_transition_rank
 from shopheat.plans.models.cart_propensity import cart_purchase_propensity, score_last_day
 from shopheat.plans.models.daily_shapes import shape_clusters, trend_shape_clusters
 from shopheat.plans.models.demand import category_demand_forecast, forecast_last_day
-from shopheat.plans.models.early_trends import early_trend_prediction, trend_examples
+from shopheat.plans.models.early_trends import (
+    early_trend_prediction,
+    predict_last_day,
+    trend_examples,
+)
 from shopheat.plans.models.personal_lists import personal_hot_lists, recommend_for_last_day
 from shopheat.sources.tables import read_table, read_tables
 from tests.compare import ask, assert_same_rows, at, rows_of
@@ -110,6 +114,23 @@ def test_the_forecast_ignores_bursts_and_everything_after_the_cut_off(spark):
     assert rows_of(forecast) == [(2.0,)] * 24
 
 
+def test_the_forecast_keeps_a_quiet_night_and_learns_from_days_of_any_age(spark):
+    day = [5 if hour < 6 else 100 for hour in range(24)]
+    hours = [hour for hour in range(48) for _ in range(day[hour % 24])]
+    times = [at("00:00:00") + timedelta(hours=hour) for hour in [*hours, 24 * 30]]
+    events = [event(time, category="Home") for time in [*times, at("03:00:00").replace(year=2010)]]
+    rows = rows_of(forecast_last_day(frame(spark, events, "browse_events")))
+    assert [row[-1] for row in rows] == day
+
+
+def test_fits_that_run_out_of_iterations_say_so(spark, medium_dir):
+    tables = read_tables(spark, medium_dir, "browse_events", "search_events")
+    with pytest.warns(UserWarning, match="k-means did not converge"):
+        shape_clusters(tables[0], max_iterations=1)
+    with pytest.warns(UserWarning, match="model did not converge"):
+        predict_last_day(*tables, max_iterations=1)
+
+
 def test_cart_scores_beat_the_overall_purchase_rate(spark, data_dir, has_enough_data):
     carts = ask(
         data_dir,
