@@ -17,13 +17,12 @@ from shopheat.plans.lateness.timeline import (
 )
 from shopheat.schemas import WATERMARK_SECONDS
 from shopheat.sources.tables import read_table
-from shopheat.storage.scratch import materialize
 
 
 def late_records(records: DataFrame, delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
     """The records that are lost to at least one of their windows."""
     record = ["partition_no", "record_offset", "batch_id", "event_time"]
-    events = with_newest_before(materialize(arriving_events(records).select(*record, "pane")))
+    events = with_newest_before(arriving_events(records).select(*record, "pane"))
     checked = events.select(
         *record,
         watermark(delay_seconds).alias("watermark"),

@@ -1,6 +1,6 @@
 """Product and category rankings over the whole archive, per day and per hour."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopheat.functions.times import HOUR, floor_time, millis_between, utc_date
@@ -18,13 +18,16 @@ _HALF_LIVES_PER_PERIOD = 500
 
 
 def category_shares(browse: DataFrame) -> DataFrame:
-    """Every category, null and empty included, ranked by events, with its percentage of all."""
-    totals = count_by(browse, ["category"], "total_views")
-    return rank_all(totals, best_first("total_views", "category")).select(
+    """Every category, null and empty included, ranked by events, with its percentage of all.
+
+    A shop has few categories, so their counts are ranked by a plain window.
+    """
+    views, ranking = F.col("total_views"), Window.orderBy(*best_first("total_views", "category"))
+    return count_by(browse, ["category"], "total_views").select(
         "category",
-        F.col("rank").cast("int"),
-        "total_views",
-        (100 * F.col("total_views") / overall(browse, F.count("*"))).alias("share_pct"),
+        F.row_number().over(ranking).alias("rank"),
+        views,
+        (100 * views / F.sum(views).over(Window.partitionBy())).alias("share_pct"),
     )
 
 
@@ -35,7 +38,7 @@ def popularity_ranking(browse: DataFrame) -> DataFrame:
         best_first("view_count", *PRODUCT_KEYS),
         running={"views_so_far": running_sum("view_count")},
     )
-    all_views = overall(browse, F.count("*"))
+    all_views = overall(ranked, F.sum("view_count"))
     return ranked.select(
         "rank",
         *PRODUCT_KEYS,
