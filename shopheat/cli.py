@@ -5,16 +5,17 @@ import inspect
 import json
 import signal
 import threading
-import time
 from collections.abc import Callable, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopheat.functions.times import ALL_DATES, DateRange
 from shopheat.jobs import all_jobs
 from shopheat.operators.ranking import LIST_SIZE
 from shopheat.operators.windows import HOT_WINDOWS, SlidingWindows
-from shopheat.plans.analysis.batch_analysis import read_sections, run_batch_analysis
-from shopheat.plans.ingest import synthetic
+from shopheat.plans.analysis.batch_analysis import analyse_events, read_sections, run_batch_analysis
 from shopheat.plans.performance import runs
 from shopheat.plans.serving.hot_lists import published_hot_lists
 from shopheat.schemas import (
@@ -25,17 +26,19 @@ from shopheat.schemas import (
     WATERMARK_SECONDS,
 )
 from shopheat.session import build_session
+from shopheat.sinks.change_table import TARGET_FILE_BYTES
 from shopheat.sinks.tables import replace_table
 from shopheat.sinks.topics import publish
-from shopheat.sources.catalogs import read_keywords, read_products
+from shopheat.sources.catalogs import read_products
 from shopheat.sources.event_log import read_lines
-from shopheat.sources.events import tag_topics
+from shopheat.sources.events import events_on, tag_topics
 from shopheat.sources.run_logs import read_metrics_log, read_report
-from shopheat.sources.tables import read_tables
+from shopheat.sources.stored_events import read_stored_events, topic_rows
+from shopheat.sources.tables import DataFolder, read_table, read_tables
 from shopheat.sources.topics import stream_topic
 from shopheat.streaming import archive, hot_lists, latency, matches, surges, totals, window_tables
 from shopheat.streaming.deployment import Deployment, RunningJob
-from shopheat.streaming.producer import live_ticks, start_producer
+from shopheat.streaming.trigger_report import start_measured_product_windows
 from shopheat.streaming.windows import Windowing
 
 Options = argparse.Namespace
@@ -43,24 +46,41 @@ Command = Callable[[SparkSession, Options], None]
 
 _SHOWN_ROWS = 100
 
-# Each stream with the function that starts it and the inputs that this function takes.
+_EVENT_TABLES = {"browse_events": BROWSE_TOPIC, "search_events": SEARCH_TOPIC}
+
+
+class _Stream(NamedTuple):
+    """The function that starts a stream, the inputs that it takes and the options that it heeds."""
+
+    start: Callable[..., RunningJob]
+    inputs: str
+    options: str = ""
+
+
+_WINDOWS = "window slide watermark"
+_LIST = f"{_WINDOWS} top show"
 _STREAMS = {
-    "hot-products": (hot_lists.start_hot_products, "browse"),
-    "hot-keywords": (hot_lists.start_hot_keywords, "search"),
-    "closed-window-products": (hot_lists.start_closed_window_products, "browse"),
-    "any-window-products": (hot_lists.start_any_window_products, "browse"),
-    "keyword-history": (hot_lists.start_keyword_history, "search"),
-    "keyword-platforms": (window_tables.start_keyword_platforms, "search"),
-    "keyword-surges": (surges.start_keyword_surges, "search"),
-    "product-windows": (window_tables.start_product_windows, "browse"),
-    "complete-product-windows": (window_tables.start_complete_product_windows, "browse"),
-    "window-visitors": (window_tables.start_window_visitors, "browse"),
-    "category-minutes": (window_tables.start_category_minutes, "browse", "catalog"),
-    "product-totals": (totals.start_product_totals, "browse"),
-    "purchase-matches": (matches.start_purchase_matches, "search", "browse"),
-    "archive": (archive.start_archive, "browse", "search"),
-    "latency-metrics": (latency.start_recorded_latency, "browse"),
-    "perf-metrics": (latency.start_live_latency, "newest_browse"),
+    "hot-products": _Stream(hot_lists.start_hot_products, "browse", f"{_LIST} event_types"),
+    "hot-keywords": _Stream(hot_lists.start_hot_keywords, "search", _LIST),
+    "closed-window-products": _Stream(hot_lists.start_closed_window_products, "browse", _LIST),
+    "any-window-products": _Stream(hot_lists.start_any_window_products, "browse", _LIST),
+    "keyword-history": _Stream(hot_lists.start_keyword_history, "search", f"{_WINDOWS} top"),
+    "keyword-platforms": _Stream(window_tables.start_keyword_platforms, "search", _WINDOWS),
+    "keyword-surges": _Stream(surges.start_keyword_surges, "search", _WINDOWS),
+    "product-windows": _Stream(window_tables.start_product_windows, "browse", _WINDOWS),
+    "trigger-report": _Stream(start_measured_product_windows, "browse", _WINDOWS),
+    "complete-product-windows": _Stream(
+        window_tables.start_complete_product_windows, "browse", "window slide"
+    ),
+    "window-visitors": _Stream(window_tables.start_window_visitors, "browse", _WINDOWS),
+    "category-minutes": _Stream(
+        window_tables.start_category_minutes, "browse catalog", "watermark products"
+    ),
+    "product-totals": _Stream(totals.start_product_totals, "browse"),
+    "purchase-matches": _Stream(matches.start_purchase_matches, "search browse", "watermark"),
+    "archive": _Stream(archive.start_archive, "browse search"),
+    "latency-metrics": _Stream(latency.start_recorded_latency, "browse"),
+    "perf-metrics": _Stream(latency.start_live_latency, "newest_browse", "show"),
 }
 
 
@@ -94,75 +114,75 @@ def _keep_running(running: RunningJob, duration: float) -> None:
             signal.signal(number, handler)
 
 
-def _send(events: DataFrame, options: Options) -> None:
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Send the archived events of a data folder to the topics and the event log."""
+    events = tag_topics(*read_tables(spark, options.data, *_EVENT_TABLES))
     log_path = None if options.no_log else f"{options.output}/event_log"
     publish(events, options.topics, log_path, **dict(options.option))
 
 
-def _synthesize(ticks: DataFrame, options: Options) -> DataFrame:
-    products = read_products(ticks.sparkSession, options.products)
-    keywords = read_keywords(ticks.sparkSession, options.keywords)
-    return synthetic.synthesize(ticks, products, keywords, options.late_ratio, options.seed)
-
-
-def _produce(spark: SparkSession, options: Options) -> None:
-    """Send synthetic events at a steady rate to the topics and the event log."""
-    events = _synthesize(live_ticks(spark, options.rate), options)
-    deployment = Deployment(options.output, options.checkpoint, trigger_seconds=1)
-    producer = start_producer(
-        events, options.topics, deployment, write_log=not options.no_log, **dict(options.option)
-    )
-    _keep_running(producer, options.duration)
-
-
-def _generate(spark: SparkSession, options: Options) -> None:
-    """Write a number of synthetic events to the topics and the event log, as fast as possible."""
-    ticks = synthetic.scheduled_ticks(spark, options.count, options.rate)
-    _send(_synthesize(ticks, options), options)
-
-
-def _publish(spark: SparkSession, options: Options) -> None:
-    """Send the archived events of a data folder to the topics and the event log."""
-    events = tag_topics(*read_tables(spark, options.data, "browse_events", "search_events"))
-    _send(events, options)
+def _given_stream_options(options: Options) -> dict[str, object]:
+    """The options that only some streams heed, as far as they are given. None may go unheeded."""
+    names = {name for stream in _STREAMS.values() for name in stream.options.split()}
+    given = {name: value for name in names if (value := getattr(options, name)) is not None}
+    heeded = _STREAMS[options.name].options.split()
+    if unheeded := sorted(f"--{name.replace('_', '-')}" for name in given.keys() - heeded):
+        raise SystemExit(f"{options.name} does not take {', '.join(unheeded)}")
+    if "products" in heeded and "products" not in given:
+        raise SystemExit(f"{options.name} needs --products")
+    return given
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Start a streaming job, or resume it from its checkpoint."""
+    stream, given = _STREAMS[options.name], _given_stream_options(options)
+    trigger_seconds = None if options.once else options.trigger
+    deployment = Deployment(options.output, options.checkpoint, trigger_seconds, "show" in given)
 
-    def topic(name: str, written_after: float | None = None) -> DataFrame:
-        return stream_topic(spark, options.source, name, written_after, **dict(options.option))
+    def topic(name: str, written_since: float | None = None) -> DataFrame:
+        return stream_topic(spark, options.source, name, written_since, **dict(options.option))
 
     inputs = {
         "browse": lambda: topic(BROWSE_TOPIC),
         "search": lambda: topic(SEARCH_TOPIC),
-        "newest_browse": lambda: topic(BROWSE_TOPIC, written_after=time.time()),
+        "newest_browse": lambda: topic(BROWSE_TOPIC, latency.attach_time(spark, deployment)),
         "catalog": lambda: read_products(spark, options.products),
     }
-    start, *needs = _STREAMS[options.name]
-    if "catalog" in needs and not options.products:
-        raise SystemExit(f"{options.name} needs --products")
-    trigger_seconds = None if options.once else options.trigger
-    deployment = Deployment(options.output, options.checkpoint, trigger_seconds, options.show)
+    windows = SlidingWindows(
+        given.get("window", HOT_WINDOWS.length_seconds),
+        given.get("slide", HOT_WINDOWS.slide_seconds),
+    )
     settings = _accepted_by(
-        start,
-        windowing=Windowing(SlidingWindows(options.window, options.slide), options.watermark),
-        size=options.top,
-        event_types=options.event_types,
+        stream.start,
+        windowing=Windowing(windows, given.get("watermark", WATERMARK_SECONDS)),
+        size=given.get("top", LIST_SIZE),
+        event_types=given.get("event_types", ()),
+        interval_seconds=options.trigger,
     )
-    running = start(*(inputs[need]() for need in needs), deployment, **settings)
-    _keep_running(running, options.duration)
+    sources = (inputs[name]() for name in stream.inputs.split())
+    _keep_running(stream.start(*sources, deployment, **settings), options.duration)
 
 
 def _batch(spark: SparkSession, options: Options) -> None:
-    """Run the timed batch analysis on an event log."""
-    lines = read_lines(spark, options.input)
-    report = run_batch_analysis(lines, options.output, options.event_types)
+    """Run the timed batch analysis on an event log or on stored events."""
+    dates = DateRange(options.first, options.last)
+    if options.events:
+        events = read_stored_events(spark, options.events, dates)
+        report = analyse_events(events, options.output, options.event_types)
+    else:
+        lines = read_lines(spark, options.input)
+        report = run_batch_analysis(lines, options.output, options.event_types, dates)
     if options.show:
         _show(read_sections(spark, options.output).orderBy("section", "rank"))
     print(json.dumps(report, indent=2))
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files of the stream archive's finished days."""
+    days = archive.compact_archive(spark, options.archive, options.target_bytes)
+    _show(days.orderBy("event_date", "topic", ascending=False))
+
+
 def _serve(spark: SparkSession, options: Options) -> None:
     """Print the published product and keyword hot lists."""
     _show(published_hot_lists(spark, options.results).orderBy("list_name", "rank"))
@@ -177,10 +197,26 @@ def _compare(spark: SparkSession, options: Options) -> None:
     _show(runs.compare_modes(metrics, report))
 
 
+def _data_folder(spark: SparkSession, options: Options, dates: DateRange) -> DataFolder:
+    """The folder's tables, with other events or only some dates of them if the options say so."""
+
+    def events(name: str) -> DataFrame:
+        if options.events:
+            return topic_rows(read_stored_events(spark, options.events, dates), _EVENT_TABLES[name])
+        return events_on(read_table(spark, options.data, name), dates)
+
+    names = _EVENT_TABLES if options.events or dates != ALL_DATES else ()
+    return DataFolder(options.data, {name: events(name) for name in names})
+
+
 def _run(spark: SparkSession, options: Options) -> None:
     """Run a job on a data folder, and print or store its result."""
-    job = all_jobs()[options.job]
-    result = job(spark, options.data, **_accepted_by(job, output_dir=options.output))
+    job, dates = all_jobs()[options.job], DateRange(options.first, options.last)
+    settings = _accepted_by(job, output_dir=options.output, dates=dates)
+    folder = _data_folder(spark, options, ALL_DATES if "dates" in settings else dates)
+    result = job(spark, folder, **settings)
+    if folder.replaced and not folder.used:
+        raise SystemExit(f"--events, --from and --to do nothing for {options.job}")
     if options.output:
         replace_table(result, f"{options.output}/{options.job}.parquet")
     else:
@@ -202,36 +238,21 @@ def _add_topic_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_destination(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--topics", required=True, help="kafka://host:port, or a folder")
-    _add_topic_options(parser)
-    parser.add_argument("--output", required=True, help="the log goes to event_log in this folder")
-    parser.add_argument("--no-log", action="store_true", help="write to the topics only")
-
-
-def _add_traffic(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--products", required=True, help="the product dictionary")
-    parser.add_argument("--keywords", required=True, help="the keyword dictionary")
-    parser.add_argument("--rate", type=int, default=synthetic.EVENTS_PER_SECOND, help="per second")
-    parser.add_argument("--late-ratio", type=float, default=synthetic.LATE_RATIO)
-    parser.add_argument("--seed", type=int, default=0)
-    _add_destination(parser)
-
-
-def _add_stream_control(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--checkpoint", required=True, help="a folder that all executors share")
-    parser.add_argument("--duration", type=float, default=0, help="seconds to run; 0 is no limit")
-
-
 def _add_windows(parser: argparse.ArgumentParser) -> None:
     windows = parser.add_argument_group("windows, in seconds; a change needs a new checkpoint")
-    windows.add_argument("--window", type=int, default=HOT_WINDOWS.length_seconds)
-    windows.add_argument("--slide", type=int, default=HOT_WINDOWS.slide_seconds)
-    windows.add_argument("--watermark", type=int, default=WATERMARK_SECONDS)
+    windows.add_argument("--window", type=int, help=f"default {HOT_WINDOWS.length_seconds}")
+    windows.add_argument("--slide", type=int, help=f"default {HOT_WINDOWS.slide_seconds}")
+    windows.add_argument("--watermark", type=int, help=f"default {WATERMARK_SECONDS}")
 
 
 def _add_event_types(parser: argparse.ArgumentParser, text: str) -> None:
-    parser.add_argument("--event-types", nargs="+", choices=EVENT_TYPES, default=(), help=text)
+    parser.add_argument("--event-types", nargs="+", choices=EVENT_TYPES, help=text)
+
+
+def _add_dates(parser: argparse.ArgumentParser) -> None:
+    dates = parser.add_argument_group("a range of dates, both included; by default all history")
+    dates.add_argument("--from", dest="first", type=date.fromisoformat, metavar="DATE")
+    dates.add_argument("--to", dest="last", type=date.fromisoformat, metavar="DATE")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -245,38 +266,46 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    produce = add("produce", _produce)
-    _add_traffic(produce)
-    _add_stream_control(produce)
-
-    generate = add("generate", _generate)
-    generate.add_argument("--count", type=int, required=True)
-    _add_traffic(generate)
-
     republish = add("publish", _publish)
     republish.add_argument("--data", required=True, help="the folder of tables")
-    _add_destination(republish)
+    republish.add_argument("--topics", required=True, help="kafka://host:port, or a folder")
+    _add_topic_options(republish)
+    republish.add_argument("--output", required=True, help="the log goes to event_log in here")
+    republish.add_argument("--no-log", action="store_true", help="write to the topics only")
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--source", required=True, help="kafka://host:port, a table or a folder")
     _add_topic_options(stream)
     stream.add_argument("--output", required=True)
-    _add_stream_control(stream)
-    stream.add_argument("--trigger", type=float, default=TRIGGER_SECONDS, help="in seconds")
+    stream.add_argument("--checkpoint", required=True, help="a folder that all executors share")
+    stream.add_argument("--duration", type=float, default=0, help="seconds to run; 0 is no limit")
+    stream.add_argument(
+        "--trigger",
+        type=int,
+        default=TRIGGER_SECONDS,
+        help="in seconds; also the interval of latency-metrics",
+    )
     stream.add_argument("--once", action="store_true", help="take what is waiting, then stop")
-    stream.add_argument("--show", action="store_true", help="print each list or metrics line")
+    stream.add_argument("--show", action="store_true", default=None, help="print each result")
     stream.add_argument("--products", help="the product dictionary, for category-minutes")
-    stream.add_argument("--top", type=int, default=LIST_SIZE, help="the length of a hot list")
+    stream.add_argument("--top", type=int, help="the length of a hot list")
     _add_event_types(stream, "count only these, for hot-products")
     _add_windows(stream)
 
     batch = add("batch", _batch)
-    batch.add_argument("--input", required=True, help="JSON lines, or a Parquet table of lines")
+    source = batch.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="JSON lines, or a Parquet table of lines")
+    source.add_argument("--events", help="the columnar log or the stream archive")
+    _add_dates(batch)
     batch.add_argument("--output", required=True)
     _add_event_types(batch, "count only these as views")
     batch.add_argument("--show", action="store_true", help="print the results")
 
+    compact = add("compact", _compact)
+    compact.add_argument("--archive", required=True, help="the folder of the stream archive")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="per file")
+
     serve = add("serve", _serve)
     serve.add_argument("--results", required=True, help="the output folder of streams or a batch")
 
@@ -287,6 +316,8 @@ def build_parser() -> argparse.ArgumentParser:
     run = add("run", _run, epilog=_job_list(), formatter_class=argparse.RawDescriptionHelpFormatter)
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="one of the jobs below")
     run.add_argument("--data", required=True, help="the folder of tables")
+    run.add_argument("--events", help="a columnar log or stream archive to take the events from")
+    _add_dates(run)
     run.add_argument("--output", help="where to keep the result and the job's own tables")
     return parser
 

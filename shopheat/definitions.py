@@ -15,10 +15,13 @@ def with_shared_views(sql: str) -> str:
     return f"{views}SELECT * FROM (\n{sql}\n)"
 
 
-def sql_definition(job: Job) -> str | None:
-    """The job's definition as one statement over the tables; none if it has no exact one."""
+def sql_definition(job: Job, name: str | None = None) -> str | None:
+    """The job's definition as one statement over the tables; none if it has no exact one.
+
+    `name` asks for another file beside the job, such as one for just its repeatable columns.
+    """
     package = job.__module__.rpartition(".")[0]
-    definition = resources.files(package).joinpath(f"{job.__name__}.sql")
+    definition = resources.files(package).joinpath(f"{name or job.__name__}.sql")
     if not definition.is_file():
         return None
     return with_shared_views(definition.read_text(encoding="utf-8"))

@@ -1,5 +1,8 @@
 """Event times. They are UTC, and nothing here depends on the session's time zone."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +64,30 @@ def utc_date(time: ColumnOrName) -> Column:
 
 def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_millis(end) - F.unix_millis(start)
+
+
+@dataclass(frozen=True)
+class DateRange:
+    """The dates from `first` to `last`, both included. Without either, rows need no date at all."""
+
+    first: date | None = None
+    last: date | None = None
+
+    def holds(self, day: ColumnOrName) -> Column:
+        if self == ALL_DATES:
+            return F.lit(True)
+        first, last = (F.lit(bound).cast("date") for bound in self._spelled())
+        return as_column(day).between(first, last)
+
+    def holds_text(self, time: ColumnOrName) -> Column:
+        """The same for spelled times. They sort as text, so a Parquet scan can skip other dates."""
+        if self == ALL_DATES:
+            return F.lit(True)
+        first, last = self._spelled()
+        return as_column(time).between(f"{first}T00:00:00.000", f"{last}T23:59:59.999")
+
+    def _spelled(self) -> tuple[str, str]:
+        return (self.first or date.min).isoformat(), (self.last or date.max).isoformat()
+
+
+ALL_DATES = DateRange()

@@ -1,23 +1,26 @@
-"""Hot products, windowed products, hot keywords and category totals from the event log.
+"""Hot products, windowed products, hot keywords and category totals from a log of events.
 
-The load stage parses the log once and reduces it to counts per topic, minute, product and keyword.
-The four result stages read only those counts.
+The load stage reads the events once, as JSON lines or a typed table, and reduces them to counts
+per topic, minute, product and keyword. The four result stages read only those counts.
 """
 
 import json
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopheat.functions.columns import or_zero
+from shopheat.functions.times import ALL_DATES, DateRange, utc_date
 from shopheat.jobs import job
 from shopheat.operators.counting import stack, sum_by
-from shopheat.operators.ranking import LIST_SIZE, rank_all, top_n
+from shopheat.operators.ranking import LIST_SIZE
 from shopheat.operators.windows import HOT_WINDOWS, each_window, pane_counts, sum_spans
 from shopheat.schemas import BROWSE_TOPIC, PRODUCT_KEYS, REPORT_FIELDS, SEARCH_TOPIC
+from shopheat.sinks.tables import replace_partitions
 from shopheat.sources.event_log import decode_log
 from shopheat.sources.events import with_event_time
 from shopheat.sources.results import (
@@ -35,12 +38,20 @@ from shopheat.storage.scratch import materialize, scratch_path
 
 REPORT_FILE = "perf_report.json"
 
-# Each result with the topic that it counts and its length. Category totals are complete.
+
+class _Section(NamedTuple):
+    """A result, the topic that it counts, and its length unless it is complete."""
+
+    layout: ResultLayout
+    topic: str
+    size: int | None
+
+
 _SECTIONS = (
-    (HOT_PRODUCTS, BROWSE_TOPIC, LIST_SIZE),
-    (WINDOWED_PRODUCTS, BROWSE_TOPIC, 20),
-    (HOT_KEYWORDS, SEARCH_TOPIC, LIST_SIZE),
-    (CATEGORY_STATS, BROWSE_TOPIC, None),
+    _Section(HOT_PRODUCTS, BROWSE_TOPIC, LIST_SIZE),
+    _Section(WINDOWED_PRODUCTS, BROWSE_TOPIC, 20),
+    _Section(HOT_KEYWORDS, SEARCH_TOPIC, LIST_SIZE),
+    _Section(CATEGORY_STATS, BROWSE_TOPIC, None),
 )
 
 
@@ -51,15 +62,13 @@ def _stopwatch(seconds: dict[str, float], stage: str) -> Iterator[None]:
     seconds[stage] = time.perf_counter() - started
 
 
-def _load_activity(lines: DataFrame, event_types: Sequence[str]) -> DataFrame:
-    """Counts that cover every line that is not blank; `pane` is null without a readable time."""
-    fields = [*PRODUCT_KEYS, "keyword"]
-    events = with_event_time(decode_log(lines, [*fields, "event_type", "event_timestamp"]))
+def _load_activity(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
+    """Counts that cover every row; `pane` is null without a readable time."""
     is_wanted = F.lit(True)
     if event_types:
         is_wanted = (F.col("topic") == SEARCH_TOPIC) | F.col("event_type").isin(*event_types)
-    events = events.withColumn("is_wanted", is_wanted)
-    return materialize(pane_counts(events, ["topic", "is_wanted", *fields], "events"))
+    groups = ["topic", "is_wanted", *PRODUCT_KEYS, "keyword"]
+    return materialize(pane_counts(events.withColumn("is_wanted", is_wanted), groups, "events"))
 
 
 def _record_counts(activity: DataFrame) -> dict[str, int]:
@@ -72,17 +81,49 @@ def _record_counts(activity: DataFrame) -> dict[str, int]:
     return totals.first().asDict()
 
 
-def _section_counts(activity: DataFrame, layout: ResultLayout) -> DataFrame:
+def _ranked(
+    rows: DataFrame, order: list[Column], size: int | None, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The first `size` rows of each scope, or all, with their `rank`; in order if there is one."""
+    if not scope:
+        rows = rows.orderBy(*order).limit(size) if size else rows.orderBy(*order)
+    rank = F.row_number().over(Window.partitionBy(*scope).orderBy(*order))
+    ranked = rows.withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= size) if scope and size else ranked
+
+
+def _section(activity: DataFrame, section: _Section, scope: Sequence[str] = ()) -> DataFrame:
+    layout, topic, size = section
+    keys = [*scope, *layout.keys]
+    wanted = activity.where(F.col("is_wanted") & (F.col("topic") == topic))
     if not layout.windowed:
-        return sum_by(activity, layout.keys, "events", layout.count)
-    with_time = activity.where(F.col("pane").isNotNull())
-    panes = sum_by(with_time, ["pane", *layout.keys], "events")
-    runs = sum_spans(panes, layout.keys, {layout.count: HOT_WINDOWS.span("events")})
-    return each_window(runs).select("*", *HOT_WINDOWS.bounds())
+        return _ranked(sum_by(wanted, keys, "events", layout.count), layout.order(), size, scope)
+    panes = sum_by(wanted.where(F.col("pane").isNotNull()), ["pane", *keys], "events")
+    runs = sum_spans(panes, keys, {layout.count: HOT_WINDOWS.span("events")})
+    # A run's best window is its last, so the best windows all lie in the best runs.
+    by_last_window = runs.withColumn("window_start", F.col("last_window"))
+    best = _ranked(by_last_window, layout.order(), size, scope)
+    windows = each_window(best).select(*keys, layout.count, *HOT_WINDOWS.bounds())
+    return _ranked(windows, layout.order(), size, scope)
+
+
+def _section_rows(ranked: DataFrame, layout: ResultLayout, scope: Sequence[str] = ()) -> DataFrame:
+    name, count = F.lit(layout.name).alias("section"), F.col(layout.count).alias("event_count")
+    return ranked.select(*scope, name, "rank", *layout.groups, count)
 
 
 def run_batch_analysis(
-    lines: DataFrame, output_dir: str, event_types: Sequence[str] = ()
+    lines: DataFrame, output_dir: str, event_types: Sequence[str] = (), dates: DateRange = ALL_DATES
+) -> dict[str, float]:
+    """`analyse_events` for the lines of an event log that are not blank, or for some dates."""
+    fields = [*PRODUCT_KEYS, "keyword", "event_timestamp", *(["event_type"] if event_types else [])]
+    events = with_event_time(decode_log(lines, fields))
+    chosen = events.where(dates.holds(utc_date("event_time")))
+    return analyse_events(chosen, output_dir, event_types)
+
+
+def analyse_events(
+    events: DataFrame, output_dir: str, event_types: Sequence[str] = ()
 ) -> dict[str, float]:
     """Replace the four result folders and the timing report in `output_dir`; return the report.
 
@@ -91,42 +132,49 @@ def run_batch_analysis(
     seconds: dict[str, float] = {}
     with _stopwatch(seconds, "total"):
         with _stopwatch(seconds, "load"):
-            activity = _load_activity(lines, event_types)
+            activity = _load_activity(events, event_types)
             records = _record_counts(activity)
-        for layout, topic, size in _SECTIONS:
-            with _stopwatch(seconds, layout.name):
-                wanted = activity.where(F.col("is_wanted") & (F.col("topic") == topic))
-                counts = _section_counts(wanted, layout).orderBy(*layout.order())
-                result = (counts.limit(size) if size else counts).select(*layout.json_fields())
-                result.write.json(f"{output_dir}/{layout.name}", mode="overwrite")
+        for section in _SECTIONS:
+            with _stopwatch(seconds, section.layout.name):
+                result = _section(activity, section).select(*section.layout.json_fields())
+                result.write.json(f"{output_dir}/{section.layout.name}", mode="overwrite")
     report = {
         **records,
         **{f"{stage}_time_sec": round(elapsed, 2) for stage, elapsed in seconds.items()},
         "throughput_per_sec": round(records["total_records"] / seconds["total"]),
     }
     document = json.dumps(report, indent=2)
-    files.write_text(lines.sparkSession, f"{output_dir}/{REPORT_FILE}", document)
+    files.write_text(events.sparkSession, f"{output_dir}/{REPORT_FILE}", document)
     return report
 
 
 def read_sections(spark: SparkSession, output_dir: str) -> DataFrame:
     """The four stored results as one table, ranked within each `section`."""
-
-    def section(layout: ResultLayout, size: int | None) -> DataFrame:
-        counts = read_result(spark, output_dir, layout)
-        ranked = top_n(counts, layout.order(), size) if size else rank_all(counts, layout.order())
-        return ranked.select(
-            F.lit(layout.name).alias("section"),
-            F.col("rank").cast("int"),
-            *layout.groups,
-            F.col(layout.count).alias("event_count"),
-        )
-
-    return stack(*(section(layout, size) for layout, _, size in _SECTIONS)).select(
+    sections = (
+        _section_rows(_ranked(read_result(spark, output_dir, layout), layout.order(), size), layout)
+        for layout, _, size in _SECTIONS
+    )
+    return stack(*sections).select(
         "section", "rank", "window_start", "window_end", *PRODUCT_KEYS, "keyword", "event_count"
     )
 
 
+def analyse_each_day(events: DataFrame, path: str, event_types: Sequence[str] = ()) -> DataFrame:
+    """Analyse every event date on its own, all in one pass, and return the stored results.
+
+    They replace the JSON folders `event_date=.../section=...` below `path`.
+    """
+    day = ["event_date"]
+    activity = _load_activity(events, event_types).where(F.col("pane").isNotNull())
+    dated = activity.withColumn("event_date", utc_date(HOT_WINDOWS.start("pane")))
+    sections = (_section_rows(_section(dated, one, day), one.layout, day) for one in _SECTIONS)
+    rows = stack(*sections).select(
+        *day, "section", "rank", "window_start", *PRODUCT_KEYS, "keyword", "event_count"
+    )
+    replace_partitions(rows, path, [*day, "section"], "json")
+    return events.sparkSession.read.json(path, rows.schema).select(*rows.columns)
+
+
 @job
 def batch_hot_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -2,19 +2,17 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shopheat.functions.columns import is_filled
 from shopheat.jobs import job
 from shopheat.operators.counting import count_by, sum_by
 from shopheat.schemas import PRODUCT_KEYS, TABLE_SCHEMAS
-from shopheat.sinks.keyed_table import KeyedTable, Version
+from shopheat.sinks.change_table import ChangeTable
 from shopheat.sources.events import product_events
 from shopheat.sources.tables import read_tables
 from shopheat.storage.scratch import materialize, scratch_path
 
 NEW_PRODUCT_WEIGHT = 1
-_SHARDS = 8
 _DETAILS = ("product_name", "category")
 
 
@@ -27,10 +25,6 @@ def _differs(detail: str) -> Column:
     return ~F.col(detail).eqNullSafe(F.col("listed")[detail])
 
 
-def _sharded(products: DataFrame) -> DataFrame:
-    return products.withColumn("shard", F.pmod(F.hash("product_id"), F.lit(_SHARDS)))
-
-
 def catalog_mismatches(browse: DataFrame, catalog: DataFrame) -> DataFrame:
     """The combinations of id, name and category in events that the catalog does not hold."""
     variants = count_by(browse.where(F.col("product_id").isNotNull()), PRODUCT_KEYS, "event_count")
@@ -74,21 +68,21 @@ def catalog_changes(browse: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def stored_catalog(initial: DataFrame, path: str) -> KeyedTable:
+def stored_catalog(initial: DataFrame, path: str) -> ChangeTable:
     """The catalog table at `path`, which starts as a copy of `initial`."""
-    schema = StructType.fromDDL(f"{TABLE_SCHEMAS['product_catalog']}, shard int")
-    table = KeyedTable(initial.sparkSession, path, schema, ["product_id"], "shard")
-    table.upsert(_sharded(initial), version=Version("initial-copy", 0))
+    columns = TABLE_SCHEMAS["product_catalog"]
+    table = ChangeTable(initial.sparkSession, path, columns, keys=["product_id"])
+    if not table.next_version():
+        table.write(initial, version=0)
     return table
 
 
-def update_catalog(browse: DataFrame, table: KeyedTable) -> DataFrame:
-    """Upsert the changes, and return the whole catalog with what happened to each product."""
+def update_catalog(browse: DataFrame, table: ChangeTable) -> DataFrame:
+    """Store the changed rows, and return the whole catalog with what happened to each product."""
     changes = materialize(catalog_changes(browse, table.read()))
-    table.upsert(_sharded(changes.drop("merge_result")))
+    table.write(changes, table.next_version())
     outcomes = changes.select("product_id", "merge_result")
-    catalog = table.read().drop("shard")
-    return catalog.join(outcomes, "product_id", "left").fillna({"merge_result": "unchanged"})
+    return table.read().join(outcomes, "product_id", "left").fillna({"merge_result": "unchanged"})
 
 
 @job

@@ -12,7 +12,7 @@ from shopheat.sinks.topics import publish
 from shopheat.sources.event_log import decode_log, has_known_topic, read_lines
 from shopheat.sources.events import decode_topics, tag_topics
 from shopheat.sources.tables import empty_table, read_tables
-from shopheat.sources.topics import read_topic_folder
+from shopheat.sources.topics import read_topic_files, topic_files
 from shopheat.storage.scratch import scratch_path
 
 # Offsets are gathered in blocks of 2^6, one bit each, and blocks in slices of 2^22 offsets.
@@ -94,10 +94,12 @@ def publish_events_dual_write(
     output_dir = output_dir or scratch_path(spark, "published")
     topics, log = f"{output_dir}/topics", f"{output_dir}/event_log"
     events = tag_topics(*read_tables(spark, data_dir, "browse_events", "search_events"))
+    # The topics keep what earlier runs sent, while the log is replaced.
+    sent_before = topic_files(spark, topics)
     publish(events, topics, log if write_log else None)
     return count_copies(
-        read_topic_folder(spark, topics, BROWSE_TOPIC),
-        read_topic_folder(spark, topics, SEARCH_TOPIC),
+        read_topic_files(spark, topic_files(spark, topics, BROWSE_TOPIC) - sent_before),
+        read_topic_files(spark, topic_files(spark, topics, SEARCH_TOPIC) - sent_before),
         read_lines(spark, log) if write_log else empty_table(spark, TABLE_SCHEMAS["event_log"]),
     )
 

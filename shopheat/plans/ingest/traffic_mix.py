@@ -1,6 +1,6 @@
-"""Whether real traffic still has the mix that the synthetic load assumes."""
+"""Whether real traffic still has the mix that capacity plans and watermarks assume."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,29 +9,26 @@ from shopheat.functions.columns import or_zero
 from shopheat.functions.times import millis_between
 from shopheat.jobs import job
 from shopheat.operators.counting import count_by
-from shopheat.plans.ingest import synthetic
 from shopheat.schemas import BROWSE_TOPIC, EVENT_TYPES, PLATFORMS, SEARCH_TOPIC
 from shopheat.sources.events import tag_topics, with_both_times
 from shopheat.sources.tables import read_tables
 
 _OTHER = "other"
 
-# The share that synthetic traffic gives to each value of each aspect of an event.
-_ASSUMED_SHARES = {
-    "topic": {
-        BROWSE_TOPIC: synthetic.BROWSE_EVENTS_IN_TEN / 10,
-        SEARCH_TOPIC: (10 - synthetic.BROWSE_EVENTS_IN_TEN) / 10,
-    },
-    "event_type": {
-        **{name: percent / 100 for name, percent in synthetic.EVENT_TYPE_PERCENT.items()},
-        _OTHER: 0.0,
-    },
+# The share that each value of each aspect of an event is usually taken to have.
+USUAL_SHARES = {
+    "topic": {BROWSE_TOPIC: 0.7, SEARCH_TOPIC: 0.3},
+    "event_type": {"view": 0.5, "click": 0.3, "add_cart": 0.15, "purchase": 0.05, _OTHER: 0.0},
     "platform": {**dict.fromkeys(PLATFORMS, 1 / len(PLATFORMS)), _OTHER: 0.0},
-    "sending": {"prompt": 1 - synthetic.LATE_RATIO, "late": synthetic.LATE_RATIO},
+    "sending": {"prompt": 0.9, "late": 0.1},
 }
 
 
-def mix_against_assumptions(events: DataFrame) -> DataFrame:
+def mix_against_assumptions(
+    events: DataFrame,
+    assumed: Mapping[str, Mapping[str, float]] = USUAL_SHARES,
+    late_seconds: int = 10,
+) -> DataFrame:
     """The observed and assumed share of every topic, event type, platform and sending delay.
 
     Event types are shares of the browse events, platforms of the searches, and sending delays of
@@ -42,7 +39,7 @@ def mix_against_assumptions(events: DataFrame) -> DataFrame:
         value = F.when(F.col(field).isin(*values), F.col(field)).otherwise(_OTHER)
         return F.when(F.col("topic") == topic, value).alias(field)
 
-    is_late = millis_between("event_time", "producer_time") >= synthetic.LATE_SECONDS.start * 1000
+    is_late = millis_between("event_time", "producer_time") >= late_seconds * 1000
     aspects = with_both_times(events).select(
         "topic",
         known(BROWSE_TOPIC, "event_type", EVENT_TYPES),
@@ -60,16 +57,16 @@ def mix_against_assumptions(events: DataFrame) -> DataFrame:
             F.lit(value).alias("value"),
             count.alias("event_count"),
             F.try_divide(count, events_where(F.col(aspect).isNotNull())).alias("observed_share"),
-            F.lit(_ASSUMED_SHARES[aspect][value]).alias("assumed_share"),
+            F.lit(assumed[aspect][value]).alias("assumed_share"),
         )
 
-    rows = (row(aspect, value) for aspect, shares in _ASSUMED_SHARES.items() for value in shares)
+    rows = (row(aspect, value) for aspect, shares in assumed.items() for value in shares)
     totals = count_by(aspects, aspects.columns, "events").agg(F.array(*rows).alias("rows"))
     return totals.select(F.inline("rows"))
 
 
 @job
 def traffic_mix_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's mix of topics, event types, platforms and delays against the synthetic one."""
+    """The archive's mix of topics, event types, platforms and delays against the assumed one."""
     events = tag_topics(*read_tables(spark, data_dir, "browse_events", "search_events"))
     return mix_against_assumptions(events)

@@ -1,81 +1,84 @@
 """Daily product counts, kept up to date by nightly loads.
 
-A load holds the events sent on one day. Some of them happened on earlier days, so a load also
-corrects days that are already stored.
+A load holds the events sent on one day. Some of them happened on other days, so a load also
+corrects days that are already stored. The table keeps what each load contributes to each day in a
+folder of its own, `event_date=.../load_date=...`, and is added up when it is read. These folders
+are also the record of what has been applied, so no load depends on the order of the others.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopheat.functions.times import utc_date
+from shopheat.functions.times import ALL_DATES, DateRange, utc_date
 from shopheat.jobs import job
 from shopheat.operators.counting import count_by
-from shopheat.schemas import TIME_FIELDS
-from shopheat.sinks.keyed_table import KeyedTable, Version
+from shopheat.sinks.tables import replace_partitions
 from shopheat.sources.events import timed, with_producer_time
-from shopheat.sources.tables import read_table
+from shopheat.sources.tables import read_partitions, read_table
 from shopheat.storage.scratch import materialize, scratch_path
 
-_LOADS = "nightly-loads"
-_KEYS = ("event_date", "product_id")
-_SCHEMA = (
-    "event_date date, product_id string, view_count bigint, late_count bigint, last_load_date date"
-)
+_FOLDER = ["event_date", "load_date"]
+_SCHEMA = "event_date date, load_date date, product_id string, view_count bigint"
 
 
-def daily_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, StructType.fromDDL(_SCHEMA), _KEYS, "event_date")
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return read_partitions(spark, path, "parquet", StructType.fromDDL(_SCHEMA), "event_date")
 
 
-def _increments(browse: DataFrame) -> DataFrame:
-    """What each load adds. An event without a readable sending time is loaded on its own day."""
-    events = with_producer_time(timed(browse)).select(
+def _contributions(browse: DataFrame, loads: DateRange) -> DataFrame:
+    """An event without a readable sending time is loaded on its own day."""
+    happened, sent = map(loads.holds_text, ("event_timestamp", "producer_timestamp"))
+    near = browse.where(happened | sent)
+    events = with_producer_time(timed(near)).select(
         utc_date("event_time").alias("event_date"),
+        utc_date(F.coalesce("producer_time", "event_time")).alias("load_date"),
         "product_id",
-        utc_date(F.coalesce("producer_time", "event_time")).alias("last_load_date"),
-    )
-    is_late = F.col("last_load_date") > F.col("event_date")
-    return count_by(events, events.columns, "view_count").withColumn(
-        "late_count", F.when(is_late, F.col("view_count")).otherwise(0)
     )
+    return count_by(events.where(loads.holds("load_date")), events.columns, "view_count")
+
+
+def _summaries(contributions: DataFrame, name: str) -> DataFrame:
+    checksum = F.bit_xor(F.xxhash64("product_id", "view_count")).alias("checksum")
+    summary = F.struct(F.sum("view_count").alias("events"), checksum)
+    return contributions.groupBy(*_FOLDER).agg(summary.alias(name))
+
+
+def apply_loads(browse: DataFrame, path: str, loads: DateRange = ALL_DATES) -> None:
+    """Store every contribution that is missing or has changed, and leave all other files alone.
 
+    `browse` must have all events so far of each load that it has any of, as the archive does; a
+    load that has shrunk is refused. `loads` limits the check, and the scan, to some load dates.
+    """
+    wanted = materialize(_contributions(browse, loads))
+    stored = _summaries(_stored(browse.sparkSession, path).where(loads.holds("load_date")), "old")
+    compared = _summaries(wanted, "new").join(stored, _FOLDER, "left")
+    pending = materialize(compared.where("new IS DISTINCT FROM old"))
+    if shrunk := pending.where("new.events < old.events").first():
+        raise ValueError(f"the load of {shrunk.load_date} lacks events that are already counted")
+    changed = wanted.join(pending, _FOLDER, "semi").hint("rebalance", *_FOLDER)
+    replace_partitions(changed, path, _FOLDER)
 
-def _add_up(stored: DataFrame, increments: DataFrame) -> DataFrame:
+
+def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:
+    """One row per day and product. `late_count` counts the events loaded after their day."""
+    late = F.when(F.col("load_date") > F.col("event_date"), F.col("view_count")).otherwise(0)
     return (
-        stored.unionByName(increments)
-        .groupBy(*_KEYS)
+        _stored(spark, path)
+        .groupBy("event_date", "product_id")
         .agg(
             F.sum("view_count").alias("view_count"),
-            F.sum("late_count").alias("late_count"),
-            F.max("last_load_date").alias("last_load_date"),
+            F.sum(late).alias("late_count"),
+            F.max("load_date").alias("last_load_date"),
         )
     )
 
 
-def _increments_after(browse: DataFrame, day: int) -> DataFrame:
-    """Times sort as text, so Parquet's statistics let the scan skip the days before `day`."""
-    date = F.date_from_unix_date(F.lit(day))
-    happened, sent = (F.col(field) >= date.cast("string") for field in TIME_FIELDS)
-    return _increments(browse.where(happened | sent)).where(F.col("last_load_date") > date)
-
-
-def apply_loads(browse: DataFrame, table: KeyedTable) -> None:
-    """Merge, in date order, the loads after the last one applied. Each must be complete."""
-    applied = table.last_applied(_LOADS)
-    pending = _increments(browse) if applied is None else _increments_after(browse, applied)
-    increments = materialize(pending.withColumn("day", F.unix_date("last_load_date")), "day")
-    for (day,) in sorted(increments.select("day").distinct().collect()):
-        load = increments.where(F.col("day") == day).drop("day")
-        table.upsert(load, _add_up, Version(_LOADS, day))
-
-
 @job
 def incremental_daily_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dates: DateRange = ALL_DATES
 ) -> DataFrame:
     """Apply the nightly loads that the stored daily product counts lack, and return the table."""
-    output_dir = output_dir or scratch_path(spark, "daily")
-    table = daily_counts_table(spark, f"{output_dir}/daily_product_counts")
-    apply_loads(read_table(spark, data_dir, "browse_events"), table)
-    return table.read()
+    path = f"{output_dir or scratch_path(spark, 'daily')}/daily_product_counts"
+    apply_loads(read_table(spark, data_dir, "browse_events"), path, dates)
+    return read_daily_counts(spark, path)

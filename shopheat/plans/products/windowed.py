@@ -20,10 +20,8 @@ from shopheat.operators.windows import (
     window_lists,
 )
 from shopheat.schemas import PRODUCT_KEYS
-from shopheat.sinks.tables import replace_table
 from shopheat.sources.events import product_events, timed, user_product_events
 from shopheat.sources.tables import read_table
-from shopheat.storage.scratch import scratch_path
 
 
 def window_counts(browse: DataFrame, windows: SlidingWindows = HOT_WINDOWS) -> DataFrame:
@@ -105,15 +103,6 @@ def peak_windows(browse: DataFrame, windows: SlidingWindows = HOT_WINDOWS) -> Da
     )
 
 
-@job
-def product_window_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Replace the stored history of exact five-minute product counts, and return it."""
-    path = f"{output_dir or scratch_path(spark, 'history')}/product_window_counts"
-    return replace_table(window_counts(read_table(spark, data_dir, "browse_events")), path)
-
-
 @job
 def top_products_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the product hot list: the top 10 of every five-minute window."""

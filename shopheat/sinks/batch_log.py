@@ -1,6 +1,6 @@
 """Stream output with one folder per micro-batch. A replayed batch replaces its own folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch. An empty one leaves no folder."""
         numbered = rows.withColumn(_BATCH, F.lit(batch_id))
-        replace_partitions(numbered, self.path, _BATCH, self.file_format)
+        replace_partitions(numbered, self.path, [_BATCH], self.file_format)
 
     def batch_ids(self) -> list[int]:
         return sorted(map(int, partition_values(self.spark, self.path, _BATCH)))
@@ -37,34 +37,3 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         return self.read_batches().drop(_BATCH)
-
-
-@dataclass(frozen=True)
-class ChangeLog:
-    """The newest row per key, for keys that do not fall into time partitions.
-
-    A micro-batch writes only its changed rows. Every `snapshot_every`-th batch writes all rows, so
-    a reader needs only the last snapshot and the batches since, and older folders may be expired.
-    """
-
-    log: BatchLog
-    keys: Sequence[str]
-    snapshot_every: int = 30
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Call this for every micro-batch, empty ones too."""
-        if batch_id and batch_id % self.snapshot_every == 0:
-            earlier = self._since_snapshot(batch_id - 1)
-            changes = self._newest(earlier.unionByName(changes.withColumn(_BATCH, F.lit(batch_id))))
-        self.log.append(changes, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._newest(self._since_snapshot(max(self.log.batch_ids(), default=0)))
-
-    def _since_snapshot(self, last: int) -> DataFrame:
-        return self.log.read_batches(range(last - last % self.snapshot_every, last + 1))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = (name for name in self.log.schema.names if name not in self.keys)
-        newest = (F.max_by(name, _BATCH).alias(name) for name in values)
-        return rows.groupBy(*self.keys).agg(*newest)

@@ -50,12 +50,18 @@ class HotList:
             rows = [row for row in rows if row.start == rows[0].start]
         if not any(row.is_changed for row in rows):
             return
-        text = "".join(f"{row.line}\n" for row in rows[: self.size])
-        for folder in (self.memory_dir, self.output_dir):
-            files.write_text(self.spark, f"{folder}/{self.layout.name}/{_FILE_NAME}", text)
+        self._publish("".join(f"{row.line}\n" for row in rows[: self.size]))
         if self.show:
             self.read().show(self.size, truncate=False)
 
+    def clear(self) -> None:
+        """Publish an empty list."""
+        self._publish("")
+
+    def _publish(self, text: str) -> None:
+        for folder in (self.memory_dir, self.output_dir):
+            files.write_text(self.spark, f"{folder}/{self.layout.name}/{_FILE_NAME}", text)
+
     def read(self) -> DataFrame:
         """The published list with each row's `rank`."""
         published = read_result(self.spark, self.output_dir, self.layout)

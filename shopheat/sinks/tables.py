@@ -1,5 +1,7 @@
 """Replacing a table, or some partitions of it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
@@ -10,7 +12,9 @@ def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str, file_format: str) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet"
+) -> None:
     """Replace the partitions that `rows` fall into, and leave the others as they are."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.save(path, file_format, "overwrite", [partition_by])
+    writer.save(path, file_format, "overwrite", list(partition_by))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopheat.functions.columns import evaluate_once, is_filled
 from shopheat.functions.json_text import decode_json
-from shopheat.functions.times import parse_time
+from shopheat.functions.times import DateRange, parse_time
 from shopheat.schemas import BROWSE_FIELDS, BROWSE_TOPIC, SEARCH_FIELDS, SEARCH_TOPIC
 
 
@@ -36,6 +36,13 @@ def timed(events: DataFrame) -> DataFrame:
     return with_event_time(events).where(F.col("event_time").isNotNull())
 
 
+def events_on(events: DataFrame, dates: DateRange) -> DataFrame:
+    """The events of some dates, by a filter that reaches the scan of an archive or typed table."""
+    if "event_date" in events.columns:
+        return events.where(dates.holds("event_date"))
+    return events.where(dates.holds_text("event_timestamp"))
+
+
 def product_events(browse: DataFrame) -> DataFrame:
     """Timed browse events that name a product."""
     return timed(browse.where(F.col("product_id").isNotNull()))

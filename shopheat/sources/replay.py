@@ -1,7 +1,7 @@
 """Playing a recorded topic back in several deliveries, for backfills and recovery drills."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,10 @@ def split_by_arrival(records: DataFrame, parts: int) -> list[DataFrame]:
     ]
 
 
-def deliveries(records: DataFrame, parts: int) -> Iterator[DataFrame]:
-    """Deliver the records part by part to a new topic, yielding a stream of it after each part."""
-    spark = records.sparkSession
+def deliveries(parts: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """Deliver records part by part to a new topic, yielding a stream of it after each part."""
+    spark = parts[0].sparkSession
     folder = scratch_path(spark, "replay")
-    for part in split_by_arrival(records, parts):
+    for part in parts:
         part.write.parquet(table_path(folder, "topic"), mode="append")
         yield stream_table(spark, folder, "topic")

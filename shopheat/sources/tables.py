@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, each a file or folder called `<name>.parquet`."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,27 @@ from shopheat.schemas import TABLE_SCHEMAS
 from shopheat.storage import files
 
 
+@dataclass(frozen=True)
+class DataFolder:
+    """A data folder in which given rows stand in for some tables. Jobs take it as `data_dir`."""
+
+    path: str
+    replaced: Mapping[str, DataFrame]
+    used: set[str] = field(default_factory=set, init=False)
+
+    def __str__(self) -> str:
+        return self.path
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Times stored without a zone are taken as UTC."""
+    if isinstance(data_dir, DataFolder) and name in data_dir.replaced:
+        data_dir.used.add(name)
+        return data_dir.replaced[name]
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -8,6 +8,8 @@ A topic's location is one of
 * any other path: a folder with one subfolder of JSON lines per topic, standing in for a broker.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,21 +80,21 @@ def stream_topic(
     spark: SparkSession,
     location: str,
     topic: str,
-    written_after: float | None = None,
+    written_since: float | None = None,
     **options: str,
 ) -> DataFrame:
     """Stream a topic from any kind of location.
 
     Files are read from the oldest on, and those that expire before they are read are passed over.
-    `written_after`, in epoch seconds, leaves out a backlog of older files. `options` go to Spark's
+    `written_since`, in epoch seconds, leaves out a backlog of older files. `options` go to Spark's
     reader, for instance `maxOffsetsPerTrigger` or Kafka's security settings.
     """
     if servers := kafka_servers(location):
         options = kafka_read_options(servers, topic) | options
         return kafka_records(spark.readStream.format("kafka").options(**options).load())
     is_new = F.lit(True)
-    if written_after is not None:
-        is_new = F.col("_metadata.file_modification_time").cast("double") > written_after
+    if written_since is not None:
+        is_new = F.col("_metadata.file_modification_time").cast("double") >= written_since
     table = location if is_table(location) else table_path(location, TOPIC_TABLES[topic])
     if is_table(location) or files.exists(spark, table):
         return _stream_files(spark, "parquet", RECORD_SCHEMA, table, **options).where(is_new)
@@ -108,9 +110,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _stream_files(spark, "parquet", RECORD_SCHEMA, path)
 
 
-def read_topic_folder(spark: SparkSession, location: str, topic: str) -> DataFrame:
-    """All records that a stand-in folder holds for a topic so far, as a batch."""
-    folder = topic_folder(location, topic)
-    if not files.exists(spark, folder):
+def topic_files(spark: SparkSession, location: str, topic: str = "*") -> set[str]:
+    """The files in which a stand-in folder holds a topic's messages, or those of all topics."""
+    return set(files.glob(spark, f"{topic_folder(location, topic)}/part-*"))
+
+
+def read_topic_files(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    """The records in some files of a stand-in folder, as a batch."""
+    if not paths:
         return empty_table(spark, RECORD_SCHEMA)
-    return _line_records(spark.read.text(folder))
+    return _line_records(spark.read.text(sorted(paths)))

@@ -1,10 +1,21 @@
 """Single small files on any file system that Spark can reach: HDFS, object stores, local disk."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Size(NamedTuple):
+    files: int
+    bytes: int
+
+
+def join(*steps: str) -> str:
+    """A path from its steps, of which empty ones are left out."""
+    return "/".join(filter(None, steps))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -28,6 +39,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def _matching(spark: SparkSession, pattern: str):
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern."""
+    return [status.getPath().toString() for status in _matching(spark, pattern)]
+
+
+def size(spark: SparkSession, pattern: str) -> Size:
+    """The number and the total length of the files that match a pattern."""
+    lengths = [status.getLen() for status in _matching(spark, pattern)]
+    return Size(len(lengths), sum(lengths))
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new unique name, which is removed again when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -72,3 +99,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     rename(spark, draft, path)
+
+
+def read_or_create(spark: SparkSession, path: str, text: str) -> str:
+    """The content of a file, which is `text` if this call is the first to ask for it."""
+    if exists(spark, path):
+        return read_text(spark, path)
+    write_text(spark, path, text)
+    return text

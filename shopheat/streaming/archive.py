@@ -1,15 +1,35 @@
-"""Archiving both topics before the broker expires them."""
+"""Archiving both topics before the broker expires them, and compacting the finished days."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopheat.functions.times import utc_date
 from shopheat.jobs import job
-from shopheat.schemas import CONTENT_FIELDS
+from shopheat.sinks.change_table import TARGET_FILE_BYTES
 from shopheat.sources.events import decode_topics, with_both_times
+from shopheat.sources.stored_events import ARCHIVED_DAYS, archive_table
 from shopheat.sources.topics import stream_table
 from shopheat.streaming.deployment import Deployment, RunningJob
 
+_FILE_REPORT = (
+    "partition string, is_finished boolean, files_before bigint, files_after bigint,"
+    " bytes_after bigint, target_bytes bigint"
+)
+
+
+def archive_rows(browse_records: DataFrame, search_records: DataFrame) -> DataFrame:
+    """Every record as the archive stores it. Only those that are no event keep their payload."""
+    is_event = F.col("event_time").isNotNull()
+    status = F.when(is_event, "archived").when(F.col("is_object"), "bad_event_time")
+    return with_both_times(decode_topics(browse_records, search_records)).withColumns(
+        {
+            "status": status.otherwise("not_json"),
+            "payload": F.when(~is_event, F.col("payload")),
+            "zone": F.when(is_event, "events").otherwise("quarantine"),
+            "event_date": utc_date("event_time"),
+        }
+    )
+
 
 def start_archive(
     browse_records: DataFrame, search_records: DataFrame, deployment: Deployment
@@ -17,25 +37,44 @@ def start_archive(
     """Store every record exactly once in `archive`.
 
     Decoded events go to the folder `zone=events`, partitioned by topic and event date. Other
-    records keep their raw payload in `zone=quarantine`. One sink writes both, so a micro-batch is
-    parsed once and committed as a whole. Read the table from its root, where the commit log is.
+    records keep their raw payload in `zone=quarantine`. One write serves both, so a micro-batch is
+    parsed once. `archive_table` and `read_stored_events` read it.
     """
-    is_event = F.col("event_time").isNotNull()
-    status = F.when(is_event, "archived").when(F.col("is_object"), "bad_event_time")
-    rows = with_both_times(decode_topics(browse_records, search_records)).select(
-        "partition_no",
-        "record_offset",
-        "broker_time",
-        status.otherwise("not_json").alias("status"),
-        *CONTENT_FIELDS,
-        "event_time",
-        "producer_time",
-        F.when(~is_event, F.col("payload")).alias("payload"),
-        F.when(is_event, "events").otherwise("quarantine").alias("zone"),
-        "topic",
-        utc_date("event_time").alias("event_date"),
+    table = archive_table(browse_records.sparkSession, deployment.output("archive"))
+    rows = archive_rows(browse_records, search_records)
+    return deployment.on_final_rows("archive", rows, table.write, table.read)
+
+
+def compact_archive(
+    spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files of each finished day, and report every day's records and files.
+
+    A day is finished once a record has arrived on a later one. Days without new records are not
+    written again, a stop at any point does no harm, and late records of a compacted day are simply
+    added to it. Readers no longer use the small files, which are left for the storage to expire.
+    """
+    table = archive_table(spark, path)
+    today = table.read().agg(utc_date(F.max("broker_time")).cast("string")).first()[0]
+    report = []
+    for day, folders in table.folders([ARCHIVED_DAYS]).items():
+        is_finished, before = day.rpartition("=")[2] < today, table.size(folders.all)
+        if is_finished:
+            table.compact(day, target_bytes)
+        after = table.size(table.folders([day])[day].all)
+        report.append((day, is_finished, before.files, *after, target_bytes))
+
+    day = [table.partition().alias("partition"), "topic", "event_date"]
+    contents = {
+        "record_count": F.count("*"),
+        "first_event_time": F.min("event_time"),
+        "last_event_time": F.max("event_time"),
+    }
+    days = table.read([ARCHIVED_DAYS]).groupBy(*day).agg(*(v.alias(n) for n, v in contents.items()))
+    sizes = spark.createDataFrame(report, _FILE_REPORT)
+    return days.join(sizes, "partition").select(
+        "topic", "event_date", "is_finished", *contents, *sizes.columns[2:]
     )
-    return deployment.append_parquet("archive", rows, "zone", "topic", "event_date")
 
 
 def inventory(archive: DataFrame) -> DataFrame:

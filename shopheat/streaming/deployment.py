@@ -3,6 +3,7 @@
 import math
 import threading
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shopheat.schemas import TRIGGER_SECONDS
-from shopheat.sinks.keyed_table import Version
+from shopheat.storage import files
 from shopheat.storage.scratch import scratch_path
 
 Store = Callable[[DataFrame, int], object]
@@ -34,18 +35,25 @@ def _idle_batches(spark: SparkSession, wanted: bool) -> Iterator[None]:
             spark.conf.set(_IDLE_BATCHES, usual)
 
 
-def batch_version(batch: DataFrame, batch_id: int) -> Version:
-    """The version that a micro-batch has again when it is replayed from the same checkpoint."""
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return Version(query_id, batch_id)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows of a micro-batch for as long as several writes need them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started stream, and the way to read what it has stored so far."""
+    """A started stream, and the way to read what it has stored so far.
+
+    `watch` is called again and again while `finish` waits, and once more at the end.
+    """
 
     query: StreamingQuery
     read: Read
+    watch: Callable[[StreamingQuery], object] = lambda _: None
 
     def finish(
         self, time_limit: float | None = None, stop: threading.Event | None = None
@@ -57,6 +65,7 @@ class RunningJob:
         deadline = time.monotonic() + (math.inf if time_limit is None else time_limit)
         try:
             while not self.query.awaitTermination(_POLL_SECONDS):
+                self.watch(self.query)
                 if time.monotonic() >= deadline or (stop and stop.is_set()):
                     self._let_batch_end()
                     break
@@ -64,6 +73,7 @@ class RunningJob:
             self.query.stop()
         if failure := self.query.exception():
             raise failure
+        self.watch(self.query)
         return self.read()
 
     def _let_batch_end(self) -> None:
@@ -83,12 +93,16 @@ class Deployment:
 
     A job whose checkpoint exists resumes from it. With `trigger_seconds` of None a job takes what
     is waiting and then ends. `show` prints every published list to the console.
+
+    An output belongs to the checkpoint that first wrote it, because another would count or number
+    the same records again. Only a job that `replaces_output` as a whole may take one over.
     """
 
     output_dir: str
     checkpoint_dir: str
     trigger_seconds: float | None = TRIGGER_SECONDS
     show: bool = False
+    replaces_output: bool = False
 
     @classmethod
     def one_off(cls, spark: SparkSession) -> "Deployment":
@@ -112,26 +126,39 @@ class Deployment:
         """
         writer = rows.writeStream.outputMode("update").foreachBatch(store)
         with _idle_batches(rows.sparkSession, close_when_idle):
-            return self._start(name, writer, read)
+            return self._start(rows.sparkSession, name, writer, read)
 
     def on_final_rows(self, name: str, rows: DataFrame, store: Store, read: Read) -> RunningJob:
         """Pass to `store` each row once it can no longer change; a window's, when it closes."""
         writer = rows.writeStream.outputMode("append").foreachBatch(store)
         with _idle_batches(rows.sparkSession, wanted=True):
-            return self._start(name, writer, read)
+            return self._start(rows.sparkSession, name, writer, read)
 
-    def append_parquet(self, name: str, rows: DataFrame, *partition_by: str) -> RunningJob:
+    def append_parquet(self, name: str, rows: DataFrame) -> RunningJob:
         """Append rows exactly once through Spark's file sink, which keeps its own commit log.
 
         Not for rows that wait for the watermark: the sink does not evaluate a batch that it is
         given again after a failure, so that batch would not move the watermark.
         """
         spark, path = rows.sparkSession, self.output(name)
-        writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+        writer = rows.writeStream.format("parquet").option("path", path)
+        reader = spark.read.schema(rows.schema)
         with _idle_batches(spark, wanted=True):
-            return self._start(name, writer, lambda: spark.read.schema(rows.schema).parquet(path))
-
-    def _start(self, name: str, writer: DataStreamWriter, read: Read) -> RunningJob:
+            return self._start(spark, name, writer, lambda: reader.parquet(path))
+
+    def _claim_output(self, spark: SparkSession, name: str) -> None:
+        own = files.read_or_create(spark, f"{self.checkpoint(name)}/writer_id", uuid.uuid4().hex)
+        if files.read_or_create(spark, f"{self.output(name)}/_writer_id", own) != own:
+            raise ValueError(
+                f"{self.output(name)} was written from another checkpoint;"
+                " resume from that one, or choose a new output folder"
+            )
+
+    def _start(
+        self, spark: SparkSession, name: str, writer: DataStreamWriter, read: Read
+    ) -> RunningJob:
+        if not self.replaces_output:
+            self._claim_output(spark, name)
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:

@@ -14,7 +14,7 @@ from shopheat.sinks.hot_list import HotList
 from shopheat.sources.results import HOT_KEYWORDS, HOT_PRODUCTS, ResultLayout
 from shopheat.sources.topics import stream_table
 from shopheat.streaming.deployment import Deployment, RunningJob
-from shopheat.streaming.windows import HOT_WINDOWING, Windowing
+from shopheat.streaming.windows import HOT_WINDOWING, Windowing, after_watermark
 
 
 def _counts(
@@ -22,7 +22,7 @@ def _counts(
 ) -> DataFrame:
     events = windowing.events(records, [*layout.keys, *(["event_type"] if event_types else [])])
     if event_types:
-        events = events.where(F.col("event_type").isin(*event_types))
+        events = events.where(after_watermark(F.col("event_type").isin(*event_types)).isNotNull())
     return windowing.aggregate(events, layout.keys, F.count("*").alias(layout.count))
 
 
@@ -47,7 +47,8 @@ def _start_newest_window(
     window_end = F.timestamp_seconds(F.unix_seconds("window_start") + windows.length_seconds)
     counts = panes.withColumn("window_end", window_end)
     hot_list = _hot_list(records.sparkSession, layout.per_window(), deployment, size)
-    return deployment.on_changed_rows(layout.name, counts, hot_list.update, hot_list.read)
+    replacing = replace(deployment, replaces_output=True)
+    return replacing.on_changed_rows(layout.name, counts, hot_list.update, hot_list.read)
 
 
 def start_hot_products(
@@ -81,7 +82,8 @@ def start_closed_window_products(
     layout = HOT_PRODUCTS.per_window("closed_window_products")
     counts = _counts(records, layout, windowing)
     hot_list = _hot_list(records.sparkSession, layout, deployment, size)
-    return deployment.on_final_rows(layout.name, counts, hot_list.update, hot_list.read)
+    replacing = replace(deployment, replaces_output=True)
+    return replacing.on_final_rows(layout.name, counts, hot_list.update, hot_list.read)
 
 
 def start_any_window_products(
@@ -92,13 +94,16 @@ def start_any_window_products(
 ) -> RunningJob:
     """Publish `any_window_products`: the highest counts of all windows since this start.
 
-    This is the end-to-end trial of an installation, so every start takes a fresh checkpoint.
+    This is the end-to-end trial of an installation, so every start takes a fresh checkpoint and
+    begins with an empty list.
     """
     layout = HOT_PRODUCTS.per_window("any_window_products")
-    trial = replace(deployment, checkpoint_dir=deployment.checkpoint(f"trial-{uuid.uuid4().hex}"))
+    fresh = deployment.checkpoint(f"trial-{uuid.uuid4().hex}")
+    trial = replace(deployment, checkpoint_dir=fresh, replaces_output=True)
     counts = _counts(records, layout, windowing)
     hot_list = _hot_list(records.sparkSession, layout, trial, size)
     hot_list = replace(hot_list, newest_window_only=False)
+    hot_list.clear()
     return trial.on_changed_rows(layout.name, counts, hot_list.update, hot_list.read)
 
 

@@ -1,28 +1,34 @@
 """End-to-end latency and throughput of a topic, as a JSON log with one line per batch."""
 
+import itertools
+import json
+import math
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopheat.functions.columns import floor_div
 from shopheat.functions.json_text import decode_json
-from shopheat.functions.times import MINUTE, millis_between, slot_of, slot_start, utc_date
+from shopheat.functions.times import millis_between, slot_of, slot_start
 from shopheat.jobs import job
-from shopheat.operators.ordered import running_count, with_running
+from shopheat.operators.counting import count_by
 from shopheat.operators.percentiles import approx_percentiles
 from shopheat.schemas import METRICS_FIELDS, TRIGGER_SECONDS
 from shopheat.sinks.batch_log import BatchLog
-from shopheat.sinks.keyed_table import KeyedTable
+from shopheat.sinks.change_table import ChangeTable
+from shopheat.sinks.tables import replace_partitions
 from shopheat.sources.events import with_producer_time
+from shopheat.sources.tables import read_partitions
 from shopheat.sources.topics import stream_table
+from shopheat.storage import files
 from shopheat.streaming.deployment import Deployment, RunningJob
-from shopheat.streaming.windows import Windowing
-
-# How far the reading of one topic partition may lag behind the others.
-_ARRIVAL_LAG_SECONDS = 10 * MINUTE
 
+_LIVE_LOG = "perf_metrics"
+_INTERVALS_PER_PAGE = 90
 _LATENCIES = ("avg_latency_ms", "p95_latency_ms", "p99_latency_ms")
 _LINE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in METRICS_FIELDS.items())
 
@@ -34,70 +40,107 @@ def with_latency(records: DataFrame, processed: Column) -> DataFrame:
     return events.withColumn("latency_ms", F.when(latency > 0, latency.cast("double")))
 
 
-def latency_aggregates() -> list[Column]:
-    """`record_count` counts all records; the latencies cover those that have one."""
-    percentiles = approx_percentiles("latency_ms", [95, 99])
-    return [
-        F.count("*").alias("record_count"),
-        F.round(F.avg("latency_ms"), 2).alias("avg_latency_ms"),
-        percentiles[0].alias("p95_latency_ms"),
-        percentiles[1].alias("p99_latency_ms"),
-    ]
-
-
 def _throughput(seconds: float) -> Column:
     return F.bround(F.col("record_count") / seconds).cast("bigint")
 
 
-def _interval_metrics(records: DataFrame) -> DataFrame:
-    interval = slot_of("broker_time", TRIGGER_SECONDS)
-    arrivals = records.withWatermark("broker_time", f"{_ARRIVAL_LAG_SECONDS} seconds")
-    latencies = with_latency(arrivals, slot_start(interval + 1, TRIGGER_SECONDS))
-    intervals = Windowing().tumbling(TRIGGER_SECONDS)
-    return intervals.aggregate(latencies, [], *latency_aggregates(), time="broker_time").select(
-        slot_of("window_start", TRIGGER_SECONDS).alias("batch_id"),
-        "record_count",
-        *_LATENCIES,
-        _throughput(TRIGGER_SECONDS).alias("throughput"),
-        F.col("window_end").cast("double").alias("timestamp"),
-        utc_date("window_start").alias("day"),
+def _remembered(spark: SparkSession, path: str, default: object):
+    return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else default
+
+
+def _interval_lines(histograms: DataFrame, interval_seconds: int) -> DataFrame:
+    """The exact metrics of whole pages of intervals, with `batch_num` counted within the page."""
+    latency = F.col("latency_ms")
+    measured = F.when(latency.isNotNull(), F.col("records"))
+    interval = Window.partitionBy("page", "batch_id")
+    percent = 100 * F.sum(measured).over(interval.orderBy(latency)) / F.sum(measured).over(interval)
+    return (
+        histograms.repartition("page")
+        .withColumn("percent", percent)
+        .groupBy("page", "batch_id")
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.round(F.sum(latency * measured) / F.sum(measured), 2).alias("avg_latency_ms"),
+            F.min(F.when(F.col("percent") >= 95, latency)).alias("p95_latency_ms"),
+            F.min(F.when(F.col("percent") >= 99, latency)).alias("p99_latency_ms"),
+        )
+        .select(
+            "*",
+            F.row_number().over(Window.partitionBy("page").orderBy("batch_id")).alias("batch_num"),
+            _throughput(interval_seconds).alias("throughput"),
+            ((F.col("batch_id") + 1) * float(interval_seconds)).alias("timestamp"),
+        )
     )
 
 
-def _log_lines(intervals: DataFrame) -> DataFrame:
-    """Intervals without a latency get no line, but they do take a `batch_num`."""
-    numbered = with_running(
-        intervals, {"batch_num": running_count()}, order=["batch_id"], slice_by=F.unix_date("day")
-    )
-    return numbered.where(F.col("avg_latency_ms").isNotNull()).select(*METRICS_FIELDS, "day")
+def _intervals_before(sizes: dict[int, int]) -> dict[int, int]:
+    pages = sorted(sizes)
+    return dict(zip(pages, itertools.accumulate(map(sizes.get, pages), initial=0), strict=False))
 
 
-def start_recorded_latency(records: DataFrame, deployment: Deployment) -> RunningJob:
+def start_recorded_latency(
+    records: DataFrame, deployment: Deployment, interval_seconds: int = TRIGGER_SECONDS
+) -> RunningJob:
     """Keep the log `latency_metrics` by the broker's clock, so a replay gives the same figures.
 
-    A batch is a trigger interval of arrival times and counts as processed at its end. Its records
-    may be spread over micro-batches, so the intervals are kept in the table `latency_intervals`,
-    from which the changed days of the log are written anew.
+    A batch is `interval_seconds` of arrival times and counts as processed at its end. Its records
+    may come in any micro-batch and any order, so each adds to a stored latency histogram. The log
+    is cut into pages of 90 intervals, and only the pages whose histograms or line numbers change
+    are written anew. For the numbering, each page's number of intervals is carried along.
     """
     spark, name = records.sparkSession, "latency_metrics"
-    metrics = _interval_metrics(records)
-    intervals = KeyedTable(
-        spark, deployment.output("latency_intervals"), metrics.schema, ["batch_id"], "day"
+    log, sizes_file = deployment.output(name), f"{deployment.checkpoint(name)}/page_sizes.json"
+    interval = slot_of("broker_time", interval_seconds)
+    latencies = with_latency(records, slot_start(interval + 1, interval_seconds)).select(
+        floor_div(interval, _INTERVALS_PER_PAGE).alias("page"),
+        interval.alias("batch_id"),
+        "latency_ms",
+    )
+    histograms = ChangeTable(
+        spark,
+        f"{deployment.checkpoint(name)}/histograms",
+        "page bigint, batch_id bigint, latency_ms double, records bigint",
+        keys=["batch_id", "latency_ms"],
+        partition_by=["page"],
+        combine=[F.sum("records").alias("records")],
     )
-    line_schema = StructType.fromDDL(f"{_LINE_SCHEMA}, day date")
-    log = KeyedTable(spark, deployment.output(name), line_schema, ["batch_id"], "day", "json")
 
-    def store(changes: DataFrame, _: int) -> None:
-        if days := intervals.upsert(changes):
-            log.upsert(_log_lines(intervals.read()).where(F.col("day") >= min(days)))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        touched = histograms.write(count_by(batch, batch.columns, "records"), batch_id)
+        if not touched:
+            return
+        old_sizes = dict(_remembered(spark, sizes_file, []))
+        counted = histograms.read(touched).groupBy("page").agg(F.size(F.collect_set("batch_id")))
+        changed = dict(counted.collect())
+        old, new = _intervals_before(old_sizes), _intervals_before(old_sizes | changed)
+        stale = {page: n for page, n in new.items() if page in changed or n != old[page]}
+
+        starts = spark.createDataFrame(pa.table({"page": [*stale], "before": [*stale.values()]}))
+        lines = _interval_lines(histograms.read(f"page={page}" for page in stale), interval_seconds)
+        numbered = lines.join(starts, "page").withColumn("batch_num", F.expr("batch_num + before"))
+        # Intervals without a latency take a number but get no line.
+        shown = numbered.dropna(subset="avg_latency_ms").select(*METRICS_FIELDS, "page")
+        replace_partitions(shown, log, ["page"], "json")
+        files.write_text(spark, sizes_file, json.dumps([*(old_sizes | changed).items()]))
 
     def read() -> DataFrame:
+        schema = StructType.fromDDL(f"{_LINE_SCHEMA}, page bigint")
         process_time = F.timestamp_seconds("timestamp").alias("process_time")
-        return log.read().select(
+        return read_partitions(spark, log, "json", schema, "page").select(
             "batch_id", "batch_num", process_time, "record_count", *_LATENCIES, "throughput"
         )
 
-    return deployment.on_changed_rows(name, metrics, store, read)
+    return deployment.on_final_rows(name, latencies, store, read)
+
+
+def attach_time(spark: SparkSession, deployment: Deployment) -> int:
+    """The epoch second in which the live probe first started from this checkpoint.
+
+    Only what is older than that is a backlog to leave out. What is sent while the probe is down
+    is measured when it resumes.
+    """
+    path = f"{deployment.checkpoint(_LIVE_LOG)}/attached_at"
+    return int(files.read_or_create(spark, path, str(math.floor(time.time()))))
 
 
 @dataclass
@@ -105,41 +148,50 @@ class _WallClockProbe:
     """Measures each micro-batch in one pass. Throughput is over the time since the one before."""
 
     log: BatchLog
-    show: bool
+    deployment: Deployment
+    attached_at: float
     batch_num: int = 0
-    last_batch_at: float = field(default_factory=time.monotonic)
+
+    def _seconds_covered(self, batch_id: int) -> float:
+        """The clock is kept beside the checkpoint, so it runs on while the probe is down."""
+        spark, path = self.log.spark, f"{self.deployment.checkpoint(_LIVE_LOG)}/last_batch.json"
+        last_id, start, end = _remembered(spark, path, [None, None, self.attached_at])
+        if batch_id != last_id:
+            start, end = end, time.time()
+            files.write_text(spark, path, json.dumps([batch_id, start, end]))
+        return end - start
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
-        now = time.monotonic()
-        seconds, self.last_batch_at = now - self.last_batch_at, now
         self.batch_num += 1
-        line = (
-            with_latency(records, F.current_timestamp())
-            .agg(*latency_aggregates())
-            .where(F.col("avg_latency_ms").isNotNull())
-            .withColumns(
-                {
-                    "batch_id": F.lit(batch_id),
-                    "batch_num": F.lit(self.batch_num),
-                    "throughput": _throughput(seconds),
-                    "timestamp": F.current_timestamp().cast("double"),
-                }
-            )
+        percentiles = approx_percentiles("latency_ms", [95, 99])
+        measured = with_latency(records, F.current_timestamp()).agg(
+            F.count("*").alias("record_count"),
+            F.round(F.avg("latency_ms"), 2).alias("avg_latency_ms"),
+            percentiles[0].alias("p95_latency_ms"),
+            percentiles[1].alias("p99_latency_ms"),
+        )
+        line = measured.dropna(subset="avg_latency_ms").withColumns(
+            {
+                "batch_id": F.lit(batch_id),
+                "batch_num": F.lit(self.batch_num),
+                "throughput": _throughput(self._seconds_covered(batch_id)),
+                "timestamp": F.current_timestamp().cast("double"),
+            }
         )
         self.log.append(line.select(*METRICS_FIELDS), batch_id)
-        if self.show:
+        if self.deployment.show:
             self.log.read_batches([batch_id]).select(*METRICS_FIELDS).show()
 
 
 def start_live_latency(records: DataFrame, deployment: Deployment) -> RunningJob:
     """Append to `perf_metrics` the wall-clock latency and throughput of every micro-batch.
 
-    Start `records` at the topic's newest offsets, or the backlog's age is what gets measured.
+    Let `records` begin at `attach_time`, or the backlog's age is what gets measured.
     """
-    name = "perf_metrics"
-    schema = StructType.fromDDL(_LINE_SCHEMA)
-    log = BatchLog(records.sparkSession, deployment.output(name), schema, "json")
-    return deployment.on_final_rows(name, records, _WallClockProbe(log, deployment.show), log.read)
+    spark = records.sparkSession
+    log = BatchLog(spark, deployment.output(_LIVE_LOG), StructType.fromDDL(_LINE_SCHEMA), "json")
+    probe = _WallClockProbe(log, deployment, attach_time(spark, deployment))
+    return deployment.on_final_rows(_LIVE_LOG, records, probe, log.read)
 
 
 @job

@@ -10,7 +10,7 @@ from shopheat.functions.times import MINUTE, millis_between, slot_of
 from shopheat.jobs import job
 from shopheat.sources.topics import stream_table
 from shopheat.streaming.deployment import Deployment, RunningJob
-from shopheat.streaming.windows import HOT_WINDOWING, Windowing
+from shopheat.streaming.windows import HOT_WINDOWING, Windowing, after_watermark
 
 _SLOT_SECONDS = MINUTE
 
@@ -29,9 +29,11 @@ def start_purchase_matches(
     meets hardly any searches besides those that it does match.
     """
     within = F.lit(timedelta(seconds=within_seconds))
+    has_user, is_purchase = is_filled("user_id"), F.col("event_type") == "purchase"
     searches = (
         windowing.events(search_records, ["user_id", "keyword"])
-        .where(is_filled("user_id"))
+        .withColumn("user_id", after_watermark(has_user, "user_id"))
+        .where(F.col("user_id").isNotNull())
         .select(
             F.col("partition_no").alias("search_partition"),
             F.col("record_offset").alias("search_offset"),
@@ -46,7 +48,8 @@ def start_purchase_matches(
     )
     purchases = (
         windowing.events(browse_records, ["user_id", "product_id", "event_type"])
-        .where(is_filled("user_id") & (F.col("event_type") == "purchase"))
+        .withColumn("user_id", after_watermark(has_user & is_purchase, "user_id"))
+        .where(F.col("user_id").isNotNull())
         .select(
             F.col("partition_no").alias("browse_partition"),
             F.col("record_offset").alias("browse_offset"),

@@ -4,52 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopheat.functions.json_text import encode_json
-from shopheat.functions.times import MINUTE
 from shopheat.jobs import job
 from shopheat.schemas import BROWSE_FIELDS
-from shopheat.sinks.batch_log import BatchLog, ChangeLog
+from shopheat.sinks.change_table import ChangeTable
 from shopheat.sources.events import topic_events
 from shopheat.sources.topics import stream_table
-from shopheat.streaming.deployment import Deployment, RunningJob
+from shopheat.streaming.deployment import Deployment, RunningJob, cached
+from shopheat.streaming.windows import PERIOD, added_up, with_period
 
-# The copies of one event are first thinned out in this many groups, so a retry storm is spread.
-_LANES = 256
 
+def product_totals_table(spark: SparkSession, output_dir: str) -> ChangeTable:
+    columns = "product_id string, view_count bigint, last_event_time timestamp"
+    path = f"{output_dir}/product_totals"
+    return ChangeTable(spark, path, columns, ["product_id"], combine=added_up())
 
-def first_deliveries(records: DataFrame, retry_seconds: int) -> DataFrame:
-    """Each browse event once, provided that its copies arrive within `retry_seconds`.
 
-    Events are remembered by a SHA-256 of their fields, and forgotten by arrival time rather than
-    event time, so that an event which was sent late is still counted.
+def start_product_totals(records: DataFrame, deployment: Deployment) -> RunningJob:
+    """Keep `product_totals`: each product's distinct events so far, and the newest of them.
+
+    Every event is remembered for good by a SHA-256 of its fields, so neither the order nor the
+    delay of deliveries matters. All copies of an event have the same event time. The fingerprints
+    are therefore stored by quarter hour, and a batch is checked against only those it touches.
     """
-    events = topic_events(records, BROWSE_FIELDS).select(
-        "product_id",
-        "event_time",
-        "broker_time",
-        F.unhex(F.sha2(encode_json(BROWSE_FIELDS), 256)).alias("fingerprint"),
-        F.pmod(F.hash("partition_no", "record_offset", "broker_time"), F.lit(_LANES)).alias("lane"),
-    )
-    return (
-        events.withWatermark("broker_time", f"{retry_seconds} seconds")
-        .dropDuplicatesWithinWatermark(["fingerprint", "lane"])
-        .dropDuplicatesWithinWatermark(["fingerprint"])
-        .select("product_id", "event_time")
+    spark, name = records.sparkSession, "product_totals"
+    fingerprint = F.unhex(F.sha2(encode_json(BROWSE_FIELDS), 256)).alias("fingerprint")
+    events = topic_events(records, BROWSE_FIELDS).select("product_id", "event_time", fingerprint)
+    totals = product_totals_table(spark, deployment.output_dir)
+    seen = ChangeTable(
+        spark,
+        f"{deployment.checkpoint(name)}/fingerprints",
+        f"fingerprint binary, {PERIOD} bigint",
+        partition_by=[PERIOD],
     )
 
-
-def start_product_totals(
-    records: DataFrame, deployment: Deployment, retry_seconds: int = 10 * MINUTE
-) -> RunningJob:
-    """Keep `product_totals`: each product's distinct events so far, and the newest of them."""
-    name = "product_totals"
-    totals = (
-        first_deliveries(records, retry_seconds)
-        .groupBy("product_id")
-        .agg(F.count("*").alias("view_count"), F.max("event_time").alias("last_event_time"))
-    )
-    log = BatchLog(records.sparkSession, deployment.output(name), totals.schema)
-    table = ChangeLog(log, ["product_id"])
-    return deployment.on_changed_rows(name, totals, table.upsert, table.read)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(with_period(batch.distinct(), "event_time")) as delivered:
+            periods = [row[0] for row in delivered.select(seen.partition()).distinct().collect()]
+            # The batch is the smaller side, so this first join spares the stored side a shuffle.
+            repeated = seen.read(periods, before=batch_id).join(delivered, "fingerprint", "semi")
+            with cached(delivered.join(repeated, "fingerprint", "anti")) as new:
+                seen.write(new, batch_id)
+                counts = new.groupBy("product_id").agg(
+                    F.count("*").alias("view_count"), F.max("event_time").alias("last_event_time")
+                )
+                totals.write(counts, batch_id)
+
+    return deployment.on_final_rows(name, events, store, totals.read)
 
 
 @job

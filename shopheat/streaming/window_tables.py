@@ -1,40 +1,109 @@
-"""Queryable tables of window counts, kept current by upserting what each micro-batch changes."""
+"""Queryable tables of window counts, kept current by appending what each micro-batch changes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopheat.functions.times import MINUTE
 from shopheat.jobs import job
 from shopheat.operators.sketches import user_sketch
-from shopheat.schemas import PRODUCT_KEYS
+from shopheat.schemas import PRODUCT_KEYS, text_schema
+from shopheat.sinks.change_table import ChangeTable
 from shopheat.sources.events import topic_events
-from shopheat.sources.replay import deliveries
+from shopheat.sources.replay import deliveries, split_by_arrival
 from shopheat.sources.tables import read_table
 from shopheat.sources.topics import stream_table
-from shopheat.streaming.deployment import Deployment, RunningJob, batch_version
-from shopheat.streaming.windows import HOT_WINDOWING, PERIOD, Windowing, window_table, with_period
+from shopheat.streaming.deployment import Deployment, RunningJob
+from shopheat.streaming.windows import HOT_WINDOWING, PERIOD, Windowing, added_up, with_period
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+@dataclass(frozen=True)
+class WindowTable:
+    """A table with one row per window and text `keys`, and what a reader derives from its rows."""
+
+    name: str
+    keys: Sequence[str]
+    values: str
+    derive: Callable[[DataFrame], DataFrame] = _unchanged
+    combine: Callable[[], list[Column]] = list
+    file_format: str = "parquet"
+
+    def open(self, spark: SparkSession, output_dir: str) -> ChangeTable:
+        window = f"{PERIOD} bigint, window_start timestamp, window_end timestamp"
+        return ChangeTable(
+            spark,
+            f"{output_dir}/{self.name}",
+            f"{window}, {text_schema(self.keys)}, {self.values}",
+            keys=["window_start", "window_end", *self.keys],
+            partition_by=[PERIOD],
+            combine=self.combine(),
+            file_format=self.file_format,
+        )
 
-_MINUTE_COUNTS = ("event_count", "cart_count", "purchase_count")
+    def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The table's current content, whether or not its stream is running."""
+        return self.derive(self.open(spark, output_dir).read().drop(PERIOD))
+
+    def follow(
+        self,
+        counts: DataFrame,
+        deployment: Deployment,
+        enrich: Callable[[DataFrame], DataFrame] = _unchanged,
+        close_when_idle: bool = False,
+    ) -> RunningJob:
+        """Keep the table equal to a windowed aggregate, open windows included."""
+        spark, output_dir = counts.sparkSession, deployment.output_dir
+        table = self.open(spark, output_dir)
+        return deployment.on_changed_rows(
+            self.name,
+            with_period(counts),
+            store=lambda changes, batch_id: table.write(enrich(changes), batch_id),
+            read=lambda: self.read(spark, output_dir),
+            close_when_idle=close_when_idle,
+        )
 
 
-def _start_upserts(
-    name: str,
-    rows: DataFrame,
-    keys: Sequence[str],
-    deployment: Deployment,
-    close_when_idle: bool = False,
-) -> RunningJob:
-    """Keep a Parquet table equal to a windowed aggregate, open windows included."""
-    table = window_table(rows, keys, deployment.output(name))
-    return deployment.on_changed_rows(
-        name,
-        with_period(rows),
-        store=lambda changes, _: table.upsert(changes),
-        read=lambda: table.read().drop(PERIOD),
-        close_when_idle=close_when_idle,
-    )
+def _with_platform_shares(counts: DataFrame) -> DataFrame:
+    searches = F.sum("search_count").over(Window.partitionBy("window_start", "keyword"))
+    return counts.withColumn("platform_share", F.col("search_count") / searches)
+
+
+def _by_category(products: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("event_count", "cart_count", "purchase_count"))
+    minute = F.col("window_start").alias("minute_start")
+    return products.groupBy(minute, "in_catalog", "category").agg(*totals)
+
+
+PRODUCT_WINDOWS = WindowTable("product_windows", PRODUCT_KEYS, "view_count bigint")
+COMPLETE_PRODUCT_WINDOWS = WindowTable(
+    "complete_product_windows",
+    ["product_id"],
+    "view_count bigint, last_event_time timestamp",
+    combine=added_up,
+)
+WINDOW_VISITORS = WindowTable(
+    "window_visitors", ["category"], "event_count bigint, approx_users bigint"
+)
+KEYWORD_PLATFORMS = WindowTable(
+    "keyword_platforms",
+    ["keyword", "platform"],
+    "search_count bigint",
+    _with_platform_shares,
+    file_format="json",
+)
+CATEGORY_MINUTES = WindowTable(
+    "category_minutes",
+    ["product_id"],
+    "in_catalog boolean, category string, event_count bigint, cart_count bigint,"
+    " purchase_count bigint",
+    _by_category,
+)
 
 
 def start_product_windows(
@@ -43,7 +112,7 @@ def start_product_windows(
     """Keep `product_windows`: events per window and product, without those that came too late."""
     events = windowing.events(records, PRODUCT_KEYS)
     counts = windowing.aggregate(events, PRODUCT_KEYS, F.count("*").alias("view_count"))
-    return _start_upserts("product_windows", counts, PRODUCT_KEYS, deployment, close_when_idle=True)
+    return PRODUCT_WINDOWS.follow(counts, deployment, close_when_idle=True)
 
 
 def start_complete_product_windows(
@@ -52,33 +121,22 @@ def start_complete_product_windows(
     """Keep `complete_product_windows`, in which every event counts however late it is.
 
     No window ever closes, so stream state would grow without end. The stream has none: each
-    micro-batch is counted alone and added to the stored counts exactly once.
+    micro-batch is counted alone, and readers add these counts up.
     """
-    name = "complete_product_windows"
+    spark, layout, windows = records.sparkSession, COMPLETE_PRODUCT_WINDOWS, windowing.windows
     events = topic_events(records, ["product_id"]).select("product_id", "event_time")
-    windows, newest = windowing.windows, "last_event_time"
+    table = layout.open(spark, deployment.output_dir)
 
-    def increments(batch: DataFrame) -> DataFrame:
+    def store(batch: DataFrame, batch_id: int) -> None:
         panes = batch.groupBy(windows.pane().alias("pane"), "product_id").agg(
-            F.count("*").alias("view_count"), F.max("event_time").alias(newest)
+            F.count("*").alias("view_count"), F.max("event_time").alias("last_event_time")
         )
         span = windows.span("view_count")
         spread = panes.withColumn("window_no", F.explode(F.sequence(span.first, span.last)))
-        return with_period(spread.select(*windows.bounds(), "product_id", "view_count", newest))
-
-    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(added)
-            .groupBy(PERIOD, "window_start", "window_end", "product_id")
-            .agg(F.sum("view_count").alias("view_count"), F.max(newest).alias(newest))
-        )
-
-    table = window_table(increments(events), ["product_id"], deployment.output(name))
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(increments(batch), add_up, batch_version(batch, batch_id))
+        increments = spread.groupBy(*windows.bounds(), "product_id").agg(*added_up())
+        table.write(with_period(increments), batch_id)
 
-    return deployment.on_final_rows(name, events, store, lambda: table.read().drop(PERIOD))
+    return deployment.on_final_rows(layout.name, events, store, lambda: table.read().drop(PERIOD))
 
 
 def start_window_visitors(
@@ -91,31 +149,21 @@ def start_window_visitors(
         F.count("*").alias("event_count"),
         F.hll_sketch_estimate(user_sketch()).alias("approx_users"),
     )
-    return _start_upserts("window_visitors", visitors, ["category"], deployment)
+    return WINDOW_VISITORS.follow(visitors, deployment)
 
 
 def start_keyword_platforms(
     records: DataFrame, deployment: Deployment, windowing: Windowing = HOT_WINDOWING
 ) -> RunningJob:
-    """Keep the JSON folder `keyword_platforms`: each keyword's searches split over platforms."""
-    name, keys = "keyword_platforms", ["keyword", "platform"]
-    events = windowing.events(records, keys)
-    counts = with_period(windowing.aggregate(events, keys, F.count("*").alias("search_count")))
-
-    def with_shares(rows: DataFrame) -> DataFrame:
-        searches = F.sum("search_count").over(Window.partitionBy("window_start", "keyword"))
-        return rows.withColumn("platform_share", F.col("search_count") / searches)
-
-    table = window_table(with_shares(counts), keys, deployment.output(name), "json")
+    """Keep the JSON folder `keyword_platforms`: each keyword's searches split over platforms.
 
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """A new search on one platform changes the shares of the keyword's other platforms too."""
-        return with_shares(table.replace_rows(stored, changes))
-
-    def store(changes: DataFrame, _: int) -> None:
-        table.upsert(changes, merge)
-
-    return deployment.on_changed_rows(name, counts, store, lambda: table.read().drop(PERIOD))
+    One search changes the shares of all of a keyword's platforms, so the folder holds the counts
+    and the shares are worked out on reading.
+    """
+    keys = KEYWORD_PLATFORMS.keys
+    events = windowing.events(records, keys)
+    counts = windowing.aggregate(events, keys, F.count("*").alias("search_count"))
+    return KEYWORD_PLATFORMS.follow(counts, deployment)
 
 
 def start_category_minutes(
@@ -127,10 +175,9 @@ def start_category_minutes(
     """Keep `category_minutes`: events, cart additions and purchases by the catalog's category.
 
     The stream counts per product, and only changed counts are looked up in the catalog. A hot
-    product is then one row in that join, and the catalog need not fit in memory. The counts per
-    product are kept in `product_minutes` and added up from there.
+    product is then one row in that join, and the catalog need not fit in memory. The products of
+    a category are added up on reading.
     """
-    name, category = "category_minutes", ["in_catalog", "category"]
     counts = windowing.tumbling(MINUTE).aggregate(
         windowing.events(records, ["product_id", "event_type"]),
         ["product_id"],
@@ -141,30 +188,16 @@ def start_category_minutes(
     listed = catalog.select("product_id", F.lit(True).alias("in_catalog"), "category")
 
     def enrich(rows: DataFrame) -> DataFrame:
-        return with_period(rows.join(listed, "product_id", "left").fillna({"in_catalog": False}))
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = (F.sum(count).alias(count) for count in _MINUTE_COUNTS)
-        return with_period(rows.groupBy("window_start", *category).agg(*totals))
-
-    products = window_table(enrich(counts), ["product_id"], deployment.output("product_minutes"))
-    categories = window_table(add_up(enrich(counts)), category, deployment.output(name))
-
-    def store(changes: DataFrame, _: int) -> None:
-        if rewritten := products.upsert(enrich(changes)):
-            categories.upsert(add_up(products.read(rewritten)))
-
-    def read() -> DataFrame:
-        return categories.read().drop(PERIOD).withColumnRenamed("window_start", "minute_start")
+        return rows.join(listed, "product_id", "left").fillna({"in_catalog": False})
 
-    return deployment.on_changed_rows(name, counts, store, read)
+    return CATEGORY_MINUTES.follow(counts, deployment, enrich)
 
 
 @job
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts of a stream that is stopped halfway through the topic and then restarted."""
     deployment = Deployment.one_off(spark)
-    for records in deliveries(read_table(spark, data_dir, "browse_topic"), parts=2):
+    for records in deliveries(split_by_arrival(read_table(spark, data_dir, "browse_topic"), 2)):
         counts = start_product_windows(records, deployment).finish()
     return counts
 
@@ -173,7 +206,7 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of all window counts after three micro-batches have been upserted into it."""
     deployment = Deployment.one_off(spark)
-    for records in deliveries(read_table(spark, data_dir, "browse_topic"), parts=3):
+    for records in deliveries(split_by_arrival(read_table(spark, data_dir, "browse_topic"), 3)):
         counts = start_complete_product_windows(records, deployment).finish()
     return counts
 

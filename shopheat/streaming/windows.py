@@ -1,4 +1,4 @@
-"""Windowed aggregates of a stream, and tables that follow them."""
+"""Windowed aggregates of a stream, and the periods in which their tables are kept."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from shopheat.functions.times import MINUTE, slot_of
 from shopheat.operators.windows import HOT_WINDOWS, SlidingWindows
 from shopheat.schemas import WATERMARK_SECONDS
-from shopheat.sinks.keyed_table import KeyedTable
 from shopheat.sources.events import topic_events
 
 # Tables of windows are partitioned by the number of the quarter hour in which a window starts.
 PERIOD = "quarter_hour"
+PERIOD_SECONDS = 15 * MINUTE
 
 
 @dataclass(frozen=True)
@@ -28,11 +28,9 @@ class Windowing:
         delay = f"{self.delay_seconds} seconds"
         return topic_events(records, fields).withWatermark("event_time", delay)
 
-    def aggregate(
-        self, events: DataFrame, keys: Sequence[str], *aggregates: Column, time: str = "event_time"
-    ) -> DataFrame:
+    def aggregate(self, events: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregates per `window_start`, `window_end` and key, combined before the shuffle."""
-        groups = events.groupBy(self.windows.of(time), *keys).agg(*aggregates)
+        groups = events.groupBy(self.windows.of(), *keys).agg(*aggregates)
         bounds = (F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end"))
         return groups.select(*bounds, "*").drop("window")
 
@@ -44,13 +42,22 @@ class Windowing:
 HOT_WINDOWING = Windowing()
 
 
-def with_period(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PERIOD, slot_of("window_start", 15 * MINUTE))
+def with_period(rows: DataFrame, time: str = "window_start") -> DataFrame:
+    return rows.withColumn(PERIOD, slot_of(time, PERIOD_SECONDS))
 
 
-def window_table(
-    rows: DataFrame, keys: Sequence[str], path: str, file_format: str = "parquet"
-) -> KeyedTable:
-    """A table for `rows`, keyed by window and `keys`. Upserts leave other quarter hours alone."""
-    schema = with_period(rows).schema
-    return KeyedTable(rows.sparkSession, path, schema, ["window_start", *keys], PERIOD, file_format)
+def after_watermark(condition: Column, value: str = "event_time") -> Column:
+    """The column `value` where `condition` holds and else null, for filtering watermarked events.
+
+    Spark moves a filter below the watermark unless it involves the event time. The events that it
+    drops would then no longer advance the watermark, and state would pile up during a lull.
+    """
+    return F.when(condition & F.col("event_time").isNotNull(), F.col(value))
+
+
+def added_up() -> list[Column]:
+    """How the counts of several micro-batches combine."""
+    return [
+        F.sum("view_count").alias("view_count"),
+        F.max("last_event_time").alias("last_event_time"),
+    ]

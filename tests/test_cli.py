@@ -11,8 +11,9 @@ from shopheat.cli import main
 from shopheat.schemas import BROWSE_TOPIC, RECORD_SCHEMA
 from shopheat.sinks.topics import kafka_write_options
 from shopheat.sources.topics import kafka_read_options, kafka_records, kafka_servers
-from tests.compare import assert_same_table, at
-from tests.tables import frame
+from tests.compare import ask, assert_same_table, at
+from tests.live import Topic
+from tests.tables import event, frame
 
 
 @pytest.fixture
@@ -23,8 +24,6 @@ def shopheat(spark, small_dir, tmp_path, capsys):
         "OUT": f"{tmp_path}/out",
         "TOPICS": f"{tmp_path}/topics",
         "STATE": f"{tmp_path}/state",
-        "PRODUCTS": f"{small_dir}/product_catalog.parquet",
-        "KEYWORDS": f"{small_dir}/keyword_catalog.parquet",
     }
 
     def run(line):
@@ -35,8 +34,9 @@ def shopheat(spark, small_dir, tmp_path, capsys):
     return run
 
 
-TRAFFIC = "--products PRODUCTS --keywords KEYWORDS --topics TOPICS --output OUT"
+PUBLISH = "publish --data DATA --topics TOPICS --output OUT"
 STREAM = "--output OUT --checkpoint STATE --once"
+DAYS = "--window 172800 --slide 86400"
 
 
 def lines_in(folder):
@@ -44,46 +44,62 @@ def lines_in(folder):
     return [json.loads(line) for text in texts for line in text.splitlines()]
 
 
-def test_generated_traffic_feeds_the_streams_and_the_batch_analysis(shopheat, tmp_path):
-    shopheat(f"generate --count 2000 {TRAFFIC}")
-    assert len(lines_in(tmp_path / "topics/topic=user_browse")) == 1400
+def test_published_events_feed_the_streams_and_the_batch_analysis(shopheat, small_dir, tmp_path):
+    shopheat(PUBLISH)
+    (_, browse), (_, search) = ask(small_dir, "SELECT topic, count(*) FROM archive GROUP BY topic")
+    assert len(lines_in(tmp_path / "topics/topic=user_browse")) == browse
 
-    assert "view_count" in shopheat(f"stream hot-products --source TOPICS {STREAM} --show")
-    shopheat(f"stream hot-keywords --source TOPICS {STREAM}")
+    assert "view_count" in shopheat(f"stream hot-products --source TOPICS {STREAM} {DAYS} --show")
+    shopheat(f"stream hot-keywords --source TOPICS {STREAM} {DAYS}")
     served = shopheat("serve --results OUT")
     assert served.count("hot_products") == served.count("hot_keywords") == 10
 
     report = json.loads(shopheat("batch --input OUT/event_log --output OUT/batch"))
-    assert (report["browse_records"], report["search_records"]) == (1400, 600)
+    assert (report["browse_records"], report["search_records"]) == (browse, search)
 
     shopheat(f"stream latency-metrics --source DATA {STREAM}")
     compared = shopheat("compare --metrics OUT/latency_metrics --report OUT/batch/perf_report.json")
     assert "latency_sec" in compared and "NULL" not in compared
 
 
-def test_the_producer_sends_the_same_paced_events_to_topics_and_log(shopheat, tmp_path):
-    shopheat(f"produce --rate 50 --duration 6 --checkpoint STATE {TRAFFIC}")
-    logged = lines_in(tmp_path / "out/event_log")
-    sent = [
-        {"topic": folder.name.removeprefix("topic="), **event}
-        for folder in tmp_path.glob("topics/topic=*")
-        for event in lines_in(folder)
-    ]
-    assert logged and len(logged) % 50 == 0
-    assert all(event in sent for event in logged)
-
-
-def test_windows_list_length_and_reader_options_reach_the_stream(shopheat, tmp_path):
+def test_windows_list_length_and_reader_options_reach_the_stream(spark, shopheat, tmp_path):
+    (tmp_path / "topics").mkdir()
+    topic = Topic(spark, tmp_path / "topics", "search_topic")
     for _ in range(2):
-        shopheat(f"generate --count 100 {TRAFFIC}")
-    files = len(list(tmp_path.glob("topics/topic=user_search/part-*")))
-    settings = f"--top 3 --window 7200 --slide 3600 --option maxFilesPerTrigger={files // 2}"
+        topic.send(*(event(at("00:07:10"), keyword=keyword) for keyword in "abcde"))
+    settings = "--top 3 --window 7200 --slide 3600 --option maxFilesPerTrigger=1"
     shopheat(f"stream hot-keywords --source TOPICS {STREAM} {settings}")
-    window = {"start": "2025-01-01T00:00:00.000Z", "end": "2025-01-01T02:00:00.000Z"}
+    window = {"start": "2024-01-01T00:00:00.000Z", "end": "2024-01-01T02:00:00.000Z"}
     lines = lines_in(tmp_path / "out/hot_keywords")
     assert [(line["window"], line["batch_id"]) for line in lines] == [(window, 1)] * 3
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        f"stream product-totals --watermark 5 --source DATA {STREAM}",
+        f"stream hot-keywords --event-types view --source DATA {STREAM}",
+        f"stream archive --show --source DATA {STREAM}",
+        "run topic_partition_health --data DATA --from 2024-01-01",
+    ],
+)
+def test_an_option_that_would_do_nothing_is_an_error(shopheat, line):
+    with pytest.raises(SystemExit, match="does not take|do nothing"):
+        shopheat(line)
+
+
+def test_analyses_and_jobs_run_on_a_date_of_the_archive(spark, shopheat, small_dir, tmp_path):
+    by_date = "SELECT event_time::DATE, count(*) FROM live WHERE topic = 'user_browse' GROUP BY ALL"
+    day, views = ask(small_dir, by_date)[-1]
+    shopheat(f"stream archive --source DATA {STREAM}")
+    assert "files_after" in shopheat("compact --archive OUT/archive")
+    events = f"--events OUT/archive --from {day} --to {day}"
+    assert json.loads(shopheat(f"batch {events} --output OUT/batch"))["browse_records"] == views
+    shopheat(f"run category_view_shares --data DATA {events} --output OUT")
+    shares = spark.read.parquet(f"{tmp_path}/out/category_view_shares.parquet")
+    assert shares.groupBy().sum("total_views").first()[0] == views
+
+
 def test_a_signal_stops_a_stream_once_its_batch_is_committed(spark, shopheat, tmp_path):
     def interrupt_the_first_batch():
         while not (tmp_path / "state/hot_products/offsets/0").exists():

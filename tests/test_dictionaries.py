@@ -1,24 +1,15 @@
-"""Loading the dictionaries, and drawing samples and synthetic traffic from them."""
+"""Loading the dictionaries, and drawing samples from them."""
 
 import json
 import math
-import re
-from collections import Counter
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopheat.plans.catalog.weights import sample_products, weight_shares, weighted_product_sample
-from shopheat.plans.ingest.synthetic import scheduled_ticks, synthesize, synthetic_events
-from shopheat.schemas import BROWSE_FIELDS, BROWSE_TOPIC, SEARCH_FIELDS, SEARCH_TOPIC
 from shopheat.sources.catalogs import read_keywords, read_products
 from shopheat.sources.tables import read_table
 from tests.compare import ask, rows_of
-from tests.tables import frame
-
-PRODUCTS = [("a", "Lamp", "Home", 6), ("b", None, None, 2), ("never", "Rug", "Home", 0)]
-KEYWORDS = [("green tea", 9), ("茶", 1)]
 
 
 def test_dictionaries_load_from_several_json_array_documents(spark, tmp_path):
@@ -60,67 +51,3 @@ def test_a_seed_gives_the_same_draws_for_any_row_order(spark, small_dir):
     draws = rows_of(sample_products(catalog, 3, seed=1))
     assert rows_of(sample_products(shuffled, 3, seed=1)) == draws
     assert rows_of(sample_products(catalog, 3, seed=2)) != draws
-
-
-def generate(spark, count, keywords=KEYWORDS, **options):
-    ticks = scheduled_ticks(spark, count, rate=250)
-    products = frame(spark, PRODUCTS, "product_catalog")
-    events = synthesize(ticks, products, frame(spark, keywords, "keyword_catalog"), **options)
-    return events.orderBy("event_no").collect()
-
-
-def shares(values):
-    counts = Counter(values)
-    return {value: count / counts.total() for value, count in counts.items()}
-
-
-def seconds_late(event):
-    sent, happened = map(datetime.fromisoformat, (event.producer_timestamp, event.event_timestamp))
-    return (sent - happened).total_seconds()
-
-
-def test_synthetic_traffic_has_the_intended_shape(spark):
-    events = generate(spark, 30_000)
-    browse = [event for event in events if event.topic == BROWSE_TOPIC]
-    search = [event for event in events if event.topic == SEARCH_TOPIC]
-    assert [event.topic for event in events] == ([BROWSE_TOPIC] * 7 + [SEARCH_TOPIC] * 3) * 3000
-    assert events[251].producer_timestamp == "2025-01-01T00:00:01.004"
-    assert all(re.fullmatch(r"u_[1-9]\d{4}", event.user_id) for event in events)
-    for values, intended in [
-        ((event[3:6] for event in browse), {PRODUCTS[0][:3]: 0.75, PRODUCTS[1][:3]: 0.25}),
-        ((event.keyword for event in search), {"green tea": 0.9, "茶": 0.1}),
-        ((event.platform for event in search), dict.fromkeys(["mobile", "pc", "tablet"], 1 / 3)),
-        ((seconds_late(event) > 0 for event in events), {True: 0.1, False: 0.9}),
-        (
-            (event.event_type for event in browse),
-            {"view": 0.5, "click": 0.3, "add_cart": 0.15, "purchase": 0.05},
-        ),
-    ]:
-        assert shares(values) == pytest.approx(intended, abs=0.02)
-    assert set(map(seconds_late, events)) == {0, *range(10, 61)}
-    for kind, own_fields in [(browse, BROWSE_FIELDS), (search, SEARCH_FIELDS)]:
-        foreign_fields = {*BROWSE_FIELDS, *SEARCH_FIELDS} - {*own_fields}
-        assert all(event[name] is None for event in kind for name in foreign_fields)
-
-
-def test_synthetic_traffic_follows_its_seed_and_late_ratio(spark):
-    punctual = generate(spark, 200, late_ratio=0)
-    assert not any(map(seconds_late, punctual))
-    assert generate(spark, 200, late_ratio=0) == punctual
-    assert generate(spark, 200, late_ratio=0, seed=1) != punctual
-
-
-def test_synthetic_traffic_needs_something_to_draw(spark):
-    with pytest.raises(ValueError, match="positive weight"):
-        generate(spark, 10, keywords=[("tea", 0)])
-
-
-def test_synthetic_events_use_only_weighted_entries(spark, awkward_dir):
-    events = synthetic_events(spark, awkward_dir)
-    assert ask(
-        awkward_dir,
-        """SELECT count(*) FROM events
-           WHERE product_id IN (SELECT product_id FROM product_catalog WHERE weight > 0)
-              OR keyword IN (SELECT keyword FROM keyword_catalog WHERE weight > 0)""",
-        events=events,
-    ) == ask(awkward_dir, "SELECT 10 * count(*) FROM product_catalog")

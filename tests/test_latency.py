@@ -1,13 +1,17 @@
 import os
 import time
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import pytest
 
+from shopheat.cli import main
 from shopheat.plans.performance.delays import approx_send_delay_percentiles
 from shopheat.plans.performance.runs import metrics_summary
 from shopheat.schemas import BROWSE_TOPIC
+from shopheat.sources.replay import deliveries, split_by_arrival
 from shopheat.sources.run_logs import read_metrics_log
+from shopheat.sources.tables import read_table
 from shopheat.sources.topics import stream_topic
 from shopheat.streaming.deployment import Deployment
 from shopheat.streaming.latency import (
@@ -77,6 +81,26 @@ def test_an_interval_split_over_micro_batches_keeps_one_line(spark, tmp_path):
     assert rows_of(summary) == [(1, 1, 6000.0, 9000.0, 9000.0, 0.0)]
 
 
+def test_metrics_are_the_same_for_a_topic_read_backwards(spark, small_dir):
+    deployment = Deployment.one_off(spark)
+    parts = split_by_arrival(read_table(spark, small_dir, "browse_topic"), 4)
+    for records in deliveries(parts[::-1]):
+        metrics = start_recorded_latency(records, deployment).finish()
+    assert rows_of(metrics) == rows_of(stream_latency_metrics(spark, small_dir))
+
+
+def test_a_new_interval_of_a_chosen_length_leaves_earlier_pages_alone(spark, tmp_path):
+    topic = Topic(spark, tmp_path)
+    stream = Restarted(partial(start_recorded_latency, interval_seconds=2), tmp_path, topic)
+    topic.send(*[event(at("12:00:00"))] * 8, arrival=at("12:00:01"))
+    stream.run()
+    first_page = set((tmp_path / "output").rglob("part-*"))
+    topic.send(event(at("13:00:00")), arrival=at("13:00:03"))
+    metrics = stream.run().select("batch_num", "avg_latency_ms", "throughput")
+    assert rows_of(metrics) == [(1, 2000.0, 4), (2, 4000.0, 0)]
+    assert first_page < set((tmp_path / "output").rglob("part-*"))
+
+
 def sent_seconds_ago(seconds):
     return event(datetime.now(UTC).replace(tzinfo=None) - timedelta(seconds=seconds))
 
@@ -86,7 +110,7 @@ def test_the_live_probe_skips_the_backlog_and_measures_by_the_wall_clock(spark,
     topic.send(sent_seconds_ago(9000))
     attached = time.time()
     os.utime(topic.path / "0.parquet", (attached - 60, attached - 60))
-    records = stream_topic(spark, str(topic.path), BROWSE_TOPIC, written_after=attached - 5)
+    records = stream_topic(spark, str(topic.path), BROWSE_TOPIC, written_since=attached - 5)
     probe = start_live_latency(records, Deployment(f"{tmp_path}/out", f"{tmp_path}/state", 0.1))
     try:
         for batch in ([sent_seconds_ago(100), sent_seconds_ago(-9000), None], [None]):
@@ -110,3 +134,15 @@ def test_records_that_expire_before_they_are_read_do_not_stop_the_probe(spark, t
     for lost in [topic.path / "0.parquet", *tmp_path.glob("checkpoints/*/commits/*")]:
         lost.unlink()
     assert rows_of(stream.run().select("batch_id", "record_count")) == [(0, 2)]
+
+
+def test_a_resumed_probe_measures_what_was_sent_while_it_was_down(spark, tmp_path):
+    topic = Topic(spark, tmp_path)
+    locations = f"--source {topic.path} --output {tmp_path}/out --checkpoint {tmp_path}/state"
+    for count in (0, 1, 500):
+        topic.send(*[sent_seconds_ago(1)] * count)
+        time.sleep(1.1)
+        main(f"stream perf-metrics {locations} --once".split(), spark)
+    first, second = spark.read.json(f"{tmp_path}/out/perf_metrics").orderBy("batch_id").collect()
+    assert (first.record_count, second.record_count) == (1, 500)
+    assert second.throughput == pytest.approx(500 / (second.timestamp - first.timestamp), rel=0.3)

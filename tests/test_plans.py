@@ -1,16 +1,22 @@
 """What the operators count on Spark's optimizer for, checked in the physical plans."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopheat.functions.times import DateRange
 from shopheat.operators.ranking import best_first, top_n, top_n_per_group
+from shopheat.plans.ingest.decoding import event_log_to_columnar
 from shopheat.plans.ingest.delivery import dual_write_audit
+from shopheat.plans.models import personal_lists
 from shopheat.plans.products.rankings import hot_products_by_event_type
 from shopheat.plans.products.windowed import top_products_per_window
-from shopheat.sources.events import topic_events
+from shopheat.sources.events import events_on, topic_events, user_product_events
+from shopheat.sources.stored_events import read_stored_events
 from shopheat.sources.tables import read_table
+from tests.compare import rows_of
 
 
 @pytest.fixture
@@ -48,3 +54,29 @@ def test_events_are_not_copied_into_each_of_their_windows(spark, small_dir, plan
 def test_the_delivery_audit_is_one_aggregation(spark, small_dir, plan_of):
     plan = plan_of(dual_write_audit(spark, small_dir))
     assert plan.count("hashpartitioning(") == 1 and "Join" not in plan
+
+
+def test_a_date_range_reaches_the_scan_and_no_json_is_parsed(spark, small_dir, tmp_path, plan_of):
+    dates = DateRange(date(2025, 3, 6))
+    event_log_to_columnar(spark, small_dir, str(tmp_path))
+    plan = plan_of(read_stored_events(spark, f"{tmp_path}/events", dates))
+    assert re.search(r"PartitionFilters: .*event_date.* >= 2025-03-06", plan)
+    assert "from_json" not in plan
+    plan = plan_of(events_on(read_table(spark, small_dir, "browse_events"), dates))
+    assert "GreaterThanOrEqual(event_timestamp,2025-03-06T" in plan
+
+
+def test_personal_lists_shuffle_only_the_ranks_below_a_broadcast_head(
+    spark, awkward_dir, plan_of, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    events = user_product_events(read_table(session, awkward_dir, "browse_events"))
+    visits = events.groupBy("user_id", "product_id").agg(F.min("event_time").alias("event_time"))
+    lists = personal_lists.recommend(visits, personal_lists.CANDIDATES[:1])
+    on_rank = r"(\w+Join).*\nLeft keys \[1\]: \[rank#.*\n.*\nJoin type: (\w+)"
+    joins = re.findall(on_rank, plan_of(lists))
+    assert {("BroadcastHashJoin", "Inner"), ("BroadcastHashJoin", "LeftAnti")} <= set(joins)
+    monkeypatch.setattr(personal_lists, "_HEAD_SIZE", 3)
+    with_short_head = personal_lists.recommend(visits, personal_lists.CANDIDATES[:1])
+    assert rows_of(with_short_head) == rows_of(lists)

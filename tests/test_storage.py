@@ -1,17 +1,18 @@
 """Scratch tables, and the sinks' behaviour when a writer fails or repeats itself."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopheat.operators.counting import sum_by
-from shopheat.plans.ingest.synthetic import synthetic_events
+from shopheat.plans.catalog.weights import weighted_product_sample
 from shopheat.plans.keywords.variants import keyword_groups
 from shopheat.plans.products.rankings import product_popularity_ranking
-from shopheat.sinks.batch_log import BatchLog, ChangeLog
-from shopheat.sinks.keyed_table import KeyedTable, Version
+from shopheat.sinks.batch_log import BatchLog
+from shopheat.sinks.change_table import ChangeTable
 from shopheat.storage import files
 from shopheat.storage.scratch import materialize, shared_root
 from tests.compare import rows_of
@@ -26,7 +27,9 @@ def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
-@pytest.mark.parametrize("job", [product_popularity_ranking, keyword_groups, synthetic_events])
+@pytest.mark.parametrize(
+    "job", [product_popularity_ranking, keyword_groups, weighted_product_sample]
+)
 def test_results_survive_the_loss_of_all_that_executors_hold(spark, awkward_dir, job):
     result = job(spark, awkward_dir)
     before = rows_of(result)
@@ -53,43 +56,46 @@ def test_writing_text_replaces_the_file_and_leaves_no_draft(spark, tmp_path):
 
 @pytest.fixture(params=["parquet", "json"])
 def table(spark, tmp_path, request):
-    table = KeyedTable(
-        spark, f"{tmp_path}/table", StructType.fromDDL(SCHEMA), ["day", "key"], "day", request.param
-    )
-    table.upsert(frame(spark, [(1, "a", 1), (2, "a", 1), (2, None, 1)], SCHEMA))
+    path = f"{tmp_path}/a table, kept"
+    table = ChangeTable(spark, path, SCHEMA, ["key"], ["day"], file_format=request.param)
+    table.write(frame(spark, [(1, "a", 1), (2, "a", 1), (2, None, 1)], SCHEMA), 0)
     return table
 
 
-def add_up(stored, changes):
-    return sum_by(stored.unionByName(changes), ["day", "key"], "n")
+def adding_up(table):
+    return replace(table, combine=[F.sum("n").alias("n")])
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
-    first_day = set(Path(table.path, "day=1").iterdir())
-    for changes in ([(2, None, 5), (3, "b", 7)], [(2, None, 5), (3, "b", 7)], []):
-        table.upsert(frame(spark, changes, SCHEMA))
+def test_an_upsert_writes_only_the_rows_it_changes(spark, table):
+    first_files = set(Path(table.path).rglob("part-*"))
+    for version, changes in [*[(1, [(2, None, 5), (3, "b", 7)])] * 2, (2, [])]:
+        touched = table.write(frame(spark, changes, SCHEMA), version)
+        assert touched == [f"day={day}" for day, *_ in changes]
         assert rows_of(table.read()) == [(1, "a", 1), (2, "a", 1), (2, None, 5), (3, "b", 7)]
-    assert set(Path(table.path, "day=1").iterdir()) == first_day
+    assert first_files < set(Path(table.path).rglob("part-*"))
+    assert spark.read.load(table.path, table.file_format).count() == 3 + 2
+    assert rows_of(table.read(["day=2"], before=1)) == [(2, "a", 1), (2, None, 1)]
 
 
-def test_each_version_of_each_source_is_applied_once(spark, table):
-    for version in [*[Version("loads", 0), Version("loads", 1)] * 2, Version("repairs", 0)]:
-        table.upsert(frame(spark, [(1, "a", 10)], SCHEMA), add_up, version)
-    assert rows_of(table.read())[0] == (1, "a", 31)
-    assert list(map(table.last_applied, ["loads", "repairs", "unknown"])) == [1, 0, None]
+def test_each_version_is_applied_once(spark, table):
+    for version in (1, 2, 1, 2, 3):
+        table.write(frame(spark, [(1, "a", 10)], SCHEMA), version)
+    assert rows_of(adding_up(table).read())[0] == (1, "a", 31)
+    assert table.next_version() == 4
 
 
-def test_an_upsert_that_died_while_replacing_a_partition_is_finished(spark, table, monkeypatch):
-    def die_after_emptying_the_partition(self, rows):
-        rows.drop("day").limit(0).write.save(f"{self.path}/day=2", self.file_format, "overwrite")
+def test_a_compaction_that_died_is_ignored_and_then_redone(spark, table, monkeypatch):
+    def die(*_):
         raise ConnectionError
 
-    changes = frame(spark, [(2, "a", 10)], SCHEMA)
+    table, expected = adding_up(table), [(1, "a", 1), (2, "a", 11), (2, None, 1)]
+    table.write(frame(spark, [(2, "a", 10)], SCHEMA), 1)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(KeyedTable, "_replace_partitions", die_after_emptying_the_partition)
-        table.upsert(changes, add_up, Version("loads", 0))
-    table.upsert(changes, add_up, Version("loads", 0))
-    assert rows_of(table.read()) == [(1, "a", 1), (2, "a", 11), (2, None, 1)]
+        patch.setattr(files, "write_text", die)
+        table.compact("day=2")
+    assert rows_of(table.read()) == expected and not table.folders()["day=2"].compacted
+    table.compact("day=2")
+    assert rows_of(table.read()) == expected and not table.folders()["day=2"].changes
 
 
 def test_a_replayed_batch_is_logged_once_and_an_empty_one_not_at_all(spark, tmp_path):
@@ -101,14 +107,13 @@ def test_a_replayed_batch_is_logged_once_and_an_empty_one_not_at_all(spark, tmp_
     assert rows_of(log.read()) == [(1, "a", 1), (1, "a", 2)]
 
 
-def test_a_change_log_is_read_from_its_last_snapshot_on(spark, tmp_path):
+def test_a_table_is_read_from_its_last_compacted_copy_on(spark, tmp_path):
     schema = "key string, n bigint"
-    log = BatchLog(spark, f"{tmp_path}/log", StructType.fromDDL(schema))
-    table, expected = ChangeLog(log, ["key"], snapshot_every=2), {}
+    table, expected = ChangeTable(spark, f"{tmp_path}/log", schema, ["key"], compact_every=3), {}
     batches = [(0, {"a": 1, None: 1}), (1, {"a": 2}), (2, {"b": 1}), (2, {"b": 1}), (3, {})]
-    for batch_id, changes in [*batches, (4, {}), (5, {None: 3})]:
-        table.upsert(frame(spark, changes.items(), schema), batch_id)
+    for batch_id, changes in [*batches, (4, {"a": 3}), (5, {}), (6, {None: 3})]:
+        table.write(frame(spark, changes.items(), schema), batch_id)
         expected |= changes
         assert dict(table.read().collect()) == expected
     folders = {Path(path).parent.name for path in table.read().inputFiles()}
-    assert folders == {"micro_batch=4", "micro_batch=5"}
+    assert folders == {"version=4", "version=6"}

@@ -1,25 +1,40 @@
 """Batch jobs that keep tables: what they leave on disk, and what a second run does."""
 
 import json
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shopheat.definitions import sql_definition
-from shopheat.plans.analysis.batch_analysis import batch_run_report, run_batch_analysis
+from shopheat.functions.times import DateRange
+from shopheat.plans.analysis.batch_analysis import (
+    analyse_events,
+    batch_hot_analysis,
+    batch_run_report,
+    read_sections,
+    run_batch_analysis,
+)
 from shopheat.plans.catalog.maintenance import catalog_upsert
 from shopheat.plans.ingest.decoding import event_log_to_columnar, event_log_validation
+from shopheat.plans.ingest.delivery import publish_events_dual_write
 from shopheat.plans.products.daily_counts import (
     apply_loads,
-    daily_counts_table,
     incremental_daily_counts,
+    read_daily_counts,
+)
+from shopheat.plans.products.window_history import (
+    backfill_history,
+    product_window_counts,
+    read_history,
+    store_history,
 )
-from shopheat.plans.products.windowed import product_window_counts, window_counts
+from shopheat.plans.products.windowed import window_counts
 from shopheat.plans.serving.hot_lists import published_hot_lists
 from shopheat.schemas import BATCH_STAGES, BROWSE_TOPIC, SEARCH_TOPIC
-from shopheat.sinks.keyed_table import KeyedTable
 from shopheat.sources.event_log import read_lines
+from shopheat.sources.stored_events import read_stored_events
 from tests.compare import ask, assert_same_table, at, rows_of, run_sql
 from tests.tables import event, frame, message
 
@@ -88,7 +103,13 @@ def test_serving_reads_all_data_files_and_nothing_else(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [event_log_to_columnar, event_log_validation, product_window_counts, incremental_daily_counts],
+    [
+        event_log_to_columnar,
+        event_log_validation,
+        product_window_counts,
+        incremental_daily_counts,
+        publish_events_dual_write,
+    ],
 )
 def test_a_second_run_leaves_the_same_table(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, str(tmp_path))
@@ -118,37 +139,74 @@ def test_merging_the_same_events_again_changes_no_catalog_value(spark, awkward_d
     second = rows_of(catalog_upsert(spark, awkward_dir, str(tmp_path)))
     assert {row[-1] for row in first} == {"inserted", "updated", "unchanged"}
     assert second == [(*row[:-1], "unchanged") for row in first]
+    written = spark.read.parquet(f"{tmp_path}/product_catalog").where("version > 0")
+    assert written.count() == sum(row[-1] != "unchanged" for row in first)
+
 
+def files_in(folder):
+    return set(folder.rglob("part-*"))
 
-def test_nightly_loads_correct_stored_days_and_go_on_after_a_stop(spark, tmp_path, monkeypatch):
+
+def test_nightly_loads_correct_stored_days_and_go_on_after_a_stop(spark, tmp_path):
     happened_and_sent = [(1, 1), (2, 2), (2, 3), (3, 3)]
     events = [event(at("09:00:00", day), at("09:00:00", sent)) for day, sent in happened_and_sent]
-    browse, table = frame(spark, events, "browse_events"), daily_counts_table(spark, str(tmp_path))
-    upsert = KeyedTable.upsert
-
-    def stop_before_the_third_load(self, changes, merge, version):
-        if version.number == (date(2024, 1, 3) - date(1970, 1, 1)).days:
-            raise ConnectionError
-        return upsert(self, changes, merge, version)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(KeyedTable, "upsert", stop_before_the_third_load)
-        apply_loads(browse, table)
-    assert table.read().count() == 2
-    first_day = set((tmp_path / "event_date=2024-01-01").iterdir())
-
-    apply_loads(browse, table)
-    assert set((tmp_path / "event_date=2024-01-01").iterdir()) == first_day
-    assert rows_of(table.read()) == [
+    browse, path = frame(spark, events, "browse_events"), str(tmp_path)
+    apply_loads(browse, path, DateRange(last=date(2024, 1, 2)))
+    assert read_daily_counts(spark, path).count() == 2
+    first_day = files_in(tmp_path / "event_date=2024-01-01")
+
+    apply_loads(browse, path)
+    assert files_in(tmp_path / "event_date=2024-01-01") == first_day
+    assert rows_of(read_daily_counts(spark, path)) == [
         (date(2024, 1, 1), None, 1, 0, date(2024, 1, 1)),
         (date(2024, 1, 2), None, 2, 1, date(2024, 1, 3)),
         (date(2024, 1, 3), None, 1, 0, date(2024, 1, 3)),
     ]
 
 
+def test_daily_counts_equal_a_recount_whatever_arrives_each_night(spark, tmp_path):
+    nights = {
+        "a clock in the future": [at("09:00:00"), datetime(2030, 5, 5)],
+        "half a day, after a skipped one": [at("09:00:00", 3)],
+        "the skipped day": [at("09:00:00", 2)],
+        "a slow clock on an applied date": [at("20:00:00", 2)],
+        "the rest of the half day": [at("23:59:00", 3)],
+        "the same loads again": [],
+    }
+    archive, path = [], str(tmp_path)
+    for night, times in nights.items():
+        archive += times
+        touched = {f"event_date={time.date()}" for time in times}
+        untouched = {file for file in files_in(tmp_path) if touched.isdisjoint(file.parts)}
+        apply_loads(frame(spark, map(event, archive), "browse_events"), path)
+        counts = rows_of(read_daily_counts(spark, path).select("event_date", "view_count"))
+        assert dict(counts) == Counter(time.date() for time in archive), night
+        assert untouched <= files_in(tmp_path), night
+    with pytest.raises(ValueError, match="2024-01-03 lacks events"):
+        apply_loads(frame(spark, [event(archive[-1])], "browse_events"), path)
+
+
 def test_a_clock_that_was_never_set_gives_a_load_of_its_own(spark, tmp_path):
     browse = frame(spark, [event(datetime.min), event(at("09:00:00"))], "browse_events")
-    table = daily_counts_table(spark, str(tmp_path))
-    apply_loads(browse, table)
-    loads = table.read().select("last_load_date", "view_count")
+    apply_loads(browse, str(tmp_path))
+    loads = read_daily_counts(spark, str(tmp_path)).select("last_load_date", "view_count")
     assert rows_of(loads) == [(date.min, 1), (date(2024, 1, 1), 1)]
+
+
+def test_a_backfill_recounts_its_dates_past_midnight_and_leaves_the_others(spark, tmp_path):
+    prompt = [event(at("12:00:00", day)) for day in (1, 2, 3)]
+    late = [event(at("12:00:00", 1)), event(at("12:00:00", 2)), event(at("00:02:00", 3))]
+    path, second = str(tmp_path), date(2024, 1, 2)
+    store_history(window_counts(frame(spark, prompt, "browse_events")), path)
+    others = files_in(tmp_path) - files_in(tmp_path / f"window_date={second}")
+    for _ in range(2):
+        browse = frame(spark, prompt + late, "browse_events")
+        backfill_history(browse, path, DateRange(second, second))
+        totals = rows_of(read_history(spark, path).groupBy("window_date").sum("view_count"))
+        assert [total for _, total in totals] == [5, 12, 5] and others < files_in(tmp_path)
+
+
+def test_the_analysis_of_the_columnar_log_equals_that_of_its_json(spark, awkward_dir, tmp_path):
+    event_log_to_columnar(spark, awkward_dir, str(tmp_path))
+    analyse_events(read_stored_events(spark, f"{tmp_path}/events"), str(tmp_path))
+    assert_same_table(read_sections(spark, str(tmp_path)), batch_hot_analysis(spark, awkward_dir))

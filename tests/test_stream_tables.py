@@ -1,16 +1,22 @@
 """Tables and alerts that streams keep: late events, restarts and replayed micro-batches."""
 
 import itertools
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
+from shopheat.definitions import sql_definition
+from shopheat.sources.replay import deliveries, split_by_arrival
+from shopheat.sources.tables import read_table
 from shopheat.streaming import window_tables
-from shopheat.streaming.archive import start_archive
+from shopheat.streaming.archive import compact_archive, start_archive
+from shopheat.streaming.deployment import Deployment
+from shopheat.streaming.hot_lists import start_any_window_products
 from shopheat.streaming.matches import start_purchase_matches
 from shopheat.streaming.surges import start_keyword_surges
-from shopheat.streaming.totals import start_product_totals
-from tests.compare import at, rows_of
+from shopheat.streaming.totals import start_product_totals, stream_deduplicated_totals
+from shopheat.streaming.trigger_report import start_measured_product_windows, stream_trigger_report
+from tests.compare import assert_same_table, at, rows_of, run_sql
 from tests.live import Restarted, Topic
 from tests.tables import event, frame
 
@@ -67,7 +73,7 @@ def test_a_search_on_one_platform_changes_the_shares_of_the_others(topic, tmp_pa
     topic.send(*[event(at("00:07:20"), keyword=None, platform=None)] * 3)
     shares = stream.run_twice_over().select("platform", "search_count", "platform_share")
     assert rows_of(shares) == [("pc", 1, 0.25)] * 5 + [(None, 3, 0.75)] * 5
-    assert list((tmp_path / "output/keyword_platforms").glob("*/part-*.json"))
+    assert list((tmp_path / "output/keyword_platforms").rglob("part-*.json"))
 
 
 def test_category_minutes_add_up_products_from_different_batches(spark, topic, tmp_path):
@@ -142,3 +148,93 @@ def test_the_archive_holds_every_record_once_and_keeps_bad_payloads(spark, topic
     ]
     events = tmp_path / "output/archive/zone=events"
     assert (events / "topic=user_search/event_date=2024-01-02").is_dir()
+
+
+def test_the_archive_goes_on_after_its_finished_days_are_compacted(spark, topic, tmp_path):
+    def compact():
+        days = compact_archive(spark, f"{tmp_path}/output/archive").orderBy("event_date")
+        shown = days.select("is_finished", "record_count", "files_before", "files_after")
+        return list(map(tuple, shown.collect()))
+
+    stream = Restarted(start_archive, tmp_path, topic, Topic(spark, tmp_path, "search"))
+    for _ in range(2):
+        topic.send(event(at("23:00:00")), event(at("01:00:00", 2)), arrival=at("02:00:00", 2))
+        stored = rows_of(stream.run())
+    assert compact() == [(True, 2, 2, 1), (False, 2, 2, 2)]
+    files = set(tmp_path.rglob("part-*"))
+    assert compact() == [(True, 2, 1, 1), (False, 2, 2, 2)]
+    assert set(tmp_path.rglob("part-*")) == files and rows_of(stream.run()) == stored
+
+    topic.send(event(at("23:30:00")), arrival=at("03:00:00", 2))
+    assert stream.run_twice_over().count() == 5
+    assert compact() == [(True, 3, 2, 1), (False, 2, 2, 2)]
+
+
+def test_totals_are_the_same_for_a_topic_read_backwards_and_in_part_twice(spark, small_dir):
+    deployment = Deployment.one_off(spark)
+    parts = split_by_arrival(read_table(spark, small_dir, "browse_topic"), 4)
+    for records in deliveries([*parts[::-1], parts[-1]]):
+        totals = start_product_totals(records, deployment).finish()
+    assert_same_table(totals, run_sql(small_dir, sql_definition(stream_deduplicated_totals)))
+
+
+@pytest.mark.parametrize(
+    "start", [window_tables.start_product_windows, window_tables.start_complete_product_windows]
+)
+def test_one_new_event_writes_only_its_five_windows(spark, topic, tmp_path, start):
+    stream = Restarted(start, tmp_path, topic)
+    topic.send(*(event(at("00:07:10"), product_id=str(number)) for number in range(300)))
+    stream.run()
+    before = set((tmp_path / "output").rglob("part-*"))
+    topic.send(event(at("00:07:20"), product_id="7"))
+    assert stream.run().count() == 1500
+    after = set((tmp_path / "output").rglob("part-*"))
+    assert before < after and spark.read.parquet(*map(str, after - before)).count() == 5
+
+
+def test_an_output_refuses_a_stream_from_another_checkpoint(topic, tmp_path):
+    Restarted(window_tables.start_complete_product_windows, tmp_path, topic).run()
+    foreign = Deployment(f"{tmp_path}/output", f"{tmp_path}/other", None)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        window_tables.start_complete_product_windows(topic.records(), foreign)
+
+
+def test_a_trial_on_an_empty_topic_does_not_show_the_list_of_an_earlier_one(spark, topic, tmp_path):
+    topic.send(event(at("00:07:10"), product_id="a"))
+    assert Restarted(start_any_window_products, tmp_path, topic).run().count() == 5
+    silent = Topic(spark, tmp_path, "silent")
+    assert Restarted(start_any_window_products, tmp_path, silent).run().isEmpty()
+
+
+def test_views_and_anonymous_searches_alone_evict_old_searches(spark, topic, tmp_path):
+    searches = Topic(spark, tmp_path, "search")
+    old = (event(at("00:07:10"), user_id=number) for number in range(40))
+    searches.send(*old, event(at("05:00:00")))
+    topic.send(event(at("05:00:00"), user_id="7", event_type="view"))
+    deployment = Restarted(start_purchase_matches, tmp_path).deployment
+    running = start_purchase_matches(searches.records(), topic.records(), deployment)
+    running.finish()
+    assert running.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 0
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_the_trigger_report_counts_as_its_sql_does(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    report = stream_trigger_report(spark, data_dir)
+    expected = run_sql(data_dir, sql_definition(stream_trigger_report, "trigger_counts"))
+    assert_same_table(report.where("duration_ms > 0").drop("duration_ms"), expected)
+
+
+def test_a_running_stream_triggers_every_ten_seconds_and_reports_each_batch(topic, tmp_path):
+    topic.send(event(at("00:07:10"), product_id="a"))
+    deployment = Deployment(f"{tmp_path}/output", f"{tmp_path}/checkpoints")
+    running = start_measured_product_windows(topic.records(), deployment)
+    while not running.query.lastProgress:
+        running.query.awaitTermination(0.05)
+    topic.send(event(at("00:08:10"), product_id="a"), None)
+    report = running.finish(time_limit=11).drop("batch_id", "duration_ms")
+    assert rows_of(report) == [(1, at("00:06:40"), 5, 5, 5), (2, at("00:07:40"), 5, 6, 6)]
+    second = [batch for batch in running.query.recentProgress if batch.numInputRows][1]
+    assert datetime.fromisoformat(second.timestamp).timestamp() // 10 > (
+        datetime.fromisoformat(running.query.recentProgress[0].timestamp).timestamp() // 10
+    )
