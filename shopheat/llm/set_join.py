@@ -8,20 +8,27 @@ is where the estimated cost of both is least. Every candidate is verified on the
 
 The result is the connected components, so a pair that is already connected need not be looked at.
 That is what keeps a crowd of near copies linear: its members are first tried against a leader,
-and the join then only pairs sets from different components.
+and the join then only pairs sets from different components. Where a crowd is alike but not alike
+enough, a small sketch of each set (Sandes et al., 2017) rejects its pairs inside the join.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopheat.llm.components import connected_components
 from shopheat.llm.tables import Stored, bucket, lookup, numbers_below, store
+from shopheat.llm.words import bounded_slices, from_lists
 
 # A subset is a row that is shuffled and sorted, a step in an inverted list only a comparison.
 _SUBSET_COST = 4
-_ENTRY = ["set_id", "size", "position", "component"]
+_SKETCH_WORDS = [f"word_{number}" for number in range(16)]
+_ELEMENTS_PER_BATCH = 1 << 19
+_ENTRY = ["set_id", "size", "position", "component", "sketch"]
 
 
 def _scaled_up(size: Column, factor: Fraction) -> Column:
@@ -45,6 +52,24 @@ def _may_link(threshold: Fraction) -> Column:
     return F.least(*(F.col(f"{x}.size") - F.col(f"{x}.position") for x in "ab")) >= needed
 
 
+def _parity_sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Hash each set's elements onto bits, and set the bits that an odd number of them hit."""
+    for lists in batches:
+        for rows in bounded_slices(lists.value_lengths().to_numpy(), _ELEMENTS_PER_BATCH):
+            sets = from_lists(lists[rows])
+            words = np.zeros((len(_SKETCH_WORDS), len(sets.lengths)), np.uint64)
+            places = ((sets.values >> 6) % len(words), sets.owners())
+            np.bitwise_xor.at(words, places, 1 << (sets.values & 63))
+            yield pa.StructArray.from_arrays(words.view(np.int64), _SKETCH_WORDS)
+
+
+def _sketches_agree(threshold: Fraction) -> Column:
+    """False only for dissimilar sets: every differing bit takes an element that one set lacks."""
+    a, b, total = F.col("a.sketch"), F.col("b.sketch"), F.col("a.size") + F.col("b.size")
+    differing = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _SKETCH_WORDS)
+    return differing <= total - 2 * _needed_overlap(total, threshold)
+
+
 def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """`key`, `set_id`, `size` and `position` of the elements in a prefix that other sets have too.
 
@@ -116,8 +141,7 @@ def _open_lists(entries: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.col("size")
     needed = _needed_overlap(size + F.greatest("smallest", _scaled_up(size, threshold)), threshold)
     return found.where(F.col("weight").isNotNull()).select(
-        "key",
-        *_ENTRY,
+        *entries.columns,
         "weight",
         "n_outside",
         (F.col("component") != F.col("largest")).alias("outside"),
@@ -143,7 +167,7 @@ def cheapest_boundary(lists: DataFrame) -> int:
 def _subset_entries(entries: DataFrame) -> DataFrame:
     """An entry for every two prefix elements of a set, placed just before the later of the two."""
     prefix = F.sort_array(F.collect_list(F.struct("position", "key"))).alias("prefix")
-    prefixes = entries.groupBy("set_id", "size", "component").agg(prefix)
+    prefixes = entries.groupBy("set_id", "size", "component", "sketch").agg(prefix)
     later = prefixes.select("*", F.posexplode("prefix").alias("n_earlier", "later"))
     subsets = later.withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("n_earlier"))))
     placed = subsets.withColumn("position", F.col("later.position") - 1)
@@ -163,10 +187,12 @@ def _meetings(probes: DataFrame, listed: DataFrame, threshold: Fraction, tile: i
         "key",
         numbers_below(n_rows).alias("row"),
         bucket(n_columns, "set_id").alias("column"),
-        F.struct(*_ENTRY).alias("b"),
+        F.struct(*_ENTRY, "outside").alias("b"),
     )
     apart = F.col("a.component") != F.col("b.component")
-    met = left.join(right, ["key", "row", "column"]).where(apart & _may_link(threshold))
+    is_first_meeting = ~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))
+    hopeful = apart & is_first_meeting & _may_link(threshold) & _sketches_agree(threshold)
+    met = left.join(right, ["key", "row", "column"]).where(hopeful)
     ids = ("a.set_id", "b.set_id")
     return met.select(F.least(*ids).alias("hub"), F.greatest(*ids).alias("spoke"))
 
@@ -208,7 +234,10 @@ def similar_set_components(
     labelled = lookup(entries, crowds, ["set_id"], ["key"]).select(
         *entries.columns, F.coalesce("component", "set_id").alias("component")
     )
-    lists = store(_open_lists(labelled, threshold).where("slack >= -1")).rows
+    sketch_type = ", ".join(f"{word} bigint" for word in _SKETCH_WORDS)
+    sketch = F.arrow_udf(_parity_sketches, sketch_type)("elements").alias("sketch")
+    in_reach = _open_lists(labelled, threshold).where("slack >= -1")
+    lists = store(in_reach.join(sets.select("set_id", sketch), "set_id")).rows
     if boundary is None:
         boundary = cheapest_boundary(lists)
     links = _verified(_heavy_light_pairs(lists, boundary, threshold, tile), sets, threshold)

@@ -113,7 +113,9 @@ def test_the_join_is_exact_wherever_the_boundary_lies(spark, threshold, boundary
     assert sorted_rows(found.rows.select("set_id", "component")) == sorted_rows(expected)
 
 
-def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize(("size", "n_replaced", "linked"), [(1500, 4, [(0, 1499)]), (500, 20, [])])
+def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, size, n_replaced, linked):
+    """With few replacements all its sets link. With more, all are alike but no two link."""
     verify, compared = set_join._verified, Counter()
 
     def counting(pairs, *arguments):
@@ -122,9 +124,10 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
 
     monkeypatch.setattr(set_join, "_verified", counting)
     rng = random.Random(2)
-    sets = [{*rng.sample(range(100), 98), -number} for number in range(1, 1501)]
+    own = ([rng.getrandbits(63) for _ in range(n_replaced)] for _ in range(size))
+    sets = [{*rng.sample(range(200), 200 - n_replaced), *new} for new in own]
     found = set_join.similar_set_components(stored_sets(spark, sets), Fraction(4, 5))
-    assert sorted_rows(found.rows.groupBy("component").count()) == [(0, 1499)]
+    assert sorted_rows(found.rows.groupBy("component").count()) == linked
     assert compared["pairs"] < 20 * len(sets)
 
 
