@@ -17,15 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopheat.llm.tables import bucket, text_function
-from shopheat.llm.words import (
-    HashIndex,
-    Runs,
-    distinct,
-    normalised_words,
-    offsets_of,
-    ranges,
-    shingles,
-)
+from shopheat.llm.words import HashIndex, Runs, distinct, normalised_words, ranges, shingles
 from shopheat.storage.scratch import materialize
 
 _MATCHES = "array<struct<item_id: bigint, containment: double>>"
@@ -53,11 +45,6 @@ class ContainmentSearch:
             raise ValueError("min_containment and miss_chance must lie between 0 and 1")
 
 
-def _select(runs: Runs, texts: np.ndarray) -> Runs:
-    lengths = runs.offsets[texts + 1] - runs.offsets[texts]
-    return Runs(runs.values[ranges(runs.offsets[texts], lengths)], offsets_of(lengths))
-
-
 class _SizePartition:
     """The MinHash index of items whose numbers of shingles differ by less than a factor of two."""
 
@@ -92,7 +79,7 @@ class _SizePartition:
         pairs = np.unique(owners[colliding % len(owners)] * n_items + entries % n_items)
         suspects, firsts = np.unique(pairs // n_items, return_index=True)
         for text, items in zip(suspects, np.split(pairs % n_items, firsts)[1:], strict=True):
-            wanted = _select(self._sets, items)
+            wanted = self._sets.take(items)
             containment = wanted.totals(np.isin(wanted.values, texts.run(text))) / wanted.lengths
             for item, share in zip(items, containment, strict=True):
                 if share >= self._threshold:
@@ -109,12 +96,11 @@ class _ItemIndex:
         for width in map(int, np.unique(widths[widths > 0])):
             numbers = np.flatnonzero(widths == width)
             ids = items["item_id"].take(numbers)
-            sets = distinct(shingles(_select(words, numbers), width))
+            sets = distinct(shingles(words.take(numbers), width))
             size_classes = np.ceil(np.log2(sets.lengths))
             members = (np.flatnonzero(size_classes == size) for size in np.unique(size_classes))
             self._partitions[width] = [
-                _SizePartition(ids.take(own).to_pylist(), _select(sets, own), search)
-                for own in members
+                _SizePartition(ids.take(own).to_pylist(), sets.take(own), search) for own in members
             ]
 
     def search(self, texts: pa.Array) -> pa.Array:

@@ -1,30 +1,54 @@
 """Scaled forward and backward recursions (Rabiner, 1989) over a batch of symbol sequences."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from shopheat.llm.words import Runs, offsets_of, ranges
 
+# A sequence beyond this length is cut into pieces, which advance side by side in bounded batches.
+_LONGEST_WHOLE = 32_768
+_PIECE_LENGTH = 512
+_PIECES_PER_BATCH = 512
+
 
 class _Steps(NamedTuple):
     """Sequences laid out by time step, so that one array operation advances all of them.
 
     Step `t` takes the places `bounds[t]` to `bounds[t + 1]`. Longer sequences come first, so those
-    that are still running at a step are a prefix of those at the step before.
+    that are still running at a step are a prefix of those at the step before. `owners` names each
+    place's sequence, and `ends` each sequence's last place.
     """
 
     symbols: np.ndarray
     owners: np.ndarray
     bounds: list[int]
+    ends: np.ndarray
 
     @classmethod
     def of(cls, sequences: Runs) -> "_Steps":
         lengths = sequences.lengths
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        owners = np.argsort(-lengths, kind="stable")[ranges(np.zeros_like(running), running)]
+        order, bounds = np.argsort(-lengths, kind="stable"), offsets_of(running)
+        owners = order[ranges(np.zeros_like(running), running)]
         places = sequences.offsets[owners] + np.repeat(np.arange(len(running)), running)
-        return cls(sequences.values[places].astype(np.intp), owners, offsets_of(running).tolist())
+        ends = bounds[lengths - 1] + np.argsort(order)
+        return cls(sequences.values[places].astype(np.intp), owners, bounds.tolist(), ends)
+
+
+class _Pieces(NamedTuple):
+    """Stretches of `sequences` with all that the rest of each sequence says about them.
+
+    `entries` is the distribution of a piece's first state given what came before. `exits` is
+    proportional to the chance of all that follows, given the next state; the last piece of a
+    sequence has no row in it.
+    """
+
+    sequences: np.ndarray
+    steps: _Steps
+    entries: np.ndarray
+    exits: np.ndarray
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -34,11 +58,34 @@ class HiddenMarkovModel(NamedTuple):
     transition: np.ndarray
     emission: np.ndarray
 
-    def _forward(self, steps: _Steps) -> tuple[np.ndarray, np.ndarray]:
+    def log10_likelihoods(self, sequences: Runs) -> np.ndarray:
+        """The exact probability of each sequence, summed over all paths through the states."""
+        totals = np.zeros(len(sequences.lengths))
+        for numbers, steps, entries, _ in self._pieces(sequences):
+            _, scales = self._forward(steps, entries)
+            np.add.at(totals, numbers, np.bincount(steps.owners, np.log10(scales[:, 0])))
+        return totals
+
+    def expected_counts(self, sequences: Runs) -> np.ndarray:
+        """Baum-Welch counts by state: a row of starts, the transitions, then the emissions."""
+        n_states = len(self.start)
+        starts, moves = np.zeros(n_states), np.zeros((n_states, n_states))
+        emitted, last_sequence = np.zeros_like(self.emission), -1
+        for pieces in self._pieces(sequences):
+            numbers, steps = pieces.sequences, pieces.steps
+            posteriors = self._smooth(pieces, moves)
+            for state in range(n_states):
+                emitted[:, state] += np.bincount(steps.symbols, posteriors[:, state], len(emitted))
+            opens_sequence = np.diff(numbers, prepend=last_sequence) != 0
+            starts += opens_sequence[steps.owners[: len(numbers)]] @ posteriors[: len(numbers)]
+            last_sequence = numbers[-1]
+        return np.vstack((starts, moves * self.transition, emitted))
+
+    def _forward(self, steps: _Steps, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per symbol: the state's distribution given all so far, and its chance given the past."""
         beliefs = self.emission.take(steps.symbols, axis=0)
         scales, ones = np.empty((len(beliefs), 1)), np.ones((len(self.start), 1))
-        expected = np.tile(self.start, (steps.bounds[1], 1))
+        expected = entries[steps.owners[: len(entries)]]
         for low, high in zip(steps.bounds, steps.bounds[1:], strict=False):
             now = beliefs[low:high]
             now *= expected[: high - low]
@@ -46,25 +93,65 @@ class HiddenMarkovModel(NamedTuple):
             expected = now.dot(self.transition)
         return beliefs, scales
 
-    def log10_likelihoods(self, sequences: Runs) -> np.ndarray:
-        """The exact probability of each sequence, summed over all paths through the states."""
-        steps = _Steps.of(sequences)
-        return np.bincount(steps.owners, np.log10(self._forward(steps)[1][:, 0]))
-
-    def expected_counts(self, sequences: Runs) -> np.ndarray:
-        """Baum-Welch counts by state: a row of starts, the transitions, then the emissions."""
-        steps = _Steps.of(sequences)
-        beliefs, scales = self._forward(steps)
+    def _smooth(self, pieces: _Pieces, moves: np.ndarray) -> np.ndarray:
+        """Each state's distribution given its whole sequence. Adds the transitions to `moves`."""
+        _, steps, entries, exits = pieces
+        beliefs, scales = self._forward(steps, entries)
         evidence = self.emission.take(steps.symbols, axis=0)
         evidence /= scales
-        moves, backwards = np.zeros_like(self.transition), self.transition.T.copy()
+        backwards = self.transition.T.copy()
+
+        def step_back(places: slice | np.ndarray, ahead: np.ndarray) -> None:
+            np.add(moves, beliefs[places].T.dot(ahead), out=moves)
+            future = ahead.dot(backwards)
+            beliefs[places] *= future
+            evidence[places] *= future
+
+        continued = steps.ends[: len(exits)]
+        chances = (beliefs[continued].dot(self.transition) * exits).sum(axis=1, keepdims=True)
+        step_back(continued, exits / chances)
         for step in range(len(steps.bounds) - 2, 0, -1):
             before, low, high = steps.bounds[step - 1 : step + 2]
-            ahead, earlier = evidence[low:high], beliefs[before : before + high - low]
-            moves += earlier.T.dot(ahead)
-            future = ahead.dot(backwards)
-            earlier *= future
-            evidence[before : before + high - low] *= future
-        emitted = [np.bincount(steps.symbols, state, len(self.emission)) for state in beliefs.T]
-        starts = beliefs[: steps.bounds[1]].sum(axis=0)
-        return np.vstack((starts, moves * self.transition, np.column_stack(emitted)))
+            step_back(slice(before, before + high - low), evidence[low:high])
+        return beliefs
+
+    def _transfers(self, steps: _Steps) -> np.ndarray:
+        """Per piece and first state, the scaled chance of the piece and each state after it."""
+        log_chances, following = [], []
+        for certain in np.eye(len(self.start)):
+            beliefs, scales = self._forward(steps, np.tile(certain, (len(steps.ends), 1)))
+            log_chances.append(np.bincount(steps.owners, np.log(scales[:, 0])))
+            following.append(beliefs[steps.ends].dot(self.transition))
+        chances = np.exp(log_chances - np.max(log_chances, axis=0))
+        return (chances[:, :, None] * following).transpose(1, 0, 2)
+
+    def _pieces(self, sequences: Runs) -> Iterator[_Pieces]:
+        is_long = sequences.lengths > _LONGEST_WHOLE
+        if len(whole := np.flatnonzero(~is_long)):
+            entries = np.tile(self.start, (len(whole), 1))
+            yield _Pieces(whole, _Steps.of(sequences.take(whole)), entries, entries[:0])
+        for number in np.flatnonzero(is_long):
+            yield from self._cut(number, sequences.run(number))
+
+    def _cut(self, number: int, symbols: np.ndarray) -> Iterator[_Pieces]:
+        """Pieces that lose nothing: their transfer matrices are chained in both directions."""
+
+        def batches() -> Iterator[_Steps]:
+            size = _PIECE_LENGTH * _PIECES_PER_BATCH
+            for batch in np.split(symbols, range(size, len(symbols), size)):
+                cuts = np.append(np.arange(0, len(batch), _PIECE_LENGTH), len(batch))
+                yield _Steps.of(Runs(batch, cuts))
+
+        def chained(first: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+            vectors = [first]
+            for matrix in matrices:
+                vector = vectors[-1].dot(matrix)
+                vectors.append(vector / vector.sum())
+            return np.array(vectors)
+
+        transfers = np.concatenate([self._transfers(steps) for steps in batches()])
+        entries = chained(self.start, transfers[:-1])
+        exits = chained(np.ones(len(self.start)), transfers[:0:-1].transpose(0, 2, 1))[:0:-1]
+        for index, steps in enumerate(batches()):
+            own = slice(index * _PIECES_PER_BATCH, (index + 1) * _PIECES_PER_BATCH)
+            yield _Pieces(np.full(len(steps.ends), number), steps, entries[own], exits[own])

@@ -32,6 +32,10 @@ class Runs(NamedTuple):
         """For every value, the number of its text."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
+    def take(self, texts: np.ndarray) -> "Runs":
+        lengths = self.offsets[texts + 1] - self.offsets[texts]
+        return Runs(self.values[ranges(self.offsets[texts], lengths)], offsets_of(lengths))
+
     def through(self, table: np.ndarray) -> "Runs":
         """The runs with every value replaced by its entry in `table`."""
         return Runs(table[self.values], self.offsets)

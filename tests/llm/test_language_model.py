@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shopheat.llm import hmm
 from shopheat.llm.hmm import HiddenMarkovModel
 from shopheat.llm.language_model import ModelShape, score_documents, train_language_model
 from shopheat.llm.queries import hidden_markov_scores
@@ -18,8 +19,11 @@ SEQUENCES = [[0, 1, 3], [2], [3, 3, 0, 1, 2], [1, 0, 0]]
 RUNS = Runs(np.concatenate(SEQUENCES), offsets_of(np.array(list(map(len, SEQUENCES)))))
 
 
-@pytest.fixture
-def model() -> HiddenMarkovModel:
+@pytest.fixture(params=[(99, 9, 9), (3, 2, 2), (1, 1, 3), (0, 9, 9)])
+def model(request, monkeypatch) -> HiddenMarkovModel:
+    """A random model, with sequences kept whole or cut into pieces and batches in several ways."""
+    for name, value in zip(("_LONGEST_WHOLE", "_PIECE_LENGTH", "_PIECES_PER_BATCH"), request.param):
+        monkeypatch.setattr(hmm, name, value)
     draw = np.random.default_rng(3).dirichlet
     return HiddenMarkovModel(draw([1] * 3), draw([1] * 3, 3), draw([1] * 4, 3).T)
 
