@@ -24,8 +24,6 @@ from shopheat.llm.components import connected_components
 from shopheat.llm.tables import Stored, bucket, lookup, numbers_below, store
 from shopheat.llm.words import bounded_slices, from_lists
 
-# A subset is a row that is shuffled and sorted, a step in an inverted list only a comparison.
-_SUBSET_COST = 4
 _SKETCH_WORDS = [f"word_{number}" for number in range(16)]
 _ELEMENTS_PER_BATCH = 1 << 19
 _ENTRY = ["set_id", "size", "position", "component", "sketch"]
@@ -150,10 +148,13 @@ def _open_lists(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def cheapest_boundary(lists: DataFrame) -> int:
-    """The largest size that should count as small, from both costs for each class of sizes."""
-    steps = F.when(F.col("outside") & (F.col("slack") >= 0), F.col("weight")).otherwise(0)
-    n_subsets = F.count("*") * (F.count("*") - 1) / 2
-    saving = (F.sum(steps) - _SUBSET_COST * n_subsets).alias("saving")
+    """The largest size that should count as small, from both costs for each class of sizes.
+
+    A small set costs its number of subsets, and a large one the entries that it meets in lists.
+    """
+    met = F.when(F.col("outside"), F.col("weight")).otherwise(F.col("n_outside"))
+    steps = F.sum(F.when(F.col("slack") >= 0, met).otherwise(0))
+    saving = (steps - F.count("*") * (F.count("*") - 1) / 2).alias("saving")
     by_set = lists.groupBy("set_id", "size").agg(saving)
     by_class = by_set.groupBy(F.floor(4 * F.log2("size"))).agg(F.max("size"), F.sum("saving"))
     boundary, most_saved, saved = 0, 0.0, 0.0
