@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopheat.functions.columns import evaluate_once
+from shopheat.llm.tables import valid_text
 from shopheat.llm.words import offsets_of, text_slices
 
 # The split pattern that the rank files were made with.
@@ -98,7 +99,7 @@ class BytePairTokenizer:
                 for rows in text_slices(texts):
                     yield codec.encode(texts[rows])
 
-        return encode_texts(text.cast("string"))
+        return encode_texts(valid_text(text))
 
     def decode(self, token_ids: Column) -> Column:
         """The raw bytes of token ids, which need not end at a character boundary.

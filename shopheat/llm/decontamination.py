@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopheat.llm.tables import bucket, text_function
+from shopheat.llm.tables import bucket, text_function, valid_text
 from shopheat.llm.words import HashIndex, Runs, distinct, normalised_words, ranges, shingles
 from shopheat.storage.scratch import materialize
 
@@ -116,7 +116,8 @@ class _ItemIndex:
 
 def _matches_by_shard(benchmark: DataFrame, search: ContainmentSearch) -> Iterator[Column]:
     """For each bounded shard of the benchmark, the column of its items that `text` contains."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
+    text = valid_text(F.col("text")).alias("text")
+    items = benchmark.select(F.col("item_id").cast("bigint"), text)
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_shards = max(math.ceil(chars / search.index_chars), 1)
     for number in range(n_shards):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopheat.llm.hmm import HiddenMarkovModel
-from shopheat.llm.tables import store, text_function
+from shopheat.llm.tables import store, text_function, valid_text
 from shopheat.llm.words import (
     HashIndex,
     Runs,
@@ -210,7 +210,7 @@ def _reestimate(counts: np.ndarray, unigram: np.ndarray) -> HiddenMarkovModel:
 
 def train_language_model(documents: DataFrame, shape: ModelShape = ModelShape()) -> LanguageModel:
     """Learn from every whole `text`. Null is the empty text, and a repeated row counts again."""
-    texts = documents.select(F.col("text").cast("string"))
+    texts = documents.select(valid_text(F.col("text")).alias("text"))
     lexicon, infrequent = _learn_vocabulary(texts, shape)
     encoded = texts.select(text_function(lexicon.symbols, "binary")().alias("symbols"))
     # A batch takes as many steps as its longest sequence, so similar lengths are kept together.

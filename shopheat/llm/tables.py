@@ -23,6 +23,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def valid_text(text: Column) -> Column:
+    """The column as text in which bytes that are not UTF-8 have become U+FFFD."""
+    return F.make_valid_utf8(text.cast("string"))
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands whole texts to `function`, a few megabytes at a time."""
 
@@ -32,7 +37,7 @@ def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Cal
             for rows in text_slices(texts):
                 yield function(texts[rows])
 
-    return lambda name="text": apply(F.col(name).cast("string"))
+    return lambda name="text": apply(valid_text(F.col(name)))
 
 
 def numbers_below(count: Column | int) -> Column:

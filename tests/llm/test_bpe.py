@@ -57,6 +57,13 @@ def test_huge_runs_without_a_boundary_survive_the_round_trip(spark):
     assert documents(spark, list(enumerate(texts))).where(decoded == F.col("text")).count() == 2
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # Deliberately corrupted text.
+    damaged, tokenizer = F.lit(b"a\xffb").cast("string"), multilingual_tokenizer()
+    decoded = spark.range(1).select(tokenizer.decode(tokenizer.encode(damaged)))
+    assert decoded.first()[0].decode() == "a\ufffdb"
+
+
 def test_decoding_gives_raw_bytes_even_inside_a_character(spark, library):
     half = library.encode_single_token(b"\xf0")
     lists = spark.createDataFrame([([half, None],), (None,)], "ids array<int>")
