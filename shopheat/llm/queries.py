@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopheat.llm.bpe import BytePairTokenizer, tokenize_documents
+from shopheat.llm.chat import expand_prefix_targets
 from shopheat.llm.decontamination import find_contamination
 from shopheat.llm.hamming_search import hamming_top_k, sign_code
 from shopheat.llm.language_model import score_documents, train_language_model
@@ -101,6 +102,11 @@ def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(read_corpus_table(spark, data_dir, "documents"))
 
 
+def chat_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One formatted example for every assistant turn, with the loss mask on that reply."""
+    return expand_prefix_targets(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that every document contains."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -128,3 +134,17 @@ def bpe_round_trip(
         F.sha2(F.array_join(token_ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(tokenizer.decode(token_ids), 256).alias("decoded_sha256"),
     )
+
+
+JOBS = (
+    hidden_markov_scores,
+    warc_round_trip,
+    url_verdicts,
+    toxicity_scores,
+    jaccard_components,
+    licence_matches,
+    chat_training_examples,
+    benchmark_contamination,
+    hamming_neighbours,
+    bpe_round_trip,
+)
