@@ -6,6 +6,8 @@ empty texts are never duplicates or leaks and have no tokens, null ids are kept,
 whole, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shopheat.llm.near_duplicates import Similarity, remove_near_duplicates
 from shopheat.llm.queries import multilingual_tokenizer
 from shopheat.llm.tables import read_corpus_table
 from shopheat.llm.toxicity import remove_toxic, train_chain
+from shopheat.session import build_session
 from shopheat.storage.scratch import materialize
 
 
@@ -55,3 +58,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
