@@ -1,10 +1,12 @@
 """Whether attention turns into sales: product funnels, and purchases credited to searches."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopheat.functions.columns import floor_div, is_filled, or_zero
-from shopheat.functions.times import MINUTE, slot_of
+from shopheat.functions.times import DAY, MINUTE, slot_of
 from shopheat.jobs import job
 from shopheat.operators.counting import count_by, stack, sum_by
 from shopheat.operators.sequences import SLICE_SECONDS
@@ -19,8 +21,9 @@ def _steps_reached(browse: DataFrame) -> DataFrame:
     """How many funnel steps each user took, in order, for each product.
 
     Each minute of a user's events on a product is reduced to a table that says, for every number of
-    steps taken before it, how many are taken after it. The tables are then applied in time order.
-    A minute has at most one entry per millisecond and step, so no list grows with the traffic.
+    steps taken before it, how many are taken after it. The tables are then composed in time order,
+    into days and these into one. A minute has at most one entry per millisecond and step, so no
+    list grows with the traffic, and only the last grows with time, by one entry a day.
     """
     steps = len(EVENT_TYPES)
     events = user_product_events(browse.where(F.col("event_type").isin(*EVENT_TYPES)))
@@ -33,10 +36,22 @@ def _steps_reached(browse: DataFrame) -> DataFrame:
     minutes = events.groupBy(
         "user_id", "product_id", slot_of("event_time", MINUTE).alias("minute")
     ).agg(F.sort_array(F.collect_set(moment)).alias("moments"))
-    after = (F.aggregate("moments", F.lit(taken), take_step) for taken in range(steps + 1))
-    tables = F.sort_array(F.collect_list(F.struct("minute", F.array(*after).alias("after"))))
-    return minutes.groupBy("user_id", "product_id").agg(
-        F.aggregate(tables, F.lit(0), lambda taken, table: table["after"][taken]).alias("reached")
+
+    def composed(ordered: Column | str, take: Callable[[Column, Column], Column]) -> Column:
+        after = (F.aggregate(ordered, F.lit(taken), take) for taken in range(steps + 1))
+        return F.array(*after).alias("after")
+
+    def in_order_of(time: str) -> Column:
+        tables = F.sort_array(F.collect_list(F.struct(time, "after")))
+        return composed(tables, lambda taken, table: table["after"][taken])
+
+    pair, day = ["user_id", "product_id"], floor_div("minute", DAY // MINUTE).alias("day")
+    return (
+        minutes.select(*pair, "minute", composed("moments", take_step))
+        .groupBy(*pair, day)
+        .agg(in_order_of("minute"))
+        .groupBy(*pair)
+        .agg(in_order_of("day")[0].alias("reached"))
     )
 
 
