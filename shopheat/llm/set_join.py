@@ -23,12 +23,17 @@ from pyspark.sql import functions as F
 from shopheat.llm.components import connected_components
 from shopheat.llm.tables import Stored, bucket, lookup, numbers_below, store
 from shopheat.llm.words import bounded_slices, from_lists
+from shopheat.operators.counting import stack
 
 _SKETCH_WORDS = [f"word_{number}" for number in range(16)]
 _ELEMENTS_PER_BATCH = 1 << 19
 _ENTRY = ["set_id", "size", "position", "component", "sketch"]
 
 
+def _n_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _scaled_up(size: Column, factor: Fraction) -> Column:
     """`size` times `factor`, rounded up, in exact integer arithmetic."""
     numerator = size.cast("bigint") * factor.numerator + (factor.denominator - 1)
@@ -91,8 +96,7 @@ def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The distinct pairs `hub`, `spoke` that are similar. A hub may have any number of spokes."""
-    n_salts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stored = store(pairs.distinct().withColumn("salt", bucket(n_salts, "spoke")))
+    stored = store(pairs.distinct().withColumn("salt", bucket(_n_tasks(pairs), "spoke")))
     if not stored.count:
         return stored.rows.select("hub", "spoke")
     hubs = store(stored.rows.select("hub", "salt").distinct()).join_side()
@@ -108,9 +112,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 def _leader_pairs(entries: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     """Each set of a list of over `crowd` similar sizes, paired with that list's most typical set.
 
-    The size bands overlap, so a crowd on the edge of a band is still tied together.
+    A band spans the sizes that one set can link with. Each set is put into two bands, so a crowd
+    on the edge of one is still tied together.
     """
-    band = F.floor(F.log(2 - float(threshold) ** 2 + 1e-3, F.col("size")))
+    band = F.floor(F.log(max(float(threshold**-2), 1.01), F.col("size")))
     entry = F.struct("position", "size", "set_id").alias("a")
     banded = entries.select("key", entry, F.explode(F.array(band, band + 1)).alias("band"))
     lists = banded.groupBy("key", "band").agg(F.min("a").alias("b"), F.count("*").alias("weight"))
@@ -175,25 +180,36 @@ def _subset_entries(entries: DataFrame) -> DataFrame:
     return placed.select(F.xxhash64("earlier.key", "later.key").alias("key"), *_ENTRY)
 
 
-def _meetings(probes: DataFrame, listed: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
-    """Candidate pairs from equal keys. A long list is cut into tiles of about `tile` by `tile`."""
-    n_rows, n_columns = F.ceil(F.col("n_outside") / tile), F.ceil(F.col("weight") / tile)
-    left = probes.where("outside AND slack >= 0").select(
-        "key",
+def _meetings(sides: DataFrame, threshold: Fraction, tile: int) -> DataFrame:
+    """Candidate pairs of an entry that `probes` and one that does not, in one `lane` and `key`.
+
+    Lists that nobody probes are dropped, and long ones are cut into tiles of `tile` by `tile`.
+    """
+    one_list, one_tile = ["lane", "key"], ["lane", "key", "row", "column"]
+    lengths = sides.groupBy(*one_list).agg(
+        F.count("*").alias("weight"), F.count_if("probes").alias("n_probes")
+    )
+    probed = store(lengths.where("n_probes BETWEEN 1 AND weight - 1"))
+    entries = lookup(sides, probed, one_list, ["set_id"]).where("weight IS NOT NULL")
+    n_rows, n_columns = F.ceil(F.col("n_probes") / tile), F.ceil(F.expr("weight - n_probes") / tile)
+    left = entries.where("probes").select(
+        *one_list,
         bucket(n_rows, "set_id").alias("row"),
         numbers_below(n_columns).alias("column"),
         F.struct(*_ENTRY).alias("a"),
     )
-    right = listed.where("slack >= 0").select(
-        "key",
+    right = entries.where("NOT probes").select(
+        *one_list,
         numbers_below(n_rows).alias("row"),
         bucket(n_columns, "set_id").alias("column"),
         F.struct(*_ENTRY, "outside").alias("b"),
     )
+    # A tile is few bytes and much work, so adaptive execution must not merge their partitions.
+    left, right = (side.repartition(_n_tasks(side), *one_tile) for side in (left, right))
     apart = F.col("a.component") != F.col("b.component")
     is_first_meeting = ~F.col("b.outside") | (F.col("a.set_id") < F.col("b.set_id"))
     hopeful = apart & is_first_meeting & _may_link(threshold) & _sketches_agree(threshold)
-    met = left.join(right, ["key", "row", "column"]).where(hopeful)
+    met = left.join(right.hint("merge"), one_tile).where(hopeful)
     ids = ("a.set_id", "b.set_id")
     return met.select(F.least(*ids).alias("hub"), F.greatest(*ids).alias("spoke"))
 
@@ -205,11 +221,12 @@ def _heavy_light_pairs(
     is_small = (F.col("size") <= boundary) & (_scaled_up(F.col("size"), threshold) >= 2)
     small, large = lists.where(is_small), lists.where(~is_small)
     subsets = _open_lists(store(_subset_entries(small)).rows, threshold)
-    return (
-        _meetings(subsets, subsets, threshold, tile)
-        .union(_meetings(large, lists, threshold, tile))
-        .union(_meetings(small, large, threshold, tile))
-    )
+    lanes, sides = [(subsets, subsets), (large, lists), (small, large)], []
+    for lane, (probing, listed) in enumerate(lanes):
+        for entries, probes in [(probing.where("outside"), True), (listed, False)]:
+            sides.append(entries.withColumns({"lane": F.lit(lane), "probes": F.lit(probes)}))
+    usable = stack(*sides).where("slack >= 0").select("lane", "key", "probes", "outside", *_ENTRY)
+    return _meetings(store(usable).rows, threshold, tile)
 
 
 def similar_set_components(
