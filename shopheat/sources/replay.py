@@ -3,12 +3,14 @@
 import itertools
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shopheat.functions.columns import or_zero
-from shopheat.sources.tables import table_path
-from shopheat.sources.topics import stream_table
+from shopheat.schemas import BROWSE_TOPIC
+from shopheat.sources.topics import stream_topic
+from shopheat.storage import files
 from shopheat.storage.scratch import scratch_path
 
 
@@ -24,10 +26,30 @@ def split_by_arrival(records: DataFrame, parts: int) -> list[DataFrame]:
     ]
 
 
+class ReplayTopic:
+    """A new topic in which all files of a delivery appear at once, so one micro-batch gets them."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._numbers = spark, itertools.count()
+        self._path = f"{scratch_path(spark, 'replay')}.parquet"
+
+    def records(self) -> DataFrame:
+        return stream_topic(self._spark, self._path, BROWSE_TOPIC, recursiveFileLookup="true")
+
+    def deliver(self, part: DataFrame, reader: StreamingQuery | None = None) -> None:
+        """Add records, and wait until a running `reader` has taken them."""
+        staged = scratch_path(self._spark, "delivery")
+        part.write.parquet(staged)
+        files.rename(self._spark, staged, f"{self._path}/{next(self._numbers)}")
+        if reader:
+            # A trigger that listed the topic just before the delivery can end the first wait.
+            reader.processAllAvailable()
+            reader.processAllAvailable()
+
+
 def deliveries(parts: Sequence[DataFrame]) -> Iterator[DataFrame]:
     """Deliver records part by part to a new topic, yielding a stream of it after each part."""
-    spark = parts[0].sparkSession
-    folder = scratch_path(spark, "replay")
+    topic = ReplayTopic(parts[0].sparkSession)
     for part in parts:
-        part.write.parquet(table_path(folder, "topic"), mode="append")
-        yield stream_table(spark, folder, "topic")
+        topic.deliver(part)
+        yield topic.records()

@@ -16,7 +16,7 @@ from shopheat.jobs import job
 from shopheat.schemas import TRIGGER_SECONDS
 from shopheat.sinks.batch_log import BatchLog
 from shopheat.sinks.change_table import ChangeTable
-from shopheat.sources.replay import deliveries
+from shopheat.sources.replay import ReplayTopic
 from shopheat.sources.tables import read_table
 from shopheat.streaming.deployment import Deployment, RunningJob
 from shopheat.streaming.window_tables import PRODUCT_WINDOWS, start_product_windows
@@ -123,7 +123,12 @@ def last_triggers(records: DataFrame, count: int) -> list[DataFrame]:
 @job
 def stream_trigger_report(spark: SparkSession, data_dir: str, triggers: int = 12) -> DataFrame:
     """Fill the window table with the browse topic, then measure its last twelve triggers."""
-    deployment = Deployment.one_off(spark)
-    for records in deliveries(last_triggers(read_table(spark, data_dir, "browse_topic"), triggers)):
-        report = start_measured_product_windows(records, deployment).finish()
-    return report
+    topic, at_once = ReplayTopic(spark), replace(Deployment.one_off(spark), trigger_seconds=0.05)
+    running = start_measured_product_windows(topic.records(), at_once)
+    try:
+        for part in last_triggers(read_table(spark, data_dir, "browse_topic"), triggers):
+            topic.deliver(part, running.query)
+            running.watch(running.query)
+    finally:
+        running.query.stop()
+    return running.finish()
