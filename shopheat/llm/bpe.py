@@ -3,8 +3,9 @@
 import base64
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -34,14 +35,18 @@ class _Codec:
     """The encoders of one task."""
 
     def __init__(self, rank_file: bytes, chunk_chars: int):
-        lines = map(bytes.split, rank_file.splitlines())
+        self._rank_file, self._chunk_chars = rank_file, chunk_chars
+        self._splitting = self._encoding(SPLIT_PATTERN)
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        lines = map(bytes.split, self._rank_file.splitlines())
         ranks = {base64.b64decode(line[0]): int(line[1]) for line in lines if line}
-        name = hashlib.sha256(rank_file).hexdigest()
-        self._splitting, self._unsplit = (
-            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            for pattern in (SPLIT_PATTERN, r"(?s).+")
-        )
-        self._chunk_chars = chunk_chars
+        name = hashlib.sha256(self._rank_file).hexdigest()
+        return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return self._encoding(r"(?s).+")
 
     def _encoded_parts(self, text: str) -> Iterator[np.ndarray]:
         for chunk in safe_chunks(text, self._chunk_chars):
@@ -63,6 +68,10 @@ class _Codec:
         lists = (ids.to_numpy().tolist() for ids in filled)
         return pa.array(map(self._splitting.decode_bytes, lists), pa.binary())
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+
 
 def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
     """Cut a text at the first safe boundary after every `chunk_chars` characters."""
@@ -89,18 +98,24 @@ class BytePairTokenizer:
         """Read lines of a base64 token and its rank from the machine that submits the job."""
         return cls(Path(path).read_bytes(), chunk_chars)
 
-    def encode(self, text: Column) -> Column:
-        """The token ids of a text of any length. Null and empty texts have none."""
-
-        @F.arrow_udf("array<int>")
+    def _apply(self, method: Callable, returns: str, text: Column) -> Column:
+        @F.arrow_udf(returns)
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             codec = _Codec(self.rank_file, self.chunk_chars)
             for texts in batches:
                 for rows in text_slices(texts):
-                    yield codec.encode(texts[rows])
+                    yield method(codec, texts[rows])
 
         return encode_texts(valid_text(text))
 
+    def encode(self, text: Column) -> Column:
+        """The token ids of a text of any length. Null and empty texts have none."""
+        return self._apply(_Codec.encode, "array<int>", text)
+
+    def round_trip(self, text: Column) -> Column:
+        """The `token_ids` and their `decoded` bytes, from one Python worker instead of two."""
+        return self._apply(_Codec.round_trip, "token_ids array<int>, decoded binary", text)
+
     def decode(self, token_ids: Column) -> Column:
         """The raw bytes of token ids, which need not end at a character boundary.
 
@@ -118,10 +133,15 @@ class BytePairTokenizer:
 
 
 def tokenize_documents(documents: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
-    """`doc_id`, `token_ids` and `n_tokens` for every row, repeated or not, without a shuffle.
+    """`doc_id`, `token_ids`, `n_tokens` and `decoded_sha256` for every row, without a shuffle.
 
-    A null or empty `text` has no tokens, a null `doc_id` is kept, and other columns are ignored.
+    The digest is that of the bytes which the ids decode to, and so proves the round trip. A null or
+    empty `text` has no tokens. Repeated rows and null ids are kept, and other columns are ignored.
     """
-    token_ids = evaluate_once(tokenizer.encode(F.col("text"))).alias("token_ids")
-    encoded = documents.select("doc_id", token_ids)
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    both = evaluate_once(tokenizer.round_trip(F.col("text"))).alias("both")
+    return documents.select("doc_id", both).select(
+        "doc_id",
+        "both.token_ids",
+        F.size("both.token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2("both.decoded", 256).alias("decoded_sha256"),
+    )

@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopheat.functions.columns import evaluate_once
 from shopheat.llm.set_join import similar_set_components, spare_elements
 from shopheat.llm.tables import Stored, lookup, store, text_function
 from shopheat.llm.words import distinct, plain_words, shingles, to_lists
@@ -52,7 +53,7 @@ def _shingle_set(width: int, share: float, text: str = "text") -> Column:
         )
 
     fields = "high bigint, low bigint, size bigint, elements array<bigint>"
-    return text_function(describe, fields)(text)
+    return evaluate_once(text_function(describe, fields)(text))
 
 
 def _with_ids(documents: DataFrame, ids: Stored, how: str) -> DataFrame:

@@ -127,13 +127,8 @@ def bpe_round_trip(
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     tokenizer = multilingual_tokenizer(tokenizer_dir)
     encoded = tokenize_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer)
-    token_ids = F.col("token_ids")
-    return encoded.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(F.array_join(token_ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(token_ids), 256).alias("decoded_sha256"),
-    )
+    ids_sha256 = F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256)
+    return encoded.select("doc_id", "n_tokens", ids_sha256.alias("ids_sha256"), "decoded_sha256")
 
 
 JOBS = (
