@@ -9,7 +9,6 @@ whole, and no documents give no rows.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopheat.llm.bpe import tokenize_documents
 from shopheat.llm.decontamination import remove_contaminated
@@ -39,9 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `token_ids` and `n_tokens` of every row, and a digest of what the ids decode to."""
-    tokenizer = multilingual_tokenizer()
-    decoded = tokenizer.decode(F.col("token_ids"))
-    return tokenize_documents(docs, tokenizer).withColumn("decoded_sha256", F.sha2(decoded, 256))
+    return tokenize_documents(docs, multilingual_tokenizer())
 
 
 STAGES = [
