@@ -97,9 +97,10 @@ class Sample:
 
     def __init__(self, word_sets: Runs, weights: np.ndarray, training: Training):
         self.word_sets, self._weights, self._training = word_sets, weights, training
-        order = np.argsort(word_sets.values)
+        numbers = np.arange(len(weights), dtype=np.int32)
+        rows = np.repeat(numbers, word_sets.lengths)[np.argsort(word_sets.values)]
         words, counts = np.unique(word_sets.values, return_counts=True)
-        self._rows = word_sets.owners().astype(np.int32)[order[np.repeat(counts > 1, counts)]]
+        self._rows = rows[np.repeat(counts > 1, counts)]
         self._words, self._counts = words[counts > 1], counts[counts > 1]
         self._starts = np.cumsum(self._counts) - self._counts
 
@@ -143,7 +144,7 @@ class Sample:
     def out_of_fold(self, target: np.ndarray, earlier: Sequence[np.ndarray]) -> np.ndarray:
         """Each row's probability by a link fitted without its fold. Copies share a fold."""
         n_folds = self._training.folds
-        folds = self.word_sets.totals(self.word_sets.values.astype(np.uint8)) % n_folds
+        folds = np.array([self.word_sets.run(row).sum() for row in range(len(target))]) % n_folds
         predicted = np.zeros(len(target))
         for held_out in (folds == fold for fold in range(n_folds)):
             link = self.fit(target, earlier, ~held_out)
@@ -174,7 +175,9 @@ def _labelled_sample(
     sizes = sizes.where(F.col("size") <= training.max_words)
     filled = sizes.select("doc_id", F.sum("size").over(Window.orderBy(draw)).alias("filled"))
     fitting = F.broadcast(filled.where(F.col("filled") <= training.max_words))
-    return sample.join(fitting, "doc_id", "semi").toArrow().sort_by("doc_id"), np.array(totals)
+    rows = sample.join(fitting, "doc_id", "semi").toArrow().sort_by("doc_id")
+    pa.default_memory_pool().release_unused()
+    return rows, np.array(totals)
 
 
 def train_chain(

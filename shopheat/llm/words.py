@@ -168,7 +168,7 @@ class HashIndex:
 
     def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a position in `hashes` and the position of an equal key, in that order."""
-        likely = np.flatnonzero(self._flags[(hashes & self._mask).astype(np.intp)])
+        likely = np.flatnonzero(self._flags[(hashes & self._mask).view(np.int64)])
         first = np.searchsorted(self._keys, hashes[likely], "left")
         counts = np.searchsorted(self._keys, hashes[likely], "right") - first
         return np.repeat(likely, counts), self._order[ranges(first, counts)]
