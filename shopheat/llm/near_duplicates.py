@@ -80,11 +80,10 @@ def _classes(described: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _whole_sets(documents: DataFrame, classes: DataFrame, width: int) -> DataFrame:
     """The sets of these classes, read again from one document of each."""
-    wanted = store(classes.select("first_id", "set_id", *_FINGERPRINT))
-    texts = _with_ids(documents.select("doc_id", "text"), wanted, "semi")
+    texts = _with_ids(documents.select("doc_id", "text"), store(classes.select("first_id")), "semi")
     sets = texts.select(_shingle_set(width, 1.0).alias("set")).select("set.*")
-    numbered = sets.join(wanted.join_side(), _FINGERPRINT).select("set_id", "size", "elements")
-    return store(numbered.dropDuplicates(["set_id"])).rows
+    numbered = sets.dropDuplicates(_FINGERPRINT).join(classes.drop("size"), _FINGERPRINT)
+    return store(numbered.select("set_id", "size", "elements")).rows
 
 
 def _grouped(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, Stored]:
