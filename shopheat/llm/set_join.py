@@ -129,7 +129,7 @@ def _open_lists(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
     `outside` marks entries beyond the list's largest component; every new link needs one of them.
     `slack` is how much later in its set the key could stand, and still begin an overlap large
-    enough for the smallest partner in the list. `weight` and `n_outside` count the list's entries.
+    enough for the smallest partner in the list.
     """
     parts = entries.groupBy("key", "component").agg(
         F.count("*").alias("n"), F.min("size").alias("size")
@@ -145,21 +145,35 @@ def _open_lists(entries: DataFrame, threshold: Fraction) -> DataFrame:
     needed = _needed_overlap(size + F.greatest("smallest", _scaled_up(size, threshold)), threshold)
     return found.where(F.col("weight").isNotNull()).select(
         *entries.columns,
-        "weight",
-        "n_outside",
         (F.col("component") != F.col("largest")).alias("outside"),
         (size - F.col("position") - needed).alias("slack"),
     )
 
 
+def _lists_in_reach(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries that can be the first or second common element of a new link.
+
+    `n_met` is the number of entries that one would meet if its list were scanned.
+    """
+    in_reach = store(_open_lists(entries, threshold).where("slack >= -1")).rows
+    outside, can_be_first = F.col("outside"), F.col("slack") >= 0
+    lists = in_reach.groupBy("key").agg(
+        F.count("*").alias("weight"),
+        F.bool_or(outside).alias("is_open"),
+        F.count_if(can_be_first).alias("n_listed"),
+        F.count_if(can_be_first & outside).alias("n_probes"),
+    )
+    n_met = F.when(~can_be_first, 0).when(outside, F.col("n_listed")).otherwise(F.col("n_probes"))
+    found = lookup(in_reach, store(lists.where("is_open AND weight > 1")), ["key"], ["set_id"])
+    return found.where("is_open").select(*in_reach.columns, n_met.alias("n_met"))
+
+
 def cheapest_boundary(lists: DataFrame) -> int:
     """The largest size that should count as small, from both costs for each class of sizes.
 
     A small set costs its number of subsets, and a large one the entries that it meets in lists.
     """
-    met = F.when(F.col("outside"), F.col("weight")).otherwise(F.col("n_outside"))
-    steps = F.sum(F.when(F.col("slack") >= 0, met).otherwise(0))
-    saving = (steps - F.count("*") * (F.count("*") - 1) / 2).alias("saving")
+    saving = (F.sum("n_met") - F.count("*") * (F.count("*") - 1) / 2).alias("saving")
     by_set = lists.groupBy("set_id", "size").agg(saving)
     by_class = by_set.groupBy(F.floor(4 * F.log2("size"))).agg(F.max("size"), F.sum("saving"))
     boundary, most_saved, saved = 0, 0.0, 0.0
@@ -254,7 +268,7 @@ def similar_set_components(
     )
     sketch_type = ", ".join(f"{word} bigint" for word in _SKETCH_WORDS)
     sketch = F.arrow_udf(_parity_sketches, sketch_type)("elements").alias("sketch")
-    in_reach = _open_lists(labelled, threshold).where("slack >= -1")
+    in_reach = _lists_in_reach(labelled, threshold)
     lists = store(in_reach.join(sets.select("set_id", sketch), "set_id")).rows
     if boundary is None:
         boundary = cheapest_boundary(lists)

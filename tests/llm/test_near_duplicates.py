@@ -133,8 +133,7 @@ def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch, size, n_replac
 
 def test_the_boundary_includes_the_sizes_whose_lists_cost_more_than_their_subsets(spark):
     entries = [(1, 10, 500)] * 3 + [(2, 40, 500)] * 8 + [(3, 5000, 3)] * 800
-    lists = spark.createDataFrame(entries, "set_id long, size long, weight long")
-    lists = lists.withColumns({"outside": F.lit(True), "n_outside": F.lit(1), "slack": F.lit(0)})
+    lists = spark.createDataFrame(entries, "set_id long, size long, n_met long")
     assert set_join.cheapest_boundary(lists) == 40
-    assert set_join.cheapest_boundary(lists.withColumn("weight", F.lit(2))) == 10
-    assert set_join.cheapest_boundary(lists.withColumn("outside", F.lit(False))) == 0
+    assert set_join.cheapest_boundary(lists.withColumn("n_met", F.lit(2))) == 10
+    assert set_join.cheapest_boundary(lists.withColumn("n_met", F.lit(1))) == 0
