@@ -66,11 +66,20 @@ def _parity_sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield pa.StructArray.from_arrays(words.view(np.int64), _SKETCH_WORDS)
 
 
+def _with_sketches(lists: DataFrame, sets: DataFrame, crowd: int) -> DataFrame:
+    """Add each set's `sketch` in the long lists. The few pairs of a short one are just verified."""
+    sketch_type = ", ".join(f"{word} bigint" for word in _SKETCH_WORDS)
+    sketch = F.arrow_udf(_parity_sketches, sketch_type)("elements").alias("sketch")
+    is_long = F.col("weight") > crowd
+    sketched = lists.where(is_long).join(sets.select("set_id", sketch), "set_id")
+    return stack(sketched, lists.where(~is_long))
+
+
 def _sketches_agree(threshold: Fraction) -> Column:
     """False only for dissimilar sets: every differing bit takes an element that one set lacks."""
     a, b, total = F.col("a.sketch"), F.col("b.sketch"), F.col("a.size") + F.col("b.size")
     differing = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _SKETCH_WORDS)
-    return differing <= total - 2 * _needed_overlap(total, threshold)
+    return F.coalesce(differing <= total - 2 * _needed_overlap(total, threshold), F.lit(True))
 
 
 def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -153,7 +162,7 @@ def _open_lists(entries: DataFrame, threshold: Fraction) -> DataFrame:
 def _lists_in_reach(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """The entries that can be the first or second common element of a new link.
 
-    `n_met` is the number of entries that one would meet if its list were scanned.
+    `weight` is the length of an entry's list, and `n_met` the entries that a scan would meet.
     """
     in_reach = store(_open_lists(entries, threshold).where("slack >= -1")).rows
     outside, can_be_first = F.col("outside"), F.col("slack") >= 0
@@ -165,7 +174,7 @@ def _lists_in_reach(entries: DataFrame, threshold: Fraction) -> DataFrame:
     )
     n_met = F.when(~can_be_first, 0).when(outside, F.col("n_listed")).otherwise(F.col("n_probes"))
     found = lookup(in_reach, store(lists.where("is_open AND weight > 1")), ["key"], ["set_id"])
-    return found.where("is_open").select(*in_reach.columns, n_met.alias("n_met"))
+    return found.where("is_open").select(*in_reach.columns, "weight", n_met.alias("n_met"))
 
 
 def cheapest_boundary(lists: DataFrame) -> int:
@@ -187,7 +196,8 @@ def cheapest_boundary(lists: DataFrame) -> int:
 def _subset_entries(entries: DataFrame) -> DataFrame:
     """An entry for every two prefix elements of a set, placed just before the later of the two."""
     prefix = F.sort_array(F.collect_list(F.struct("position", "key"))).alias("prefix")
-    prefixes = entries.groupBy("set_id", "size", "component", "sketch").agg(prefix)
+    sketch = F.first("sketch", ignorenulls=True).alias("sketch")
+    prefixes = entries.groupBy("set_id", "size", "component").agg(prefix, sketch)
     later = prefixes.select("*", F.posexplode("prefix").alias("n_earlier", "later"))
     subsets = later.withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("n_earlier"))))
     placed = subsets.withColumn("position", F.col("later.position") - 1)
@@ -266,10 +276,7 @@ def similar_set_components(
     labelled = lookup(entries, crowds, ["set_id"], ["key"]).select(
         *entries.columns, F.coalesce("component", "set_id").alias("component")
     )
-    sketch_type = ", ".join(f"{word} bigint" for word in _SKETCH_WORDS)
-    sketch = F.arrow_udf(_parity_sketches, sketch_type)("elements").alias("sketch")
-    in_reach = _lists_in_reach(labelled, threshold)
-    lists = store(in_reach.join(sets.select("set_id", sketch), "set_id")).rows
+    lists = store(_with_sketches(_lists_in_reach(labelled, threshold), sets, crowd)).rows
     if boundary is None:
         boundary = cheapest_boundary(lists)
     links = _verified(_heavy_light_pairs(lists, boundary, threshold, tile), sets, threshold)
