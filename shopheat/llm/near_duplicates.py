@@ -1,7 +1,8 @@
-"""Groups of documents whose word shingles are similar, found exactly by `set_join`."""
+"""Links and groups of documents whose word shingles are similar, found exactly by `set_join`."""
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopheat.functions.columns import evaluate_once
-from shopheat.llm.set_join import similar_set_components, spare_elements
+from shopheat.llm.set_join import similar_set_components, similar_set_pairs, spare_elements
 from shopheat.llm.tables import Stored, lookup, store, text_function
 from shopheat.llm.words import distinct, plain_words, shingles, to_lists
+from shopheat.operators.counting import count_by, stack, sum_by
 
 # The two halves of a 128-bit hash of a whole set.
 _FINGERPRINT = ["high", "low"]
@@ -40,6 +42,17 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+class Links(NamedTuple):
+    """The result of a similarity join, in which documents with equal sets form one class.
+
+    `members` has `doc_id`, `n_shingles`, `class_id` and `n_links` for every document. `pairs` has
+    `class_id`, `other_class_id` and `jaccard` for every two classes that link.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def _shingle_set(width: int, share: float, text: str = "text") -> Column:
     """The fingerprint and `size` of a text's set, and its `elements` in a share of all hashes."""
 
@@ -86,15 +99,71 @@ def _whole_sets(documents: DataFrame, classes: DataFrame, width: int) -> DataFra
     return store(numbered.select("set_id", "size", "elements")).rows
 
 
-def _grouped(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, Stored]:
-    """Every row's set, and the `group` and `component_id` of the sets that are not alone."""
+def _distinct_sets(
+    documents: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's set, the classes of equal sets, and the whole sets of those that may link."""
     width, threshold = similarity.shingle_words, similarity.fraction
     probed = _shingle_set(width, min(_PROBE_MARGIN * (1 - similarity.threshold), 1.0))
     rows = documents.select("doc_id", probed.alias("set"))
     described = store(rows.select("doc_id", "set.*")).rows
     classes = store(_classes(described, threshold)).rows
-    sets = _whole_sets(documents, classes.where("may_link"), width)
-    linked = similar_set_components(sets, threshold)
+    return described, classes, _whole_sets(documents, classes.where("may_link"), width)
+
+
+def _for_every_row(described: DataFrame, by_set: Stored) -> DataFrame:
+    """Add to each row what `by_set` says of its set."""
+    rows = described.drop("elements").withColumn("row", F.col("_metadata.row_index"))
+    filled = lookup(rows.where("size > 0"), by_set, _FINGERPRINT, ["doc_id", "row"])
+    return stack(filled, rows.where("size = 0"))
+
+
+def _between_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs with each end as the `set_id`, `first_id` and `copies` of its class."""
+    ends = pairs.select(F.explode(F.array("hub", "spoke")).alias("set_id"))
+    facts = F.struct("set_id", "first_id", F.col("weight").alias("copies")).alias("facts")
+    degrees = count_by(ends, ["set_id"], "weight")
+    linked = store(degrees.join(classes.select("set_id", facts), "set_id"))
+    for end, other in [("hub", "spoke"), ("spoke", "hub")]:
+        found = lookup(pairs.withColumnRenamed(end, "set_id"), linked, ["set_id"], [other])
+        pairs = found.select(F.col("facts").alias(end), other, "jaccard")
+    return store(pairs).rows
+
+
+def near_duplicate_links(documents: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """All links between documents, without expanding exact copies into pairs.
+
+    A class goes by its least `doc_id`, which is null only if all its ids are, and a pair names the
+    lesser class first. `n_links` counts the other rows that a row links with, its copies included;
+    a pair right at the threshold links. Null and empty texts are classes of their own without
+    links. Texts of any length are compared whole, repeated rows are copies, and other columns are
+    ignored. A crowd of n different near copies has n(n-1)/2 links, so use `near_duplicate_groups`
+    where the groups are enough.
+    """
+    described, classes, sets = _distinct_sets(documents, similarity)
+    pairs = _between_classes(store(similar_set_pairs(sets, similarity.fraction)).rows, classes)
+    of_hubs = pairs.select("hub.set_id", "spoke.copies")
+    of_spokes = pairs.select("spoke.set_id", "hub.copies")
+    partners = sum_by(of_hubs.union(of_spokes), ["set_id"], "copies")
+    n_links = (F.col("weight") - 1 + F.coalesce("copies", F.lit(0))).alias("n_links")
+    counted = classes.join(partners, "set_id", "left").select(
+        *_FINGERPRINT, "first_id", "weight", n_links
+    )
+    members = _for_every_row(described, store(counted.where("n_links > 0"))).select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("first_id", "doc_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+    ids = F.array_sort(F.array("hub.first_id", "spoke.first_id"))
+    ordered = pairs.select(ids[0].alias("class_id"), ids[1].alias("other_class_id"), "jaccard")
+    return Links(members, ordered)
+
+
+def _grouped(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, Stored]:
+    """Every row's set, and the `group` and `component_id` of the sets that are not alone."""
+    described, classes, sets = _distinct_sets(documents, similarity)
+    linked = similar_set_components(sets, similarity.fraction)
 
     members = classes.join(linked.join_side().drop("weight"), "set_id", "left").select(
         *_FINGERPRINT,
@@ -125,10 +194,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     whole. Each row is a document of its own, so repeated rows are copies, and a row with a null id
     takes the least id of its group, if there is one. Other columns are ignored.
     """
-    described, groups = _grouped(documents, similarity)
-    rows = described.drop("elements").withColumn("row", F.col("_metadata.row_index"))
-    filled = lookup(rows.where("size > 0"), groups, _FINGERPRINT, ["doc_id", "row"])
-    return filled.unionByName(rows.where("size = 0"), allowMissingColumns=True).select(
+    return _for_every_row(*_grouped(documents, similarity)).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),

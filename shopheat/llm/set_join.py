@@ -6,8 +6,8 @@ the two-element subsets of their prefix and meet on equal subsets. Large sets, w
 many subsets, scan the inverted lists of their prefix instead. The boundary between small and large
 is where the estimated cost of both is least. Every candidate is verified on the whole sets.
 
-The result is the connected components, so a pair that is already connected need not be looked at.
-That is what keeps a crowd of near copies linear: its members are first tried against a leader,
+Where only the connected components are wanted, a pair that is already connected need not be looked
+at. That is what keeps a crowd of near copies linear: its members are first tried against a leader,
 and the join then only pairs sets from different components. Where a crowd is alike but not alike
 enough, a small sketch of each set (Sandes et al., 2017) rejects its pairs inside the join.
 """
@@ -104,18 +104,19 @@ def _prefix_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct pairs `hub`, `spoke` that are similar. A hub may have any number of spokes."""
+    """The distinct similar pairs `hub`, `spoke` and their `jaccard`. A hub's pairs are spread."""
     stored = store(pairs.distinct().withColumn("salt", bucket(_n_tasks(pairs), "spoke")))
     if not stored.count:
-        return stored.rows.select("hub", "spoke")
+        return stored.rows.select("hub", "spoke", F.lit(None).cast("double").alias("jaccard"))
     hubs = store(stored.rows.select("hub", "salt").distinct()).join_side()
     hub_sets = hubs.join(sets.select("set_id", "elements").toDF("hub", "of_hub"), "hub")
     spoke_sets = sets.select("set_id", "elements").toDF("spoke", "of_spoke")
     spokes = stored.join_side().join(spoke_sets, "spoke")
     both = spokes.join(hub_sets.hint("merge"), ["hub", "salt"])
-    needed = _needed_overlap(F.size("of_hub") + F.size("of_spoke"), threshold)
+    total = F.size("of_hub") + F.size("of_spoke")
     overlap = F.size(F.array_intersect("of_hub", "of_spoke"))
-    return both.where(overlap >= needed).select("hub", "spoke")
+    similar = both.where(overlap >= _needed_overlap(total, threshold))
+    return similar.select("hub", "spoke", (overlap / (total - overlap)).alias("jaccard"))
 
 
 def _leader_pairs(entries: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
@@ -253,6 +254,35 @@ def _heavy_light_pairs(
     return _meetings(store(usable).rows, threshold, tile)
 
 
+def _links_between_components(
+    entries: DataFrame,
+    sets: DataFrame,
+    threshold: Fraction,
+    boundary: int | None,
+    crowd: int,
+    tile: int,
+) -> DataFrame:
+    lists = store(_with_sketches(_lists_in_reach(entries, threshold), sets, crowd)).rows
+    if boundary is None:
+        boundary = cheapest_boundary(lists)
+    return _verified(_heavy_light_pairs(lists, boundary, threshold, tile), sets, threshold)
+
+
+def similar_set_pairs(
+    sets: DataFrame,
+    threshold: Fraction,
+    boundary: int | None = None,
+    crowd: int = 32,
+    tile: int = 512,
+) -> DataFrame:
+    """Every similar pair once: the lesser id `hub`, the greater id `spoke` and their `jaccard`.
+
+    The arguments are those of `similar_set_components`, which is far cheaper on large crowds.
+    """
+    alone = store(_prefix_entries(sets, threshold)).rows.withColumn("component", F.col("set_id"))
+    return _links_between_components(alone, sets, threshold, boundary, crowd, tile)
+
+
 def similar_set_components(
     sets: DataFrame,
     threshold: Fraction,
@@ -268,7 +298,7 @@ def similar_set_components(
     """
 
     def components_of(links: DataFrame) -> Stored:
-        found = connected_components(links).toDF("set_id", "component")
+        found = connected_components(links.select("hub", "spoke")).toDF("set_id", "component")
         return store(found.withColumn("weight", F.lit(1)))
 
     entries = store(_prefix_entries(sets, threshold)).rows
@@ -276,8 +306,5 @@ def similar_set_components(
     labelled = lookup(entries, crowds, ["set_id"], ["key"]).select(
         *entries.columns, F.coalesce("component", "set_id").alias("component")
     )
-    lists = store(_with_sketches(_lists_in_reach(labelled, threshold), sets, crowd)).rows
-    if boundary is None:
-        boundary = cheapest_boundary(lists)
-    links = _verified(_heavy_light_pairs(lists, boundary, threshold, tile), sets, threshold)
-    return components_of(links.union(crowds.rows.select("set_id", "component")))
+    links = _links_between_components(labelled, sets, threshold, boundary, crowd, tile)
+    return components_of(links.drop("jaccard").union(crowds.rows.select("set_id", "component")))

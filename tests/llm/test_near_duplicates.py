@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopheat.llm import set_join
-from shopheat.llm.near_duplicates import Similarity, near_duplicate_groups, remove_near_duplicates
+from shopheat.llm.near_duplicates import (
+    Similarity,
+    near_duplicate_groups,
+    near_duplicate_links,
+    remove_near_duplicates,
+)
 from shopheat.llm.queries import jaccard_components
 from shopheat.llm.tables import read_corpus_table, store
 from tests.llm.corpus import documents, edited, plain_words, prose, runs_of, sorted_rows
@@ -68,6 +73,28 @@ def test_groups_equal_brute_force_on_awkward_rows(spark):
     assert sorted_rows(found) == sorted_rows(brute_force_groups(rows, 4, Fraction(85, 100)))
 
 
+def test_links_equal_brute_force_on_awkward_rows(spark):
+    rows = [(doc_id, frozenset(shingle_set(text, 4))) for doc_id, text in awkward_rows()]
+    copies = Counter(own for _, own in rows if own)
+    ids = {
+        own: min((n for n, other in rows if other == own and n is not None), default=None)
+        for own in copies
+    }
+    pairs, n_links = [], {own: count - 1 for own, count in copies.items()}
+    for a, b in itertools.combinations(copies, 2):
+        common = len(a & b)
+        jaccard = Fraction(common, len(a) + len(b) - common)
+        if jaccard >= Fraction(85, 100):
+            pairs.append((*sorted((ids[a], ids[b]), key=lambda n: (n is None, n)), float(jaccard)))
+            n_links[a] += copies[b]
+            n_links[b] += copies[a]
+    members = [(n, len(own), ids.get(own, n), n_links.get(own, 0)) for n, own in rows]
+    found = near_duplicate_links(documents(spark, awkward_rows()), Similarity(4, 0.85))
+    assert len(pairs) > 500 and 0.85 in {jaccard for *_, jaccard in pairs}
+    assert sorted_rows(found.pairs) == sorted_rows(pairs)
+    assert sorted_rows(found.members) == sorted_rows(members)
+
+
 def test_the_query_equals_brute_force_on_the_sample(spark, medium_dir):
     rows = read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     expected = brute_force_groups(rows, 4, Fraction(85, 100))
@@ -89,6 +116,10 @@ def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+def test_no_documents_give_no_links(spark):
+    assert all(table.isEmpty() for table in near_duplicate_links(documents(spark, [])))
+
+
 def stored_sets(spark, sets: list[set]):
     rows = [(number, len(own), list(own)) for number, own in enumerate(sets)]
     return store(spark.createDataFrame(rows, "set_id long, size long, elements array<long>")).rows
