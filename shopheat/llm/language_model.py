@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopheat.llm.hmm import HiddenMarkovModel
-from shopheat.llm.tables import store, text_function, valid_text
+from shopheat.llm.tables import lookup, store, text_function, valid_text
 from shopheat.llm.words import (
     HashIndex,
     Runs,
@@ -29,6 +29,7 @@ from shopheat.llm.words import (
     text_slices,
     to_lists,
 )
+from shopheat.operators.counting import count_by
 
 _ADDED_COUNT = 0.5
 _N_ENDINGS = 1021
@@ -222,6 +223,20 @@ def train_language_model(documents: DataFrame, shape: ModelShape = ModelShape())
     return LanguageModel(hmm, lexicon, infrequent)
 
 
+def _infrequent_gains(described: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per `row`, its infrequent tokens that were `seen` in training, and their log10 `gain`.
+
+    A word that was rare or absent in training may be hot in these texts, so it is weighed here.
+    """
+    tokens = described.select("row", F.explode("infrequent").alias("word"))
+    wanted = store(count_by(tokens, ["word"], "weight").join(counts, "word", "left"))
+    seen = lookup(tokens, wanted, ["word"], ["row"]).where(F.col("count").isNotNull())
+    gain_over_unseen = F.log10(1 + F.col("count") / _ADDED_COUNT)
+    return seen.groupBy("row").agg(
+        F.count("*").alias("seen"), F.sum(gain_over_unseen).alias("gain")
+    )
+
+
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
@@ -249,14 +264,6 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             for symbols in _symbol_batches(packed):
                 yield pa.array(hmm.log10_likelihoods(symbols))
 
-    # The words that were hot in training are held by the tasks and never reach this join.
-    gain_over_unseen = F.log10(1 + F.col("count") / _ADDED_COUNT)
-    corrections = (
-        described.select("row", F.explode("infrequent").alias("word"))
-        .join(infrequent, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("seen"), F.sum(gain_over_unseen).alias("gain"))
-    )
     rows = described.select(
         "row",
         "doc_id",
@@ -264,7 +271,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "log_counts",
         (F.col("n_tokens") - F.size("infrequent")).alias("n_frequent"),
         (log_likelihood("symbols") - F.col("log_masses")).alias("log_symbols"),
-    ).join(corrections, "row", "left")
+    ).join(_infrequent_gains(described, infrequent), "row", "left")
     log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
     log_total = math.log10(lexicon.n_tokens + _ADDED_COUNT * (lexicon.n_words + 1))
     score = log_counts + F.col("log_symbols")

@@ -88,6 +88,15 @@ def test_awkward_rows_are_scored_exactly_when_words_are_joined(spark, broadcast_
     assert all(-math.inf < row.score < 0 for row in scores)
 
 
+def test_words_that_are_hot_only_in_the_scored_texts_count_exactly(spark, without_broadcasts):
+    rng = random.Random(8)
+    training = [(0, "once"), *((number, prose(rng, 200)) for number in range(1, 30))]
+    rows = [(number, "once never " * 500 + prose(rng, 200)) for number in range(30)]
+    shape = ModelShape(states=2, iterations=0, broadcast_words=5)
+    model = train_language_model(documents(spark, training), shape)
+    assert_unigram_columns(score_documents(documents(spark, rows), model).collect(), rows, training)
+
+
 def test_the_chances_of_all_short_texts_add_up_to_almost_one(spark):
     training = list(enumerate(["", "a", "b", "a c", ""] * 3000 + ["rare"]))
     model = train_language_model(documents(spark, training), ModelShape(states=2, iterations=2))
