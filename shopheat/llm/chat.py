@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopheat.functions.columns import floor_div
 from shopheat.llm.tables import lookup, numbers_below, store
-from shopheat.operators.counting import stack
+from shopheat.operators.counting import join_with_nulls, stack
 from shopheat.operators.ranking import rank_all
 
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
@@ -60,9 +60,10 @@ def _own_rows(parts: DataFrame, keep_unanswered: bool, target_role: str) -> Data
     is_target, is_whole = F.col("turn.role") == target_role, n_turns == F.col("all_turns")
     reply_and_marker = F.length(_escape(F.col("turn.text"))) + len(TURN_END)
     examples = turns.where(is_target | (is_whole & F.lit(keep_unanswered))).select(
-        "conversation",
+        "conv_id",
         n_turns.alias("n_turns"),
         is_whole.alias("is_whole"),
+        "is_split",
         "part",
         F.array_join(F.slice("rendered", 1, F.col("index") + 1), "").alias("text"),
         F.when(is_target, reply_and_marker).alias("tail"),
@@ -74,10 +75,10 @@ def _own_rows(parts: DataFrame, keep_unanswered: bool, target_role: str) -> Data
 
 def _context_rows(own_rows: DataFrame, parts: DataFrame) -> DataFrame:
     """For every example, the whole parts before its own. Each part is copied by its own task."""
-    later = own_rows.where("part > 0").select("conversation", "n_turns", "is_whole", "part")
+    later = own_rows.where("part > 0").drop("text", "loss_start", "loss_end")
     wanted = later.withColumn("part", numbers_below(F.col("part")))
-    texts = parts.select("conversation", "part", F.array_join("rendered", "").alias("text"))
-    return wanted.join(texts.hint("merge"), ["conversation", "part"])
+    texts = parts.select("conv_id", "part", F.array_join("rendered", "").alias("text"))
+    return join_with_nulls(wanted, texts.hint("merge"), ["conv_id", "part"])
 
 
 def _gathered(turns: DataFrame, *keys: str) -> DataFrame:
@@ -100,6 +101,7 @@ def expand_prefix_targets(
     An example is one row for every `turns_per_part` turns: joined in the order of `part` their
     texts are the example, and only the last has a mask. So usual examples are single rows, and no
     task has to hold a very long conversation, whose turns are numbered by a distributed sort.
+    `is_split` marks all rows of the conversations that have more than one part.
 
     Turns after the last reply belong to no example. With `keep_unanswered` they close one more,
     which has no mask; then every conversation has an example that `is_whole`.
@@ -113,19 +115,20 @@ def expand_prefix_targets(
     rows = turns.select(F.struct("conv_id"), F.struct(number, *texts)).toDF("conversation", "turn")
     sizes = rows.groupBy("conversation").agg(F.count("*").alias("weight"))
     long_ones = store(sizes.where(F.col("weight") > turns_per_part))
-    sized = lookup(rows, long_ones, ["conversation"], ["turn"])
+    sized = lookup(rows, long_ones, ["conversation"], ["turn"]).select("*", "conversation.conv_id")
 
     first = F.lit(0).cast("bigint")
-    short = _gathered(sized.where("weight IS NULL"), "conversation").withColumns(
+    short = _gathered(sized.where("weight IS NULL"), "conv_id").withColumns(
         {"part": first, "turns_before": first, "all_turns": F.size("turns")}
     )
-    examples = _own_rows(short, keep_unanswered, target_role)
+    examples = _own_rows(short.withColumn("is_split", F.lit(False)), keep_unanswered, target_role)
     if long_ones.count:
         ranked = rank_all(sized.where("weight IS NOT NULL"), [F.col("turn")], ["conversation"])
         placed = ranked.withColumn("part", floor_div(F.col("rank") - 1, turns_per_part))
-        parts = store(_gathered(placed, "conversation", "part", "weight")).rows.withColumns(
+        parts = store(_gathered(placed, "conv_id", "part", "weight")).rows.withColumns(
             {"turns_before": F.col("part") * turns_per_part, "all_turns": F.col("weight")}
         )
-        own_rows = _own_rows(parts, keep_unanswered, target_role)
+        split = parts.withColumn("is_split", F.lit(True))
+        own_rows = _own_rows(split, keep_unanswered, target_role)
         examples = stack(examples, own_rows, _context_rows(own_rows, parts))
-    return examples.select("conversation.conv_id", *examples.columns[1:])
+    return examples

@@ -46,6 +46,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(batch, _ARROW_DIGESTS)
 
 
+def _digested(pieces: DataFrame) -> DataFrame:
+    in_order = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "part")
+    return in_order.select("conv_id", "chars", "reply", "turns").mapInArrow(_digests, _DIGESTS)
+
+
 def digest_conversations(examples: DataFrame) -> DataFrame:
     """Counts and digests per conversation, from examples that keep their unanswered turns.
 
@@ -54,17 +59,20 @@ def digest_conversations(examples: DataFrame) -> DataFrame:
     under the masks of all `n_examples` examples, unescaped and in order. `formatted_chars` is the
     length of all examples. A digest is sequential, so a conversation's turns and replies stream
     through one task, a batch at a time. The copies of its context are counted where they are made.
+
+    Conversations of one part come from `expand_prefix_targets` already grouped. They are digested
+    apart from the split ones, so that Spark need not shuffle their text a second time.
     """
     parsed = examples.select(
         F.col("conv_id").cast("bigint"),
         "n_turns",
         "part",
+        "is_split",
         F.length("text").alias("chars"),
         trainable_text().alias("reply"),
         F.when(F.col("is_whole"), parse_turns(F.col("text"))).alias("turns"),
         (F.col("is_whole") | F.col("loss_start").isNotNull()).alias("is_read"),
     )
-    context = parsed.where("NOT is_read").groupBy("conv_id").agg(F.sum("chars").alias("chars"))
-    pieces = stack(parsed.where("is_read"), context).repartition("conv_id")
-    in_order = pieces.sortWithinPartitions("conv_id", "n_turns", "part")
-    return in_order.select("conv_id", "chars", "reply", "turns").mapInArrow(_digests, _DIGESTS)
+    short, split = parsed.where("NOT is_split"), parsed.where("is_split")
+    context = split.where("NOT is_read").groupBy("conv_id").agg(F.sum("chars").alias("chars"))
+    return _digested(short).union(_digested(stack(split.where("is_read"), context)))

@@ -71,6 +71,13 @@ def test_all_turns_and_replies_can_be_read_back(spark, turns_per_part):
     assert sorted_rows(digests) == sorted_rows(expected)
 
 
+def test_short_conversations_are_shuffled_once_and_digest_alike_in_any_layout(spark):
+    examples = expand_prefix_targets(table(spark, CHAT, TURNS), keep_unanswered=True)
+    digests = digest_conversations(examples)
+    assert digests._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert sorted_rows(digests) == sorted_rows(digest_conversations(examples.repartition(5)))
+
+
 def test_no_turns_give_no_examples(spark):
     examples = expand_prefix_targets(table(spark, [], TURNS), keep_unanswered=True)
     assert examples.isEmpty() and digest_conversations(examples).isEmpty()
