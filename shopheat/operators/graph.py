@@ -1,14 +1,14 @@
 """Graph algorithms as repeated joins.
 
-Every iteration is stored, so a lost executor costs part of one iteration. Both sides of each join
-are stored tables: Spark broadcasts the nodes while their table is small, and beyond that adaptive
-execution splits the partition of a hub.
+Every iteration is stored, so a lost executor costs part of one iteration. Joins are salted, so
+neither the edges of a hub nor the nodes of a giant component meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopheat.operators.counting import sum_by
+from shopheat.operators.hot_keys import salted_join
 from shopheat.sinks.tables import replace_table
 from shopheat.storage.scratch import materialize, scratch_path
 
@@ -38,7 +38,7 @@ def link_components(links: DataFrame) -> DataFrame:
             least_passed.alias("least_ahead"),
         )
         nodes = materialize(
-            nodes.join(ahead, "pointer").select(
+            salted_join(nodes, ahead, "pointer", spread_by="node").select(
                 "node",
                 F.col("beyond").alias("pointer"),
                 F.least(least_passed, least_ahead).alias("least_passed"),
@@ -51,37 +51,54 @@ def link_components(links: DataFrame) -> DataFrame:
 
 
 def _walks(numbers: DataFrame, shares: DataFrame, longest: int) -> DataFrame:
-    """The `mass` that reaches each node in so many `steps` if every node starts with mass 1."""
+    """The `mass` that reaches each node in so many `steps` if every node starts with mass 1.
+
+    A node's edges are cut into `pieces`, each of which gets its own copy of the node's mass.
+    """
     folder = scratch_path(numbers.sparkSession, "walks")
     reached = replace_table(numbers.withColumn("mass", F.lit(1.0)), f"{folder}/steps=0")
     for steps in range(1, longest + 1):
-        flows = shares.join(reached, "number").select(
-            F.col("target_number").alias("number"), (F.col("mass") * F.col("share")).alias("mass")
+        senders = reached.withColumn("piece", F.explode(F.sequence(F.lit(1), "pieces")))
+        flows = shares.join(senders, ["number", "piece"]).select(
+            "receiver.*", (F.col("mass") * F.col("share")).alias("mass")
         )
-        reached = replace_table(sum_by(flows, ["number"], "mass"), f"{folder}/steps={steps}")
+        arrived = sum_by(flows, ["number", "pieces"], "mass")
+        reached = replace_table(arrived, f"{folder}/steps={steps}")
     return numbers.sparkSession.read.schema("number bigint, mass double, steps int").parquet(folder)
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int,
+    damping: float,
+    edges_per_piece: int = 100_000,
+) -> DataFrame:
     """Add `score` to distinct `nodes`, for `edges` with `source`, `target` and `weight`.
 
     Scores start equal and add up to 1. Whatever does not flow along an edge in an iteration,
     because of damping or a dead end, restarts evenly from all nodes. A score is thus a weighted sum
     of the walks since each restart. The walks are followed on numbered nodes with the same join in
-    every iteration, and the weights come from one total per iteration. `edges` are read twice.
+    every iteration, and the weights come from one total per iteration.
+
+    `edges` are read several times. A hub's edges are cut into pieces of about `edges_per_piece`.
     """
-    out_weights = sum_by(edges, [F.col("source").alias("node")], "weight", "out_weight")
-    weighted = nodes.join(out_weights, "node", "left")
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_piece).alias("pieces")
+    )
+    weighted = nodes.join(outgoing, "node", "left").fillna({"pieces": 1})
     numbered = materialize(weighted.withColumn("number", F.monotonically_increasing_id()))
-    sources = numbered.select(F.col("node").alias("source"), "number", "out_weight")
-    targets = numbered.select(F.col("node").alias("target"), F.col("number").alias("target_number"))
-    share = damping * F.col("weight") / F.col("out_weight")
-    shares = materialize(
-        edges.join(sources, "source", "left")
-        .join(targets, "target", "left")
-        .select("number", "target_number", share.alias("share"))
+    sources = numbered.select(F.col("node").alias("source"), "number", "pieces", "out_weight")
+    sent = salted_join(edges, sources, "source", spread_by="target").select(
+        "number",
+        (F.pmod(F.xxhash64("target"), "pieces") + 1).alias("piece"),
+        (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+        "target",
     )
-    walks = _walks(numbered.select("number"), shares, iterations)
+    targets = numbered.select("node", F.struct("number", "pieces")).toDF("target", "receiver")
+    addressed = salted_join(materialize(sent), targets, "target", spread_by="number")
+    shares = materialize(addressed.drop("target"))
+    walks = _walks(numbered.select("number", "pieces"), shares, iterations)
 
     totals = dict(sum_by(walks, ["steps"], "mass").collect())
     restarts: list[float] = []

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shopheat.functions.times import DAY, HOUR, MINUTE, floor_time
 from shopheat.jobs import job
 from shopheat.operators.counting import count_by, overall, stack, sum_by
+from shopheat.operators.hot_keys import join_hot_keys
 from shopheat.operators.ranges import explode_range
 from shopheat.operators.ranking import LIST_SIZE, best_first, rank_all, top_n_per_group
 from shopheat.operators.sequences import user_moves
@@ -96,13 +97,6 @@ def next_product_rules(
     )
 
 
-def _join_hot_keys(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """An inner join that broadcasts the table's rows for a few `hot` keys and shuffles the rest."""
-    hot = F.broadcast(hot.select(key))
-    head = rows.join(F.broadcast(table.join(hot, key, "semi")), key)
-    return head.unionByName(rows.join(hot, key, "anti").join(table, key))
-
-
 def recommend(
     first_visits: DataFrame,
     candidates: Sequence[Settings],
@@ -120,10 +114,10 @@ def recommend(
 
     head = products.where(F.col("rank") <= _HEAD_SIZE).withColumnRenamed("product_id", "source")
     ranks = explode_range(histories, F.lit(1), F.col("history") + size, "rank")
-    popular = _join_hot_keys(ranks, products, "rank", head).withColumn("boost", F.lit(0.0))
+    popular = join_hot_keys(ranks, products, "rank", head).withColumn("boost", F.lit(0.0))
     browsed = first_visits.select(*_PAIR).join(histories, "user_id")
     sources = browsed.withColumnRenamed("product_id", "source")
-    suggested = _join_hot_keys(sources, rules, "source", head)
+    suggested = join_hot_keys(sources, rules, "source", head)
     suggested = suggested.withColumn("boost", F.expr("strength / (history + prior)"))
     seen = browsed.select(*_PAIR, _variants(candidates), F.lit(True).alias("is_seen"))
 

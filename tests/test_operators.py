@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopheat.functions.columns import floor_div
 from shopheat.operators.counting import count_by, join_with_nulls
 from shopheat.operators.graph import link_components, page_rank
+from shopheat.operators.hot_keys import salted_join
 from shopheat.operators.ordered import (
     running_count,
     running_max,
@@ -191,6 +192,28 @@ def test_page_rank_with_dead_ends_and_isolated_nodes(spark, edges, iterations):
     assert_same_rows(scores, page_rank_by_hand("abcdef", edges, iterations))
 
 
+def test_page_rank_is_the_same_when_a_hub_is_cut_into_pieces(spark):
+    edges = {(0, node): node for node in range(1, 40)} | {(node, 0): 1 for node in range(1, 30)}
+    nodes = frame(spark, zip(range(40)), "node int")
+    rows = [(*edge, weight) for edge, weight in edges.items()]
+    weighted = frame(spark, rows, "source int, target int, weight bigint")
+    scores = dict(page_rank(nodes, weighted, 3, 0.85, edges_per_piece=4).collect())
+    assert scores == pytest.approx(dict(page_rank_by_hand(range(40), edges, 3)))
+
+
+def test_a_salted_join_keeps_every_match_and_spreads_a_hot_key_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(3000).withColumn("key", F.greatest(F.col("id") - 2000, F.lit(0)))
+    table = session.range(500).select(F.col("id").alias("key"), (2 * F.col("id")).alias("value"))
+    joined = salted_join(rows, table, "key", "id").withColumn("task", F.spark_partition_id())
+    found = joined.collect()
+    assert sorted(row.id for row in found) == list(range(2500))
+    assert all(row.value == 2 * row.key for row in found)
+    assert len({row.task for row in found if row.key == 0}) >= 4
+
+
 def test_every_ticket_has_exactly_one_holder(spark):
     weights = {"a": 1, "b": 500, "c": 0, "d": 3, "e": -2, "f": 1, "g": 126}
     lottery = Lottery.of(frame(spark, weights.items(), "key string, weight int"), ["key"])
