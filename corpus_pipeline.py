@@ -14,7 +14,7 @@ from shopheat.llm.bpe import tokenize_documents
 from shopheat.llm.decontamination import remove_contaminated
 from shopheat.llm.near_duplicates import Similarity, remove_near_duplicates
 from shopheat.llm.queries import multilingual_tokenizer
-from shopheat.llm.tables import read_corpus_table
+from shopheat.llm.tables import read_corpus_table, use_small_batches
 from shopheat.llm.toxicity import remove_toxic, train_chain
 from shopheat.session import build_session
 from shopheat.storage.scratch import materialize
@@ -22,22 +22,26 @@ from shopheat.storage.scratch import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier chain rejects that was fitted on the folder's labelled documents."""
+    use_small_batches(spark)
     labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return remove_toxic(docs, train_chain(labelled, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of copies and near copies; a repeated row stays once."""
+    use_small_batches(spark)
     return remove_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark."""
+    use_small_batches(spark)
     return remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `token_ids` and `n_tokens` of every row, and a digest of what the ids decode to."""
+    use_small_batches(spark)
     return tokenize_documents(docs, multilingual_tokenizer())
 
 

@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shopheat.llm.words import text_slices
+from shopheat.llm.words import SLICE_BYTES, text_slices
 from shopheat.sources.tables import table_path
 from shopheat.storage.scratch import materialize
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BROADCAST_SETTING = "spark.shopheat.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 2 << 20
@@ -28,6 +29,15 @@ def valid_text(text: Column) -> Column:
     return F.make_valid_utf8(text.cast("string"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send Python as much text as it works on at once, unless the session sets a size.
+
+    Spark's default is 64 MiB, of which every task keeps several copies outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, SLICE_BYTES)
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands whole texts to `function`, a few megabytes at a time."""
 
