@@ -118,7 +118,7 @@ def _publish(spark: SparkSession, options: Options) -> None:
     """Send the archived events of a data folder to the topics and the event log."""
     events = tag_topics(*read_tables(spark, options.data, *_EVENT_TABLES))
     log_path = None if options.no_log else f"{options.output}/event_log"
-    publish(events, options.topics, log_path, **dict(options.option))
+    publish(events, options.topics, log_path, options.compress, **dict(options.option))
 
 
 def _given_stream_options(options: Options) -> dict[str, object]:
@@ -272,6 +272,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_topic_options(republish)
     republish.add_argument("--output", required=True, help="the log goes to event_log in here")
     republish.add_argument("--no-log", action="store_true", help="write to the topics only")
+    republish.add_argument("--compress", action="store_true", help="gzip topic folders and the log")
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)

@@ -90,13 +90,13 @@ def partition_health(browse_records: DataFrame, search_records: DataFrame) -> Da
 def publish_events_dual_write(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, write_log: bool = True
 ) -> DataFrame:
-    """Publish the archive to topic folders and to the log, and count each event in both."""
+    """Publish the archive to topic folders and the log, gzipped, and count each event in both."""
     output_dir = output_dir or scratch_path(spark, "published")
     topics, log = f"{output_dir}/topics", f"{output_dir}/event_log"
     events = tag_topics(*read_tables(spark, data_dir, "browse_events", "search_events"))
     # The topics keep what earlier runs sent, while the log is replaced.
     sent_before = topic_files(spark, topics)
-    publish(events, topics, log if write_log else None)
+    publish(events, topics, log if write_log else None, compress=True)
     return count_copies(
         read_topic_files(spark, topic_files(spark, topics, BROWSE_TOPIC) - sent_before),
         read_topic_files(spark, topic_files(spark, topics, SEARCH_TOPIC) - sent_before),

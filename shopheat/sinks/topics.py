@@ -1,10 +1,20 @@
 """Publishing events: as messages to their topics, and as lines of the tagged event log."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopheat.functions.json_text import encode_json
-from shopheat.schemas import EVENT_FIELDS
-from shopheat.sources.topics import kafka_servers
+from shopheat.schemas import EVENT_FIELDS, TOPIC_FIELDS
+from shopheat.sources.event_log import has_known_topic
+from shopheat.sources.topics import kafka_servers, topic_folder
+
+# Spark cannot split a gzip file, and deals files to tasks by their stored size plus a charge for
+# each. Short files therefore bound the lines that one task reads, however well they compress.
+_GZIP_FILES = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "100000",
+}
 
 
 def kafka_write_options(servers: str) -> dict[str, str]:
@@ -17,16 +27,35 @@ def as_messages(events: DataFrame) -> DataFrame:
     return events.select("topic", encode_json(EVENT_FIELDS).alias("value"))
 
 
-def publish(events: DataFrame, location: str, log_path: str | None = None, **options: str) -> None:
+def _append_to_folders(messages: DataFrame, location: str, options: dict[str, str]) -> None:
+    """Known topics go straight to their folders: a partitioned write sorts and spills its rows."""
+    for topic in TOPIC_FIELDS:
+        values = messages.where(F.col("topic") == topic).select("value")
+        values.write.mode("append").options(**options).text(topic_folder(location, topic))
+    others = messages.where(~has_known_topic())
+    others.write.mode("append").options(**options).partitionBy("topic").text(location)
+
+
+def publish(
+    events: DataFrame,
+    location: str,
+    log_path: str | None = None,
+    compress: bool = False,
+    **options: str,
+) -> None:
     """Append tagged events to their topics and, if `log_path` is given, replace the log there.
 
     `location` is a Kafka cluster or a folder that stands in for one; `options` go to its writer.
-    `events` are evaluated once for each destination and must give the same rows both times.
+    With `compress`, topic folders and the log hold the same lines in gzip files.
+    `events` are evaluated several times and must give the same rows each time.
     """
-    writer = as_messages(events).write.mode("append")
+    file_options = _GZIP_FILES if compress else {}
+    messages = as_messages(events)
     if servers := kafka_servers(location):
-        writer.format("kafka").options(**kafka_write_options(servers) | options).save()
+        writer = messages.write.mode("append").format("kafka")
+        writer.options(**kafka_write_options(servers) | options).save()
     else:
-        writer.options(**options).partitionBy("topic").text(location)
+        _append_to_folders(messages, location, file_options | options)
     if log_path:
-        events.select(encode_json(["topic", *EVENT_FIELDS])).write.mode("overwrite").text(log_path)
+        lines = events.select(encode_json(["topic", *EVENT_FIELDS]))
+        lines.write.mode("overwrite").options(**file_options).text(log_path)

@@ -120,6 +120,15 @@ def test_publishing_without_a_log(spark, shopheat, small_dir, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_compressed_topics_and_logs_are_read_like_plain_ones(shopheat, small_dir, tmp_path):
+    shopheat(f"{PUBLISH} --compress")
+    assert {path.suffix for path in tmp_path.rglob("part-*")} == {".gz"}
+    shopheat(f"stream hot-keywords --source TOPICS {STREAM} {DAYS}")
+    assert shopheat("serve --results OUT").count("hot_keywords") == 10
+    report = json.loads(shopheat("batch --input OUT/event_log --output OUT/batch"))
+    assert [(report["total_records"],)] == ask(small_dir, "SELECT count(*) FROM archive")
+
+
 def test_any_job_runs_by_name(spark, shopheat, tmp_path):
     assert "share_pct" in shopheat("run category_view_shares --data DATA")
     shopheat("run event_log_validation --data DATA --output OUT")

@@ -1,10 +1,12 @@
 """Batch jobs that keep tables: what they leave on disk, and what a second run does."""
 
+import gzip
 import json
 from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shopheat.definitions import sql_definition
@@ -32,11 +34,12 @@ from shopheat.plans.products.window_history import (
 )
 from shopheat.plans.products.windowed import window_counts
 from shopheat.plans.serving.hot_lists import published_hot_lists
-from shopheat.schemas import BATCH_STAGES, BROWSE_TOPIC, SEARCH_TOPIC
+from shopheat.schemas import BATCH_STAGES, BROWSE_TOPIC, EVENT_FIELDS, SEARCH_TOPIC, text_schema
+from shopheat.sinks.topics import publish
 from shopheat.sources.event_log import read_lines
 from shopheat.sources.stored_events import read_stored_events
 from tests.compare import ask, assert_same_table, at, rows_of, run_sql
-from tests.tables import event, frame, message
+from tests.tables import event, frame, message, write_tables
 
 
 def json_lines(folder):
@@ -117,6 +120,49 @@ def test_a_second_run_leaves_the_same_table(spark, awkward_dir, tmp_path, job):
     assert_same_table(second_result, run_sql(awkward_dir, sql_definition(job)))
 
 
+def unzipped_lines(folder):
+    texts = (gzip.decompress(path.read_bytes()).decode("utf-8") for path in folder.glob("part-*"))
+    return sorted(line for text in texts for line in text.splitlines())
+
+
+def test_published_lines_take_a_fraction_of_their_length_on_disk(spark, tmp_path):
+    keywords = [f"茶 {number:04d}" for number in range(2000)]
+    data_dir = write_tables(tmp_path, search_events=[{"keyword": word} for word in keywords])
+    counts = publish_events_dual_write(spark, data_dir, f"{tmp_path}/out")
+    copies = rows_of(counts.select("keyword", "topic_copies", "log_copies"))
+    assert copies == [(word, 1, 1) for word in keywords]
+    for name, tag in [("topics/topic=user_search", ""), ("event_log", '"topic":"user_search",')]:
+        folder = tmp_path / "out" / name
+        lines = [f'{{{tag}"keyword":"{word}"}}' for word in keywords]
+        assert sum(path.stat().st_size for path in folder.glob("part-*")) < len("".join(lines)) / 4
+        assert unzipped_lines(folder) == lines
+
+
+def test_what_one_task_compressed_can_be_shared_among_readers(spark, tmp_path):
+    nulls = {field: F.lit(None).cast("string") for field in EVENT_FIELDS}
+    events = spark.range(0, 250_000, 1, 1).withColumns({"topic": F.lit(SEARCH_TOPIC), **nulls})
+    publish(events, f"{tmp_path}/topics", f"{tmp_path}/log", compress=True)
+    for name in ("topics/topic=user_search", "log"):
+        files = spark.read.text(f"{tmp_path}/{name}").groupBy("_metadata.file_name").count()
+        assert rows_of(files.select("count")) == [(50_000,), (100_000,), (100_000,)]
+
+
+def test_only_messages_of_unknown_topics_are_sorted_into_folders(spark, tmp_path, monkeypatch):
+    partition_by, sorted_topics = DataFrameWriter.partitionBy, []
+
+    def note_topics(writer, *columns):
+        sorted_topics.extend(rows_of(writer._df.select("topic")))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", note_topics)
+    topics = ["returns", BROWSE_TOPIC, SEARCH_TOPIC, None]
+    rows = [{"topic": topic, "user_id": "u_1"} for topic in topics]
+    publish(frame(spark, rows, text_schema(["topic", *EVENT_FIELDS])), str(tmp_path))
+    stored = spark.read.text(str(tmp_path)).select("topic", "value")
+    assert rows_of(stored) == [(topic, '{"user_id":"u_1"}') for topic in topics]
+    assert sorted_topics == [("returns",), (None,)]
+
+
 def test_the_columnar_log_is_partitioned_and_feeds_other_jobs(spark, small_dir, tmp_path):
     events = event_log_to_columnar(spark, small_dir, str(tmp_path))
     assert list(tmp_path.glob("events/topic=user_search/event_date=*/*.parquet"))
